@@ -1,0 +1,66 @@
+"""Reading arriving files as a stream, and handing each micro-batch to batch code exactly once."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from entreposto.filesystem import Folder
+from entreposto.operators.frames import stack
+from entreposto.sources.schemas import SCHEMAS
+from entreposto.warehouse.store import Warehouse
+
+log = logging.getLogger(__name__)
+
+_BATCH = "micro_batch"
+
+
+def arrivals(
+    spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The Parquet files that appear in ``<inbox>/<table>``, as a stream of that source table."""
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{inbox}/{table}")
+
+
+def process_batches(
+    stream: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, str], None]
+) -> None:
+    """Run ``stream`` until it has caught up, and call ``handle(rows, batch)`` on each new batch.
+
+    The stream lands its batches through Spark's exactly-once file sink, and keeps its progress
+    under ``name`` in the warehouse. A handler thus reads stable files, as often as it likes. It is
+    called again with the same rows and batch name if it did not finish, and must allow for that.
+    """
+    folder = Folder(warehouse.spark, warehouse.folder / f"fluxos/{name}")
+    # In a stream the current time is that of the micro-batch, and is the same on a replay.
+    stamped = stream.withColumn(_BATCH, F.unix_millis(F.current_timestamp()))
+    (
+        stamped.writeStream.format("parquet")
+        .partitionBy(_BATCH)
+        .option("checkpointLocation", folder / "checkpoint")
+        .trigger(availableNow=True)
+        .start(folder / "landed")
+        .awaitTermination()
+    )
+    landed = {int(path.rpartition("=")[2]) for path in folder.glob(f"landed/{_BATCH}=*")}
+    handled = {int(path.rpartition("/")[2]) for path in folder.glob("handled/*")}
+    for stamp in sorted(landed - handled):
+        rows = warehouse.spark.read.schema(stamped.schema).parquet(folder / "landed")
+        handle(rows.where(F.col(_BATCH) == stamp).drop(_BATCH), f"{name}-{stamp}")
+        folder.touch(f"handled/{stamp}")
+        log.info("Stream %s took in batch %s", name, stamp)
+
+
+def interleave(**streams: DataFrame) -> DataFrame:
+    """Several streams as one, so that they share batches. :func:`part` gets each back."""
+    return stack(rows.select(F.struct("*").alias(name)) for name, rows in streams.items())
+
+
+def part(batch: DataFrame, name: str) -> DataFrame:
+    return batch.where(F.col(name).isNotNull()).select(f"{name}.*")
