@@ -1,0 +1,35 @@
+"""What each job returns, stated a second time in plain DuckDB SQL. The tests compare the two.
+
+A file is named for the table that it computes, and may read the source tables and other files'
+tables. The statements are written to be obviously right, and not to scale.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator
+from pathlib import Path
+
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("*.sql")}
+
+
+def statement(name: str) -> str:
+    """One self-contained statement for the table ``name``, over views of the source tables."""
+    tables = dict.fromkeys(_in_build_order(name))
+    steps = ",\n".join(f"{table} AS MATERIALIZED (\n{_text(table)})" for table in tables)
+    return f"WITH {steps}\nSELECT * FROM {name}"
+
+
+def is_stated(name: str) -> bool:
+    return name in _FILES
+
+
+def _text(name: str) -> str:
+    return _FILES[name].read_text(encoding="utf-8")
+
+
+def _in_build_order(name: str) -> Iterator[str]:
+    for table in dict.fromkeys(re.findall(r"(?:FROM|JOIN)\s+(\w+)", _text(name))):
+        if is_stated(table):
+            yield from _in_build_order(table)
+    yield name

@@ -1,0 +1,14 @@
+WITH reported AS (
+    SELECT cliente_id, DATE '1900-01-01' AS dia, distrito FROM dim_customer
+    UNION ALL
+    SELECT sk, dia, arg_max(distrito, (alterado_em, alteracao_id))
+    FROM district_edits JOIN resolve_identity_online USING (cliente_id)
+    WHERE sk IN (SELECT cliente_id FROM dim_customer) GROUP BY ALL
+), changes AS (
+    SELECT * FROM reported
+    QUALIFY distrito IS DISTINCT FROM lag(distrito) OVER (PARTITION BY cliente_id ORDER BY dia)
+)
+SELECT cliente_id, dia AS data_inicio,
+    lead(dia) OVER (PARTITION BY cliente_id ORDER BY dia) AS data_fim,
+    distrito, data_fim IS NULL AS atual
+FROM changes
