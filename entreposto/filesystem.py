@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class Contents(NamedTuple):
+    files: int
+    size: int
+
+
 class Folder:
     """A folder on HDFS, an object store or the local disk."""
 
@@ -20,21 +27,30 @@ class Folder:
     def contains(self, name: str) -> bool:
         return self._system.exists(self._path(self / name))
 
+    def measure(self, name: str) -> Contents:
+        """The number of files in or under ``name``, and their size in bytes."""
+        summary = self._system.getContentSummary(self._path(self / name))
+        return Contents(summary.getFileCount(), summary.getLength())
+
     def glob(self, pattern: str) -> list[str]:
         """The entries matching ``pattern``, sorted and relative to this folder."""
         matches = self._system.globStatus(self._path(self / pattern)) or []
+        paths = (match.getPath().toString() for match in matches)
         depth = pattern.count("/") + 1
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
     def touch(self, name: str) -> None:
         """Create an empty marker file; fails if it is already there."""
         self._system.create(self._path(self / name), False).close()
 
-    def make_temporary(self, name: str) -> str:
-        """Create a new subfolder that is removed when this Spark application exits."""
+    def make(self, name: str) -> None:
+        """Create a subfolder; fails if it is already there."""
         if self.contains(name):
             raise FileExistsError(self / name)
-        location = self._path(self / name)
-        self._system.mkdirs(location)
-        self._system.deleteOnExit(location)
+        self._system.mkdirs(self._path(self / name))
+
+    def make_temporary(self, name: str) -> str:
+        """Create a new subfolder that is removed when this Spark application exits."""
+        self.make(name)
+        self._system.deleteOnExit(self._path(self / name))
         return self / name

@@ -24,8 +24,7 @@ def clean_email(text: Column) -> Column:
 
 def usable_nif(text: Column) -> Column:
     """The tax number if customers can be matched on it, else null."""
-    number = integer_part(text)
-    return F.when(number > 0, number)
+    return F.nullifzero(F.greatest(integer_part(text), F.lit(0)))
 
 
 def usable_email(text: Column) -> Column:

@@ -16,22 +16,27 @@ PRICE = "decimal(19,2)"
 AMOUNT = "decimal(38,2)"
 
 
-def _is_number(text: Column) -> Column:
-    return text.rlike(rf"\A{SPACE}*+{PLAIN_DECIMAL}{SPACE}*+\z")
+def _first_group(text: Column, pattern: str) -> Column:
+    """What the group in ``pattern`` matches in the whole stripped text, or else null.
+
+    Null and not empty text, because a cast that fails is many times slower than one that works.
+    """
+    whole = rf"\A{SPACE}*+{pattern}{SPACE}*+\z"
+    return F.get(F.regexp_extract_all(text, F.lit(whole), 1), 0)
 
 
 def integer_part(text: Column) -> Column:
     """The number with its fraction cut off; null if it is none or exceeds 64 bits."""
-    return F.when(_is_number(text), F.regexp_extract(text, "[+-]?[0-9]+", 0).try_cast("bigint"))
+    return _first_group(text, r"([+-]?[0-9]++)(?:\.[0-9]++)?").try_cast("bigint")
 
 
 def price(text: Column) -> Column:
     """The number rounded half to even to cents; null if it is none or too large for a price."""
-    thousandths = F.regexp_extract(text, r"[+-]?[0-9]+(?:\.[0-9]{1,3})?", 0)
+    thousandths = _first_group(text, r"([+-]?[0-9]++(?:\.[0-9]{1,3}+)?)[0-9]*+")
     # Past the third decimal it only matters whether anything is left to break a tie.
     remainder = F.when(text.rlike(r"\.[0-9]{3}0*+[1-9]"), "1").otherwise("")
     exact = F.concat(thousandths, remainder).try_cast("decimal(22,4)")
-    return F.when(_is_number(text), F.bround(exact, 2).try_cast(PRICE))
+    return F.bround(exact, 2).try_cast(PRICE)
 
 
 def total(amount: Column | str) -> Column:

@@ -10,16 +10,20 @@ from entreposto.functions.strings import SPACE
 LABEL_SEPARATOR = ", "
 NOT_AVAILABLE = "n/a"
 
+_KEPT = rf"\p{{L}}\p{{Nl}}\p{{No}}_{SPACE}"
+# Nearly all text consists of these, and passing over them is quicker than asking for their class.
+_COMMON = " abcdefghijklmnopqrstuvwxyzàáâãçéêíóôõú"
+
 
 def clean_text(text: Column) -> Column:
     """Lower-case and delete digits and punctuation, leaving no gap: ``Pós-venda`` is one word."""
     lowered = F.lower(F.coalesce(text, F.lit("")))
-    return F.regexp_replace(lowered, rf"[^\p{{L}}{SPACE}\p{{Nl}}\p{{No}}_]+", "")
+    return F.regexp_replace(lowered, f"(?![{_COMMON}])[^{_KEPT}]", "")
 
 
 def words(text: Column) -> Column:
     """The words of the cleaned text, in order and with repeats."""
-    return F.array_remove(F.split(clean_text(text), SPACE), "")
+    return F.regexp_extract_all(clean_text(text), F.lit(f"[^{SPACE}]+"), 0)
 
 
 def label_list(labels: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,6 @@ from entreposto.operators.screening import REASON, ROW_LABEL
 from entreposto.plans import constraints
 from entreposto.plans.accounting import stage_counts
 from entreposto.plans.constellation import Constellation
-from entreposto.scratch import scratch_path
 from entreposto.sources.tables import Sources
 from entreposto.warehouse.quarantine import export_csv
 
@@ -25,11 +25,15 @@ def _online_sales(spark: SparkSession, source_dir: str) -> tuple[DataFrame, Data
 
 
 def quarantine_export(
-    spark: SparkSession, source_dir: str, export_dir: str | None = None, as_of: date = AS_OF
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Write every reject of the dimensions and facts as CSV files; returns an index of them."""
-    rejects = Constellation(Sources.parquet(spark, source_dir)).rejects
-    folder = export_dir or scratch_path(spark, "quarantine")
+    """Write every reject of the dimensions and facts as CSV files; returns an index of them.
+
+    The files go to a new folder under ``quarentena_csv`` in the warehouse, whose keys they show.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    rejects = Constellation(Sources.parquet(spark, source_dir), warehouse).rejects
+    folder = warehouse.folder / f"quarentena_csv/{as_of}-{uuid.uuid4().hex[:8]}"
     exported = export_csv(spark, rejects, folder, datetime.combine(as_of, time.min))
     return stack(
         rows.select(F.lit(entity).alias("entidade"), REASON, ROW_LABEL, "pasta", "data_rejeicao")

@@ -1,7 +1,7 @@
 """Jobs that each build one dimension, or one source's part of it, from the whole sources.
 
-Customer keys are worked out afresh from those sources. To add to a warehouse week after week, with
-keys that carry over, use the jobs in :mod:`entreposto.jobs.loads`.
+Surrogate keys carry on from those in the warehouse, so these jobs can be repeated and can be mixed
+with the loads in :mod:`entreposto.jobs.loads`.
 """
 
 from __future__ import annotations
@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entreposto.operators.joins import with_match
+from entreposto.operators.joins import new_rows, with_match
 from entreposto.operators.screening import REASON
-from entreposto.plans import customers, load, reviews
+from entreposto.plans import customers
 from entreposto.plans.constellation import Constellation
 from entreposto.sources.tables import Sources
 from entreposto.warehouse import model
@@ -19,82 +19,88 @@ from entreposto.warehouse.quarantine import quarantine
 from entreposto.warehouse.store import Warehouse
 
 
-def _star(spark: SparkSession, source_dir: str) -> Constellation:
-    return Constellation(Sources.parquet(spark, source_dir))
+def _star(spark: SparkSession, source_dir: str, warehouse_dir: str | None) -> Constellation:
+    return Constellation(Sources.parquet(spark, source_dir), Warehouse(spark, warehouse_dir))
 
 
-def _inserted(rows: DataFrame, table: model.Table, warehouse_dir: str | None) -> DataFrame:
-    warehouse = Warehouse(rows.sparkSession, warehouse_dir)
-    warehouse.insert_new(table, rows)
-    return warehouse.read(table)
+def _inserted(star: Constellation, table: model.Table, rows: DataFrame) -> DataFrame:
+    star.warehouse.insert_new(table, rows)
+    return star.warehouse.read(table)
 
 
 def dim_customer_online(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """One record per customer from their online accounts; the nameless are quarantined."""
-    online = _star(spark, source_dir).online_customers
-    quarantine(Warehouse(spark, warehouse_dir), customers.online_rejects(online))
-    return online.accepted
+    star = _star(spark, source_dir, warehouse_dir)
+    quarantine(star.warehouse, customers.online_rejects(star.online_customers))
+    return star.online_customers.accepted
 
 
 def dim_customer_store(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """One record per customer from their store rows, marked to keep, skip or quarantine."""
-    store = _star(spark, source_dir).store_customers
-    quarantine(Warehouse(spark, warehouse_dir), customers.store_rejects(store))
-    return store.rows.drop(REASON)
+    star = _star(spark, source_dir, warehouse_dir)
+    quarantine(star.warehouse, customers.store_rejects(star.store_customers))
+    return star.store_customers.rows.drop(REASON)
 
 
-def dim_customer(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def dim_customer(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The customer dimension of both channels, in which an online record takes precedence."""
-    return _inserted(_star(spark, source_dir).customers, model.CUSTOMERS, warehouse_dir)
+    star = _star(spark, source_dir, warehouse_dir)
+    return _inserted(star, model.CUSTOMERS, star.customers)
 
 
 def customer_crosswalk(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """The surrogate key of each account and store card, and whether the dimension has it."""
-    star = _star(spark, source_dir)
+    star = _star(spark, source_dir, warehouse_dir)
     members = star.customers.select(F.col("cliente_id").alias("sk"))
-    entries = customers.account_crosswalk(star.accounts.rows).unionByName(star.cards)
-    stored = _inserted(entries, model.CROSSWALK, warehouse_dir)
-    return with_match(stored, members, "sk", "na_dimensao").select(*stored.columns, "na_dimensao")
+    entries = customers.account_crosswalk(star.accounts).unionByName(star.cards)
+    warehouse, table = star.warehouse, model.CROSSWALK
+    warehouse.upsert(table, new_rows(entries, warehouse.read(table), table.columns))
+    flagged = with_match(warehouse.read(table), members, "sk", "na_dimensao")
+    return flagged.select(*table.columns, "na_dimensao")
 
 
 def dim_product_store(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """The catalogue that the store sales imply; what cannot go into it is quarantined."""
-    catalogue = _star(spark, source_dir).store_catalogue
-    quarantine(Warehouse(spark, warehouse_dir), *catalogue.rejects)
-    return catalogue.products
+    star = _star(spark, source_dir, warehouse_dir)
+    quarantine(star.warehouse, *star.store_catalogue.rejects)
+    return star.store_catalogue.products
 
 
-def dim_product(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def dim_product(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The product dimension: the online catalogue, plus products known only from the stores."""
-    return _inserted(_star(spark, source_dir).products, model.PRODUCTS, warehouse_dir)
+    star = _star(spark, source_dir, warehouse_dir)
+    return _inserted(star, model.PRODUCTS, star.products)
 
 
 def dim_zone(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The zone dimension: a numbered zone for each district seen in either channel."""
-    star, warehouse = _star(spark, source_dir), Warehouse(spark, warehouse_dir)
-    load.load_zones(warehouse, star.account_records, star.buyer_records)
-    return warehouse.read(model.ZONES)
+    return _star(spark, source_dir, warehouse_dir).zones
 
 
-def dim_calendar(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def dim_calendar(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The calendar dimension: every date on which there was a sale or a review."""
-    return _inserted(_star(spark, source_dir).calendar, model.CALENDAR, warehouse_dir)
+    star = _star(spark, source_dir, warehouse_dir)
+    return _inserted(star, model.CALENDAR, star.calendar)
 
 
-def dim_feedback(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def dim_feedback(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The feedback dimension: each review's key, three most frequent terms and emotion label."""
-    sources, warehouse = Sources.parquet(spark, source_dir), Warehouse(spark, warehouse_dir)
-    described = reviews.describe_reviews(
-        sources["reviews"], sources["stop_words"], sources["polarity_lexicon"]
-    )
-    feedback = load.assign_feedback_keys(warehouse, described)
-    warehouse.insert_new(model.FEEDBACK, feedback)
-    return feedback.select("feedback_id", "review_id", "top3termos", "top3emocoes")
+    star = _star(spark, source_dir, warehouse_dir)
+    star.warehouse.insert_new(model.FEEDBACK, star.feedback)
+    return star.feedback.select("feedback_id", "review_id", "top3termos", "top3emocoes")

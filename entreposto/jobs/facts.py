@@ -1,4 +1,7 @@
-"""Jobs that each build one source's facts from the whole sources, quarantining what is rejected."""
+"""Jobs that each build one source's facts from the whole sources, and quarantine the rejects.
+
+They use the warehouse's surrogate keys, and leave its dimension tables to the jobs that build those.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entreposto.concurrency import together
-from entreposto.plans import load, reviews
+from entreposto.plans import load, sales
 from entreposto.plans.constellation import Constellation
 from entreposto.sources.tables import Sources
 from entreposto.warehouse import model
@@ -18,8 +21,9 @@ def fact_sales_online(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Online sales facts: a row per sale and product, at the catalogue price."""
-    online = Constellation(Sources.parquet(spark, source_dir)).online_sales
     warehouse = Warehouse(spark, warehouse_dir)
+    star = Constellation(Sources.parquet(spark, source_dir), warehouse)
+    online = star.online_sales.materialized()
     together(
         spark,
         lambda: warehouse.append(model.SALES, load.new_online_facts(warehouse, online.facts)),
@@ -29,16 +33,21 @@ def fact_sales_online(
 
 
 def fact_sales_per_sale(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Online sales facts with one row per sale: its first product and the count of all its items."""
-    return Constellation(Sources.parquet(spark, source_dir)).online_sales.facts_per_sale
+    """Online sales facts with one row per sale: its first product and the count of its items."""
+    sources = Sources.parquet(spark, source_dir)
+    star = Constellation(sources)
+    dimensions = star.dimensions
+    return sales.facts_per_sale(
+        sources["vendas"], sources["venda_produto"], star.accounts, dimensions
+    )
 
 
 def fact_sales_store(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store sales facts at the price paid, with repeated list elements as quantities."""
-    store = Constellation(Sources.parquet(spark, source_dir)).store_sales.materialized()
     warehouse = Warehouse(spark, warehouse_dir)
+    store = Constellation(Sources.parquet(spark, source_dir), warehouse).store_sales.materialized()
     together(
         spark,
         lambda: warehouse.append(model.SALES, store.facts, load.STORE_BATCH),
@@ -47,13 +56,16 @@ def fact_sales_store(
     return warehouse.read(model.SALES).where(F.col("fonte_id") == model.STORE)
 
 
-def fact_reviews(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def fact_reviews(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Review facts with customer, zone, feedback key, polarity and stars."""
-    star, warehouse = Constellation(Sources.parquet(spark, source_dir)), Warehouse(spark, warehouse_dir)
-    facts = star.review_facts
+    warehouse = Warehouse(spark, warehouse_dir)
+    star = Constellation(Sources.parquet(spark, source_dir), warehouse)
+    facts = load.new_review_facts(warehouse, star.review_facts)
     together(
         spark,
-        lambda: warehouse.insert_new(model.REVIEWS, facts),
-        lambda: quarantine(warehouse, reviews.review_rejects(star.screened_reviews)),
+        lambda: warehouse.append(model.REVIEWS, facts),
+        lambda: quarantine(warehouse, star.review_rejects),
     )
     return warehouse.read(model.REVIEWS)

@@ -42,7 +42,7 @@ def customer_district_history(
 ) -> DataFrame:
     """Apply the account edits to the customer dimension and fill its history, by surrogate key."""
     sources, warehouse = Sources.parquet(spark, source_dir), Warehouse(spark, warehouse_dir)
-    Loader(sources, warehouse).load_members()
+    Loader(sources, warehouse).load_customers()
     history.track_customer_districts(warehouse, sources["clientes_alteracoes"], sources["geografia"])
     return history.DistrictHistory(warehouse).periods()
 

@@ -33,70 +33,63 @@ def clean_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 def resolve_identity_online(spark: SparkSession, source_dir: str) -> DataFrame:
     """A surrogate key for each online account: by NIF, then email, learning both from every row."""
     accounts = Identities(Sources.parquet(spark, source_dir)).accounts
-    return accounts.rows.select(F.col("origem_id").alias("cliente_id"), "sk", "via")
+    return accounts.select(F.col("origem_id").alias("cliente_id"), "sk", "via")
 
 
 def resolve_identity_store(spark: SparkSession, source_dir: str) -> DataFrame:
     """A surrogate key for each store row. Only rows that match no known customer found one."""
     buyers = Identities(Sources.parquet(spark, source_dir)).buyers
-    return buyers.rows.select(F.col("origem_id").alias("linha"), "sk", "via")
+    return buyers.select(F.col("origem_id").alias("linha"), "sk", "via")
 
 
 def resolve_identity_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     """A surrogate key for each review's author, and whether they were a customer already."""
     identities = Identities(Sources.parquet(spark, source_dir))
-    was_known = F.col("sk") <= identities.buyers.learned.counter
-    return identities.authors.rows.select("review_id", "sk", "via", was_known.alias("conhecido"))
+    identities.resolve("buyers")
+    was_known = F.col("sk") <= identities.keys.counter
+    return identities.authors.select("review_id", "sk", "via", was_known.alias("conhecido"))
 
 
 def identity_registry(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Register the customers of all three sources; returns the stored NIFs, emails and counter."""
-    keys = KeyStore(Warehouse(spark, warehouse_dir))
-    Identities(Sources.parquet(spark, source_dir)).register(keys)
-    return keys.entries("nif", "email", "counter").drop("via")
+    warehouse = Warehouse(spark, warehouse_dir)
+    Identities(Sources.parquet(spark, source_dir), warehouse).resolve("authors")
+    return KeyStore(warehouse).listing()
 
 
 def identity_registry_update(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Register the accounts, then resolve the edits that change a NIF or an email."""
-    sources, keys = Sources.parquet(spark, source_dir), KeyStore(Warehouse(spark, warehouse_dir))
-    Identities(sources).register_accounts(keys)
-    return account_edits.apply_account_edits(
-        keys, sources["clientes"], sources["clientes_alteracoes"]
-    )
+    sources, warehouse = Sources.parquet(spark, source_dir), Warehouse(spark, warehouse_dir)
+    accounts = Identities(sources, warehouse).accounts
+    edits = sources["clientes_alteracoes"]
+    return account_edits.apply_account_edits(KeyStore(warehouse), accounts, edits)
 
 
 def stub_missing_customers(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Reserve keys for online buyers who are missing from the customer snapshot."""
-    sources, keys = Sources.parquet(spark, source_dir), KeyStore(Warehouse(spark, warehouse_dir))
-    Identities(sources).register_accounts(keys)
+    sources, warehouse = Sources.parquet(spark, source_dir), Warehouse(spark, warehouse_dir)
+    Identities(sources, warehouse).resolve("accounts")
     with_items = sources["venda_produto"].select("venda_id").distinct()
     sales = sources["vendas"].join(with_items, "venda_id", "left_semi")
-    return account_edits.add_stub_customers(keys, sources["clientes"], sales)
+    return account_edits.add_stub_customers(KeyStore(warehouse), sources["clientes"], sales)
 
 
 def identity_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The NIFs and emails that ended up under more than one customer."""
     identities = Identities(Sources.parquet(spark, source_dir))
-    online, store = (part.rows.select(*KEYS, "sk") for part in (identities.accounts, identities.buyers))
-    return duplicates.conflicts(online.unionByName(store))
+    return duplicates.conflicts(identities.accounts.unionByName(identities.buyers))
 
 
 def identity_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Records grouped by any chain of shared values: the merges that resolution never makes."""
     records = map(with_identity_keys, customers.raw_records(Sources.parquet(spark, source_dir)))
-    identifiers = ["fonte_id", "origem_id"]
-    return duplicates.linked_groups(customers.both_channels(*records, *KEYS), identifiers).select(
-        *identifiers,
-        F.col("grupo.fonte_id").alias("grupo_fonte"),
-        F.col("grupo.origem_id").alias("grupo_origem"),
-        "tamanho",
-    )
+    return duplicates.linked_groups(customers.both_channels(*records, *KEYS))
 
 
 def customer_near_matches(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def learned_polarity_lexicon(
 ) -> DataFrame:
     """Learn and store word polarities from star ratings; shown next to the given lexicon's."""
     sources, warehouse = Sources.parquet(spark, source_dir), Warehouse(spark, warehouse_dir)
-    warehouse.upsert(ratings.LEARNED_LEXICON, ratings.learn_polarities(valid_terms(sources)))
+    warehouse.replace(ratings.LEARNED_LEXICON, ratings.learn_polarities(valid_terms(sources)))
     given = sources["polarity_lexicon"].select(
         "word", F.col("polarity").cast("decimal(8,2)").alias("referencia")
     )
@@ -64,7 +64,7 @@ def learned_customer_segments(
     """Segment online buyers by recency, frequency and value; stores each segment's centre."""
     activity = segments.buyer_activity(Sources.parquet(spark, source_dir)["vendas"], as_of)
     buyers = segments.segment_buyers(activity)
-    Warehouse(spark, warehouse_dir).upsert(segments.SEGMENTS, segments.describe_segments(buyers))
+    Warehouse(spark, warehouse_dir).replace(segments.SEGMENTS, segments.describe_segments(buyers))
     return buyers.drop("ponto")
 
 
@@ -90,5 +90,5 @@ def learned_customer_matching(
     """Propose a NIF for the customer records without usable keys; stores the learned rules."""
     matcher = matching.Matcher(clean_records(Sources.parquet(spark, source_dir)))
     warehouse = Warehouse(spark, warehouse_dir)
-    warehouse.upsert(matching.MATCH_RULES, matcher.rules())
+    warehouse.replace(matching.MATCH_RULES, matcher.rules())
     return matcher.propose(warehouse.read(matching.MATCH_RULES))

@@ -63,8 +63,8 @@ def sales_reviews_drill_across(spark: SparkSession, source_dir: str) -> DataFram
 def store_price_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """The prices paid in stores against the online catalogue price, per product."""
     sources = Sources.parquet(spark, source_dir)
-    rows = store_items.screen_lists(sources["vendas_fisicas"]).accepted
-    return products.price_gaps(store_items.items(rows, keep=[]), sources["produtos"])
+    rows = store_items.screen_lists(sources["vendas_fisicas"])
+    return products.price_gaps(store_items.unfold(rows, keep=[]).accepted, sources["produtos"])
 
 
 def basket_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def customer_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many resolved online customers buy again in each month after their first purchase."""
     sources = Sources.parquet(spark, source_dir)
-    keys = Identities(sources).accounts.rows.withColumnRenamed("origem_id", "cliente_id")
+    keys = Identities(sources).accounts.withColumnRenamed("origem_id", "cliente_id")
     return customers.cohort_retention(sources["vendas"], keys)
 
 

@@ -7,15 +7,15 @@ tables. The statements are written to be obviously right, and not to scale.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from pathlib import Path
 
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*.sql")}
 
 
-def statement(name: str) -> str:
-    """One self-contained statement for the table ``name``, over views of the source tables."""
-    tables = dict.fromkeys(_in_build_order(name))
+def statement(name: str, given: Collection[str] = ()) -> str:
+    """One statement for the table ``name``, over the source tables and any that are ``given``."""
+    tables = dict.fromkeys(_in_build_order(name, given))
     steps = ",\n".join(f"{table} AS MATERIALIZED (\n{_text(table)})" for table in tables)
     return f"WITH {steps}\nSELECT * FROM {name}"
 
@@ -28,8 +28,8 @@ def _text(name: str) -> str:
     return _FILES[name].read_text(encoding="utf-8")
 
 
-def _in_build_order(name: str) -> Iterator[str]:
+def _in_build_order(name: str, given: Collection[str]) -> Iterator[str]:
     for table in dict.fromkeys(re.findall(r"(?:FROM|JOIN)\s+(\w+)", _text(name))):
-        if is_stated(table):
-            yield from _in_build_order(table)
+        if is_stated(table) and table not in given:
+            yield from _in_build_order(table, given)
     yield name

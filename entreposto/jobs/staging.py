@@ -14,6 +14,7 @@ from entreposto.operators.joins import new_rows
 from entreposto.plans import reviews, store_items
 from entreposto.plans.extracts import Delta, high_water_mark, items_of, sale_lines
 from entreposto.plans.repeats import keep_first_export
+from entreposto.plans.sales import STORE_ENTITY
 from entreposto.plans.sold_units import SoldUnits
 from entreposto.scratch import materialize
 from entreposto.sources.schemas import SCHEMAS
@@ -101,8 +102,8 @@ def store_sale_items(
 ) -> DataFrame:
     """A typed row per unit sold in stores. Rows whose lists differ in length are quarantined."""
     rows = store_items.screen_lists(Sources.parquet(spark, source_dir)["vendas_fisicas"])
-    quarantine(Warehouse(spark, warehouse_dir), rows.rejects("tf_vendas_csv", "linha"))
-    return store_items.items(rows.accepted, ["linha"])
+    quarantine(Warehouse(spark, warehouse_dir), rows.rejects(STORE_ENTITY, "linha"))
+    return store_items.unfold(rows, ["linha"]).accepted
 
 
 def repeated_store_sales(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,23 +35,29 @@ def conflicts(records: DataFrame) -> DataFrame:
     )
 
 
-def linked_groups(records: DataFrame, identifiers: Sequence[str]) -> DataFrame:
+def linked_groups(records: DataFrame) -> DataFrame:
     """Group records that any chain of shared NIFs and emails connects.
 
-    Returns the ``identifiers``, those of the group's first record as the struct ``grupo``, and the
+    Returns each record's ``fonte_id`` and ``origem_id``, those of its group's first record, and the
     group's ``tamanho``. Each value is represented by its first record, and only records that join
     two representatives make an edge, so a value shared by millions adds a single node.
     """
-    rows = materialize(records.select(F.struct(*identifiers).alias("record"), *KEYS))
+    # One number that sorts like the pair of channel and id, so that minima need no sorting.
+    span = F.lit(Decimal(2**64))
+    rows = materialize(records.withColumn("record", F.col("fonte_id") * span + F.col("origem_id")))
     for key, end in zip(KEYS, "ab"):
         rows = with_first_occurrence(rows, key, "record", end)
-        rows = rows.withColumn(end, F.when(F.col(key).isNotNull(), F.coalesce(end, "record")))
-    rows = materialize(rows.select("record", "a", "b", F.coalesce("a", "b", "record").alias("node")))
-    grouped = lookup(rows, connected_components(rows), "node").select(
-        "record.*", F.coalesce("parent", "node").alias("grupo")
+        rows = rows.withColumn(end, F.when(F.isnotnull(key), F.coalesce(end, "record")))
+    rows = materialize(rows.withColumn("node", F.coalesce("a", "b", "record")).drop(*KEYS))
+    grouped = lookup(rows, connected_components(rows), "node").withColumn(
+        "group", F.coalesce("parent", "node")
     )
-    sizes = grouped.groupBy("grupo").agg(F.count("*").alias("tamanho"))
-    return lookup(grouped, sizes, "grupo")
+    groups = grouped.groupBy("group").agg(
+        F.min("fonte_id").alias("grupo_fonte"),
+        F.min_by("origem_id", "record").alias("grupo_origem"),
+        F.count("*").alias("tamanho"),
+    )
+    return lookup(grouped.select("fonte_id", "origem_id", "group"), groups, "group").drop("group")
 
 
 def near_matches(accounts: DataFrame) -> DataFrame:

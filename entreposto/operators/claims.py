@@ -2,91 +2,60 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from entreposto.operators.frames import stack
 from entreposto.operators.joins import lookup
+from entreposto.operators.slices import ROWS_PER_SLICE, slice_count, walk_slices
 from entreposto.operators.survivorship import with_first_occurrence
 from entreposto.scratch import materialize
 
-ROWS_PER_SCAN = 1_000_000
-
 
 def first_claims(
-    rows: DataFrame, keys: Sequence[str], order: str, rows_per_scan: int = ROWS_PER_SCAN
+    rows: DataFrame, keys: Sequence[str], order: str, rows_per_slice: int = ROWS_PER_SLICE
 ) -> DataFrame:
     """The rows that win if each, in ``order``, takes its keys provided that all are still free.
 
     A row that loses takes nothing, so whether a row wins can hang on a chain of earlier ones. Null
-    keys are not claimed, and rows without any key are ignored. Returns ``keys`` and ``order``.
+    keys are not claimed, and rows without any key are ignored. Returns ``order`` and ``keys``.
 
-    Rows that come first on all their keys win outright, and remove their rivals with them. That
-    settles hot keys and all but a few rows. The chains left over are cut by ``order`` into slices
-    of about ``rows_per_scan``, each scanned by one task, until none remains.
+    Repeats of a claim cannot win and are aggregated away. The rest is cut into slices by ``order``,
+    whatever the keys. Each pass finds the sure winners of every slice and removes their rivals,
+    which disposes of a hot key at once. Only chains that cross slices need a further pass.
     """
     pending = rows.dropna(how="all", subset=list(keys))
     pending = materialize(pending.groupBy(*keys).agg(F.min(order).alias(order)))
-    unopposed = _with_rivals(pending, keys, order).where(F.coalesce(*map(_rival, keys)).isNull())
-    winners = [materialize(unopposed.select(*keys, order))]
-    while True:
+    winners = []
+    while (slices := slice_count(pending, rows_per_slice)) > 1:
+        winners.append(materialize(_sure_winners(pending, keys, order, slices)))
         for key in keys:
             pending = lookup(pending, winners[-1].select(key), key, "left_anti")
         pending = materialize(pending)
-        slices = math.ceil(pending.count() / rows_per_scan)
-        if slices:
-            winners.append(materialize(_winners_by_scan(pending, keys, order, slices)))
-        if slices <= 1:
-            return stack(winners)
-
-
-def _rival(key: str) -> str:
-    return f"_rival_{key}"
-
-
-def _with_rivals(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Add, for each key, the first row that asks for it, if that is an earlier one."""
-    for key in keys:
-        rows = with_first_occurrence(rows, key, order, _rival(key))
-    return rows
+    return stack([*winners, materialize(_sure_winners(pending, keys, order, slices))])
 
 
-def _winners_by_scan(pending: DataFrame, keys: Sequence[str], order: str, slices: int) -> DataFrame:
-    """The sure winners of every slice. The first slice is always settled in full."""
-    # A key goes by the first row that asks for it, which gives a null key a name of its own.
-    claims = _with_rivals(pending, keys, order).select(
-        order, *(F.coalesce(_rival(key), order).alias(key) for key in keys)
-    )
-    won = (
-        claims.repartitionByRange(slices, order)
-        .sortWithinPartitions(order)
-        .mapInPandas(_slice_scanner(order), f"{order} bigint")
-    )
-    return pending.join(won, order, "left_semi").select(*keys, order)
-
-
-def _slice_scanner(order: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """A closure, so that it is shipped by value and executors need not have this package."""
+def _sure_winners(pending: DataFrame, keys: Sequence[str], order: str, slices: int) -> DataFrame:
+    """The claims that win whatever happens in earlier slices. That settles the whole first one."""
+    claims = pending.withColumn("_earliest", F.col(order))
+    if slices > 1:
+        for key in keys:
+            claims = with_first_occurrence(claims, key, order, "_rival")
+            claims = claims.withColumn("_earliest", F.least("_earliest", "_rival")).drop("_rival")
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def walk(claims: Iterator[tuple]) -> Iterator[tuple]:
         start, taken, in_doubt = None, set(), set()
-        for batch in batches:
-            won = []
-            for row, *names in batch.itertuples(index=False, name=None):
-                start = row if start is None else start
-                wanted = set(enumerate(names))
-                if wanted & taken:
-                    continue
-                # A key that an earlier slice asks for may or may not be free by now.
-                if min(names) < start or wanted & in_doubt:
-                    in_doubt |= wanted
-                else:
-                    taken |= wanted
-                    won.append(row)
-            yield pd.DataFrame({order: won}, dtype="int64")
-
-    return scan
+        for position, earliest_rival, *values in claims:
+            start = position if start is None else start
+            wanted = {(key, value) for key, value in enumerate(values) if value is not None}
+            if wanted & taken:
+                continue
+            if earliest_rival < start or wanted & in_doubt:
+                in_doubt |= wanted
+            else:
+                taken |= wanted
+                yield position, *values
+
+    return walk_slices(claims.select(order, "_earliest", *keys), slices, walk, [order, *keys])

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that the optimizer sees through: joins against it cost nothing."""
-    nothing = F.from_json(F.lit(None).cast("string"), schema).alias("row")
-    return spark.range(0).select(nothing).select("row.*").where(F.lit(False))
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -2,60 +2,78 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from entreposto.operators.joins import lookup
+from entreposto.operators.slices import ROWS_PER_SLICE, slice_count, walk_slices
 from entreposto.scratch import materialize
 
-# Each pass shortens every path by this factor plus one.
-_HOPS_PER_PASS = 3
-
 
-def _hop(rows: DataFrame, column: str, links: DataFrame) -> DataFrame:
-    """Replace the node in ``column`` by its parent; ``_moved`` tells whether it had one."""
-    parents = links.select(F.col("node").alias(column), F.col("parent").alias("_parent"))
-    return (
-        lookup(rows, parents, column)
-        .withColumns(
-            {column: F.coalesce("_parent", column), "_moved": F.col("_parent").isNotNull()}
-        )
-        .drop("_parent")
-    )
+def find_roots(links: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+    """Point every node of a forest straight at its root.
 
-
-def find_roots(links: DataFrame) -> DataFrame:
-    """Point every node of a forest straight at its root, by pointer jumping.
-
-    ``links`` and the result have a row ``(node, parent)`` for each node but the roots. A node takes
-    no part in later passes once it has arrived, so the work shrinks with every pass.
+    ``links`` and the result have a row ``(node, parent)``, with the parent the smaller, for each
+    node but the roots. Paths are cut short inside each slice, and then halved by a join. A node
+    takes no part in later passes once it has arrived, so the work shrinks with every pass.
     """
-    jumped = links
-    for _ in range(_HOPS_PER_PASS):
-        jumped = _hop(jumped, "parent", links)
-    jumped = materialize(jumped)
+    slices = slice_count(links, rows_per_slice)
+    links = materialize(_to_smallest_in_slice(links, slices))
+    if slices == 1:
+        return links
+    jumped = materialize(_hop(links, "parent", links))
     arrived = jumped.where(~F.col("_moved")).select("node", "parent")
-    under_way = jumped.where("_moved").select("node", "parent")
-    if under_way.isEmpty():
-        return arrived
-    return arrived.unionByName(_hop(find_roots(under_way), "parent", arrived).drop("_moved"))
+    farthest = find_roots(jumped.where("_moved"), rows_per_slice)
+    return arrived.unionByName(_hop(farthest, "parent", arrived).drop("_moved"))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """Label the nodes of an undirected graph, given as rows ``(a, b)``, by component.
 
     Returns ``(node, parent)`` with the component's smallest node as the parent, for every node but
     that one. Each node hooks on to its smallest neighbour, the resulting trees contract to their
-    roots, and the same is done to the smaller graph that remains. Any two such steps at least
-    halve the number of nodes.
+    roots, and so on until the remaining edges fit one slice. Any two such steps at least halve the
+    number of nodes.
     """
     links = materialize(
         edges.where(F.col("a") != F.col("b"))
         .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
         .distinct()
     )
-    if links.isEmpty():
-        return links
-    roots = find_roots(links.groupBy("node").agg(F.min("parent").alias("parent")))
-    merged = connected_components(_hop(_hop(links.toDF("a", "b"), "a", roots), "b", roots))
+    if slice_count(links, rows_per_slice) == 1:
+        return materialize(_to_smallest_in_slice(links, 1))
+    hooks = materialize(links.groupBy("node").agg(F.min("parent").alias("parent")))
+    roots = materialize(find_roots(hooks, rows_per_slice))
+    contracted = _hop(_hop(links.toDF("a", "b"), "a", roots), "b", roots)
+    merged = connected_components(contracted, rows_per_slice)
     return materialize(merged.unionByName(_hop(roots, "parent", merged).drop("_moved")))
+
+
+def _hop(rows: DataFrame, column: str, links: DataFrame) -> DataFrame:
+    """Replace the node in ``column`` by its parent; ``_moved`` tells whether it had one."""
+    parents = links.select(F.col("node").alias(column), F.col("parent").alias("_parent"))
+    moved = {column: F.coalesce("_parent", column), "_moved": F.col("_parent").isNotNull()}
+    return lookup(rows, parents, column).withColumns(moved).drop("_parent")
+
+
+def _to_smallest_in_slice(links: DataFrame, slices: int) -> DataFrame:
+    """Link each node to the smallest one that its slice's links connect it with, by union-find."""
+
+    def walk(links: Iterator[tuple]) -> list[tuple]:
+        parents = {}
+
+        def root(node: object) -> object:
+            while node in parents:
+                parents[node] = parents.get(parents[node], parents[node])
+                node = parents[node]
+            return node
+
+        for ends in links:
+            low, high = sorted(map(root, ends))
+            if low != high:
+                parents[high] = low
+        return [(node, root(node)) for node in parents]
+
+    return walk_slices(links.select("node", "parent"), slices, walk, ["node", "parent"])

@@ -11,6 +11,7 @@ Records carry ``nif_key`` and ``email_key`` (see :func:`with_identity_keys`) and
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,12 +19,11 @@ from pyspark.sql import functions as F
 
 from entreposto.functions.contacts import usable_email, usable_nif
 from entreposto.operators.claims import first_claims
-from entreposto.operators.frames import empty_frame, with_parsed
+from entreposto.operators.frames import empty_frame, stack, with_parsed
 from entreposto.operators.graph import find_roots
 from entreposto.operators.joins import lookup
 from entreposto.operators.numbering import number_rows
-from entreposto.operators.sequences import with_earlier_values
-from entreposto.operators.survivorship import with_first_occurrence
+from entreposto.operators.sequences import link_rows
 from entreposto.scratch import materialize
 
 NIF = "nif_key"
@@ -50,12 +50,13 @@ class Registry:
             counter,
         )
 
-    def extended(self, learned: Registry) -> Registry:
-        """This registry plus entries for values that it does not hold."""
+    def after(self, resolution: Resolution) -> Registry:
+        """This registry with what was learned in ``resolution``."""
+        learned, emails = resolution.learned, self.emails
+        if resolution.replaces_emails:
+            emails = emails.join(learned.emails, EMAIL, "left_anti")
         return Registry(
-            self.nifs.unionByName(learned.nifs),
-            self.emails.unionByName(learned.emails),
-            learned.counter,
+            self.nifs.unionByName(learned.nifs), emails.unionByName(learned.emails), learned.counter
         )
 
 
@@ -65,6 +66,11 @@ class Resolution:
 
     rows: DataFrame
     learned: Registry
+    replaces_emails: bool = False
+
+
+# Takes records, the name of the column that orders them, and the registry.
+Resolver = Callable[[DataFrame, str, Registry], Resolution]
 
 
 def with_identity_keys(rows: DataFrame) -> DataFrame:
@@ -77,74 +83,83 @@ def with_identity_keys(rows: DataFrame) -> DataFrame:
 def resolve_learning(records: DataFrame, order: str, registry: Registry) -> Resolution:
     """Resolve records that each register both their values, replacing the email's entry.
 
-    ``order`` is a unique sequence number. A record whose NIF is known *anchors* its email to that
-    NIF's key, and later records with that email follow the latest anchor, or else the email's first
-    record. So every record copies the key of one earlier record or of none, and these links form a
-    forest whose roots hold a stored key or get a new one.
+    ``order`` is a unique sequence number. Every record copies the key of one earlier record or of
+    none, and these links form a forest whose roots hold a stored key or get a new one.
     """
-    position = F.col(order)
-    links = with_first_occurrence(records.select(order, *KEYS), NIF, order, "_nif_row")
-    links = _with_registered(links, registry).withColumn(
-        "_anchor", F.when(_has("_nif_sk"), position).otherwise(F.col("_nif_row"))
-    )
-    links = with_earlier_values(
-        links, EMAIL, order, first={"_email_row": position}, last={"_followed": F.col("_anchor")}
-    ).select(
-        order,
-        "_nif_sk",
-        "_email_sk",
-        F.coalesce("_anchor", "_followed", "_email_row", order).alias("parent"),
-        _via(_has("_anchor"), _has("_email_row") | _has("_email_sk")).alias("via"),
-    )
     links, counter = number_rows(
-        links, [order], "_new_sk", after=registry.counter, where=F.col("via") == "new"
+        _links(records, order, registry),
+        [order],
+        "_new_sk",
+        after=registry.counter,
+        where=F.col("via") == "new",
     )
-
-    is_root = position == F.col("parent")
+    is_root = F.col(order) == F.col("parent")
     own_sk = F.coalesce("_nif_sk", "_email_sk", "_new_sk")
-    roots = find_roots(links.where(~is_root).select(position.alias("node"), "parent"))
+    roots = find_roots(links.where(~is_root).withColumnRenamed(order, "node"))
     copied = lookup(roots, links.where(is_root).select("parent", own_sk.alias("sk")), "parent")
+    sk = F.coalesce("sk", own_sk)
     keyed = links.join(copied.select(F.col("node").alias(order), "sk"), order, "left").select(
-        order, "_nif_sk", "_email_sk", F.coalesce("sk", own_sk).alias("sk"), "via"
+        order,
+        sk.alias("sk"),
+        "via",
+        (F.col("_last_of_email") & ~sk.eqNullSafe(F.col("_email_sk"))).alias("_sets_email"),
     )
     rows = materialize(records.join(keyed, order))
 
-    nifs = rows.where(_has(NIF) & (F.col("via") != "nif"))
-    emails = (
-        rows.where(_has(EMAIL))
-        .groupBy(EMAIL)
-        .agg(F.max_by("sk", order).alias("sk"), F.max("_email_sk").alias("_email_sk"))
-        .where(~F.col("sk").eqNullSafe(F.col("_email_sk")))
+    nifs = rows.where(_has(NIF) & (F.col("via") != "nif")).select(NIF, "sk")
+    emails = rows.where("_sets_email").select(EMAIL, "sk")
+    learned = Registry(nifs, emails, counter)
+    return Resolution(rows.drop("_sets_email"), learned, replaces_emails=True)
+
+
+def _links(records: DataFrame, order: str, registry: Registry) -> DataFrame:
+    """Each record's ``parent``: an earlier record that has the same key, or else itself.
+
+    A record whose NIF is known *anchors* its email to that NIF's key. Later records with that
+    email follow the latest anchor, or else the email's first record.
+    """
+    position = F.col(order)
+    has_earlier = F.col("_back") < position
+    by_nif = link_rows(_with_registered(records.select(order, *KEYS), registry), NIF, order)
+    anchor = F.when(_has("_nif_sk"), position).when(has_earlier, F.col("_back"))
+    anchored = by_nif.withColumns({"_anchor": anchor, "_nif_known": anchor.isNotNull()})
+    via = F.when(F.col("_nif_known"), "nif").when(has_earlier | _has("_email_sk"), "email")
+    return link_rows(anchored, EMAIL, order, "_anchor").select(
+        order,
+        "_nif_sk",
+        "_email_sk",
+        F.coalesce("_anchor", "_back").alias("parent"),
+        via.otherwise("new").alias("via"),
+        (_has(EMAIL) & (F.col("_ahead") == position)).alias("_last_of_email"),
     )
-    learned = Registry(nifs.select(NIF, "sk"), emails.select(EMAIL, "sk"), counter)
-    return Resolution(rows.drop("_nif_sk", "_email_sk"), learned)
 
 
 def resolve_lookup_first(records: DataFrame, order: str, registry: Registry) -> Resolution:
     """Resolve records of which only those that match nothing register their values.
 
-    ``order`` is a unique sequence number. The records that found a customer are settled first;
-    every other one then matches the registry or a founder that precedes it.
+    ``order`` is unique. The records that found a customer are settled first; every other one then
+    matches the registry or a founder that precedes it.
     """
     unmatched = _with_registered(records.select(order, *KEYS), registry).where(
-        ~_has("_nif_sk") & ~_has("_email_sk")
+        F.coalesce("_nif_sk", "_email_sk").isNull()
     )
-    keyless = records.where(~_has(NIF) & ~_has(EMAIL)).select(*KEYS, order)
+    keyless = records.where(~_has(NIF) & ~_has(EMAIL)).select(order, *KEYS)
     founders, counter = number_rows(
         first_claims(unmatched, KEYS, order).unionByName(keyless),
         [order],
         "sk",
         after=registry.counter,
     )
-    rows = _with_match_so_far(records, order, NIF, registry.nifs, founders, "_nif_sk")
-    rows = _with_match_so_far(rows, order, EMAIL, registry.emails, founders, "_email_sk")
-    rows = rows.join(founders.select(order, F.col("sk").alias("_new_sk")), order, "left").select(
+    nifs, emails = (founders.where(_has(key)).select(key, "sk", order) for key in KEYS)
+
+    known_nifs = stack([nifs, registry.nifs]).toDF(NIF, "_nif_sk", "_since")
+    by_nif = F.coalesce(F.col("_since") < F.col(order), _has("_nif_sk"))
+    rows = lookup(_keyed_by_email(records, order, registry, founders), known_nifs, NIF).select(
         *records.columns,
-        F.coalesce("_nif_sk", "_email_sk", "_new_sk").alias("sk"),
-        _via(_has("_nif_sk"), _has("_email_sk")).alias("via"),
+        F.when(by_nif, F.col("_nif_sk")).otherwise(F.col("sk")).alias("sk"),
+        F.when(by_nif, "nif").otherwise(F.col("via")).alias("via"),
     )
-    nifs, emails = (founders.where(_has(key)).select(key, "sk") for key in KEYS)
-    return Resolution(materialize(rows), Registry(nifs, emails, counter))
+    return Resolution(materialize(rows), Registry(nifs.drop(order), emails.drop(order), counter))
 
 
 def resolve_by_email(records: DataFrame, order: str, registry: Registry) -> Resolution:
@@ -159,18 +174,11 @@ def resolve_by_email(records: DataFrame, order: str, registry: Registry) -> Reso
     founders, counter = number_rows(
         unknown.unionByName(keyless), [order], "sk", after=registry.counter
     )
-    # One join finds everybody: by email, or for want of one by the record's own id.
-    address = F.struct(EMAIL, F.when(~_has(EMAIL), F.col(order)).alias(order))
-    known = registry.emails.unionByName(founders, allowMissingColumns=True).select(
-        address.alias("_address"), "sk", F.col(order).alias("_founder")
-    )
-    rows = lookup(records.withColumn("_address", address), known, "_address").select(
-        *records.columns,
-        "sk",
-        F.when(F.col("_founder") == F.col(order), "new").otherwise("email").alias("via"),
-    )
     emails = founders.where(_has(EMAIL)).select(EMAIL, "sk")
-    return Resolution(rows, Registry(registry.nifs.limit(0), emails, counter))
+    return Resolution(
+        materialize(_keyed_by_email(records, order, registry, founders)),
+        Registry(registry.nifs.limit(0), emails, counter),
+    )
 
 
 def resolve_as_new(records: DataFrame, order: str, registry: Registry) -> Resolution:
@@ -182,11 +190,7 @@ def resolve_as_new(records: DataFrame, order: str, registry: Registry) -> Resolu
 
 
 def _has(name: str) -> Column:
-    return F.col(name).isNotNull()
-
-
-def _via(by_nif: Column, by_email: Column) -> Column:
-    return F.when(by_nif, "nif").when(by_email, "email").otherwise("new")
+    return F.isnotnull(name)
 
 
 def _with_registered(records: DataFrame, registry: Registry) -> DataFrame:
@@ -195,14 +199,17 @@ def _with_registered(records: DataFrame, registry: Registry) -> DataFrame:
     return lookup(records, registry.emails.withColumnRenamed("sk", "_email_sk"), EMAIL)
 
 
-def _with_match_so_far(
-    records: DataFrame, order: str, key: str, stored: DataFrame, founders: DataFrame, name: str
+def _keyed_by_email(
+    records: DataFrame, order: str, registry: Registry, founders: DataFrame
 ) -> DataFrame:
-    """Add ``name``: the entry for ``key`` as it stood just before each record."""
-    entries = founders.select(key, "sk", order).unionByName(stored, allowMissingColumns=True)
-    in_time = ~_has("_since") | (F.col("_since") < F.col(order))
-    return (
-        lookup(records, entries.toDF(key, name, "_since"), key)
-        .withColumn(name, F.when(in_time, F.col(name)))
-        .drop("_since")
+    """Add the ``sk`` and ``via`` that each record gets if its NIF does not decide.
+
+    A record without an email goes by its own position, under which a founder finds itself. The
+    leading space keeps that apart from every usable email.
+    """
+    address = F.coalesce(EMAIL, F.concat(F.lit(" "), F.col(order).cast("string"))).alias("_address")
+    known = stack([founders, registry.emails]).select(address, "sk", F.col(order).alias("_founder"))
+    via = F.when(F.col("_founder") == F.col(order), "new").otherwise("email")
+    return lookup(records.select("*", address), known, "_address").select(
+        *records.columns, "sk", via.alias("via")
     )

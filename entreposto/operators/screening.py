@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from entreposto.operators.joins import lookup
 from entreposto.scratch import materialize
 
 REASON = "motivo_quarentena"
@@ -30,11 +31,11 @@ class Screened:
 
     @property
     def accepted(self) -> DataFrame:
-        return self.rows.where(F.col(REASON).isNull()).drop(REASON)
+        return self.rows.where(F.isnull(REASON)).drop(REASON)
 
     @property
     def rejected(self) -> DataFrame:
-        return self.rows.where(F.col(REASON).isNotNull())
+        return self.rows.where(F.isnotnull(REASON))
 
     def rejects(self, entity: str, *identifiers: str) -> Rejects:
         """The rejected rows for quarantine, labelled by their ``identifiers`` joined with colons.
@@ -45,6 +46,14 @@ class Screened:
         label = F.concat_ws(":", *(F.col(name).cast("string") for name in identifiers))
         return Rejects(entity, self.rejected.select(label.alias(ROW_LABEL), *own))
 
+    def traced_to(self, source: DataFrame, *key: str) -> Screened:
+        """The ``source`` rows that the rejected ones stand for, each with that one's reason.
+
+        This lets rules run on narrow or aggregated rows, and the quarantine still get whole ones.
+        """
+        verdicts = self.rejected.select(*key, REASON)
+        return Screened(lookup(source, verdicts, key, "inner").select(*source.columns, REASON))
+
     def materialized(self) -> Screened:
         """The same rows computed once, for when both outcomes are needed."""
         return Screened(materialize(self.rows))
@@ -56,5 +65,9 @@ def first_failure(rules: Mapping[str, Column]) -> Column:
 
 
 def screen(rows: DataFrame, rules: Mapping[str, Column]) -> Screened:
-    """Apply ``rules``, each a reason with its failing condition. The first failure counts."""
-    return Screened(rows.withColumn(REASON, first_failure(rules)))
+    """Apply ``rules``, each a reason with its failing condition. The first failure counts.
+
+    Rows that come with a reason from an earlier screening keep it.
+    """
+    earlier = [REASON] if REASON in rows.columns else []
+    return Screened(rows.withColumn(REASON, F.coalesce(*earlier, first_failure(rules))))

@@ -1,91 +1,92 @@
-"""Looking back along each key's rows without bringing a hot key into one task.
+"""Looking along each key's rows without bringing a hot key into one task.
 
-A window over a whole key sorts all its rows in one task. Here the sequence is cut into blocks of
-``2 ** block_bits`` numbers. One window runs inside each key's block, and a second carries values
-from block to block over one summary row each.
+A window over a whole key sorts all its rows in one task. Here ``order``, a unique sequence number,
+is cut into blocks of ``2 ** block_bits``. One window runs inside each key's block, and a second
+carries values from block to block over one or two rows of each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_BITS = 16
 
 
-def with_earlier_values(
-    rows: DataFrame,
-    key: str,
-    order: str,
-    *,
-    first: Mapping[str, Column] | None = None,
-    last: Mapping[str, Column] | None = None,
-    block_bits: int = BLOCK_BITS,
+def link_rows(
+    rows: DataFrame, key: str, order: str, *filled: str, block_bits: int = BLOCK_BITS
 ) -> DataFrame:
-    """Add the ``first`` and ``last`` non-null values among earlier rows with the same key.
+    """Link the rows of each key by ``_back`` and ``_ahead``, which hold another row's ``order``.
 
-    ``order`` is a unique sequence number. A null key has no earlier rows.
+    Following either at most twice leads to that end of the key's rows, and an end points to itself.
+    A null in a ``filled`` column takes the latest value before it, unless that lies beyond the row
+    that ``_back`` names. Rows with a null key stand alone.
     """
-    first, last = dict(first or {}), dict(last or {})
-    names = [*first, *last]
-    has_key = F.col(key).isNotNull()
-    blocks = rows.withColumns(
-        {
-            "_block": F.shiftright(order, block_bits),
-            **{name: F.when(has_key, value) for name, value in (first | last).items()},
-        }
-    )
+    position = F.col(order)
+    is_alone = F.col(key).isNull()
+    block = F.when(is_alone, position).otherwise(F.shiftright(order, block_bits))
+    is_inside = (position > F.col("_back")) & (position < F.col("_ahead"))
+    rows = rows.withColumns({"_back": position, "_ahead": position})
+    # The second time, the first and last rows of all the key's blocks are in one window.
+    for part in (block, F.when(is_alone | is_inside, block)):
+        window = Window.partitionBy(key, part).orderBy(order)
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        rows = rows.withColumns(
+            {
+                "_back": F.min("_back").over(so_far),
+                "_ahead": F.max("_ahead").over(whole),
+                **{name: F.last(name, ignorenulls=True).over(so_far) for name in filled},
+            }
+        )
+    return rows
+
+
+def with_latest_earlier(
+    rows: DataFrame, key: str, order: str, name: str, value: Column, block_bits: int = BLOCK_BITS
+) -> DataFrame:
+    """Add ``name``: the last non-null ``value`` among earlier rows with the same, non-null key."""
+    stamped = F.when(value.isNotNull(), F.struct(order, value.alias("value")))
+    rows = _with_earlier(rows, key, order, stamped, F.max, block_bits)
+    return rows.withColumn(name, F.coalesce("_inside", "_before")["value"]).drop(*_PARTS)
 
-    def earlier(name: str, partition: list[str], by: str) -> Column:
-        pick = F.first if name in first else F.last
-        return pick(name, ignorenulls=True).over(_preceding(partition, by))
 
-    def summary(name: str) -> Column:
-        pick = F.min_by if name in first else F.max_by
-        return pick(name, F.when(F.col(name).isNotNull(), F.col(order))).alias(name)
+def with_earlier_total(
+    rows: DataFrame, key: str, order: str, name: str, value: Column, block_bits: int = BLOCK_BITS
+) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over earlier rows with the same, non-null key."""
+    rows = _with_earlier(rows, key, order, value, F.sum, block_bits)
+    inside, before = (F.coalesce(part, F.lit(0)) for part in _PARTS)
+    return rows.withColumn(name, inside + before).drop(*_PARTS)
 
-    def combined(name: str) -> Column:
-        inside, before = earlier(name, [key, "_block"], order), F.col(f"_carried{name}")
-        return F.coalesce(before, inside) if name in first else F.coalesce(inside, before)
 
-    carried_names = [f"_carried{name}" for name in names]
-    carried = (
-        blocks.where(has_key)
-        .groupBy(key, "_block")
-        .agg(*map(summary, names))
-        .select(key, "_block", *(earlier(name, [key], "_block") for name in names))
-        .toDF(key, "_block", *carried_names)
-        .dropna(how="all", subset=carried_names)
-    )
-    return (
-        blocks.join(carried, [key, "_block"], "left")
-        .withColumns({name: combined(name) for name in names})
-        .drop("_block", *carried_names)
-    )
+_PARTS = "_inside", "_before"
 
 
-def with_earlier_total(
-    rows: DataFrame, key: str, order: str, name: str, value: Column, block_bits: int = BLOCK_BITS
+def _with_earlier(
+    rows: DataFrame,
+    key: str,
+    order: str,
+    value: Column,
+    aggregate: Callable[[str], Column],
+    block_bits: int,
 ) -> DataFrame:
-    """Add ``name``: the sum of ``value`` over earlier rows with the same key, which is not null."""
+    """Aggregate ``value`` over the earlier rows ``_inside`` each row's block, and ``_before`` it."""
 
-    def earlier(partition: list[str], by: str) -> Column:
-        return F.coalesce(F.sum(name).over(_preceding(partition, by)), F.lit(0))
+    def earlier(by: str, *partition: str) -> Column:
+        window = Window.partitionBy(*partition).orderBy(by)
+        return aggregate("_value").over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    blocks = rows.withColumns({"_block": F.shiftright(order, block_bits), name: value})
+    blocks = rows.withColumns({"_block": F.shiftright(order, block_bits), "_value": value})
     carried = (
         blocks.groupBy(key, "_block")
-        .agg(F.sum(name).alias(name))
-        .select(key, "_block", earlier([key], "_block").alias("_carried"))
+        .agg(aggregate("_value").alias("_value"))
+        .select(key, "_block", earlier("_block", key).alias("_before"))
     )
     return (
         blocks.join(carried, [key, "_block"])
-        .withColumn(name, F.col("_carried") + earlier([key, "_block"], order))
-        .drop("_block", "_carried")
+        .withColumn("_inside", earlier(order, key, "_block"))
+        .drop("_block", "_value")
     )
-
-
-def _preceding(partition: list[str], order: str) -> WindowSpec:
-    return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

@@ -7,47 +7,38 @@ from pyspark.sql import functions as F
 
 from entreposto.operators.identity import KEYS, resolve_as_new, resolve_learning, with_identity_keys
 from entreposto.operators.joins import lookup
-from entreposto.operators.sequences import with_earlier_values
+from entreposto.operators.sequences import with_latest_earlier
 from entreposto.operators.survivorship import last_per_key
 from entreposto.scratch import materialize
-from entreposto.warehouse.keys import ACCOUNT, KeyStore
+from entreposto.warehouse.keys import ACCOUNT, EDIT, SIGN_UP, KeyStore
 
-
-def _identities(rows: DataFrame, *keep: str) -> DataFrame:
-    return with_identity_keys(rows).select(*keep, "cliente_id", *KEYS)
+_EDIT_ID = "alteracao_id"
 
 
 def apply_account_edits(keys: KeyStore, accounts: DataFrame, edits: DataFrame) -> DataFrame:
     """Resolve, in order of delivery, the edits that change an account's NIF or email.
 
-    ``accounts`` are the values before the edits. Other edits leave the key alone: resolving them
-    again would give an account without usable values a new key every time. The registry and the
+    ``accounts`` are the records at sign-up and ``edits`` all edits since, of which those that an
+    earlier call resolved keep their key. Edits of other fields leave the key alone: resolving them
+    would give an account without usable values a new key every time. The registry and the
     accounts' keys are updated. Returns each edit's ``sk``, ``via`` and ``sk_anterior``.
     """
-    order, values = "alteracao_id", F.struct(*KEYS)
-    edits = _identities(edits.dropna(subset=["cliente_id"]), order).distinct()
-    before = _identities(accounts).select("cliente_id", values.alias("_signed_up"))
-    before = before.join(keys.assigned(ACCOUNT, "cliente_id"), "cliente_id", "full").select(
-        "cliente_id", "_signed_up", F.col("sk").alias("_stored_sk")
-    )
-    edits = with_earlier_values(edits, "cliente_id", order, last={"_edited": values})
-    changed = ~values.eqNullSafe(F.coalesce("_edited", "_signed_up"))
-    edits = materialize(
-        lookup(edits, before, "cliente_id").select(
-            order, "cliente_id", *KEYS, "_stored_sk", changed.alias("_changed")
-        )
-    )
-
-    resolution = resolve_learning(edits.where("_changed"), order, keys.registry())
-    resolved = resolution.rows.select("cliente_id", order, "sk", "via")
-    latest = last_per_key(resolved, ["cliente_id"], F.col(order)).drop(order)
-    keys.save(resolution.learned, **{ACCOUNT: latest})
+    compared = materialize(_compared_with_previous(keys, accounts, edits))
+    unresolved = compared.where(F.col("_changed") & F.isnull("sk")).drop("sk", "via")
+    resolution = resolve_learning(unresolved, _EDIT_ID, keys.registry())
+    latest = last_per_key(resolution.rows, ["cliente_id"], F.col(_EDIT_ID))
+    crosswalks = {
+        ACCOUNT: latest.select("cliente_id", "sk", "via"),
+        EDIT: resolution.rows.select(_EDIT_ID, "sk", "via"),
+        SIGN_UP: latest.select("cliente_id", "_sign_up.*"),
+    }
+    keys.save(resolution, **crosswalks)
 
-    outcomes = edits.join(resolved.drop("cliente_id"), order, "left")
-    outcomes = with_earlier_values(outcomes, "cliente_id", order, last={"_sk": F.col("sk")})
-    previous = F.coalesce("_sk", "_stored_sk")
+    outcomes = compared.where(~F.col("_changed") | F.isnotnull("sk")).unionByName(resolution.rows)
+    outcomes = with_latest_earlier(outcomes, "cliente_id", _EDIT_ID, "_earlier_sk", F.col("sk"))
+    previous = F.coalesce("_earlier_sk", "_sign_up.sk")
     return outcomes.select(
-        order,
+        _EDIT_ID,
         "cliente_id",
         F.coalesce("sk", previous).alias("sk"),
         F.coalesce("via", F.lit("unchanged")).alias("via"),
@@ -55,6 +46,33 @@ def apply_account_edits(keys: KeyStore, accounts: DataFrame, edits: DataFrame) -
     )
 
 
+def _compared_with_previous(keys: KeyStore, accounts: DataFrame, edits: DataFrame) -> DataFrame:
+    """Each edit once: whether it ``_changed`` a value, and the ``sk`` that it already has.
+
+    ``_sign_up`` is the account's crosswalk entry from before any edit.
+    """
+    values, entry = F.struct(*KEYS), F.struct("sk", "via")
+    edits = with_identity_keys(edits.dropna(subset=["cliente_id"]))
+    edits = edits.select(_EDIT_ID, "cliente_id", *KEYS).distinct()
+    edits = with_latest_earlier(edits, "cliente_id", _EDIT_ID, "_edited", values)
+
+    known = accounts.select(F.col("origem_id").alias("cliente_id"), values.alias("_original"))
+    for kind in (ACCOUNT, SIGN_UP):
+        entries = keys.assigned(kind, "cliente_id").select("cliente_id", entry.alias(kind))
+        known = known.join(entries, "cliente_id", "full" if kind == ACCOUNT else "left")
+    return (
+        lookup(edits, known, "cliente_id")
+        .select(
+            _EDIT_ID,
+            "cliente_id",
+            *KEYS,
+            F.coalesce(SIGN_UP, ACCOUNT).alias("_sign_up"),
+            (~values.eqNullSafe(F.coalesce("_edited", "_original"))).alias("_changed"),
+        )
+        .join(keys.assigned(EDIT, _EDIT_ID), _EDIT_ID, "left")
+    )
+
+
 def add_stub_customers(keys: KeyStore, accounts: DataFrame, sales: DataFrame) -> DataFrame:
     """Reserve keys for the buyers in ``sales`` whom the ``accounts`` snapshot lacks.
 

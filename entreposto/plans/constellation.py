@@ -2,77 +2,80 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 
-from entreposto.concurrency import together
+from entreposto.concurrency import shared_property, together
 from entreposto.operators.frames import empty_frame
-from entreposto.operators.numbering import number_rows
 from entreposto.operators.screening import Rejects, Screened
-from entreposto.operators.sentiment import with_polarity
 from entreposto.plans import calendar, customers, products, reviews, sales, zones
 from entreposto.plans.identities import Identities
 from entreposto.scratch import materialize
+from entreposto.sources.tables import Sources
 from entreposto.warehouse import model
+from entreposto.warehouse.store import Warehouse
 
 
 class Constellation(Identities):
-    """What an empty warehouse would hold after loading ``sources`` without date limits.
+    """What a warehouse would hold after loading all of ``sources``, without date limits.
 
     Parts are built when first asked for and shared from then on, so a job pays only for what it
-    uses. Unlike a load this keeps no state between runs.
+    uses. A ``warehouse`` supplies and keeps the surrogate keys of customers, zones and feedback;
+    storing the tables themselves is left to the caller.
     """
 
-    @cached_property
+    def __init__(self, sources: Sources, warehouse: Warehouse | None = None) -> None:
+        super().__init__(sources, warehouse)
+        self.warehouse = warehouse or Warehouse(sources.spark)
+
+    @shared_property
     def account_records(self) -> DataFrame:
         return customers.clean_accounts(self.sources["clientes"], self.sources["geografia"])
 
-    @cached_property
+    @shared_property
     def buyer_records(self) -> DataFrame:
         return customers.clean_store_buyers(
             self.sources["vendas_fisicas"], self.sources["geografia"]
         )
 
-    @cached_property
+    @shared_property
     def online_customers(self) -> Screened:
-        return customers.online_customers(self.accounts.rows).materialized()
+        return customers.online_customers(self.accounts).materialized()
 
-    @cached_property
+    @shared_property
     def store_customers(self) -> Screened:
-        return customers.store_customers(self.buyers.rows).materialized()
+        return customers.store_customers(self.buyers).materialized()
 
-    @cached_property
+    @shared_property
     def customers(self) -> DataFrame:
-        spark = self.accounts.rows.sparkSession
+        spark = self.sources.spark
         both = together(spark, lambda: self.online_customers, lambda: self.store_customers)
         return customers.conformed_customers(*both)
 
-    @cached_property
+    @shared_property
     def cards(self) -> DataFrame:
-        return customers.card_crosswalk(self.buyers.rows, self.store_customers)
+        return customers.card_crosswalk(self.buyers, self.store_customers)
 
-    @cached_property
+    @shared_property
     def store_catalogue(self) -> products.StoreCatalogue:
         return products.store_catalogue(self.sources["vendas_fisicas"])
 
-    @cached_property
+    @shared_property
     def products(self) -> DataFrame:
-        return products.conformed_products(self.sources["produtos"], self.store_catalogue.products)
+        catalogue = self.sources["produtos"]
+        others = products.store_only_products(self.sources["vendas_fisicas"], catalogue)
+        return products.conformed_products(catalogue, others)
 
-    @cached_property
+    @shared_property
+    def zones(self) -> DataFrame:
+        zones.load_zones(self.warehouse, self.account_records, self.buyer_records)
+        return self.warehouse.read(model.ZONES)
+
+    @shared_property
     def dimensions(self) -> sales.Dimensions:
-        records = self.account_records, self.buyer_records
-        return sales.Dimensions(
-            *together(
-                self.sources.spark,
-                lambda: self.customers,
-                lambda: self.products,
-                lambda: zones.new_zones(*records),
-            )
-        )
+        parts = lambda: self.customers, lambda: self.products, lambda: self.zones
+        return sales.Dimensions(*together(self.sources.spark, *parts))
 
-    @cached_property
+    @shared_property
     def calendar(self) -> DataFrame:
         return calendar.calendar_rows(
             calendar.sale_dates(self.sources["vendas"]),
@@ -80,32 +83,28 @@ class Constellation(Identities):
             calendar.written_dates(self.sources["reviews"]),
         )
 
-    @cached_property
+    @shared_property
     def feedback(self) -> DataFrame:
         """The feedback dimension, with each row's ``review_id`` and ``polaridade``."""
-        described = reviews.describe_reviews(
-            self.sources["reviews"], self.sources["stop_words"], self.sources["polarity_lexicon"]
-        )
-        return number_rows(described, ["review_id"], "feedback_id").rows
+        described = reviews.describe_reviews(self.sources["reviews"], self.sources)
+        return reviews.assign_feedback_keys(self.warehouse, described)
 
-    @cached_property
+    @shared_property
     def review_scores(self) -> DataFrame:
         """As much of :attr:`feedback` as the facts need, which spares ranking the terms."""
-        scored = with_polarity(
-            reviews.review_words(self.sources["reviews"]), self.sources["polarity_lexicon"]
-        ).select("review_id", reviews.stored_polarity())
-        return number_rows(scored, ["review_id"], "feedback_id").rows
+        scored = reviews.polarities(self.sources["reviews"], self.sources["polarity_lexicon"])
+        return reviews.assign_feedback_keys(self.warehouse, scored)
 
-    @cached_property
+    @shared_property
     def online_sales(self) -> sales.OnlineSales:
-        return sales.OnlineSales(
+        return sales.screen_online_sales(
             dimensions=self.dimensions,
             sales=self.sources["vendas"],
             items=self.sources["venda_produto"],
-            accounts=self.accounts.rows,
+            accounts=self.accounts,
         )
 
-    @cached_property
+    @shared_property
     def store_sales(self) -> sales.StoreSales:
         return sales.screen_store_sales(
             dimensions=self.dimensions,
@@ -114,51 +113,61 @@ class Constellation(Identities):
             cards=self.cards,
         )
 
-    @cached_property
+    @shared_property
     def sales_facts(self) -> DataFrame:
         return self.online_sales.facts.unionByName(self.store_sales.facts)
 
-    @cached_property
+    @shared_property
     def screened_reviews(self) -> Screened:
-        return reviews.screen_for_facts(dimensions=self.dimensions, reviews=self.authors.rows)
+        parts = together(self.sources.spark, lambda: self.authors, lambda: self.dimensions)
+        return reviews.screen_for_facts(*parts).materialized()
 
-    @cached_property
+    @shared_property
     def review_facts(self) -> DataFrame:
-        spark = self.sources.spark
-        return reviews.review_facts(
-            *together(spark, lambda: self.screened_reviews, lambda: self.review_scores)
+        parts = lambda: self.screened_reviews, lambda: self.review_scores
+        return reviews.review_facts(*together(self.sources.spark, *parts))
+
+    @property
+    def review_rejects(self) -> Rejects:
+        return reviews.fact_rejects(self.screened_reviews, self.sources["reviews"])
+
+    @property
+    def rejects(self) -> list[Rejects]:
+        """All that the dimensions and facts leave out."""
+        of_products, online, store, of_reviews = together(
+            self.sources.spark,
+            lambda: self.store_catalogue.rejects,
+            lambda: self.online_sales.rejects,
+            lambda: self.store_sales.materialized().rejects,
+            lambda: self.review_rejects,
         )
+        return [
+            customers.online_rejects(self.online_customers),
+            customers.store_rejects(self.store_customers),
+            *of_products,
+            online,
+            *store,
+            of_reviews,
+        ]
 
-    @cached_property
+    @shared_property
     def tables(self) -> dict[model.Table, DataFrame]:
         """Every table of the model, each computed once."""
         spark = self.sources.spark
-        _, feedback, days = together(
-            spark, lambda: self.dimensions, lambda: self.feedback, lambda: materialize(self.calendar)
-        )
-        sales_facts, review_facts = together(
+        feedback, days, sales_facts, review_facts = together(
             spark,
+            lambda: self.feedback,
+            lambda: materialize(self.calendar),
             lambda: materialize(self.sales_facts),
-            lambda: materialize(reviews.review_facts(self.screened_reviews, feedback)),
+            lambda: materialize(reviews.review_facts(self.screened_reviews, self.feedback)),
         )
         return {
-            model.CUSTOMERS: self.dimensions.customers,
-            model.PRODUCTS: self.dimensions.products,
+            model.CUSTOMERS: self.customers,
+            model.PRODUCTS: self.products,
             model.CALENDAR: days,
-            model.ZONES: self.dimensions.zones,
+            model.ZONES: self.zones,
             model.FEEDBACK: feedback.select(*model.FEEDBACK.columns),
             model.SALES: sales_facts,
             model.REVIEWS: review_facts,
             model.CUSTOMER_HISTORY: empty_frame(spark, model.CUSTOMER_HISTORY.schema),
         }
-
-    @property
-    def rejects(self) -> list[Rejects]:
-        return [
-            self.online_sales.rejects,
-            *self.store_sales.rejects,
-            reviews.review_rejects(self.screened_reviews),
-            customers.online_rejects(self.online_customers),
-            customers.store_rejects(self.store_customers),
-            *self.store_catalogue.rejects,
-        ]

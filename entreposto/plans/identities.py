@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 
+from entreposto.concurrency import shared_property
 from entreposto.operators.identity import (
     KEYS,
-    Registry,
-    Resolution,
+    resolve_by_email,
     resolve_learning,
     resolve_lookup_first,
     with_identity_keys,
 )
-from entreposto.plans.reviews import resolve_authors
+from entreposto.plans.reviews import author_records
 from entreposto.sources.tables import Sources
-from entreposto.warehouse.keys import ACCOUNT, STORE_ROW, KeyStore
+from entreposto.warehouse.keys import ACCOUNT, REVIEW, STORE_ROW, FreshKeys, KeyStore
+from entreposto.warehouse.store import Warehouse
 
 
 class Identities:
@@ -24,42 +23,41 @@ class Identities:
 
     Accounts are typed by their owners and are trusted to teach the registry. Store rows are typed
     at a till, so they only add customers whom nobody knew. Records are numbered by ``origem_id``.
+
+    With a ``warehouse``, keys carry on from those stored there, and the new ones are stored too.
     """
 
-    def __init__(self, sources: Sources) -> None:
+    def __init__(self, sources: Sources, warehouse: Warehouse | None = None) -> None:
         self.sources = sources
+        self.keys = KeyStore(warehouse) if warehouse else FreshKeys(sources.spark)
 
-    @cached_property
+    @shared_property
     def account_records(self) -> DataFrame:
         return self._records("clientes", "cliente_id")
 
-    @cached_property
+    @shared_property
     def buyer_records(self) -> DataFrame:
         return self._records("vendas_fisicas", "linha")
 
-    @cached_property
-    def accounts(self) -> Resolution:
-        nobody = Registry.empty(self.sources.spark)
-        return resolve_learning(self.account_records, "origem_id", nobody)
-
-    @cached_property
-    def buyers(self) -> Resolution:
-        return resolve_lookup_first(self.buyer_records, "origem_id", self.accounts.learned)
+    @shared_property
+    def accounts(self) -> DataFrame:
+        return self.keys.assign(ACCOUNT, self.account_records, "origem_id", resolve_learning)
 
-    @cached_property
-    def authors(self) -> Resolution:
-        registry = self.accounts.learned.extended(self.buyers.learned)
-        return resolve_authors(self.sources["reviews"], registry)
+    @shared_property
+    def buyers(self) -> DataFrame:
+        self.resolve("accounts")
+        return self.keys.assign(STORE_ROW, self.buyer_records, "origem_id", resolve_lookup_first)
 
-    def register_accounts(self, keys: KeyStore) -> None:
-        """Resolve against a stored registry, and save, the accounts that it has not seen."""
-        keys.assign(ACCOUNT, self.account_records, "origem_id", resolve_learning)
+    @shared_property
+    def authors(self) -> DataFrame:
+        self.resolve("buyers")
+        records = author_records(self.sources["reviews"])
+        return self.keys.assign(REVIEW, records, "review_id", resolve_by_email)
 
-    def register(self, keys: KeyStore) -> None:
-        """Do the same for all three sources."""
-        self.register_accounts(keys)
-        keys.assign(STORE_ROW, self.buyer_records, "origem_id", resolve_lookup_first)
-        keys.save(resolve_authors(self.sources["reviews"], keys.registry()).learned)
+    def resolve(self, source: str) -> None:
+        """Give out keys up to and including ``accounts``, ``buyers`` or ``authors``."""
+        getattr(self, source)
 
     def _records(self, table: str, identifier: str) -> DataFrame:
-        return with_identity_keys(self.sources[table]).select(identifier, *KEYS).toDF("origem_id", *KEYS)
+        keyed = with_identity_keys(self.sources[table])
+        return keyed.select(identifier, *KEYS).withColumnRenamed(identifier, "origem_id")

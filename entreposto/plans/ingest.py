@@ -17,8 +17,10 @@ from entreposto.operators.screening import Rejects, Screened, screen
 from entreposto.operators.survivorship import first_per_key
 from entreposto.plans.products import online_products
 from entreposto.sources.delimited import Field, parse_csv
-from entreposto.sources.documents import Documents
+from entreposto.sources.documents import Documents, read_review_arrays
+from entreposto.sources.files import read_lines
 from entreposto.sources.schemas import STORE_FIELDS
+from entreposto.sources.tables import Sources
 from entreposto.warehouse.model import PRODUCTS, Table
 from entreposto.warehouse.quarantine import quarantine
 from entreposto.warehouse.store import Warehouse
@@ -88,7 +90,7 @@ def stage_review_files(warehouse: Warehouse, documents: Documents, batch: str |
     _stage(warehouse, STAGED_REVIEW_FILES, documents.reviews, batch, documents.rejects)
 
 
-def merge_product_files(warehouse: Warehouse, lines: DataFrame) -> None:
+def merge_product_files(warehouse: Warehouse, lines: DataFrame, batch: str | None = None) -> None:
     """Insert into the product dimension the first exported line of each product that it lacks."""
     records = parse_csv(lines, PRODUCT_COLUMNS).materialized()
     typed = with_parsed(
@@ -99,11 +101,30 @@ def merge_product_files(warehouse: Warehouse, lines: DataFrame) -> None:
     delivered = first_per_key(typed, ["produto_id"], F.struct("ficheiro", "linha"))
     together(
         warehouse.spark,
-        lambda: warehouse.insert_new(PRODUCTS, online_products(delivered)),
+        lambda: warehouse.insert_new(PRODUCTS, online_products(delivered), batch),
         lambda: quarantine(warehouse, *_line_rejects("ficheiros_produtos", records)),
     )
 
 
+def with_files(
+    sources: Sources,
+    warehouse: Warehouse,
+    store_csv: str | None = None,
+    review_json: str | None = None,
+) -> Sources:
+    """Take the store sales, the reviews or both from files. A load reads only those it needs."""
+    spark, tables = sources.spark, {}
+    if store_csv:
+        tables["vendas_fisicas"] = lambda: store_sales_from_files(
+            warehouse, read_lines(spark, store_csv)
+        )
+    if review_json:
+        tables["reviews"] = lambda: reviews_from_files(
+            warehouse, read_review_arrays(spark, review_json)
+        )
+    return sources.replacing(**tables)
+
+
 def store_sales_from_files(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Store exports as the source table ``vendas_fisicas``, ordered by file name and line."""
     records = parse_csv(lines, STORE_COLUMNS)
@@ -120,7 +141,8 @@ def reviews_from_files(warehouse: Warehouse, documents: Documents) -> DataFrame:
     anonymous = identified.rejects(documents.rejects.entity, "ficheiro")
     quarantine(warehouse, documents.rejects, anonymous)
     by_file_then_content = F.struct(*identified.accepted.columns)
-    return first_per_key(identified.accepted, ["review_id"], by_file_then_content).drop("ficheiro")
+    distinct = first_per_key(identified.accepted, ["review_id"], by_file_then_content)
+    return materialize(distinct.drop("ficheiro"))
 
 
 def _line_rejects(entity: str, *screened: Screened) -> list[Rejects]:

@@ -8,10 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from entreposto.functions.numbers import PRICE
+from entreposto.functions.lists import element_text, list_elements
+from entreposto.functions.numbers import PRICE, integer_part
 from entreposto.functions.strings import clip, null_if_in
+from entreposto.operators.frames import with_parsed
 from entreposto.operators.joins import lookup
-from entreposto.operators.screening import Rejects, Screened, screen
+from entreposto.operators.screening import REASON, Rejects, Screened, screen
 from entreposto.operators.survivorship import first_present, prefer
 from entreposto.plans import store_items
 from entreposto.sources.schemas import STORE_LISTS
@@ -30,7 +32,11 @@ _LABELS = {
     "categoria": "produto_categoria",
     "subcategoria": "produto_subcategoria",
 }
+_PLACE = "linha", "posicao"
+
 _ENTITY = "dim_produto_csv"
+_WITHOUT_ID = "CSV: Produto sem ID"
+_INCOMPLETE = "CSV: Produto incompleto"
 
 
 def _labels(placeholders: Iterable[str]) -> list[Column]:
@@ -42,41 +48,67 @@ def _labels(placeholders: Iterable[str]) -> list[Column]:
 
 def online_products(catalogue: DataFrame) -> DataFrame:
     """Catalogue rows in the dimension's form."""
-    return catalogue.select(
-        "produto_id", *_labels(["", "nan", "none"]), F.col("produto_preco").cast(PRICE).alias("preco")
-    ).fillna(DEFAULTS)
+    price = F.col("produto_preco").cast(PRICE).alias("preco")
+    return catalogue.select("produto_id", *_labels(["", "nan", "none"]), price).fillna(DEFAULTS)
 
 
 @dataclass(frozen=True)
 class StoreCatalogue:
-    products: DataFrame
-    rejects: tuple[Rejects, ...]
+    """The store ``export`` boiled down to ``entries``: one per product, rejected row or item."""
+
+    export: DataFrame
+    entries: Screened
+
+    @property
+    def products(self) -> DataFrame:
+        return self.entries.accepted.drop(*_PLACE)
+
+    @property
+    def rejects(self) -> tuple[Rejects, ...]:
+        def because(reason: str, *unused: str) -> Screened:
+            return Screened(self.entries.rows.where(F.col(REASON) == reason).drop(*unused))
+
+        rows = because(store_items.UNEQUAL_LISTS).traced_to(self.export, "linha")
+        return (
+            rows.rejects(_ENTITY, "linha"),
+            because(_WITHOUT_ID).rejects(_ENTITY, *_PLACE),
+            because(_INCOMPLETE, *_PLACE).rejects(_ENTITY, "produto_id"),
+        )
 
 
 def store_catalogue(store_sales: DataFrame) -> StoreCatalogue:
-    """Piece products together from the sales' lists, each field from the first item that has it."""
+    """Piece products together from the sales' lists, each field from the first item that has it.
+
+    Rejects go through the same aggregation, each as a group of its own, so lists are parsed once.
+    """
     rows = store_items.screen_lists(store_sales, STORE_LISTS)
-    units = store_items.items(rows.accepted, ["linha"], STORE_LISTS)
+    units = store_items.unfold(rows, ["linha"], STORE_LISTS).rows
     units = units.withColumnRenamed("produtos_nome", "produto_nome")
     items = screen(
-        units.select("linha", "posicao", "produto_id", *_labels(["", "nan"]), "preco"),
-        {"CSV: Produto sem ID": F.col("produto_id").isNull()},
+        units.select(*_PLACE, "produto_id", *_labels(["", "nan"]), "preco", REASON),
+        {_WITHOUT_ID: F.isnull("produto_id")},
     )
-    order = F.struct("linha", "posicao")
-    products = screen(
-        items.accepted.groupBy("produto_id").agg(
-            *(first_present(name, order) for name in [*_LABELS, "preco"])
-        ),
-        {"CSV: Produto incompleto": F.col("nome").isNull() | F.col("preco").isNull()},
-    ).materialized()
-    return StoreCatalogue(
-        products.accepted,
-        (
-            rows.rejects(_ENTITY, "linha"),
-            items.rejects(_ENTITY, "linha", "posicao"),
-            products.rejects(_ENTITY, "produto_id"),
-        ),
+    place = F.struct(*_PLACE)
+    fields = [*_LABELS, "preco"]
+    entries = (
+        items.rows.groupBy("produto_id", REASON, F.when(F.isnotnull(REASON), place).alias("_at"))
+        .agg(*(first_present(name, place) for name in fields))
+        .select("_at.*", "produto_id", *fields, REASON)
     )
+    incomplete = F.isnull("nome") | F.isnull("preco")
+    return StoreCatalogue(store_sales, screen(entries, {_INCOMPLETE: incomplete}).materialized())
+
+
+def store_only_products(store_sales: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The products of :func:`store_catalogue` that ``catalogue`` lacks, at a fraction of its cost.
+
+    Only the list of ids is read of all sales, and the other five of those that name such a product.
+    """
+    elements = store_sales.select("linha", F.explode(list_elements(F.col("produtos_id"))).alias("id"))
+    sold = with_parsed(elements, produto_id=integer_part(element_text(F.col("id"))))
+    unlisted = lookup(sold.dropna(), catalogue, "produto_id", "left_anti")
+    products = store_catalogue(store_sales.join(unlisted, "linha", "left_semi")).products
+    return products.join(catalogue, "produto_id", "left_anti")
 
 
 def conformed_products(catalogue: DataFrame, store_products: DataFrame) -> DataFrame:

@@ -11,13 +11,18 @@ from entreposto.functions.lists import most_frequent
 from entreposto.functions.numbers import integer_part
 from entreposto.functions.text import emotion_label, label_list, words
 from entreposto.operators.frames import with_parsed
-from entreposto.operators.identity import EMAIL, Registry, Resolution, resolve_by_email
+from entreposto.operators.identity import EMAIL
 from entreposto.operators.joins import lookup, with_match
+from entreposto.operators.numbering import number_rows
 from entreposto.operators.screening import Rejects, Screened, screen
 from entreposto.operators.sentiment import TERMS, WORDS, with_polarity, with_terms
 from entreposto.plans.sales import Dimensions
 from entreposto.plans.zones import with_zone
 from entreposto.sources.tables import Sources
+from entreposto.warehouse.model import FEEDBACK_KEYS
+from entreposto.warehouse.store import Warehouse
+
+ENTITY = "tf_reviews"
 
 TOP_TERMS = 3
 # A review with at most this many stars is a complaint.
@@ -42,7 +47,7 @@ def screen_reviews(reviews: DataFrame) -> Screened:
 
 
 def review_rejects(reviews: Screened) -> Rejects:
-    return reviews.rejects("tf_reviews", "review_id")
+    return reviews.rejects(ENTITY, "review_id")
 
 
 def staged(reviews: Screened) -> DataFrame:
@@ -88,13 +93,16 @@ def top_terms() -> Column:
     return most_frequent(F.col(TERMS), TOP_TERMS)
 
 
-def describe_reviews(
-    reviews: DataFrame, stop_words: DataFrame, lexicon: DataFrame, *keep: str
-) -> DataFrame:
+def polarities(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Each review's id and stored ``polaridade``."""
+    return with_polarity(review_words(reviews), lexicon).select("review_id", stored_polarity())
+
+
+def describe_reviews(reviews: DataFrame, word_tables: Sources, *keep: str) -> DataFrame:
     """Read each text once for its ``top3termos``, ``top3emocoes`` and stored ``polaridade``."""
-    terms = with_terms(review_words(reviews, *keep), stop_words)
+    terms = with_terms(review_words(reviews, *keep), word_tables["stop_words"])
     summarised = terms.withColumn("top3termos", label_list(top_terms())).drop(TERMS)
-    return with_polarity(summarised, lexicon).select(
+    return with_polarity(summarised, word_tables["polarity_lexicon"]).select(
         "review_id",
         *keep,
         stored_polarity(),
@@ -103,22 +111,31 @@ def describe_reviews(
     )
 
 
-def resolve_authors(reviews: DataFrame, registry: Registry) -> Resolution:
-    """Add each author's ``sk``, found by email alone."""
+def assign_feedback_keys(warehouse: Warehouse, reviews: DataFrame) -> DataFrame:
+    """Add ``feedback_id``: the stored one, or the next in ``review_id`` order, which is stored."""
+    last_id = warehouse.last_key(FEEDBACK_KEYS, "feedback_id")
+    matched = reviews.join(warehouse.read(FEEDBACK_KEYS), "review_id", "left")
+    is_new = F.isnull("feedback_id")
+    numbered = number_rows(matched, ["review_id"], "_next", after=last_id, where=is_new).rows
+    feedback = numbered.withColumn("feedback_id", F.coalesce("feedback_id", "_next"))
+    warehouse.append(FEEDBACK_KEYS, feedback.where(F.isnotnull("_next")))
+    return feedback.drop("_next")
+
+
+def author_records(reviews: DataFrame) -> DataFrame:
+    """Reviews as records to resolve. Their texts are left behind, to stay out of the joins."""
     keyed = with_parsed(reviews, **{EMAIL: usable_email(F.col("email"))})
-    resolution = resolve_by_email(keyed, "review_id", registry)
-    return Resolution(resolution.rows.drop(EMAIL), resolution.learned)
+    return keyed.select("review_id", EMAIL, "id_produto", "data", "rating")
 
 
 def screen_for_facts(reviews: DataFrame, dimensions: Dimensions) -> Screened:
-    """Screen reviews that carry their author's ``sk``. The zone is that of the merged customer."""
+    """Screen reviews that carry their author's ``sk``. The zone is the merged customer's."""
     authors = with_zone(dimensions.customers, dimensions.zones).select(
         F.col("cliente_id").alias("sk"), F.col("zona_id").alias("_zone")
     )
     products = dimensions.products.select(F.col("produto_id").alias("id_produto"))
-    linked = with_match(lookup(_typed(reviews), authors, "sk"), products, "id_produto", "_is_product")
     return screen(
-        linked,
+        with_match(lookup(_typed(reviews), authors, "sk"), products, "id_produto", "_is_product"),
         {
             "Cliente sem distrito ou Zona inexistente": F.col("_zone").isNull(),
             **_validity_rules(),
@@ -127,11 +144,13 @@ def screen_for_facts(reviews: DataFrame, dimensions: Dimensions) -> Screened:
     )
 
 
-def review_facts(reviews: Screened, feedback: DataFrame) -> DataFrame:
-    """Facts of the accepted reviews. ``feedback`` gives each a ``feedback_id`` and ``polaridade``.
+def fact_rejects(screened: Screened, reviews: DataFrame) -> Rejects:
+    """The raw ``reviews`` that :func:`screen_for_facts` rejected."""
+    return review_rejects(screened.traced_to(reviews, "review_id"))
 
-    Texts are scored apart from this, so that they stay out of the joins to the dimensions.
-    """
+
+def review_facts(reviews: Screened, feedback: DataFrame) -> DataFrame:
+    """Facts of the accepted reviews, with the ``feedback_id`` and ``polaridade`` in ``feedback``."""
     scores = feedback.select("review_id", "feedback_id", "polaridade")
     return reviews.accepted.join(scores, "review_id").select(
         F.col("id_produto").alias("produto_id"),

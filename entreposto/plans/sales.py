@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +11,14 @@ from entreposto.functions.dates import readable_date
 from entreposto.operators.districts import repair_districts
 from entreposto.operators.frames import with_parsed
 from entreposto.operators.joins import lookup, with_match
-from entreposto.operators.screening import Rejects, Screened, screen
+from entreposto.operators.screening import REASON, Rejects, Screened, screen
 from entreposto.plans import store_items
 from entreposto.plans.zones import with_zone
 from entreposto.warehouse.model import ONLINE, SALES, STORE
 
+ONLINE_ENTITY = "tf_vendas_sql"
+STORE_ENTITY = "tf_vendas_csv"
+
 
 @dataclass(frozen=True)
 class Dimensions:
@@ -29,93 +31,98 @@ class Dimensions:
 
 @dataclass(frozen=True)
 class OnlineSales:
-    """Online sales at catalogue price, in the zone of the account that made them.
-
-    ``accounts`` are cleaned accounts with their ``sk``. Items of unknown sales are left out.
-    """
+    """Online ``items``, and the screened ``lines`` that they add up to."""
 
-    sales: DataFrame
     items: DataFrame
-    accounts: DataFrame
-    dimensions: Dimensions
-
-    @cached_property
-    def lines(self) -> Screened:
-        """A row per sale and product. Units are counted first, which shrinks every join."""
-        counted = self.items.groupBy("venda_id", "produto_id").agg(F.count("*").alias("quantidade"))
-        return self._screen(counted)
+    lines: Screened
 
     @property
     def facts(self) -> DataFrame:
-        return self._as_facts(self.lines)
+        return self.lines.accepted
 
     @property
-    def facts_per_sale(self) -> DataFrame:
-        """Facts at a coarser grain: each sale as its first product, with the count of all items.
+    def rejects(self) -> Rejects:
+        rejected = self.lines.traced_to(self.items, "venda_id", "produto_id")
+        return rejected.rejects(ONLINE_ENTITY, "id")
 
-        This misprices mixed baskets, and is for comparing with figures that were compiled so.
-        """
-        collapsed = self.items.groupBy("venda_id").agg(
-            F.min_by("produto_id", "id").alias("produto_id"), F.count("*").alias("quantidade")
-        )
-        return self._as_facts(self._screen(collapsed))
+    def materialized(self) -> OnlineSales:
+        return replace(self, lines=self.lines.materialized())
 
-    @property
-    def rejects(self) -> Rejects:
-        return self._screen(self.items).rejects("tf_vendas_sql", "id")
-
-    @cached_property
-    def _headers(self) -> DataFrame:
-        customers = self.dimensions.customers.select(F.col("cliente_id").alias("sk"))
-        buyers = with_match(self.accounts, customers, "sk", "_is_customer")
-        buyers = with_zone(buyers, self.dimensions.zones).select(
-            F.col("cliente_id_origem").alias("cliente_id"),
-            F.when(F.col("_is_customer"), F.col("sk")).alias("_customer"),
-            F.col("zona_id").alias("_zone"),
-        )
-        return lookup(self.sales.select("venda_id", "data_venda", "cliente_id"), buyers, "cliente_id")
 
-    def _screen(self, rows: DataFrame) -> Screened:
-        prices = self.dimensions.products.select(
-            "produto_id", F.col("preco").alias("_price"), F.lit(True).alias("_is_product")
-        )
-        sold = lookup(rows, self._headers, "venda_id", "inner")
-        return screen(
-            lookup(sold, prices, "produto_id"),
-            {
-                "SQL: Produto inexistente na Dimensao": F.col("_is_product").isNull(),
-                "SQL: Zona inexistente": F.col("_zone").isNull(),
-                "SQL: Cliente ID nao resolvido": F.col("_customer").isNull(),
-            },
-        )
+def screen_online_sales(
+    sales: DataFrame, items: DataFrame, accounts: DataFrame, dimensions: Dimensions
+) -> OnlineSales:
+    """Online sales at catalogue price, in the zone of the account that made them.
 
-    @staticmethod
-    def _as_facts(lines: Screened) -> DataFrame:
-        return lines.accepted.select(
-            "venda_id",
-            "produto_id",
-            F.col("_customer").alias("cliente_id"),
-            F.col("data_venda").alias("data"),
-            F.col("_zone").alias("zona_id"),
-            F.lit(ONLINE).alias("fonte_id"),
-            "quantidade",
-            F.col("_price").alias("precounitario"),
-        )
+    ``accounts`` are cleaned accounts with their ``sk``. Items of unknown sales are left out.
+    Units are counted first, which shrinks every join.
+    """
+    counted = items.groupBy("venda_id", "produto_id").agg(F.count("*").alias("quantidade"))
+    return OnlineSales(items, _screen_lines(counted, sales, accounts, dimensions))
+
+
+def facts_per_sale(
+    sales: DataFrame, items: DataFrame, accounts: DataFrame, dimensions: Dimensions
+) -> DataFrame:
+    """Online facts at a coarser grain: each sale as its first product, with the count of all items.
+
+    This misprices mixed baskets, and is for comparing with figures that were compiled so.
+    """
+    collapsed = items.groupBy("venda_id").agg(
+        F.min_by("produto_id", "id").alias("produto_id"), F.count("*").alias("quantidade")
+    )
+    return _screen_lines(collapsed, sales, accounts, dimensions).accepted
+
+
+def _screen_lines(
+    lines: DataFrame, sales: DataFrame, accounts: DataFrame, dimensions: Dimensions
+) -> Screened:
+    customers = dimensions.customers.select("cliente_id", F.col("cliente_id").alias("sk"))
+    buyers = with_zone(lookup(accounts, customers, "sk"), dimensions.zones)
+    headers = lookup(
+        sales.select("venda_id", "data_venda", "cliente_id").toDF("venda_id", "data", "origem_id"),
+        buyers.select("origem_id", "cliente_id", "zona_id"),
+        "origem_id",
+    )
+    prices = dimensions.products.select(
+        "produto_id", F.col("preco").alias("precounitario"), F.lit(True).alias("_is_product")
+    )
+    sold = lookup(lookup(lines, headers, "venda_id", "inner"), prices, "produto_id")
+    screened = screen(
+        sold.withColumn("fonte_id", F.lit(ONLINE)),
+        {
+            "SQL: Produto inexistente na Dimensao": F.isnull("_is_product"),
+            "SQL: Zona inexistente": F.isnull("zona_id"),
+            "SQL: Cliente ID nao resolvido": F.isnull("cliente_id"),
+        },
+    )
+    return Screened(screened.rows.select(*SALES.columns, REASON))
 
 
 @dataclass(frozen=True)
 class StoreSales:
-    """Store sales screened twice: as whole rows, then item by item."""
+    """The store ``export``, and its screened ``units``. A row that is rejected whole is one unit."""
+
+    export: DataFrame
+    units: Screened
+
+    @property
+    def rows(self) -> Screened:
+        """Each row's ``linha``, screened by the rules that apply to it as a whole."""
+        first_units = self.units.rows.where(F.col("posicao") == 1)
+        return Screened(first_units.select("linha", F.col("_row_reason").alias(REASON)))
 
-    rows: Screened
-    items: Screened
+    @property
+    def items(self) -> Screened:
+        """The items of the accepted rows."""
+        return Screened(self.units.rows.where(F.isnull("_row_reason")))
 
     @property
     def facts(self) -> DataFrame:
         """Repeated items become a quantity; a product sold at two prices keeps a row for each."""
         return (
-            self.items.accepted.groupBy(
-                "venda_id",
+            self.units.accepted.groupBy(
+                F.col("vendas_id").alias("venda_id"),
                 "produto_id",
                 F.col("_customer").alias("cliente_id"),
                 F.col("_day").alias("data"),
@@ -128,12 +135,13 @@ class StoreSales:
 
     @property
     def rejects(self) -> tuple[Rejects, Rejects]:
-        entity = "tf_vendas_csv"
-        items = Screened(self.items.rows.withColumnRenamed("venda_id", "vendas_id"))
-        return self.rows.rejects(entity, "linha"), items.rejects(entity, "linha", "posicao")
+        return (
+            self.rows.traced_to(self.export, "linha").rejects(STORE_ENTITY, "linha"),
+            self.items.rejects(STORE_ENTITY, "linha", "posicao"),
+        )
 
     def materialized(self) -> StoreSales:
-        return StoreSales(self.rows, self.items.materialized())
+        return replace(self, units=self.units.materialized())
 
 
 def screen_store_rows(store_sales: DataFrame) -> Screened:
@@ -142,7 +150,7 @@ def screen_store_rows(store_sales: DataFrame) -> Screened:
     return screen(
         parsed,
         {
-            "CSV: Data Nula ou Invalida (Pre-Explode)": F.col("_day").isNull(),
+            "CSV: Data Nula ou Invalida (Pre-Explode)": F.isnull("_day"),
             store_items.UNEQUAL_LISTS: store_items.lists_differ(),
         },
     )
@@ -156,25 +164,23 @@ def screen_store_sales(
     ``cards`` is the crosswalk of store cards. Customer and zone are looked up once per row,
     before the lists are unfolded.
     """
-    rows = screen_store_rows(store_sales)
     customers = dimensions.customers.select(F.col("cliente_id").alias("sk"))
     card_holders = lookup(cards, customers, "sk", "left_semi").select(
         F.col("cliente_id_origem").alias("cliente_id"), F.col("sk").alias("_customer")
     )
-    placed = with_zone(repair_districts(rows.accepted, geography), dimensions.zones)
-    units = store_items.items(
-        lookup(placed, card_holders, "cliente_id").withColumnsRenamed(
-            {"zona_id": "_zone", "vendas_id": "venda_id"}
-        ),
-        ["linha", "venda_id", "data", "cliente_id", "distrito", "_day", "_customer", "_zone"],
+    rows = repair_districts(screen_store_rows(store_sales).rows, geography)
+    rows = lookup(with_zone(rows, dimensions.zones), card_holders, "cliente_id").withColumns(
+        {"_zone": F.col("zona_id"), "_row_reason": F.col(REASON)}
     )
-    items = screen(
-        with_match(units, dimensions.products, "produto_id", "_is_product"),
+    own = "linha", "vendas_id", "data", "cliente_id", "distrito"
+    units = store_items.unfold(Screened(rows), [*own, "_day", "_customer", "_zone", "_row_reason"])
+    screened = screen(
+        with_match(units.rows, dimensions.products, "produto_id", "_is_product"),
         {
-            "CSV: Cliente inexistente na Dimensao": F.col("_customer").isNull(),
-            "CSV: Distrito invalido": F.col("_zone").isNull(),
+            "CSV: Cliente inexistente na Dimensao": F.isnull("_customer"),
+            "CSV: Distrito invalido": F.isnull("_zone"),
             "CSV: Produto desconhecido": ~F.col("_is_product"),
-            "CSV: Preco ou venda em falta": F.col("preco").isNull() | F.col("venda_id").isNull(),
+            "CSV: Preco ou venda em falta": F.isnull("preco") | F.isnull("vendas_id"),
         },
     )
-    return StoreSales(rows, items)
+    return StoreSales(store_sales, screened)

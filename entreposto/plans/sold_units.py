@@ -63,11 +63,12 @@ class SoldUnits:
         return sales.select(F.lit(ONLINE).alias("fonte_id"), *self._sale)
 
     def _store_items(self) -> DataFrame:
-        rows = screen_store_rows(self.sources["vendas_fisicas"].dropna(subset=["vendas_id"])).accepted
+        rows = self.sources["vendas_fisicas"].dropna(subset=["vendas_id"])
         if self.located:
             rows = repair_districts(rows, self.sources["geografia"]).fillna({"distrito": UNKNOWN})
-        rows = rows.withColumns({"venda_id": F.col("vendas_id"), "data": F.col("_day")})
-        items = store_items.items(rows, ["linha", *self._sale])
+        own = ["linha", "vendas_id", "_day", "distrito"]
+        items = store_items.unfold(screen_store_rows(rows), own).accepted
+        items = items.withColumnsRenamed({"vendas_id": "venda_id", "_day": "data"})
         return items.dropna(subset=["produto_id", "preco"]).withColumn("fonte_id", F.lit(STORE))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from entreposto.functions.lists import element_text, list_elements
 from entreposto.functions.numbers import integer_part, price
 from entreposto.operators.frames import with_parsed
-from entreposto.operators.screening import Screened, screen
+from entreposto.operators.screening import REASON, Screened, screen
 
 SALE_LISTS = ("produtos_id", "produtos_preco")
 UNEQUAL_LISTS = "CSV: Listas desiguais"
@@ -37,25 +37,19 @@ def screen_lists(store_sales: DataFrame, lists: Sequence[str] = SALE_LISTS) -> S
     return screen(with_lists(store_sales, lists), {UNEQUAL_LISTS: lists_differ(lists)})
 
 
-def items(rows: DataFrame, keep: Sequence[str], lists: Sequence[str] = SALE_LISTS) -> DataFrame:
-    """One row per list position of ``rows``, which come from :func:`with_lists`.
+def unfold(sales: Screened, keep: Sequence[str], lists: Sequence[str] = SALE_LISTS) -> Screened:
+    """One row per list position of ``sales``, whose lists come from :func:`with_lists`.
 
     Each has the ``keep`` columns, ``posicao`` from 1, a typed ``produto_id`` and ``preco``, and the
-    text of any further list under its name. Empty lists give one item of nulls, so that the sale
-    is accounted for.
+    text of any further list under its name. A sale that is rejected or has empty lists gives one
+    item of nulls, so that it is still accounted for.
     """
-    zipped = F.arrays_zip(*(f"_{name}" for name in lists))
-    units = rows.select(*keep, F.posexplode_outer(zipped).alias("_index", "_item"))
-    cells = {name: element_text(F.col(f"_item._{name}")) for name in lists}
+    zipped = F.when(F.isnull(REASON), F.arrays_zip(*(f"_{name}" for name in lists)))
+    units = sales.rows.select(*keep, REASON, F.posexplode_outer(zipped).alias("_index", "_item"))
+    cells = with_parsed(units, **{name: element_text(F.col(f"_item._{name}")) for name in lists})
     typed = with_parsed(
-        units,
-        produto_id=integer_part(cells.pop("produtos_id")),
-        preco=price(cells.pop("produtos_preco")),
-    )
-    return typed.select(
-        *keep,
-        F.coalesce(F.col("_index") + 1, F.lit(1)).alias("posicao"),
-        "produto_id",
-        "preco",
-        *(text.alias(name) for name, text in cells.items()),
+        cells, produto_id=integer_part(F.col("produtos_id")), preco=price(F.col("produtos_preco"))
     )
+    position = F.coalesce(F.col("_index") + 1, F.lit(1)).alias("posicao")
+    labels = [name for name in lists if name not in SALE_LISTS]
+    return Screened(typed.select(*keep, position, "produto_id", "preco", *labels, REASON))

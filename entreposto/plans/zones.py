@@ -7,25 +7,33 @@ from pyspark.sql import functions as F
 
 from entreposto.operators.frames import stack
 from entreposto.operators.joins import new_rows
-from entreposto.operators.numbering import number_rows
+from entreposto.warehouse.model import ZONES
+from entreposto.warehouse.store import Warehouse
 
 
-def new_zones(*records: DataFrame, stored: DataFrame | None = None, last_id: int = 0) -> DataFrame:
-    """Zones for the districts not in ``stored``, numbered after ``last_id`` as they first appear.
+def load_zones(warehouse: Warehouse, *records: DataFrame) -> None:
+    """Add a zone for each new district, numbered after the stored ones as they first appear.
 
     ``records`` are the cleaned customer records of each channel, in order of precedence.
     """
     districts = stack(
         channel.dropna(subset=["distrito"])
         .groupBy("distrito")
-        .agg(F.struct(F.lit(rank).alias("channel"), F.min("origem_id").alias("row")).alias("seen"))
+        .agg(F.lit(rank).alias("channel"), F.min("origem_id").alias("row"))
         for rank, channel in enumerate(records)
     )
-    if stored is not None:
-        districts = new_rows(districts, stored, "distrito")
-    first_seen = districts.groupBy("distrito").agg(F.min("seen").alias("seen"))
-    zones = number_rows(first_seen, ["seen"], "zona_id", after=last_id).rows
-    return zones.select("zona_id", F.concat(F.lit("Zona "), "distrito").alias("nome"), "distrito")
+    # Repaired districts come from the geography table, whose size bounds this list.
+    sightings = F.sort_array(F.collect_list(F.struct("channel", "row", "distrito")))
+    next_id = F.lit(warehouse.last_key(ZONES, "zona_id") + 1).cast("bigint")
+    zones = (
+        new_rows(districts, warehouse.read(ZONES), "distrito")
+        .agg(F.array_distinct(sightings["distrito"]).alias("in_order"))
+        .select(F.posexplode("in_order").alias("index", "distrito"))
+        .withColumns(
+            {"zona_id": next_id + F.col("index"), "nome": F.concat(F.lit("Zona "), "distrito")}
+        )
+    )
+    warehouse.append(ZONES, zones)
 
 
 def with_zone(rows: DataFrame, zones: DataFrame) -> DataFrame:

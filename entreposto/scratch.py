@@ -13,12 +13,12 @@ from entreposto.filesystem import Folder
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """The folder named by ``spark.checkpoint.dir``. Only one machine may go without it."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if re.fullmatch(r"local(\[.*\])?", context.master):
+    if re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
         return tempfile.gettempdir()
     raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
 
@@ -33,6 +33,12 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_application_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
 
 
+def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Write to a new folder. Callers know when they have succeeded, so no marker is left."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(path, partitionBy=list(partition_by) or None)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and continue from the written result.
 
@@ -41,5 +47,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)

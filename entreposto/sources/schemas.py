@@ -54,6 +54,7 @@ SCHEMAS = {
         "alteracao_id bigint, cliente_id bigint, alterado_em timestamp_ntz, nif string, "
         "email string, concelho string, distrito string"
     ),
+    "ficheiros": "linha bigint, ficheiro string, texto string",
     "geografia": "ordem bigint, concelho string, distrito string",
     "stop_words": "word string",
     "polarity_lexicon": (

@@ -4,13 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from entreposto.filesystem import Folder
+from entreposto.scratch import materialize
 from entreposto.sources.schemas import SCHEMAS
 
+# Tables that cost far more to parse than to shuffle, and how much of one is worth a task.
+_TEXT_TABLES = ("vendas_fisicas", "reviews")
+_TEXT_BYTES_PER_TASK = 512 * 1024
+
 
 class Sources:
     """Source tables by name, as in ``sources["clientes"]``. Each is opened when first used.
@@ -31,17 +37,27 @@ class Sources:
     @classmethod
     def parquet(cls, spark: SparkSession, folder: str) -> Sources:
         """Tables stored as ``<folder>/<name>.parquet``, each a file or a folder of files."""
-        return cls(
-            spark, lambda name: spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
-        )
+        return cls(spark, partial(_read_parquet, spark, folder))
+
+    def replacing(
+        self, *, live: bool = False, **tables: DataFrame | Callable[[], DataFrame]
+    ) -> Sources:
+        """These sources with some tables taken from elsewhere, such as files or a database.
 
-    def replacing(self, *, live: bool = False, **tables: DataFrame) -> Sources:
-        """These sources with some tables taken from elsewhere, such as files or a database."""
+        A table that takes work to open can be given as a function, which is called if it is needed.
+        """
         if unknown := tables.keys() - SCHEMAS.keys():
             raise ValueError(f"Not source tables: {', '.join(sorted(unknown))}")
-        return Sources(
-            self.spark, lambda name: tables[name] if name in tables else self[name], self.live or live
-        )
+
+        def open_table(name: str) -> DataFrame:
+            table = tables[name] if name in tables else self[name]
+            return table() if callable(table) else table
+
+        return Sources(self.spark, open_table, live or self.live)
+
+    def settled(self, extract: DataFrame) -> DataFrame:
+        """An extract of these sources that gives the same rows each time it is read."""
+        return materialize(extract) if self.live else extract
 
     def arrived_before(self, day: date) -> Sources:
         """The sources as they stood at the start of ``day``, for replaying a past load."""
@@ -51,3 +67,13 @@ class Sources:
             return rows.where(F.col("chegada") < F.lit(day)) if "chegada" in rows.columns else rows
 
         return Sources(self.spark, open_table, self.live)
+
+
+def _read_parquet(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A text table in too few files to occupy the cores is spread by its id, others never move."""
+    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    if name not in _TEXT_TABLES:
+        return rows
+    stored = Folder(spark, folder).measure(f"{name}.parquet")
+    tasks = min(spark.sparkContext.defaultParallelism, stored.size // _TEXT_BYTES_PER_TASK + 1)
+    return rows.repartition(tasks, rows.columns[0]) if tasks >= 2 * stored.files else rows

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from entreposto.concurrency import together
 from entreposto.operators.screening import Screened, screen
 from entreposto.operators.survivorship import last_per_key
+from entreposto.sources.tables import Sources
 from entreposto.streaming.batches import process_batches
 from entreposto.warehouse.model import Table
 from entreposto.warehouse.quarantine import quarantine
@@ -21,13 +22,13 @@ CURRENT_ACCOUNTS = Table(
 )
 
 
-def upsert_accounts(warehouse: Warehouse, accounts: DataFrame, edits: DataFrame) -> None:
-    """Keep each account's latest edit in :data:`CURRENT_ACCOUNTS`, which starts as ``accounts``.
+def upsert_accounts(sources: Sources, warehouse: Warehouse, edits: DataFrame) -> None:
+    """Keep each account's latest edit in :data:`CURRENT_ACCOUNTS`, which starts as the snapshot.
 
     Latest means made last, not delivered last, so an old edit that comes late changes nothing.
     """
-    unedited = accounts.withColumns({"alteracao_id": F.lit(None), "alterado_em": F.lit(None)})
-    warehouse.append(CURRENT_ACCOUNTS, unedited, "inicial")
+    unedited = {"alteracao_id": F.lit(None), "alterado_em": F.lit(None)}
+    warehouse.append(CURRENT_ACCOUNTS, sources["clientes"].withColumns(unedited), "inicial")
     recency = F.struct("alterado_em", "alteracao_id")
 
     def handle(rows: DataFrame, batch: str) -> None:

@@ -16,15 +16,22 @@ from entreposto.warehouse.store import Warehouse
 
 
 def load_arrivals(
-    sources: Sources, warehouse: Warehouse, sales: DataFrame, reviews: DataFrame
+    sources: Sources,
+    warehouse: Warehouse,
+    sales: DataFrame,
+    reviews: DataFrame,
+    refresh_members: bool = True,
 ) -> None:
     """Load every sale and review on the two streams once, however late it comes.
 
-    The first call also loads the customers, products, zones and store history of ``sources``.
+    The customers, products and zones of ``sources`` are loaded first, and so is the store history
+    if the warehouse lacks it. Where they have not changed, ``refresh_members`` can be turned off.
     """
     loader = Loader(sources, warehouse)
-    if not loader.has_store_history:
+    is_first = not loader.has_store_history
+    if is_first or refresh_members:
         loader.load_members()
+    if is_first:
         loader.load_store_sales()
 
     def load_sales(rows: DataFrame, batch: str) -> None:

@@ -46,12 +46,7 @@ def score_reviews(sources: Sources, warehouse: Warehouse, reviews: DataFrame) ->
     def append_scores(screened: Screened, batch: str) -> None:
         fresh = new_rows(staged(screened), warehouse.read(SCORED_REVIEWS), "review_id")
         described = describe_reviews(
-            fresh.dropDuplicates(["review_id"]),
-            sources["stop_words"],
-            sources["polarity_lexicon"],
-            "produto_id",
-            "data",
-            "estrelas",
+            fresh.dropDuplicates(["review_id"]), sources, "produto_id", "data", "estrelas"
         )
         last_id = warehouse.last_key(SCORED_REVIEWS, "feedback_id")
         numbered = number_rows(described, ["review_id"], "feedback_id", after=last_id)

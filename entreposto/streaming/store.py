@@ -14,6 +14,7 @@ from entreposto.plans import store_items
 from entreposto.plans.repeats import content_digest
 from entreposto.scratch import materialize
 from entreposto.sources.schemas import SCHEMAS
+from entreposto.sources.tables import Sources
 from entreposto.streaming.batches import process_batches
 from entreposto.streaming.totals import add_to_totals
 from entreposto.warehouse.model import Table
@@ -29,7 +30,7 @@ STORE_COUNTS = Table(
 _SEEN = Table("loja_linhas_vistas", "digest binary", key=("digest",))
 
 
-def validate_store_sales(warehouse: Warehouse, store_sales: DataFrame, geography: DataFrame) -> None:
+def validate_store_sales(sources: Sources, warehouse: Warehouse, store_sales: DataFrame) -> None:
     """Pass each distinct row on once, to :data:`ACCEPTED_STORE_SALES` or to quarantine.
 
     :data:`STORE_COUNTS` keeps the rows received and passed on, by district and outcome. Copies are
@@ -66,7 +67,7 @@ def validate_store_sales(warehouse: Warehouse, store_sales: DataFrame, geography
             "bad_district": F.col("distrito").isNull(),
         }
     )
-    screened = store_items.with_lists(repair_districts(as_written, geography)).select(
-        "digest", "row", state.alias(REASON), F.coalesce("distrito", F.lit(UNKNOWN)).alias("distrito")
-    )
+    located = repair_districts(as_written, sources["geografia"])
+    district = F.coalesce("distrito", F.lit(UNKNOWN)).alias("distrito")
+    screened = store_items.with_lists(located).select("digest", "row", state.alias(REASON), district)
     process_batches(screened, warehouse, "loja", handle)

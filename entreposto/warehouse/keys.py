@@ -1,14 +1,12 @@
-"""Customer identity between runs."""
+"""Handing out customer keys: within one run, or from run to run."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entreposto.operators.frames import stack
-from entreposto.operators.identity import EMAIL, NIF, Registry, Resolution
+from entreposto.operators.identity import EMAIL, NIF, Registry, Resolution, Resolver
 from entreposto.scratch import materialize
 from entreposto.warehouse.model import Table
 from entreposto.warehouse.store import Warehouse
@@ -23,12 +21,32 @@ REGISTRY = Table(
 # Kinds of source record whose key is remembered.
 ACCOUNT = "account"
 STORE_ROW = "store_row"
+REVIEW = "review"
+EDIT = "account_edit"
+# The key that an edited account had at first.
+SIGN_UP = "sign_up"
+
+
+class FreshKeys:
+    """Keys that start from 1 and are forgotten after the run."""
 
-Resolver = Callable[[DataFrame, str, Registry], Resolution]
+    def __init__(self, spark: SparkSession) -> None:
+        self._registry = Registry.empty(spark)
+
+    @property
+    def counter(self) -> int:
+        """The last key given out."""
+        return self._registry.counter
+
+    def assign(self, kind: str, records: DataFrame, record_id: str, resolve: Resolver) -> DataFrame:
+        """Add ``sk`` and ``via`` to ``records``, knowing all that earlier calls learned."""
+        resolution = resolve(records, record_id, self._registry)
+        self._registry = self._registry.after(resolution)
+        return resolution.rows
 
 
 class KeyStore:
-    """The registered NIFs and emails, the key counter and the key each source record was given.
+    """The registered NIFs and emails, the key counter, and the crosswalk from source records.
 
     They share one table so that a single write changes all or none of them. A job that stops at
     any point can therefore neither forget a key nor give it out twice.
@@ -37,53 +55,62 @@ class KeyStore:
     def __init__(self, warehouse: Warehouse) -> None:
         self._warehouse = warehouse
 
-    def entries(self, *key_types: str) -> DataFrame:
-        return self._warehouse.read(REGISTRY).where(F.col("key_type").isin(*key_types))
+    @property
+    def counter(self) -> int:
+        """The last key given out. Every save records it, so it is the largest on record."""
+        if not self._warehouse.batches(REGISTRY):
+            return 0
+        return self._entries("counter").orderBy(F.desc("sk")).first()["sk"]
 
     def registry(self) -> Registry:
         """The stored registry; an empty one if nothing was saved yet."""
-        if not self._warehouse.batches(REGISTRY):
-            return Registry.empty(self._warehouse.spark)
-        entries = self._warehouse.read(REGISTRY)
-        nifs, emails, counter = (
-            entries.where(F.col("key_type") == kind) for kind in ("nif", "email", "counter")
-        )
         return Registry(
-            nifs.select(F.col("key_value").try_cast("bigint").alias(NIF), "sk"),
-            emails.select(F.col("key_value").alias(EMAIL), "sk"),
-            counter.first()["sk"],
+            self._entries("nif").select(F.col("key_value").try_cast("bigint").alias(NIF), "sk"),
+            self._entries("email").select(F.col("key_value").alias(EMAIL), "sk"),
+            self.counter,
         )
 
-    def assigned(self, kind: str, record_id: str) -> DataFrame:
-        """``(record_id, sk, via)`` for every remembered record of one kind."""
-        identifier = F.col("key_value").try_cast("bigint").alias(record_id)
-        return self.entries(kind).select(identifier, "sk", "via")
+    def listing(self) -> DataFrame:
+        """The stored registry as rows ``(key_type, key_value, sk)``, one of them the counter."""
+        counter = self._entries("counter").groupBy(*REGISTRY.key).agg(F.max("sk").alias("sk"))
+        return self._entries("nif", "email").drop("via").unionByName(counter)
 
-    def save(self, learned: Registry, batch: str | None = None, **assigned: DataFrame) -> None:
-        """Store new and changed entries, the counter, and rows ``(id, sk, via)`` by kind."""
+    def assigned(self, kind: str, record_id: str, id_type: str = "bigint") -> DataFrame:
+        """The crosswalk of one kind of record, as rows ``(record_id, sk, via)``."""
+        identifier = F.col("key_value").try_cast(id_type).alias(record_id)
+        return self._entries(kind).select(identifier, "sk", "via")
+
+    def assign(self, kind: str, records: DataFrame, record_id: str, resolve: Resolver) -> DataFrame:
+        """Add ``sk`` and ``via`` to ``records``, resolving and saving only those not seen before."""
+        seen = []
+        if self._warehouse.has_partition(REGISTRY, key_type=kind):
+            crosswalk = self.assigned(kind, record_id, dict(records.dtypes)[record_id])
+            matched = materialize(records.join(crosswalk, record_id, "left"))
+            records = matched.where(F.isnull("sk")).drop("sk", "via")
+            if records.isEmpty():
+                return matched
+            seen.append(matched.where(F.isnotnull("sk")))
+        resolution = resolve(records, record_id, self.registry())
+        self.save(resolution, **{kind: resolution.rows.select(record_id, "sk", "via")})
+        return stack([*seen, resolution.rows])
+
+    def save(self, resolution: Resolution, **assigned: DataFrame) -> None:
+        """Store what was learned, the counter, and crosswalk rows ``(id, sk, via)`` by kind."""
 
         def entries(key_type: str, rows: DataFrame, value: Column, *extra: str) -> DataFrame:
             key = [F.lit(key_type).alias("key_type"), value.cast("string").alias("key_value")]
             return rows.select(*key, "sk", *extra)
 
-        counter = self._warehouse.spark.range(learned.counter, learned.counter + 1, 1, 1).toDF("sk")
+        warehouse, learned = self._warehouse, resolution.learned
+        counter = warehouse.spark.range(learned.counter, learned.counter + 1, 1, 1).toDF("sk")
         changes = [
             entries("nif", learned.nifs, F.col(NIF)),
             entries("email", learned.emails, F.col(EMAIL)),
-            entries("counter", counter, F.lit("current_sk")).withColumn("via", F.lit(None)),
+            entries("counter", counter, F.lit("current_sk")),
             *(entries(kind, rows, rows[0], "via") for kind, rows in assigned.items()),
         ]
-        self._warehouse.upsert(REGISTRY, stack(changes), batch)
+        write = warehouse.upsert if resolution.replaces_emails else warehouse.append
+        write(REGISTRY, stack(changes))
 
-    def assign(self, kind: str, records: DataFrame, record_id: str, resolve: Resolver) -> DataFrame:
-        """Add ``sk`` and ``via`` to ``records``, resolving and saving only those not seen before."""
-        parts = []
-        if not self.entries(kind).isEmpty():
-            matched = materialize(records.join(self.assigned(kind, record_id), record_id, "left"))
-            records = matched.where(F.col("sk").isNull()).drop("sk", "via")
-            if records.isEmpty():
-                return matched
-            parts.append(matched.where(F.col("sk").isNotNull()))
-        resolution = resolve(records, record_id, self.registry())
-        self.save(resolution.learned, **{kind: resolution.rows.select(record_id, "sk", "via")})
-        return stack([*parts, resolution.rows])
+    def _entries(self, *key_types: str) -> DataFrame:
+        return self._warehouse.read(REGISTRY).where(F.col("key_type").isin(*key_types))

@@ -85,6 +85,7 @@ CUSTOMER_HISTORY = Table(
 MODEL = (CUSTOMERS, PRODUCTS, CALENDAR, ZONES, FEEDBACK, SALES, REVIEWS, CUSTOMER_HISTORY)
 
 # From source ids to the model's surrogate keys.
+CARDS = Table("mapa_cartoes", "cliente_id_origem bigint, sk bigint", key=("cliente_id_origem",))
 CROSSWALK = Table(
     "mapa_clientes",
     "fonte_id int, cliente_id_origem bigint, sk bigint",

@@ -1,12 +1,13 @@
 """Parquet tables that a failed or repeated job cannot damage.
 
 Every write goes to a folder of its own, ``<table>/versao=<n>/lote=<batch>``, and counts once an
-empty marker file is put beside it. Nothing is renamed, overwritten or deleted, so this holds on
-object stores too. One application writes to a warehouse at a time; its threads take turns per table.
+empty marker file is put in it. Nothing is overwritten or deleted, so this holds on object stores
+too. One application writes to a warehouse at a time; its threads take turns per table.
 """
 
 from __future__ import annotations
 
+import logging
 import re
 import threading
 from collections.abc import Callable, Collection
@@ -22,13 +23,18 @@ from entreposto.filesystem import Folder
 from entreposto.operators.frames import empty_frame, stack
 from entreposto.operators.joins import new_rows
 from entreposto.operators.survivorship import last_per_key
-from entreposto.scratch import scratch_path
+from entreposto.scratch import scratch_path, write_parquet
 from entreposto.warehouse.model import Table
 
-_APPENDED, _UPSERTED, _COMPACTED = "_DONE_APPEND", "_DONE_UPSERT", "_DONE_COMPACT"
+log = logging.getLogger(__name__)
+
+_APPENDED, _UPSERTED, _REPLACED = "_DONE_APPEND", "_DONE_UPSERT", "_DONE_REPLACE"
 _VERSION, _YEAR, _REMOVED = "versao", "ano", "removido"
 _UNNAMED = "avulso"
 
+# Readers apply a table's upserts on the fly. After this many, it is compacted.
+MAX_OPEN_UPSERTS = 16
+
 
 class _Write(NamedTuple):
     version: int
@@ -40,6 +46,13 @@ class _Write(NamedTuple):
         return f"{_VERSION}={self.version}/lote={self.batch}"
 
 
+class Pending(NamedTuple):
+    """Rows that are written, but that no reader sees until ``commit`` is called."""
+
+    rows: DataFrame
+    commit: Callable[[], None]
+
+
 class Warehouse:
     """The tables under one folder; without ``root``, a new one that lasts for this application.
 
@@ -59,7 +72,7 @@ class Warehouse:
             partitions = [f"{name}=0" for name in _partition_columns(table)]
             path = "/".join([table.name, _Write(0, "vazio", "").folder, *partitions])
             rows = empty_frame(self.spark, table.schema).drop(*table.partition_by)
-            rows.write.parquet(self.folder / path)
+            write_parquet(rows, self.folder / path)
 
         absent = [table for table in tables if not self.folder.contains(table.name)]
         together(self.spark, *(partial(write_empty, table) for table in absent))
@@ -68,26 +81,28 @@ class Warehouse:
         """The names of the table's finished writes, oldest first."""
         return [write.batch for write in self._writes(table)]
 
+    def versions(self, table: Table) -> set[int]:
+        """The numbers of the finished writes that added to the table or changed rows of it."""
+        return {write.version for write in self._writes(table) if write.kind != _REPLACED}
+
+    def has_partition(self, table: Table, **partition: object) -> bool:
+        """Whether rows were ever stored under these values of the table's partition columns."""
+        return bool(self._subfolders(table, partition))
+
     def read(self, table: Table, since: date | None = None) -> DataFrame:
         """The table's rows; none if it was never written. ``since`` skips earlier years unread."""
-        writes = self._writes(table)
-        start = max((write.version for write in writes if write.kind == _COMPACTED), default=0)
-        live = [write for write in writes if write.version >= start]
+        live = self._live_writes(table)
         rows = self._scan(table, [write for write in live if write.kind != _UPSERTED])
         if upserts := [write for write in live if write.kind == _UPSERTED]:
             rows = _with_changes(rows, self._scan(table, upserts), table.key)
         if since is not None:
             rows = rows.where((F.col(_YEAR) >= since.year) & (F.col(table.dated_by) >= since))
-        return rows.select(*table.columns)
+        return rows.selectExpr(*table.columns)
 
     def read_batch(self, table: Table, batch: str) -> DataFrame:
         """The rows that one named write put in the table."""
         rows = self._scan(table, [write for write in self._writes(table) if write.batch == batch])
-        return rows.where(F.col(_REMOVED).isNull()).select(*table.columns)
-
-    def versions(self, table: Table) -> set[int]:
-        """The numbers of the finished writes that changed the table."""
-        return {write.version for write in self._writes(table) if write.kind != _COMPACTED}
+        return rows.where(F.isnull(_REMOVED)).selectExpr(*table.columns)
 
     def read_changes(self, table: Table, versions: Collection[int]) -> DataFrame:
         """The net effect of some writes: rows, with ``removido`` true where a key was dropped."""
@@ -95,7 +110,7 @@ class Warehouse:
         rows = self._scan(table, writes)
         if any(write.kind == _UPSERTED for write in writes):
             rows = last_per_key(rows, table.key, F.col(_VERSION))
-        return rows.select(*table.columns, F.col(_REMOVED).isNotNull().alias(_REMOVED))
+        return rows.select(*table.columns, F.isnotnull(_REMOVED).alias(_REMOVED))
 
     def last_key(self, table: Table, column: str) -> int:
         """The largest stored value of a surrogate key, 0 in an empty table."""
@@ -103,20 +118,31 @@ class Warehouse:
             return 0
         return self.read(table).agg(F.max(column)).first()[0] or 0
 
-    def append(
-        self,
-        table: Table,
-        rows: DataFrame,
-        batch: str | None = None,
-        check: Callable[[DataFrame], None] | None = None,
-    ) -> None:
-        """Add ``rows``. ``check`` sees them once written; if it raises, they never show."""
-        self._write(table, _conformed(table, rows), batch, _APPENDED, check)
+    def latest_date(self, table: Table, **partition: object) -> date | None:
+        """The latest date in one partition of a dated table, read from its last year alone."""
+        years = self._subfolders(table, {**partition, _YEAR: "[0-9]*"})
+        if not years:
+            return None
+        rows = self.read(table, since=date(max(map(_number, years)), 1, 1))
+        for name, value in partition.items():
+            rows = rows.where(F.col(name) == value)
+        return rows.agg(F.max(table.dated_by)).first()[0]
+
+    def append(self, table: Table, rows: DataFrame, batch: str | None = None) -> None:
+        self._commit(table, self._write(table, _conformed(table, rows), batch, _APPENDED))
+
+    def prepare(self, table: Table, rows: DataFrame, batch: str | None = None) -> Pending:
+        """Start an :meth:`append`, so that the rows can be checked before they show."""
+        write = self._write(table, _conformed(table, rows), batch, _APPENDED)
+        written = self._scan(table, [write] if write else []).selectExpr(*table.columns)
+        return Pending(written, partial(self._commit, table, write))
 
     def insert_new(self, table: Table, rows: DataFrame, batch: str | None = None) -> None:
         """Add the rows whose key is not stored yet. Stored rows never change."""
         with self._turn(table):
-            self.append(table, new_rows(rows, self.read(table), table.key), batch)
+            if self.batches(table):
+                rows = new_rows(rows, self.read(table), table.key)
+            self.append(table, rows, batch)
 
     def upsert(
         self,
@@ -129,15 +155,24 @@ class Warehouse:
 
         Only the changes are written. Readers apply them, until :meth:`compact` does so for good.
         """
+        live = self._live_writes(table)
+        if not live:
+            self.append(table, rows, batch)
+            return
+        if sum(write.kind == _UPSERTED for write in live) >= MAX_OPEN_UPSERTS:
+            self.compact(table)
         changes = _conformed(table, rows)
         if remove is not None:
             changes = stack([changes, remove.select(*table.key, F.lit(True).alias(_REMOVED))])
-        is_first = remove is None and not self.batches(table)
-        self._write(table, changes, batch, _APPENDED if is_first else _UPSERTED)
+        self._commit(table, self._write(table, changes, batch, _UPSERTED))
+
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table. Readers see the old rows until the new are complete."""
+        self._commit(table, self._write(table, _conformed(table, rows), None, _REPLACED))
 
     def compact(self, table: Table) -> None:
-        """Write the table out whole, so that readers can pass over all earlier writes."""
-        self._write(table, self.read(table).hint("rebalance"), None, _COMPACTED)
+        """Write the table out again in well-sized files, with all changes applied."""
+        self.replace(table, self.read(table).hint("rebalance"))
 
     def _turn(self, table: Table) -> threading.RLock:
         return self._locks.setdefault(table.name, threading.RLock())
@@ -146,8 +181,8 @@ class Warehouse:
         """Claim a number. Unfinished writes keep theirs, so a retry never meets their leftovers."""
         with self._turn(table):
             attempts = self.folder.glob(f"{table.name}/{_VERSION}=*")
-            version = max((int(name.rpartition("=")[2]) for name in attempts), default=0) + 1
-            self.folder.touch(f"{table.name}/{_VERSION}={version}/_STARTED")
+            version = max(map(_number, attempts), default=0) + 1
+            self.folder.make(f"{table.name}/{_VERSION}={version}")
         return version
 
     def _writes(self, table: Table) -> list[_Write]:
@@ -155,6 +190,18 @@ class Warehouse:
         parts = (re.split("[/=]", marker) for marker in markers)
         return sorted(_Write(int(version), batch, kind) for _, _, version, _, batch, kind in parts)
 
+    def _live_writes(self, table: Table) -> list[_Write]:
+        writes = self._writes(table)
+        start = max((write.version for write in writes if write.kind == _REPLACED), default=0)
+        return [write for write in writes if write.version >= start]
+
+    def _subfolders(self, table: Table, partition: dict[str, object]) -> list[str]:
+        """The folders of finished writes that match a pattern for each partition column."""
+        finished = tuple(f"{table.name}/{write.folder}/" for write in self._writes(table))
+        inner = "/".join(f"{name}={partition[name]}" for name in _partition_columns(table))
+        found = self.folder.glob(f"{table.name}/{_VERSION}=*/lote=*/{inner}")
+        return [path for path in found if path.startswith(finished)]
+
     def _scan(self, table: Table, writes: list[_Write]) -> DataFrame:
         schema = f"{table.schema}, {_REMOVED} boolean, {_VERSION} bigint"
         if table.dated_by:
@@ -165,26 +212,28 @@ class Warehouse:
         reader = self.spark.read.schema(schema).option("basePath", base)
         return reader.parquet(*(f"{base}/{write.folder}" for write in writes))
 
-    def _write(
-        self,
-        table: Table,
-        rows: DataFrame,
-        batch: str | None,
-        kind: str,
-        check: Callable[[DataFrame], None] | None = None,
-    ) -> None:
+    def _write(self, table: Table, rows: DataFrame, batch: str | None, kind: str) -> _Write | None:
+        """Write the files, unless the table has the batch already."""
         if batch is not None and not re.fullmatch(r"[\w.-]+", batch):
             raise ValueError(f"A batch name may hold letters, digits, '_', '.' and '-': {batch!r}")
-        if batch in self.batches(table):
-            return
+        if batch and batch in self.batches(table):
+            log.info("%s already has batch %s", table.name, batch)
+            return None
         write = _Write(self._next_version(table), batch or _UNNAMED, kind)
         if table.dated_by:
             rows = rows.withColumn(_YEAR, F.year(table.dated_by))
-        path = f"{table.name}/{write.folder}"
-        rows.write.partitionBy(*_partition_columns(table)).parquet(self.folder / path)
-        if check:
-            check(self._scan(table, [write]).select(*table.columns))
-        self.folder.touch(f"{path}/{kind}")
+        path = self.folder / f"{table.name}/{write.folder}"
+        write_parquet(rows, path, *_partition_columns(table))
+        return write
+
+    def _commit(self, table: Table, write: _Write | None) -> None:
+        if write:
+            self.folder.touch(f"{table.name}/{write.folder}/{write.kind}")
+            log.info("Committed %s/%s", table.name, write.folder)
+
+
+def _number(partition_folder: str) -> int:
+    return int(partition_folder.rpartition("=")[2])
 
 
 def _partition_columns(table: Table) -> list[str]:
@@ -192,7 +241,7 @@ def _partition_columns(table: Table) -> list[str]:
 
 
 def _conformed(table: Table, rows: DataFrame) -> DataFrame:
-    return rows.select(*table.columns).to(table.fields)
+    return rows.selectExpr(*table.columns).to(table.fields)
 
 
 def _with_changes(rows: DataFrame, changes: DataFrame, key: tuple[str, ...]) -> DataFrame:
@@ -202,4 +251,4 @@ def _with_changes(rows: DataFrame, changes: DataFrame, key: tuple[str, ...]) ->
     superseded = [F.col(name).eqNullSafe(F.col(f"_new_{name}")) for name in key]
     superseded.append(F.col(_VERSION) < F.col(f"_new_{_VERSION}"))
     untouched = rows.join(changed, superseded, "left_anti")
-    return stack([untouched, latest.where(F.col(_REMOVED).isNull())])
+    return stack([untouched, latest.where(F.isnull(_REMOVED))])
