@@ -69,7 +69,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring the warehouse up to date: the first load, a weekly one, or one that had stopped."""
-    sources, warehouse = Sources.parquet(spark, options.sources), Warehouse(spark, options.warehouse)
+    sources, warehouse = _folders(spark, options)
     if options.shop_database:
         sources = with_shop_database(sources, Database(spark, **options.shop_database))
     if options.review_store:
@@ -80,7 +80,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _history(spark: SparkSession, options: argparse.Namespace) -> None:
     """Apply account edits to the customer dimension, and keep the districts that they replace."""
-    sources, warehouse = Sources.parquet(spark, options.sources), Warehouse(spark, options.warehouse)
+    sources, warehouse = _folders(spark, options)
     track_customer_districts(warehouse, sources["clientes_alteracoes"], sources["geografia"])
 
 
@@ -88,7 +88,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Take in the files that have arrived in the inbox since this stream last ran."""
     job, tables = _STREAMS[options.name]
     streams = (arrivals(spark, options.inbox, table, options.files_per_batch) for table in tables)
-    job(Sources.parquet(spark, options.sources), Warehouse(spark, options.warehouse), *streams)
+    job(*_folders(spark, options), *streams)
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -133,6 +133,10 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return job(spark, options.sources, **{name: offered[name] for name in taken})
 
 
+def _folders(spark: SparkSession, options: argparse.Namespace) -> tuple[Sources, Warehouse]:
+    return Sources.parquet(spark, options.sources), Warehouse(spark, options.warehouse)
+
+
 def _json_file(path: str) -> dict:
     """Connection details come from a file, which keeps passwords off the command line."""
     return json.loads(Path(path).read_text(encoding="utf-8"))

@@ -55,13 +55,13 @@ def most_frequent(items: Column, count: int) -> Column:
             first = F.get(ordered, start)
             return F.struct(
                 (start - end).alias("rarity"),
-                first["position"].alias("position"),
+                first["at"].alias("at"),
                 first["item"].alias("item"),
             )
 
         return F.transform(starts, run)
 
-    entries = F.transform(items, lambda item, at: F.struct(item.alias("item"), at.alias("position")))
+    entries = F.transform(items, lambda item, at: F.struct(item.alias("item"), at.alias("at")))
     measured = bind(
         F.sort_array(entries),
         lambda ordered: bind(run_starts(ordered), lambda starts: runs(ordered, starts)),

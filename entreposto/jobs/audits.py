@@ -17,6 +17,7 @@ from entreposto.plans.accounting import stage_counts
 from entreposto.plans.constellation import Constellation
 from entreposto.sources.tables import Sources
 from entreposto.warehouse.quarantine import export_csv
+from entreposto.warehouse.store import Warehouse
 
 
 def _online_sales(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -48,7 +49,8 @@ def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def warehouse_constraint_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """The dimension and fact rows that a strictly constrained relational warehouse would refuse."""
-    return constraints.warehouse_violations(Constellation(Sources.parquet(spark, source_dir)).tables)
+    star = Constellation(Sources.parquet(spark, source_dir))
+    return constraints.warehouse_violations(star.tables)
 
 
 def source_constraint_audit(spark: SparkSession, source_dir: str) -> DataFrame:

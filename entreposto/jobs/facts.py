@@ -1,6 +1,6 @@
 """Jobs that each build one source's facts from the whole sources, and quarantine the rejects.
 
-They use the warehouse's surrogate keys, and leave its dimension tables to the jobs that build those.
+They use the warehouse's surrogate keys, and leave its dimension tables to their own jobs.
 """
 
 from __future__ import annotations

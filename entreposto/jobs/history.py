@@ -29,7 +29,8 @@ def customer_scd4(
     sources, warehouse = Sources.parquet(spark, source_dir), Warehouse(spark, warehouse_dir)
     edits, geography = sources["clientes_alteracoes"], sources["geografia"]
     tracker = history.DistrictHistory(warehouse, history.ACCOUNT_DISTRICTS, history.ACCOUNT_HISTORY)
-    warehouse.insert_new(tracker.current, history.starting_districts(sources["clientes"], geography))
+    accounts = history.starting_districts(sources["clientes"], geography)
+    warehouse.insert_new(tracker.current, accounts)
     middle = edits.agg(F.percentile_approx("alteracao_id", 0.5)).first()[0]
     is_older = F.col("alteracao_id") <= F.lit(middle)
     for delivery in (edits.where(is_older), edits.where(~is_older)):
@@ -43,7 +44,8 @@ def customer_district_history(
     """Apply the account edits to the customer dimension and fill its history, by surrogate key."""
     sources, warehouse = Sources.parquet(spark, source_dir), Warehouse(spark, warehouse_dir)
     Loader(sources, warehouse).load_customers()
-    history.track_customer_districts(warehouse, sources["clientes_alteracoes"], sources["geografia"])
+    edits, geography = sources["clientes_alteracoes"], sources["geografia"]
+    history.track_customer_districts(warehouse, edits, geography)
     return history.DistrictHistory(warehouse).periods()
 
 

@@ -17,7 +17,9 @@ from entreposto.warehouse.model import MODEL
 from entreposto.warehouse.store import Warehouse
 
 
-def _loaded(spark: SparkSession, source_dir: str, warehouse_dir: str | None, as_of: date) -> Warehouse:
+def _loaded(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None, as_of: date
+) -> Warehouse:
     warehouse = Warehouse(spark, warehouse_dir)
     run_load(Sources.parquet(spark, source_dir), warehouse, as_of)
     return warehouse
@@ -80,5 +82,5 @@ def load_status(
 def warehouse_dashboards(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Bring the warehouse up to date, and give the figures of all six dashboards from its tables."""
+    """Bring the warehouse up to date, and give the figures of its six dashboards."""
     return all_figures(_loaded(spark, source_dir, warehouse_dir, as_of).read)

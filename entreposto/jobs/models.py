@@ -80,7 +80,8 @@ def learned_sales_forecast(
     """
     items = online_items_by_category(Sources.parquet(spark, source_dir))
     weeks = materialize(forecast.forecast_units(items, cutoff))
-    Warehouse(spark, warehouse_dir).append(forecast.FORECAST_ERRORS, forecast.forecast_errors(weeks))
+    errors = forecast.forecast_errors(weeks)
+    Warehouse(spark, warehouse_dir).append(forecast.FORECAST_ERRORS, errors)
     return weeks.drop("media")
 
 

@@ -10,7 +10,13 @@ from entreposto.marts import estimates, reviews
 from entreposto.operators import sentiment
 from entreposto.operators.sentiment import TERMS, WORDS
 from entreposto.plans.products import with_category
-from entreposto.plans.reviews import review_words, scored_reviews, top_terms, valid_reviews, valid_terms
+from entreposto.plans.reviews import (
+    review_words,
+    scored_reviews,
+    top_terms,
+    valid_reviews,
+    valid_terms,
+)
 from entreposto.sources.tables import Sources
 
 
@@ -51,7 +57,8 @@ def review_compound_sentiment(spark: SparkSession, source_dir: str) -> DataFrame
 def review_top_emotions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The three emotions that each review's words evoke most."""
     sources = Sources.parquet(spark, source_dir)
-    ranked = sentiment.with_top_emotions(review_words(sources["reviews"]), sources["emotion_lexicon"])
+    words = review_words(sources["reviews"])
+    ranked = sentiment.with_top_emotions(words, sources["emotion_lexicon"])
     return ranked.withColumn("emocoes", label_list(F.col("emocoes")))
 
 
@@ -74,7 +81,8 @@ def approx_frequent_terms(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def negative_feedback_emotions(spark: SparkSession, source_dir: str) -> DataFrame:
     """How often each emotion occurs in the reviews whose text is negative."""
-    scored, polarity = scored_reviews(Sources.parquet(spark, source_dir), "estrelas"), F.col("polaridade")
+    scored = scored_reviews(Sources.parquet(spark, source_dir), "estrelas")
+    polarity = F.col("polaridade")
     return reviews.emotion_shares(scored.where(polarity < 0), emotion_label(polarity))
 
 

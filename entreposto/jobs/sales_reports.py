@@ -40,17 +40,20 @@ def calendar_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 def product_hierarchy_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales by category, subcategory and brand, with subtotals and shares."""
     sources = Sources.parquet(spark, source_dir)
-    return sales.by_product_hierarchy(SoldUnits(sources).per_unit(), Constellation(sources).products)
+    dimension = Constellation(sources).products
+    return sales.by_product_hierarchy(SoldUnits(sources).per_unit(), dimension)
 
 
 def top_products_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five products with the most revenue in each district and year."""
-    return sales.top_products(SoldUnits(Sources.parquet(spark, source_dir), located=True).per_unit())
+    sold = SoldUnits(Sources.parquet(spark, source_dir), located=True)
+    return sales.top_products(sold.per_unit())
 
 
 def weekly_zone_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each district's weekly revenue, with a four-week mean and the same week a year before."""
-    return sales.weekly_trend(SoldUnits(Sources.parquet(spark, source_dir), located=True).per_sale())
+    sold = SoldUnits(Sources.parquet(spark, source_dir), located=True)
+    return sales.weekly_trend(sold.per_sale())
 
 
 def sales_reviews_drill_across(spark: SparkSession, source_dir: str) -> DataFrame:

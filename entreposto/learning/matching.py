@@ -1,50 +1,46 @@
 """Proposing a tax number for customer records that have no usable NIF or email.
 
-Records that do carry a NIF show what agreeing on some fields is worth: how often two records with,
-say, one surname, birth date and district are the same person, and how often one person's records
-agree like that at all. Everything is counted per group of agreeing records, so no pairs are formed
+A record is matched by the strictest rule under which it agrees with records that carry a NIF.
+What such a match is worth is learned by doing the same to those records, each left out in turn.
+That tells a rule reached for want of a field from one reached because the field differs, which
+mostly finds namesakes. Everything is counted per group of agreeing records, so no pairs are formed
 and a common name costs no more than a rare one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from entreposto.functions.dates import BEGINNING
-from entreposto.functions.numbers import ratio
 from entreposto.functions.strings import without_accents
 from entreposto.functions.text import words
 from entreposto.operators.frames import with_parsed
 from entreposto.operators.identity import EMAIL, NIF
 from entreposto.operators.joins import lookup
-from entreposto.operators.survivorship import last_per_key
 from entreposto.scratch import materialize
 from entreposto.warehouse.model import Table
 
 MATCH_RULES = Table(
-    "regras_correspondencia", "regra string, precisao double, cobertura double", key=("regra",)
+    "regras_correspondencia",
+    "regra string, campos string, precisao double, cobertura double",
+    key=("regra", "campos"),
 )
 
-# Each rule names fields that must all agree. Leaving one out lets it be missing or misspelt.
+# The fields that must all agree, strictest first. One that is left out may be missing or misspelt.
 RULES = (
-    ("nome", "nascimento", "distrito"),
     ("nome", "nascimento"),
-    ("nome", "ano", "distrito"),
+    ("proprio", "apelido", "nascimento"),
+    ("apelido", "nascimento", "distrito"),
+    ("proprio", "nascimento", "distrito"),
     ("nome", "aniversario"),
     ("nome", "distrito"),
-    ("nome",),
-    ("proprio", "apelido", "nascimento"),
     ("proprio", "apelido", "distrito"),
-    ("proprio", "nascimento", "distrito"),
-    ("apelido", "nascimento", "distrito"),
-    ("proprio", "nascimento"),
-    ("apelido", "nascimento"),
+    ("nome",),
 )
 
-# A NIF seen with more birth dates than this is a company's or a generic one, not a person's.
-MAX_BIRTH_DATES = 3
-
 _RECORD = ["fonte_id", "origem_id"]
 
 
@@ -52,76 +48,82 @@ class Matcher:
     """Learns from cleaned customer ``records``, identified by ``fonte_id`` and ``origem_id``."""
 
     def __init__(self, records: DataFrame) -> None:
-        self._records = materialize(_comparable(records))
-        with_nif = self._records.where(F.col(NIF).isNotNull())
-        people = (
-            with_nif.groupBy(NIF)
-            .agg(F.count_distinct("nascimento").alias("_births"), F.count("*").alias("_records"))
-            .where(F.col("_births") <= MAX_BIRTH_DATES)
-        )
-        own = F.col("count")
-        self._groups = materialize(
-            _under_each_rule(lookup(with_nif, people, NIF, "inner"), NIF, "_records")
-            .groupBy("regra", "values", NIF, "_records")
-            .count()
-            .groupBy("regra", "values")
-            .agg(
-                F.sum(own).alias("size"),
-                F.sum(own * (own - 1)).alias("same_person"),
-                F.sum(F.when(own > 1, own).otherwise(0)).alias("found"),
-                F.sum(F.when(F.col("_records") > 1, own).otherwise(0)).alias("findable"),
-                F.max(F.struct(own, NIF)).alias("leader"),
-            )
-        )
+        records = materialize(_comparable(records.where(F.isnotnull(NIF) | F.isnull(EMAIL))))
+        # A NIF that goes with several first names and birth dates is a company's or a generic one.
+        varies = (F.min(name) < F.max(name) for name in ("proprio", "nascimento"))
+        shared = records.groupBy(NIF).agg(and_(*varies).alias("_shared")).where("_shared")
+        self._matches = materialize(_strictest_matches(lookup(records, shared, NIF, "left_anti")))
 
     def rules(self) -> DataFrame:
-        """Each rule's worth. ``precisao`` is the chance that an agreeing record is the same person,
-        and ``cobertura`` that a person's record agrees with another of theirs.
+        """Each rule's worth for records that have the optional fields ``campos``.
+
+        ``precisao`` is the chance that the record found is the same person's, and ``cobertura``
+        the share of such records' matches that fall to this rule.
         """
-        size = F.col("size")
-        right = F.sum(F.coalesce(ratio(F.col("same_person"), size - 1), F.lit(0)))
-        # One imaginary miss keeps a rule with little evidence from looking certain.
-        tried = F.sum(F.when(size > 1, size).otherwise(0)) + 1
-        return self._groups.groupBy("regra").agg(
-            (right / tried).alias("precisao"),
-            ratio(F.sum("found"), F.sum("findable")).alias("cobertura"),
+        tried = F.count("*")
+        right = F.sum(F.when(F.col("nif") == F.col(NIF), F.col("share")).otherwise(0))
+        return (
+            self._matches.where(F.isnotnull(NIF))
+            .groupBy("regra", "campos")
+            .agg(
+                # One imaginary miss keeps a rule with little evidence from looking certain.
+                (right / (tried + 1)).alias("precisao"),
+                (tried / F.sum(tried).over(Window.partitionBy("campos"))).alias("cobertura"),
+            )
         )
 
     def propose(self, rules: DataFrame, min_probability: float = 0.5) -> DataFrame:
         """The likeliest ``nif`` for each record without keys, with the rule that suggests it."""
-        keyless = self._records.where(F.col(NIF).isNull() & F.col(EMAIL).isNull())
-        agreeing = lookup(
-            _under_each_rule(keyless, *_RECORD), self._groups, ["regra", "values"], "inner"
+        probability = F.round(F.col("precisao") * F.col("share"), 6).alias("probabilidade")
+        return (
+            lookup(self._matches.where(F.isnull(NIF)), rules, MATCH_RULES.key, "inner")
+            .select(*_RECORD, "nif", "regra", probability)
+            .where(F.col("probabilidade") > min_probability)
         )
-        probability = F.round(F.col("precisao") * F.col("leader.count") / F.col("size"), 6)
-        options = lookup(agreeing, rules, "regra", "inner").select(
-            *_RECORD, F.col(f"leader.{NIF}").alias("nif"), "regra", probability.alias("probabilidade")
-        )
-        likely = options.where(F.col("probabilidade") > min_probability)
-        return last_per_key(likely, _RECORD, F.struct("probabilidade", "regra"))
 
 
 def _comparable(records: DataFrame) -> DataFrame:
     names, birth = F.col("_names"), F.nullif(F.col("data_nascimento"), F.lit(BEGINNING))
+    optional = {"nascimento": birth, "distrito": F.col("distrito")}
+    present = (F.when(value.isNotNull(), name) for name, value in optional.items())
     return with_parsed(records, _names=words(without_accents(F.col("nome")))).select(
         *_RECORD,
         NIF,
-        EMAIL,
         F.when(F.size(names) > 1, F.array_join(names, " ")).alias("nome"),
         F.get(names, 0).alias("proprio"),
         F.when(F.size(names) > 1, F.try_element_at(names, F.lit(-1))).alias("apelido"),
         birth.alias("nascimento"),
-        F.year(birth).alias("ano"),
         (F.month(birth) * 100 + F.dayofmonth(birth)).alias("aniversario"),
         "distrito",
+        F.concat_ws("+", *present).alias("campos"),
     )
 
 
-def _under_each_rule(records: DataFrame, *keep: str) -> DataFrame:
-    """A row per record and ``regra`` whose fields it has, with those fields' ``values``."""
+def _strictest_matches(records: DataFrame) -> DataFrame:
+    """Each record's first ``regra`` to find others, their commonest ``nif`` and its ``share``."""
 
-    def entry(fields: tuple[str, ...]) -> Column:
+    def under_rule(rank: int, fields: tuple[str, ...]) -> Column:
         values = F.concat(*(F.concat(F.col(name).cast("string"), F.lit("|")) for name in fields))
-        return F.struct(F.lit("+".join(fields)).alias("regra"), values.alias("values"))
-
-    return records.select(*keep, F.inline(F.array(*map(entry, RULES)))).dropna(subset=["values"])
+        return F.struct(F.lit(rank).alias("rank"), values.alias("values"))
+
+    all_rules = F.inline(F.array(*(under_rule(*rule) for rule in enumerate(RULES))))
+    entries = records.select(*_RECORD, NIF, "campos", all_rules).dropna(subset=["values"])
+    groups = (
+        entries.dropna(subset=[NIF])
+        .groupBy("rank", "values", F.col(NIF).alias("nif"))
+        .count()
+        .groupBy("rank", "values")
+        .agg(F.sum("count").alias("size"), F.max(F.struct("count", "nif")).alias("leader"))
+    )
+    others = F.col("size") - F.isnotnull(NIF).cast("int")
+    votes = F.col("leader.count") - F.col("leader.nif").eqNullSafe(F.col(NIF)).cast("int")
+    return (
+        lookup(entries, groups, ["rank", "values"], "inner")
+        .where(others > 0)
+        .groupBy(*_RECORD, NIF, "campos")
+        .agg(
+            F.get(F.lit(["+".join(fields) for fields in RULES]), F.min("rank")).alias("regra"),
+            F.min_by("leader.nif", "rank").alias("nif"),
+            F.min_by(votes / others, "rank").alias("share"),
+        )
+    )

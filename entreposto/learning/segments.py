@@ -54,8 +54,8 @@ def segment_buyers(activity: DataFrame, segments: int = 5, seed: int = 1) -> Dat
     if not any(varies for _, _, varies in spreads):
         return points.withColumn("segmento", F.lit(0))
     vectors = points.withColumn("features", array_to_vector(F.col("ponto")))
-    model = KMeans(k=segments, predictionCol="segmento", maxIter=40, tol=0.01, seed=seed).fit(vectors)
-    return model.transform(vectors).drop("features")
+    k_means = KMeans(k=segments, predictionCol="segmento", maxIter=40, tol=0.01, seed=seed)
+    return k_means.fit(vectors).transform(vectors).drop("features")
 
 
 def describe_segments(buyers: DataFrame) -> DataFrame:

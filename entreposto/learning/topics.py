@@ -15,13 +15,18 @@ from entreposto.scratch import materialize
 
 _SCHEMA = "topico int, termos string, reviews bigint, quota double, estrelas_media double"
 
+# The online algorithm learns from a batch per iteration (Hoffman, Blei and Bach, 2010). Batches
+# add up to this many passes over all reviews, or more where they would otherwise be too small.
+MIN_PASSES = 3
+MIN_BATCH_REVIEWS = 4_000
+
 
 def discover_topics(
     reviews: DataFrame,
     topics: int = 8,
     terms_shown: int = 8,
     vocabulary_size: int = 10_000,
-    iterations: int = 15,
+    iterations: int = 20,
     seed: int = 1,
 ) -> DataFrame:
     """A row per theme: its typical terms, and the number, share and mean stars of its reviews.
@@ -37,8 +42,9 @@ def discover_topics(
         return empty_frame(reviews.sparkSession, _SCHEMA)
 
     vectors = CountVectorizerModel.from_vocabulary(vocabulary, TERMS, "features").transform(texts)
+    batch_share = min(1.0, max(MIN_PASSES / iterations, MIN_BATCH_REVIEWS / texts.count()))
     model = LDA(
-        k=topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0, seed=seed
+        k=topics, maxIter=iterations, subsamplingRate=batch_share, learningOffset=1.0, seed=seed
     ).fit(vectors)
 
     weights = F.col("weights")

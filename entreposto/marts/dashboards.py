@@ -40,7 +40,8 @@ def _channels(read: ReadTable) -> DataFrame:
 
 def _terms(read: ReadTable) -> DataFrame:
     worded = read(model.FEEDBACK).where(F.col("top3termos") != NOT_AVAILABLE)
-    said = lookup(read(model.REVIEWS).join(worded, "feedback_id"), read(model.PRODUCTS), "produto_id")
+    said = read(model.REVIEWS).join(worded, "feedback_id")
+    said = lookup(said, read(model.PRODUCTS), "produto_id")
     return reviews.frequent_terms(said.withColumn(TERMS, F.split("top3termos", LABEL_SEPARATOR)))
 
 

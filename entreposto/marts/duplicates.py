@@ -29,7 +29,9 @@ def conflicts(records: DataFrame) -> DataFrame:
         .count()
         .groupBy("key_type", "key_value")
         .agg(
-            F.count("*").alias("sks"), F.min("sk").alias("sk_minimo"), F.sum("count").alias("linhas")
+            F.count("*").alias("sks"),
+            F.min("sk").alias("sk_minimo"),
+            F.sum("count").alias("linhas"),
         )
         .where(F.col("sks") > 1)
     )

@@ -102,7 +102,7 @@ def dominant_terms(reviews: DataFrame, min_share: float = 0.0045) -> DataFrame:
 
 
 def text_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Gaps, greatest length and estimated distinct values of every text column, in one scan each."""
+    """Gaps, greatest length and estimated distinct values of the text columns, in one scan."""
     placeholder = rf"(?i)\A{SPACE}*+(?:{'|'.join(PLACEHOLDERS)}){SPACE}*+\z"
 
     def figures(name: str) -> Column:

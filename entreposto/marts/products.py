@@ -21,7 +21,7 @@ def price_gaps(store_items: DataFrame, catalogue: DataFrame) -> DataFrame:
     """
     paid, units, listed = F.col("preco"), F.col("count"), F.col("preco_catalogo")
     histogram = store_items.where(paid > 0).groupBy("produto_id", "preco").count()
-    prices = catalogue.select("produto_id", F.col("produto_preco").cast(PRICE).alias("preco_catalogo"))
+    prices = catalogue.withColumn("preco_catalogo", F.col("produto_preco").cast(PRICE))
     product = Window.partitionBy("produto_id")
     past_middle = 2 * F.sum(units).over(product.orderBy(paid)) >= F.sum(units).over(product)
     return (
@@ -48,8 +48,8 @@ def bought_together(items: DataFrame, min_baskets: int = 3) -> DataFrame:
     for side in "ab":
         pairs = lookup(pairs, support.toDF(f"produto_{side}", f"vendas_{side}"), f"produto_{side}")
     by_chance = F.col("vendas_a").cast("double") * F.col("vendas_b")
-    lift = F.col("juntos").cast("double") * baskets / by_chance
-    return pairs.select("produto_a", "produto_b", "juntos", "vendas_a", "vendas_b", lift.alias("lift"))
+    lift = (F.col("juntos").cast("double") * baskets / by_chance).alias("lift")
+    return pairs.select("produto_a", "produto_b", "juntos", "vendas_a", "vendas_b", lift)
 
 
 def sales_and_reviews(units: DataFrame, scored_reviews: DataFrame) -> DataFrame:

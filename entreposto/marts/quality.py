@@ -57,7 +57,9 @@ def collapsed_sales(sales: DataFrame, items: DataFrame, catalogue: DataFrame) ->
     )
 
 
-def charged_against_catalogue(sales: DataFrame, items: DataFrame, catalogue: DataFrame) -> DataFrame:
+def charged_against_catalogue(
+    sales: DataFrame, items: DataFrame, catalogue: DataFrame
+) -> DataFrame:
     """Per month, the sales whose total is below, equal to or above their catalogue value."""
     charged, listed = F.col("valor_total"), F.col("catalogo")
     state = (

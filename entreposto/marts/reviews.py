@@ -31,7 +31,7 @@ def review_measures() -> list[Column]:
 
 
 def frequent_terms(reviews: DataFrame, count: int = 10) -> DataFrame:
-    """The terms found in most reviews of each ``categoria``, given distinct ``terms`` per review."""
+    """The terms found in most reviews of each ``categoria``. A review's ``terms`` are distinct."""
     mentions = reviews.select("categoria", F.explode(TERMS).alias("termo"))
     counted = mentions.groupBy("categoria", "termo").agg(F.count("*").alias("reviews"))
     order = [F.desc("reviews"), F.col("termo")]
@@ -50,7 +50,8 @@ def complaint_terms(reviews: DataFrame, count: int = 10) -> DataFrame:
         .where(complaints >= MIN_COMPLAINTS)
         .withColumn("indice", complaints / (complaints + others + COMPLAINT_PRIOR))
     )
-    best = top_per_group(scored, ["categoria"], [F.desc("indice"), F.col("termo")], count, "posicao")
+    order = [F.desc("indice"), F.col("termo")]
+    best = top_per_group(scored, ["categoria"], order, count, "posicao")
     return best.select("categoria", "posicao", "termo", "queixas", "outras", "indice")
 
 

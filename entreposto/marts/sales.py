@@ -45,7 +45,9 @@ def by_zone(facts: DataFrame, zones: DataFrame) -> DataFrame:
     return names.join(_measures(facts, "zona_id"), "zona_id").drop("zona_id")
 
 
-def by_age_band(facts: DataFrame, customers: DataFrame, bands: Sequence[int] = AGE_BANDS) -> DataFrame:
+def by_age_band(
+    facts: DataFrame, customers: DataFrame, bands: Sequence[int] = AGE_BANDS
+) -> DataFrame:
     """The measures by the buyer's age on the day of the sale."""
     years = F.col("_age")
     band = F.when(years < bands[0], f"<{bands[0]}")
@@ -132,11 +134,12 @@ def by_calendar(online_sales: DataFrame, store_sales: DataFrame) -> DataFrame:
 
 def unit_totals(units: DataFrame, *group: Column | str) -> DataFrame:
     """``receita`` and ``unidades`` of the sold units in each group."""
-    return units.groupBy(*group).agg(total("preco").alias("receita"), F.count("*").alias("unidades"))
+    measures = total("preco").alias("receita"), F.count("*").alias("unidades")
+    return units.groupBy(*group).agg(*measures)
 
 
 def by_product_hierarchy(units: DataFrame, products: DataFrame) -> DataFrame:
-    """Sales by category, subcategory and brand, with subtotals and each one's share of its parent."""
+    """Sales by category, subcategory and brand, with subtotals and shares of the level above."""
     levels = "categoria", "subcategoria", "marca"
     depth = len(levels) - F.bit_count(F.grouping_id())
     groups = (
@@ -168,7 +171,8 @@ def top_products(units: DataFrame, count: int = 5) -> DataFrame:
     located = units.where(F.col("distrito") != UNKNOWN).withColumn("ano", F.year("data"))
     products = materialize(unit_totals(located, *group, "produto_id"))
     wholes = products.groupBy(*group).agg(F.sum("receita").alias("_whole"))
-    best = top_per_group(products, group, [F.desc("receita"), F.col("produto_id")], count, "posicao")
+    order = [F.desc("receita"), F.col("produto_id")]
+    best = top_per_group(products, group, order, count, "posicao")
     share = ratio(F.col("receita"), F.col("_whole")).alias("quota")
     return best.join(wholes, group).select(
         *group, "posicao", "produto_id", "receita", "unidades", share

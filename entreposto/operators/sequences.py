@@ -73,7 +73,7 @@ def _with_earlier(
     aggregate: Callable[[str], Column],
     block_bits: int,
 ) -> DataFrame:
-    """Aggregate ``value`` over the earlier rows ``_inside`` each row's block, and ``_before`` it."""
+    """Aggregate ``value`` over earlier rows ``_inside`` each row's block, and ``_before`` it."""
 
     def earlier(by: str, *partition: str) -> Column:
         window = Window.partitionBy(*partition).orderBy(by)

@@ -48,6 +48,7 @@ def near_pairs(
 
 def _compare(signed: DataFrame) -> DataFrame:
     index = signed.where("indexed").select("signature", "block", F.col("text").alias("other"))
+    distance = F.when(F.col("text") != F.col("other"), F.levenshtein("text", "other"))
     return (
         signed.join(index, ["signature", "block"])
         .where(F.abs(F.length("text") - F.length("other")) <= MAX_EDITS)
@@ -55,7 +56,7 @@ def _compare(signed: DataFrame) -> DataFrame:
             "block",
             F.least("text", "other").alias("text_a"),
             F.greatest("text", "other").alias("text_b"),
-            F.when(F.col("text") != F.col("other"), F.levenshtein("text", "other")).alias("distance"),
+            distance.alias("distance"),
         )
         .where(F.col("distance") <= MAX_EDITS)
     )

@@ -14,7 +14,7 @@ def sale_dates(sales: DataFrame) -> DataFrame:
 
 
 def written_dates(rows: DataFrame) -> DataFrame:
-    """The dates in the text column ``data``. Each spelling is read once, however often it recurs."""
+    """The dates in the text column ``data``. Each distinct spelling is read once."""
     return with_parsed(rows.select("data").distinct(), data=readable_date(F.col("data")))
 
 

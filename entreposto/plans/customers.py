@@ -33,7 +33,7 @@ def raw_records(sources: Sources) -> tuple[DataFrame, DataFrame]:
 
 
 def both_channels(online: DataFrame, store: DataFrame, *columns: str) -> DataFrame:
-    """``columns`` of both channels' records in one table, keyed by ``fonte_id`` and ``origem_id``."""
+    """``columns`` of both channels' records, keyed by ``fonte_id`` and ``origem_id``."""
     return stack(
         rows.select(F.lit(channel).alias("fonte_id"), "origem_id", *columns)
         for channel, rows in ((ONLINE, online), (STORE, store))

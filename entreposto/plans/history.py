@@ -18,6 +18,7 @@ from entreposto.operators.joins import as_of_join, lookup, new_rows
 from entreposto.operators.survivorship import last_per_key
 from entreposto.scratch import materialize
 from entreposto.warehouse import model
+from entreposto.warehouse.keys import ACCOUNT, KeyStore
 from entreposto.warehouse.model import Table
 from entreposto.warehouse.store import Warehouse
 
@@ -115,7 +116,8 @@ class DistrictHistory:
         moves = materialize(reported_moves(edits, geography))
         customers = materialize(self._of(warehouse.read(self.current), moves))
         first_timers = new_rows(customers, warehouse.read(log), "cliente_id")
-        warehouse.append(log, stack([self._of(moves, customers), _from_the_beginning(first_timers)]))
+        entries = [self._of(moves, customers), _from_the_beginning(first_timers)]
+        warehouse.append(log, stack(entries))
 
         periods = materialize(_periods(_last_of_day(self._of(warehouse.read(log), customers))))
         closed = periods.where(F.col("data_fim").isNotNull())
@@ -153,7 +155,6 @@ def track_customer_districts(warehouse: Warehouse, edits: DataFrame, geography:
 
     A customer with several accounts moves whenever any of them reports a new district.
     """
-    crosswalk = warehouse.read(model.CROSSWALK).where(F.col("fonte_id") == model.ONLINE)
-    keys = crosswalk.select(F.col("cliente_id_origem").alias("cliente_id"), "sk")
+    keys = KeyStore(warehouse).assigned(ACCOUNT, "cliente_id")
     by_customer = lookup(edits, keys, "cliente_id", "inner").withColumn("cliente_id", F.col("sk"))
     DistrictHistory(warehouse).apply(by_customer, geography)

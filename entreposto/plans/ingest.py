@@ -16,6 +16,7 @@ from entreposto.operators.numbering import number_rows
 from entreposto.operators.screening import Rejects, Screened, screen
 from entreposto.operators.survivorship import first_per_key
 from entreposto.plans.products import online_products
+from entreposto.scratch import materialize
 from entreposto.sources.delimited import Field, parse_csv
 from entreposto.sources.documents import Documents, read_review_arrays
 from entreposto.sources.files import read_lines
@@ -85,7 +86,9 @@ def stage_customer_files(warehouse: Warehouse, lines: DataFrame, batch: str | No
     _stage(warehouse, STAGED_CUSTOMER_FILES, typed, batch, *rejects)
 
 
-def stage_review_files(warehouse: Warehouse, documents: Documents, batch: str | None = None) -> None:
+def stage_review_files(
+    warehouse: Warehouse, documents: Documents, batch: str | None = None
+) -> None:
     """Stage review exports, and quarantine what could not be read."""
     _stage(warehouse, STAGED_REVIEW_FILES, documents.reviews, batch, documents.rejects)
 

@@ -104,7 +104,8 @@ def store_only_products(store_sales: DataFrame, catalogue: DataFrame) -> DataFra
 
     Only the list of ids is read of all sales, and the other five of those that name such a product.
     """
-    elements = store_sales.select("linha", F.explode(list_elements(F.col("produtos_id"))).alias("id"))
+    ids = list_elements(F.col("produtos_id"))
+    elements = store_sales.select("linha", F.explode_outer(ids).alias("id"))
     sold = with_parsed(elements, produto_id=integer_part(element_text(F.col("id"))))
     unlisted = lookup(sold.dropna(), catalogue, "produto_id", "left_anti")
     products = store_catalogue(store_sales.join(unlisted, "linha", "left_semi")).products

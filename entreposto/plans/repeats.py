@@ -32,7 +32,8 @@ def keep_first_export(store_sales: DataFrame) -> Deduplicated:
     repeats = materialize(
         with_first_occurrence(ids, "vendas_id", "linha", "linha_mantida").dropna()
     )
-    involved = repeats.select(F.explode(F.array("linha", "linha_mantida")).alias("linha")).distinct()
+    both_lines = F.explode(F.array("linha", "linha_mantida"))
+    involved = repeats.select(both_lines.alias("linha")).distinct()
     digests = store_sales.join(involved, "linha", "left_semi").select("linha", content_digest())
     compared = lookup(
         repeats.join(digests.toDF("linha", "_later"), "linha"),

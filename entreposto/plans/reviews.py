@@ -150,7 +150,7 @@ def fact_rejects(screened: Screened, reviews: DataFrame) -> Rejects:
 
 
 def review_facts(reviews: Screened, feedback: DataFrame) -> DataFrame:
-    """Facts of the accepted reviews, with the ``feedback_id`` and ``polaridade`` in ``feedback``."""
+    """Facts of the accepted reviews, with the key and polarity that ``feedback`` gives each."""
     scores = feedback.select("review_id", "feedback_id", "polaridade")
     return reviews.accepted.join(scores, "review_id").select(
         F.col("id_produto").alias("produto_id"),

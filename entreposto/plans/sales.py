@@ -101,7 +101,7 @@ def _screen_lines(
 
 @dataclass(frozen=True)
 class StoreSales:
-    """The store ``export``, and its screened ``units``. A row that is rejected whole is one unit."""
+    """The store ``export``, and its screened ``units``. A row rejected whole is one unit."""
 
     export: DataFrame
     units: Screened

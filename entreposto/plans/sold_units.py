@@ -53,7 +53,7 @@ class SoldUnits:
         return ["venda_id", "data", *(["distrito"] if self.located else [])]
 
     def _priced_items(self) -> DataFrame:
-        prices = self.sources["produtos"].select("produto_id", F.col("produto_preco").alias("preco"))
+        prices = self.sources["produtos"].withColumnRenamed("produto_preco", "preco")
         return lookup(self.sources["venda_produto"], prices, "produto_id", "inner")
 
     def _online_sales(self) -> DataFrame:
@@ -73,7 +73,7 @@ class SoldUnits:
 
 
 def online_items_by_category(sources: Sources) -> DataFrame:
-    """Every item of a known online sale, with the sale's columns and the product's ``categoria``."""
+    """Every item of a known online sale, with the sale's columns and its ``categoria``."""
     items = lookup(sources["venda_produto"], sources["vendas"], "venda_id", "inner")
     return with_category(items, sources["produtos"])
 

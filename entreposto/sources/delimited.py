@@ -38,8 +38,8 @@ def parse_csv(lines: DataFrame, fields: Sequence[Field]) -> Screened:
     A file is separated by semicolons if its header holds one, else by commas. Empty cells are null,
     empty lines are skipped, and lines with more or fewer cells than the header are rejected.
     """
-    records = lookup(lines.where(F.col("texto") != ""), _layouts(lines, fields), "ficheiro", "inner")
-    records = records.where(F.col("linha") > F.col("_header_line"))
+    records = lookup(lines, _layouts(lines, fields), "ficheiro", "inner")
+    records = records.where((F.col("linha") > F.col("_header_line")) & (F.col("texto") != ""))
     records = with_parsed(records, _cells=_cells(F.col("texto"), F.col("_semicolons")))
 
     def value(index: int, field: Field) -> Column:

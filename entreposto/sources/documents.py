@@ -27,6 +27,7 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+_END_MARKER = "the file ends here"
 _BLANK = " \t\r\n"
 _NUMBER_IN_TEXT_FIELD = (
     r'("(?:email|data|review|rating)"\s*:\s*)'
@@ -64,7 +65,7 @@ def read_review_arrays(
         .select("ficheiro", "_readable", _review(F.col("_document")))
     )
     unreadable = parsed.where(~F.col("_readable")).select("ficheiro").distinct()
-    reviews = lookup(parsed.where(F.col("_review").isNotNull()), unreadable, "ficheiro", "left_anti")
+    reviews = lookup(parsed.where(F.isnotnull("_review")), unreadable, "ficheiro", "left_anti")
     return Documents(
         reviews.select("ficheiro", "_review.*"),
         screen(unreadable, {UNREADABLE: F.lit(True)}).rejects(_ENTITY, "ficheiro"),
@@ -86,17 +87,16 @@ def read_review_lines(spark: SparkSession, path: str) -> Documents:
 
 def _with_documents(rows: DataFrame, array: Column) -> DataFrame:
     """Add ``_documents`` and ``_readable``: whether ``array`` is a JSON array of objects."""
-    # Quoted, a number keeps its spelling. The field after the array is only reached if nothing
-    # else follows it, which the parser would not check by itself.
+    # Quoted, a number keeps its spelling.
     text = F.regexp_replace(array, _NUMBER_IN_TEXT_FIELD, '$1"$2"')
-    wrapped = F.concat(F.lit('{"documents":'), text, F.lit(',"complete":true}'))
-    schema = f"documents array<{_DOCUMENT}>, complete boolean, corrupt string"
-    documents = F.col("_json.documents")
+    # The parser ignores what follows a complete value, so a marker has to be found right after it.
+    wrapped = F.concat(F.lit('{"arrays":['), text, F.lit(f',[{{"data":"{_END_MARKER}"}}]]}}'))
+    schema = f"arrays array<array<{_DOCUMENT}>>, corrupt string"
+    documents, following = (F.get("_json.arrays", index) for index in (0, 1))
     readable = (
-        F.col("_json.complete")
-        & F.col("_json.corrupt").isNull()
+        F.isnull("_json.corrupt")
+        & (F.get(following, 0)["data"] == _END_MARKER)
         & ~F.exists(documents, lambda document: document.isNull())
-        & array.rlike(rf"\][{_BLANK}]*+\z")
     ).eqNullSafe(True)
     return (
         with_parsed(rows, _json=F.from_json(wrapped, schema, _STRICT))
@@ -110,8 +110,9 @@ def _review(document: Column) -> Column:
     plain_id = F.when(
         ~F.schema_of_variant(identifier).startswith("OBJECT"), identifier.try_cast("string")
     )
+    object_id = F.try_variant_get(identifier, "$['$oid']", "string")
     review = F.struct(
-        F.coalesce(F.try_variant_get(identifier, "$['$oid']", "string"), plain_id).alias("review_id"),
+        F.coalesce(object_id, plain_id).alias("review_id"),
         document["email"].alias("email"),
         F.when(F.schema_of_variant(product) == "BIGINT", product.try_cast("bigint")).alias(
             "id_produto"

@@ -25,18 +25,15 @@ def scan_text(
     Rows have ``ficheiro`` and ``texto``, and tell the file's ``_size`` and their ``_split`` of it.
     """
     depth = re.sub(_SCHEME_AND_HOST, "", Folder(spark, path).path).rstrip("/").count("/")
-    below = F.regexp_extract("_metadata.file_path", rf"{_SCHEME_AND_HOST}(?:/[^/]+){{{depth}}}/(.*)", 1)
+    pattern = rf"{_SCHEME_AND_HOST}(?:/[^/]+){{{depth}}}/(.*)"
+    below = F.regexp_extract("_metadata.file_path", pattern, 1)
     encoded = F.coalesce(F.nullif(below, F.lit("")), F.col("_metadata.file_name"))
     relative = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return (
-        spark.read.options(recursiveFileLookup=True, **options)
-        .text(path)
-        .select(
-            (name_of(relative) if name_of else relative).alias("ficheiro"),
-            F.col("value").alias("texto"),
-            F.col("_metadata.file_size").alias("_size"),
-            F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split"),
-        )
+    return spark.read.text(path, recursiveFileLookup=True, **options).select(
+        (name_of(relative) if name_of else relative).alias("ficheiro"),
+        F.col("value").alias("texto"),
+        F.col("_metadata.file_size").alias("_size"),
+        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split"),
     )
 
 

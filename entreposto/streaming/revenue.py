@@ -33,7 +33,7 @@ _ITEMS_AHEAD = Table(
 def track_weekly_revenue(
     sources: Sources, warehouse: Warehouse, sales: DataFrame, items: DataFrame
 ) -> None:
-    """Add each item to :data:`WEEKLY_REVENUE` in the batch that brings the later of it and its sale.
+    """Add each item to :data:`WEEKLY_REVENUE` as soon as both it and its sale have arrived.
 
     Items are summed per sale at once. Those that come before their sale wait in a table.
     """

@@ -67,7 +67,7 @@ def validate_store_sales(sources: Sources, warehouse: Warehouse, store_sales: Da
             "bad_district": F.col("distrito").isNull(),
         }
     )
-    located = repair_districts(as_written, sources["geografia"])
+    parsed = store_items.with_lists(repair_districts(as_written, sources["geografia"]))
     district = F.coalesce("distrito", F.lit(UNKNOWN)).alias("distrito")
-    screened = store_items.with_lists(located).select("digest", "row", state.alias(REASON), district)
+    screened = parsed.select("digest", "row", state.alias(REASON), district)
     process_batches(screened, warehouse, "loja", handle)

@@ -81,7 +81,7 @@ class KeyStore:
         return self._entries(kind).select(identifier, "sk", "via")
 
     def assign(self, kind: str, records: DataFrame, record_id: str, resolve: Resolver) -> DataFrame:
-        """Add ``sk`` and ``via`` to ``records``, resolving and saving only those not seen before."""
+        """Add ``sk`` and ``via`` to ``records``, resolving and saving only the new ones."""
         seen = []
         if self._warehouse.has_partition(REGISTRY, key_type=kind):
             crosswalk = self.assigned(kind, record_id, dict(records.dtypes)[record_id])

@@ -82,8 +82,9 @@ def export_csv(
         )
         path = f"{folder}/{entity}"
         rows.write.options(**_CSV_OPTIONS).partitionBy("pasta").csv(path)
+        # With another spelling of null, quoted empty text reads back as such.
         return spark.read.options(**_CSV_OPTIONS).csv(
-            path, schema=rows.schema, multiLine=True, mode="FAILFAST"
+            path, schema=rows.schema, multiLine=True, mode="FAILFAST", nullValue="\0"
         )
 
     return dict(zip(by_entity, together(spark, *(partial(export, name) for name in by_entity))))

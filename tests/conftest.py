@@ -95,7 +95,9 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 
 
 @pytest.fixture(scope="session")
-def loaded_dir(spark: SparkSession, shop_dir: str, tmp_path_factory: pytest.TempPathFactory) -> Path:
+def loaded_dir(
+    spark: SparkSession, shop_dir: str, tmp_path_factory: pytest.TempPathFactory
+) -> Path:
     folder = tmp_path_factory.mktemp("loaded")
     run_load(Sources.parquet(spark, shop_dir), Warehouse(spark, str(folder)), small_shop.AS_OF)
     return folder

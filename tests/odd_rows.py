@@ -75,7 +75,7 @@ _STORE_ROWS = [
     _store_row(-7, "[900100, 900100]", "[1.005, 1.015]", "['', \"d'Ouro, [None]\"]"),
     _store_row(-6, "[900100, 900100]", "[1.005, 1.015]", "['', \"d'Ouro, [None]\"]"),
     _store_row(-5, "\xa0[ ' 0.7 ' ,\n-1, ]", "['-0.005', 2.6750001,]", day=" 2023-12-31T23:59Z"),
-    _store_row(-4, "[900101]", "[None]", r"['a\'b\\c']", day="31/12/2020 x", card=900001, born=None),
+    _store_row(-4, "[900101]", "[None]", r"['a\'b\\c']", day="3/12/2020 x", card=900001, born=None),
     _store_row(-3, "[None, 'x', 0]", "[1, 2, 100000000000000000]", sale=900001, district="sul"),
     _store_row(-2, "[0]", "[99999999999999999.994]", sale=900002, day="10-10-1582"),
     _store_row(-1, "[9223372036854775808]", "['1e3']", sale=None),

@@ -4,11 +4,13 @@ import csv
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from entreposto.cli import main
 from entreposto.sources.schemas import STORE_FIELDS
 from entreposto.streaming.customers import CURRENT_ACCOUNTS
 from entreposto.warehouse import model
+from entreposto.warehouse.quarantine import QUARANTINE
 from tests.small_shop import AS_OF, ROWS
 from tests.support import contents, rows
 
@@ -26,7 +28,11 @@ def test_a_load_from_files_equals_one_from_tables(shop_dir, loaded, warehouse, t
         f"--store-csv {tmp_path}/loja.csv --review-json {tmp_path}/reviews.json".split()
     )
 
-    assert contents(warehouse) == contents(loaded)
+    assert contents(warehouse, *model.MODEL) == contents(loaded, *model.MODEL)
+    # Reviews from files have no time of arrival among their own columns.
+    own_columns = F.regexp_replace("registo", ',"chegada":"[^"]*"', "")
+    from_tables = loaded.read(QUARANTINE).withColumn("registo", own_columns)
+    assert rows(warehouse.read(QUARANTINE)) == rows(from_tables)
 
 
 def test_reports_are_shown(loaded, capsys):

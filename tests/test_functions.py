@@ -45,8 +45,8 @@ def test_usable_contacts(spark):
 
 def test_readable_dates(spark):
     valid = ["2024-3-5", "05-03-2024", "5/3/2024", " 2024-03-05T10:00+09\n", "5-3-2024 at ten"]
-    invalid = ["31-02-2024", "5-3/2024", "2024/03/05", "5-3-24", "2024-03-05x", "0000-1-1", "", None]
-    cases = dict.fromkeys(valid, date(2024, 3, 5)) | dict.fromkeys(invalid)
+    invalid = ["31-02-2024", "5-3/2024", "2024/03/05", "5-3-24", "2024-03-05x", "0000-1-1", ""]
+    cases = dict.fromkeys(valid, date(2024, 3, 5)) | dict.fromkeys([*invalid, None])
     check(spark, dates.readable_date, cases)
 
 
@@ -56,7 +56,8 @@ def test_birth_dates_must_be_written_day_first(spark):
 
 
 def test_those_born_on_a_leap_day_age_on_the_first_of_march(spark):
-    ages = {date(2025, 2, 28): 24, date(2025, 3, 1): 25, date(2024, 2, 29): 24, date(2000, 1, 1): -1}
+    ages = {date(2025, 2, 28): 24, date(2025, 3, 1): 25, date(2024, 2, 29): 24}
+    ages[date(2000, 1, 1)] = -1
     check(spark, lambda day: dates.age(F.lit(date(2000, 2, 29)), day), ages, "date")
 
 

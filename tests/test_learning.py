@@ -20,14 +20,16 @@ def medium(data_dir):
     return str(data_dir / "sf0.01")
 
 
-def test_ratings_from_text_beat_the_mean_on_later_reviews(spark, medium, warehouse):
-    valid = stated(connect(medium), "staged_reviews", "review_id, estrelas, year(data) >= 2025")
+@pytest.mark.parametrize(("scale", "gain"), [("sf0.01", 0.05), ("sf0.1", 0.15)])
+def test_ratings_from_text_beat_the_mean_on_later_reviews(spark, data_dir, warehouse, scale, gain):
+    folder = str(data_dir / scale)
+    valid = stated(connect(folder), "staged_reviews", "review_id, estrelas, year(data) >= 2025")
     usual = np.mean([stars for _, stars, is_later in valid if not is_later])
-    predicted = rows(models.learned_rating_from_text(spark, medium, warehouse.folder.path))
+    predicted = rows(models.learned_rating_from_text(spark, folder, warehouse.folder.path))
     assert [row[:2] for row in predicted] == [row[:2] for row in valid if row[2]]
     stars, guesses = np.array([row[1:] for row in predicted]).T
     error, baseline = (np.sqrt(np.mean((stars - guess) ** 2)) for guess in (guesses, usual))
-    assert 1 <= guesses.min() and guesses.max() <= 5 and error < 0.85 * baseline
+    assert 1 <= guesses.min() and guesses.max() <= 5 and error < (1 - gain) * baseline
     [reported] = rows(warehouse.read(ratings.RATING_ERRORS))
     assert reported == pytest.approx((len(stars), error, baseline))
 

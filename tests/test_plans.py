@@ -20,7 +20,8 @@ DELTA = Delta(date(2025, 12, 24), date(2026, 1, 1))
 
 
 @pytest.mark.parametrize(
-    "name", ["clean_customers", "staged_sales", "review_polarity", "frequent_terms", "calendar_rollup"]
+    "name",
+    ["clean_customers", "staged_sales", "review_polarity", "frequent_terms", "calendar_rollup"],
 )
 def test_reports_stay_in_the_jvm_and_in_parallel(spark, source_dir, name):
     plan = plan_of(JOBS[name](spark, source_dir))

@@ -5,6 +5,7 @@ delivery, and dies once just before it can note a batch as handled, so that batc
 """
 
 import random
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -71,9 +72,7 @@ def test_batches_are_handled_once_each_and_in_order(spark, warehouse, deliver, t
 
 
 def test_streamed_load(sources, warehouse, duck, replay):
-    def job(sales, opinions):
-        load.load_arrivals(sources, warehouse, sales, opinions, refresh_members=False)
-
+    job = partial(load.load_arrivals, sources, warehouse, refresh_members=False)
     replay(job, "vendas", "reviews")
     assert_as_stated(table_totals(warehouse.read), duck, "unlimited_load_totals")
     assert rows(warehouse.read(model.SALES)) == stated(duck, "sales_facts", "* EXCLUDE (receita)")
@@ -84,15 +83,12 @@ def test_streamed_load(sources, warehouse, duck, replay):
 
 
 def test_weekly_revenue(sources, warehouse, duck, replay):
-    def job(sales, items):
-        revenue.track_weekly_revenue(sources, warehouse, sales, items)
-
-    replay(job, "vendas", "venda_produto")
+    replay(partial(revenue.track_weekly_revenue, sources, warehouse), "vendas", "venda_produto")
     assert_as_stated(warehouse.read(revenue.WEEKLY_REVENUE), duck, "weekly_online_revenue")
 
 
 def test_review_scoring(sources, warehouse, duck, replay):
-    replay(lambda stream: reviews.score_reviews(sources, warehouse, stream), "reviews")
+    replay(partial(reviews.score_reviews, sources, warehouse), "reviews")
     valid = stated(duck, "staged_reviews", "* EXCLUDE (email)")
     polarity = dict(stated(duck, "review_scores", "review_id, stored"))
     labels = {row[1]: row[2:] for row in stated(duck, "dim_feedback")}
@@ -104,7 +100,7 @@ def test_review_scoring(sources, warehouse, duck, replay):
 
 
 def test_negative_review_alerts(warehouse, duck, replay):
-    replay(lambda stream: reviews.watch_negative_reviews(warehouse, stream), "reviews")
+    replay(partial(reviews.watch_negative_reviews, warehouse), "reviews")
     assert_as_stated(warehouse.read(reviews.ALERTS), duck, "negative_review_periods")
 
 
@@ -122,14 +118,14 @@ def test_good_reviews_withdraw_an_alert(shop, warehouse, tmp_path):
 
 
 def test_account_upserts(sources, warehouse, duck, replay):
-    replay(lambda edits: customers.upsert_accounts(sources, warehouse, edits), "clientes_alteracoes")
+    replay(partial(customers.upsert_accounts, sources, warehouse), "clientes_alteracoes")
     assert_as_stated(warehouse.read(customers.CURRENT_ACCOUNTS), duck, "current_accounts")
     unusable = duck.table("clientes_alteracoes").filter("cliente_id IS NULL OR alterado_em IS NULL")
     assert warehouse.read(QUARANTINE).count() == len(unusable.distinct())
 
 
 def test_store_validation(sources, warehouse, duck, replay):
-    replay(lambda stream: store.validate_store_sales(sources, warehouse, stream), "vendas_fisicas")
+    replay(partial(store.validate_store_sales, sources, warehouse), "vendas_fisicas")
     assert_as_stated(warehouse.read(store.STORE_COUNTS), duck, "store_validation_counts")
     outcomes = "sum(distintas) FILTER (estado = 'accepted'), sum(distintas)"
     [(accepted, passed_on)] = stated(duck, "store_validation_counts", outcomes)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from entreposto.operators.screening import REASON, screen
+from entreposto.operators.screening import screen
 from entreposto.warehouse import model, store
 from entreposto.warehouse.model import Table
 from entreposto.warehouse.quarantine import QUARANTINE, export_csv, quarantine
