@@ -103,6 +103,12 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return dashboard.build(Warehouse(spark, options.warehouse).read).orderBy(*dashboard.by)
 
 
+def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run a Spark SQL query on the model's tables and the quarantine."""
+    Warehouse(spark, options.warehouse).register_views(*model.MODEL, QUARANTINE)
+    return spark.sql(options.query)
+
+
 def _status(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Show each source's facts, mark and rejects."""
     return source_status(Warehouse(spark, options.warehouse).read)
@@ -186,6 +192,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--batch", help="a name for the delivery; the same name is only taken once")
 
     command("dashboard", _dashboard, "warehouse", "output")("name", choices=DASHBOARDS)
+    command("sql", _sql, "warehouse", "output")("query")
     command("status", _status, "warehouse", "output")
     command("quarantine", _quarantine, "warehouse", "output")("--entity", help="only this entity")
     command("publish", _publish, "warehouse")("--database", required=True, **from_file)

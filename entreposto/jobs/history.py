@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from entreposto.marts import customers
 from entreposto.plans import history
-from entreposto.plans.load import Loader
+from entreposto.plans.constellation import Constellation
 from entreposto.sources.tables import Sources
+from entreposto.warehouse.model import CUSTOMERS
 from entreposto.warehouse.store import Warehouse
 
 
@@ -43,7 +44,7 @@ def customer_district_history(
 ) -> DataFrame:
     """Apply the account edits to the customer dimension and fill its history, by surrogate key."""
     sources, warehouse = Sources.parquet(spark, source_dir), Warehouse(spark, warehouse_dir)
-    Loader(sources, warehouse).load_customers()
+    warehouse.insert_new(CUSTOMERS, Constellation(sources, warehouse).customers)
     edits, geography = sources["clientes_alteracoes"], sources["geografia"]
     history.track_customer_districts(warehouse, edits, geography)
     return history.DistrictHistory(warehouse).periods()

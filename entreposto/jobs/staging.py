@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entreposto.functions.dates import readable_date
+from entreposto.functions.dates import BEGINNING, readable_date
 from entreposto.jobs import AS_OF
 from entreposto.operators.frames import with_parsed
 from entreposto.operators.joins import new_rows
@@ -90,7 +90,7 @@ def late_sales_backfill(
     earlier = _loaded_a_week_before(sales, "data_venda", as_of)
     warehouse.append(SALE_LINES, sale_lines(earlier, items), "inicial")
 
-    delta = Delta(high_water_mark(warehouse.read(SALE_LINES)), as_of, lookback_days)
+    delta = Delta(warehouse.latest_date(SALE_LINES, as_of) or BEGINNING, as_of, lookback_days)
     recent = sale_lines(delta.sales(sales), items_of(delta.sales(sales), items))
     missing = materialize(new_rows(recent, warehouse.read(SALE_LINES, delta.after), SALE_LINES.key))
     warehouse.append(SALE_LINES, missing)

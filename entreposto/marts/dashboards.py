@@ -13,8 +13,8 @@ from entreposto.marts import reviews, sales
 from entreposto.operators.frames import stack
 from entreposto.operators.joins import lookup
 from entreposto.operators.sentiment import TERMS
-from entreposto.plans.constraints import ReadTable
 from entreposto.warehouse import model
+from entreposto.warehouse.model import ReadTable
 
 
 @dataclass(frozen=True)

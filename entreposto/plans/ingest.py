@@ -10,14 +10,15 @@ from entreposto.functions.contacts import clean_nif
 from entreposto.functions.dates import readable_date
 from entreposto.functions.numbers import integer_part, price
 from entreposto.functions.strings import fold, null_if_in
-from entreposto.operators.districts import UNKNOWN
 from entreposto.operators.frames import with_parsed
+from entreposto.operators.joins import with_match
 from entreposto.operators.numbering import number_rows
 from entreposto.operators.screening import Rejects, Screened, screen
 from entreposto.operators.survivorship import first_per_key
 from entreposto.plans.products import online_products
 from entreposto.scratch import materialize
-from entreposto.sources.delimited import Field, parse_csv
+from entreposto.sources.columns import CUSTOMER_COLUMNS, PRODUCT_COLUMNS, STORE_COLUMNS
+from entreposto.sources.delimited import parse_csv
 from entreposto.sources.documents import Documents, read_review_arrays
 from entreposto.sources.files import read_lines
 from entreposto.sources.schemas import STORE_FIELDS
@@ -40,27 +41,6 @@ STAGED_REVIEW_FILES = Table(
     "review string, rating string",
 )
 
-# The names that exports use for each column, and what stands in where a file has none of them.
-STORE_COLUMNS = tuple(Field(name) for name in STORE_FIELDS)
-CUSTOMER_COLUMNS = (
-    Field("cliente_id", ("id", "id_cliente")),
-    Field("nome", if_absent="Sem Nome"),
-    Field("nif", ("nif_cliente",)),
-    Field("email"),
-    Field("data_nascimento"),
-    Field("genero", if_absent=UNKNOWN),
-    Field("concelho"),
-    Field("distrito", if_absent=UNKNOWN),
-)
-PRODUCT_COLUMNS = (
-    Field("produto_id", ("id",)),
-    Field("produto_nome", ("nome",)),
-    Field("marca"),
-    Field("produto_categoria", ("categoria",)),
-    Field("produto_subcategoria", ("subcategoria",)),
-    Field("produto_preco", ("preco",), if_absent="0"),
-)
-
 
 def stage_store_files(warehouse: Warehouse, lines: DataFrame, batch: str | None = None) -> None:
     """Stage the lines of store exports as text, and quarantine the misshapen ones."""
@@ -71,7 +51,7 @@ def stage_store_files(warehouse: Warehouse, lines: DataFrame, batch: str | None
 
 def stage_customer_files(warehouse: Warehouse, lines: DataFrame, batch: str | None = None) -> None:
     """Stage customer exports in one typed form. Lines without a customer id are quarantined."""
-    records = parse_csv(lines, CUSTOMER_COLUMNS).materialized()
+    records = parse_csv(lines, CUSTOMER_COLUMNS)
     identifier = integer_part(F.col("cliente_id"))
     identified = screen(records.accepted, {"CSV: Cliente sem ID": identifier.isNull()})
     typed = identified.accepted.withColumns(
@@ -93,9 +73,16 @@ def stage_review_files(
     _stage(warehouse, STAGED_REVIEW_FILES, documents.reviews, batch, documents.rejects)
 
 
-def merge_product_files(warehouse: Warehouse, lines: DataFrame, batch: str | None = None) -> None:
-    """Insert into the product dimension the first exported line of each product that it lacks."""
-    records = parse_csv(lines, PRODUCT_COLUMNS).materialized()
+def merge_product_files(
+    warehouse: Warehouse, lines: DataFrame, batch: str | None = None
+) -> DataFrame:
+    """Insert into the product dimension the first exported line of each product that it lacks.
+
+    Returns the dimension, with ``inserido`` true for what this call added. Stored products never
+    change, so merging the same files again adds nothing.
+    """
+    before = warehouse.read(PRODUCTS)
+    records = parse_csv(lines, PRODUCT_COLUMNS)
     typed = with_parsed(
         records.accepted.drop("texto"),
         produto_id=integer_part(F.col("produto_id")),
@@ -107,6 +94,8 @@ def merge_product_files(warehouse: Warehouse, lines: DataFrame, batch: str | Non
         lambda: warehouse.insert_new(PRODUCTS, online_products(delivered), batch),
         lambda: quarantine(warehouse, *_line_rejects("ficheiros_produtos", records)),
     )
+    after = with_match(warehouse.read(PRODUCTS), before, "produto_id", "_was_stored")
+    return after.select(*PRODUCTS.columns, (~F.col("_was_stored")).alias("inserido"))
 
 
 def with_files(

@@ -7,7 +7,6 @@ line and joined back to its other lines, so any number of layouts is read in one
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,26 +16,19 @@ from entreposto.operators.frames import with_parsed
 from entreposto.operators.joins import lookup
 from entreposto.operators.screening import Screened, screen
 from entreposto.operators.survivorship import first_per_key
+from entreposto.sources.columns import Field
 
 WRONG_FIELD_COUNT = "CSV: Numero de campos errado"
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
-@dataclass(frozen=True)
-class Field:
-    """A column to read: under its name or else the first alias present, or else a constant."""
-
-    name: str
-    aliases: tuple[str, ...] = ()
-    if_absent: str | None = None
-
-
 def parse_csv(lines: DataFrame, fields: Sequence[Field]) -> Screened:
-    """Add ``fields``, as text, to the records among rows ``(ficheiro, linha, texto)``.
+    """Read ``fields``, as text, from the records among rows ``(ficheiro, linha, texto)``.
 
     A file is separated by semicolons if its header holds one, else by commas. Empty cells are null,
-    empty lines are skipped, and lines with more or fewer cells than the header are rejected.
+    and empty lines are skipped. A line with more or fewer cells than the header is rejected, and
+    only such a line keeps its ``texto``.
     """
     records = lookup(lines, _layouts(lines, fields), "ficheiro", "inner")
     records = records.where((F.col("linha") > F.col("_header_line")) & (F.col("texto") != ""))
@@ -48,9 +40,9 @@ def parse_csv(lines: DataFrame, fields: Sequence[Field]) -> Screened:
         return F.when(position.isNull(), F.lit(field.if_absent)).otherwise(cell).alias(field.name)
 
     values = (value(index, field) for index, field in enumerate(fields))
-    misshapen = (F.size("_cells") != F.col("_width")).alias("_misshapen")
-    parsed = records.select("ficheiro", "linha", "texto", *values, misshapen)
-    return screen(parsed, {WRONG_FIELD_COUNT: F.col("_misshapen")})
+    if_misshapen = F.when(F.size("_cells") != F.col("_width"), F.col("texto")).alias("texto")
+    parsed = records.select("ficheiro", "linha", if_misshapen, *values)
+    return screen(parsed, {WRONG_FIELD_COUNT: F.isnotnull("texto")}).materialized()
 
 
 def _layouts(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -59,7 +51,7 @@ def _layouts(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     headings = F.transform(_cells(header, semicolons), lambda cell: column_name(_unquoted(cell)))
 
     def position(field: Field) -> Column:
-        found = (F.array_position("_headings", name) for name in (field.name, *field.aliases))
+        found = (F.array_position("_headings", name) for name in field.names)
         return F.get(F.array_remove(F.array(*found), 0), 0).cast("int")
 
     first_lines = first_per_key(lines, ["ficheiro"], F.col("linha"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from datetime import date
 from functools import cache, partial
@@ -30,9 +31,11 @@ class Sources:
         self.spark = spark
         self.live = live
         self._open_table = cache(open_table)
+        self._turns = {name: threading.Lock() for name in SCHEMAS}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._open_table(name)
+        with self._turns[name]:
+            return self._open_table(name)
 
     @classmethod
     def parquet(cls, spark: SparkSession, folder: str) -> Sources:

@@ -1,7 +1,7 @@
 """What each job returns, stated a second time in plain DuckDB SQL. The tests compare the two.
 
-A file is named for the table that it computes, and may read the source tables and other files'
-tables. The statements are written to be obviously right, and not to scale.
+The files lie in a folder ``sql`` beside the jobs. Each is named for the table that it computes, and
+may read the source tables and other files' tables. They are written to be plain, and not to scale.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ import re
 from collections.abc import Collection, Iterator
 from pathlib import Path
 
-_FILES = {path.stem: path for path in Path(__file__).parent.glob("*.sql")}
+_FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
 def statement(name: str, given: Collection[str] = ()) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from entreposto.concurrency import together
 from entreposto.operators.survivorship import first_per_key
 from entreposto.plans.extracts import items_of
-from entreposto.plans.load import Loader
+from entreposto.plans.load import Loader, has_store_history
 from entreposto.scratch import materialize
 from entreposto.sources.tables import Sources
 from entreposto.streaming.batches import interleave, part, process_batches
@@ -24,15 +24,11 @@ def load_arrivals(
 ) -> None:
     """Load every sale and review on the two streams once, however late it comes.
 
-    The customers, products and zones of ``sources`` are loaded first, and so is the store history
-    if the warehouse lacks it. Where they have not changed, ``refresh_members`` can be turned off.
+    The customers, products and zones of ``sources`` are loaded ahead of any fact; where they have
+    not changed, ``refresh_members`` can be turned off. The first call also loads the store history.
     """
-    loader = Loader(sources, warehouse)
-    is_first = not loader.has_store_history
-    if is_first or refresh_members:
-        loader.load_members()
-    if is_first:
-        loader.load_store_sales()
+    is_first = not has_store_history(warehouse)
+    loader = Loader(sources, warehouse, needs_members=is_first or refresh_members)
 
     def load_sales(rows: DataFrame, batch: str) -> None:
         headers = _delivered_once(rows, "venda_id")
@@ -51,7 +47,12 @@ def load_arrivals(
             lambda: load_reviews(part(rows, "opiniao"), batch),
         )
 
-    process_batches(interleave(venda=sales, opiniao=reviews), warehouse, "carga", handle)
+    both = interleave(venda=sales, opiniao=reviews)
+    together(
+        warehouse.spark,
+        loader.load_store_sales if is_first else loader.load_members,
+        lambda: process_batches(both, warehouse, "carga", handle),
+    )
 
 
 def _delivered_once(rows: DataFrame, key: str) -> DataFrame:

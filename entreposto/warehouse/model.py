@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 # Values of ``fonte_id``, the sales channel.
@@ -33,6 +34,9 @@ class Table:
         return self.fields.fieldNames()
 
 
+# Gives the rows of a table, from a warehouse or from anywhere else.
+ReadTable = Callable[[Table], DataFrame]
+
 CUSTOMERS = Table(
     "dimcliente",
     "cliente_id bigint, nome string, email string, data_nascimento date, nif bigint, "

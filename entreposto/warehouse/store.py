@@ -118,15 +118,24 @@ class Warehouse:
             return 0
         return self.read(table).agg(F.max(column)).first()[0] or 0
 
-    def latest_date(self, table: Table, **partition: object) -> date | None:
-        """The latest date in one partition of a dated table, read from its last year alone."""
-        years = self._subfolders(table, {**partition, _YEAR: "[0-9]*"})
-        if not years:
-            return None
-        rows = self.read(table, since=date(max(map(_number, years)), 1, 1))
-        for name, value in partition.items():
-            rows = rows.where(F.col(name) == value)
-        return rows.agg(F.max(table.dated_by)).first()[0]
+    def latest_date(self, table: Table, before: date, **partition: object) -> date | None:
+        """The last date ``before`` a day in one partition of a dated table, from its last year.
+
+        The bound keeps a row that is dated in the future from passing for the table's mark.
+        """
+        years = set(map(_number, self._subfolders(table, {**partition, _YEAR: "[1-9]*"})))
+        for year in sorted((year for year in years if year <= before.year), reverse=True):
+            rows = self.read(table, since=date(year, 1, 1)).where(F.col(table.dated_by) < before)
+            for name, value in partition.items():
+                rows = rows.where(F.col(name) == value)
+            if latest := rows.agg(F.max(table.dated_by)).first()[0]:
+                return latest
+        return None
+
+    def register_views(self, *tables: Table) -> None:
+        """Let ``spark.sql`` query ``tables`` by name, as they are now."""
+        for table in tables:
+            self.read(table).createOrReplaceTempView(table.name)
 
     def append(self, table: Table, rows: DataFrame, batch: str | None = None) -> None:
         self._commit(table, self._write(table, _conformed(table, rows), batch, _APPENDED))

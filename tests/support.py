@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from entreposto.jobs.sql import statement
 from entreposto.sources.schemas import SCHEMAS
+from entreposto.statements import statement
 from entreposto.warehouse.model import MODEL, Table
 from entreposto.warehouse.quarantine import QUARANTINE
 from entreposto.warehouse.store import Warehouse

@@ -42,6 +42,14 @@ def test_reports_are_shown(loaded, capsys):
     assert "1076.79" in shown and "Rating invalido" in shown and "tf_vendas" not in shown
 
 
+def test_the_model_can_be_queried_in_sql(spark, loaded, tmp_path):
+    query = "SELECT nome, sum(quantidade) AS n FROM tfvendas JOIN dimproduto USING (produto_id)"
+    folders = ["--warehouse", loaded.folder.path, "--output", f"{tmp_path}/out"]
+    main(["sql", f"{query} GROUP BY nome", *folders])
+    units = spark.read.parquet(f"{tmp_path}/out")
+    assert rows(units) == [("Cable", 1), ("Laptop", 1), ("Mouse", 5)]
+
+
 def test_a_job_writes_its_result(spark, shop_dir, warehouse, tmp_path):
     folders = f"--sources {shop_dir} --warehouse {warehouse.folder.path} --output {tmp_path}/out"
     main(f"job dim_zone {folders}".split())

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from entreposto.jobs import audits, review_reports, sales_reports
-from entreposto.jobs.sql import statement
+from entreposto.statements import statement
 from tests.support import connect, rows, stated
 
 

@@ -10,7 +10,8 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from entreposto.plans import ingest
-from entreposto.sources.delimited import Field, parse_csv
+from entreposto.sources.columns import Field
+from entreposto.sources.delimited import parse_csv
 from entreposto.sources.documents import read_review_arrays, read_review_lines
 from entreposto.sources.files import read_lines
 from entreposto.warehouse.model import PRODUCTS

@@ -3,7 +3,7 @@
 import pytest
 
 from entreposto.jobs.listing import JOBS
-from entreposto.jobs.sql import is_stated
+from entreposto.statements import is_stated
 from tests.support import assert_as_stated, connect
 
 

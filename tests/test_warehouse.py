@@ -31,7 +31,7 @@ def test_a_missing_table_is_empty_and_typed(warehouse):
 def test_created_tables_open_as_plain_parquet(spark, warehouse):
     warehouse.create(model.SALES)
     assert set(spark.read.parquet(warehouse.folder / "tfvendas").columns) > set(model.SALES.columns)
-    assert warehouse.latest_date(model.SALES, fonte_id=0) is None
+    assert warehouse.latest_date(model.SALES, date.max, fonte_id=0) is None
 
 
 def test_a_named_batch_is_taken_once(warehouse, notes):
@@ -78,12 +78,13 @@ def test_upserts_apply_in_order_through_compaction(warehouse, notes, monkeypatch
     assert rows(changes, "id", "removido") == [(None, False), (1, True), (2, False), (3, False)]
 
 
-def test_the_latest_date_is_per_partition_and_of_committed_rows(spark, warehouse):
+def test_the_latest_date_is_per_partition_and_of_committed_past_rows(spark, warehouse):
     days = [(0, date(2023, 12, 31)), (0, date(2024, 2, 1)), (1, date(2025, 1, 1))]
     warehouse.append(EVENTS, frame(spark, EVENTS.schema, days))
     warehouse.prepare(EVENTS, frame(spark, EVENTS.schema, [(0, date(2030, 1, 1))]))
-    latest = [warehouse.latest_date(EVENTS, kind=kind) for kind in range(3)]
+    latest = [warehouse.latest_date(EVENTS, date.max, kind=kind) for kind in range(3)]
     assert latest == [date(2024, 2, 1), date(2025, 1, 1), None]
+    assert warehouse.latest_date(EVENTS, date(2024, 2, 1), kind=0) == date(2023, 12, 31)
 
 
 def test_a_reject_is_recorded_once_with_its_own_columns(warehouse, notes):

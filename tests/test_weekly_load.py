@@ -3,7 +3,7 @@
 from datetime import date
 
 from entreposto.jobs.loads import incremental_load
-from entreposto.jobs.sql import statement
+from entreposto.statements import statement
 from entreposto.warehouse import model
 from tests.sequential import Ledger
 from tests.support import ordered, rows, stated
