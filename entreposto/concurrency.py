@@ -5,6 +5,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import cached_property
 from typing import Any
 
@@ -20,8 +21,11 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     if len(steps) < 2:
         return [step() for step in steps]
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        # Each thread needs its own copy of the job group and other local properties.
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        # Each thread gets its own copy of the caller's context, in Python and in Spark.
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
     return [step.result() for step in running]
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -49,8 +51,17 @@ class Folder:
             raise FileExistsError(self / name)
         self._system.mkdirs(self._path(self / name))
 
-    def make_temporary(self, name: str) -> str:
+    def make_for_application(self, name: str) -> str:
         """Create a new subfolder that is removed when this Spark application exits."""
         self.make(name)
         self._system.deleteOnExit(self._path(self / name))
         return self / name
+
+    @contextmanager
+    def temporary(self, name: str) -> Iterator[str]:
+        """Create a new subfolder that is removed at the end of the ``with`` block."""
+        self.make(name)
+        try:
+            yield self / name
+        finally:
+            self._system.delete(self._path(self / name), True)

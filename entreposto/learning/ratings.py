@@ -54,7 +54,8 @@ def train_rating_model(reviews: DataFrame) -> PipelineModel:
 
 def predict_ratings(model: PipelineModel, reviews: DataFrame) -> DataFrame:
     """Replace the ``words`` by ``previsto``, the stars that they suggest."""
-    stars = F.greatest(F.lit(1.0), F.least(F.lit(5.0), F.col("prediction")))
+    # Further digits would only show the order in which tasks' sums were added up in training.
+    stars = F.greatest(F.lit(1.0), F.least(F.lit(5.0), F.round("prediction", 4)))
     scored = model.transform(_with_phrases(reviews))
     return scored.select(*reviews.drop(WORDS).columns, stars.alias("previsto"))
 

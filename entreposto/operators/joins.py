@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -46,6 +46,16 @@ def new_rows(rows: DataFrame, stored: DataFrame, on: str | Sequence[str]) -> Dat
     return rows.join(known, same, "left_anti")
 
 
+def within_range_of(rows: DataFrame, key: str) -> Column:
+    """The condition that ``key`` lies between its least and greatest value in ``rows``.
+
+    The bounds are literals. Where keys grow with time, that lets the scan of a large table skip all
+    but its recent files before it is joined to a delta.
+    """
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    return F.col(key).between(F.lit(low), F.lit(high))
+
+
 def as_of_join(rows: DataFrame, events: DataFrame, on: str | Sequence[str], day: str) -> DataFrame:
     """Give each row the columns of its key's latest event on or before its ``day``.
 

@@ -12,12 +12,13 @@ from entreposto.functions.numbers import integer_part
 from entreposto.functions.text import emotion_label, label_list, words
 from entreposto.operators.frames import with_parsed
 from entreposto.operators.identity import EMAIL
-from entreposto.operators.joins import lookup, with_match
+from entreposto.operators.joins import lookup, with_match, within_range_of
 from entreposto.operators.numbering import number_rows
 from entreposto.operators.screening import Rejects, Screened, screen
 from entreposto.operators.sentiment import TERMS, WORDS, with_polarity, with_terms
 from entreposto.plans.sales import Dimensions
 from entreposto.plans.zones import with_zone
+from entreposto.scratch import materialize
 from entreposto.sources.tables import Sources
 from entreposto.warehouse.model import FEEDBACK_KEYS
 from entreposto.warehouse.store import Warehouse
@@ -114,7 +115,11 @@ def describe_reviews(reviews: DataFrame, word_tables: Sources, *keep: str) -> Da
 def assign_feedback_keys(warehouse: Warehouse, reviews: DataFrame) -> DataFrame:
     """Add ``feedback_id``: the stored one, or the next in ``review_id`` order, which is stored."""
     last_id = warehouse.last_key(FEEDBACK_KEYS, "feedback_id")
-    matched = reviews.join(warehouse.read(FEEDBACK_KEYS), "review_id", "left")
+    stored = warehouse.read(FEEDBACK_KEYS)
+    if last_id:
+        reviews = materialize(reviews)
+        stored = stored.where(within_range_of(reviews, "review_id"))
+    matched = reviews.join(stored, "review_id", "left")
     is_new = F.isnull("feedback_id")
     numbered = number_rows(matched, ["review_id"], "_next", after=last_id, where=is_new).rows
     feedback = numbered.withColumn("feedback_id", F.coalesce("feedback_id", "_next"))

@@ -5,12 +5,17 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from entreposto.filesystem import Folder
 
+_steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only one machine may go without it."""
@@ -25,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 @cache
 def _application_folder(spark: SparkSession, parent: str) -> str:
-    return Folder(spark, parent).make_temporary(f"entreposto-{uuid.uuid4().hex}")
+    return Folder(spark, parent).make_for_application(f"entreposto-{uuid.uuid4().hex}")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -33,6 +38,21 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_application_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove what is materialized in the ``with`` block at its end, not at the application's.
+
+    For work whose results all go to a warehouse, so that repeating it does not fill the disk.
+    """
+    application = Folder(spark, _application_folder(spark, shared_folder(spark)))
+    with application.temporary(f"steps-{uuid.uuid4().hex}") as folder:
+        token = _steps_folder.set(folder)
+        try:
+            yield
+        finally:
+            _steps_folder.reset(token)
+
+
 def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write to a new folder. Callers know when they have succeeded, so no marker is left."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
@@ -45,7 +65,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     Like a reliable checkpoint this cuts the lineage. Being Parquet, it also lets later steps prune
     columns and gives the planner a true size to choose join strategies by.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "step")
+    spark, folder = rows.sparkSession, _steps_folder.get()
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else scratch_path(spark, "step")
     write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable
+from contextvars import Context
 from datetime import date
 from functools import cache, partial
 
@@ -35,7 +36,8 @@ class Sources:
 
     def __getitem__(self, name: str) -> DataFrame:
         with self._turns[name]:
-            return self._open_table(name)
+            # In a context of its own, as the table outlasts the step that first asks for it.
+            return Context().run(self._open_table, name)
 
     @classmethod
     def parquet(cls, spark: SparkSession, folder: str) -> Sources:

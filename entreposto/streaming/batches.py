@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from entreposto.filesystem import Folder
 from entreposto.operators.frames import stack
+from entreposto.scratch import temporary_steps
 from entreposto.sources.schemas import SCHEMAS
 from entreposto.warehouse.store import Warehouse
 
@@ -36,6 +37,7 @@ def process_batches(
     The stream lands its batches through Spark's exactly-once file sink, and keeps its progress
     under ``name`` in the warehouse. A handler thus reads stable files, as often as it likes. It is
     called again with the same rows and batch name if it did not finish, and must allow for that.
+    Unlike ``foreachBatch``, this needs no callback port from the JVM into Python.
     """
     folder = Folder(warehouse.spark, warehouse.folder / f"fluxos/{name}")
     # In a stream the current time is that of the micro-batch, and is the same on a replay.
@@ -52,7 +54,8 @@ def process_batches(
     handled = {int(path.rpartition("/")[2]) for path in folder.glob("handled/*")}
     for stamp in sorted(landed - handled):
         rows = warehouse.spark.read.schema(stamped.schema).parquet(folder / "landed")
-        handle(rows.where(F.col(_BATCH) == stamp).drop(_BATCH), f"{name}-{stamp}")
+        with temporary_steps(warehouse.spark):
+            handle(rows.where(F.col(_BATCH) == stamp).drop(_BATCH), f"{name}-{stamp}")
         folder.touch(f"handled/{stamp}")
         log.info("Stream %s took in batch %s", name, stamp)
 

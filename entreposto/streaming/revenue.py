@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from entreposto.concurrency import together
 from entreposto.functions.dates import week_start
 from entreposto.marts.sales import unit_totals
-from entreposto.operators.joins import lookup
+from entreposto.operators.frames import stack
+from entreposto.operators.joins import lookup, new_rows, within_range_of
 from entreposto.plans.sold_units import with_buyer_district
 from entreposto.scratch import materialize
 from entreposto.sources.tables import Sources
@@ -40,14 +41,18 @@ def track_weekly_revenue(
     prices = sources["produtos"].select("produto_id", F.col("produto_preco").alias("preco"))
 
     def handle(rows: DataFrame, batch: str) -> None:
-        placed = with_buyer_district(part(rows, "venda"), sources["clientes"], sources["geografia"])
-        warehouse.insert_new(_SALES_SEEN, placed.dropDuplicates(["venda_id"]), batch)
-        baskets = unit_totals(lookup(part(rows, "item"), prices, "produto_id", "inner"), "venda_id")
-        baskets = materialize(baskets.join(warehouse.read(_SALES_SEEN), "venda_id", "left"))
-        has_sale = F.col("semana").isNotNull()
-        released = warehouse.read(_ITEMS_AHEAD).join(
-            warehouse.read_batch(_SALES_SEEN, batch), "venda_id"
-        )
+        headers, units = part(rows, "venda").dropDuplicates(["venda_id"]), part(rows, "item")
+        nearby = within_range_of(stack([headers, units]), "venda_id")
+        placed = with_buyer_district(headers, sources["clientes"], sources["geografia"])
+        known = warehouse.read(_SALES_SEEN).where(nearby)
+        warehouse.append(_SALES_SEEN, new_rows(placed, known, "venda_id"), batch)
+
+        baskets = unit_totals(lookup(units, prices, "produto_id", "inner"), "venda_id")
+        known = warehouse.read(_SALES_SEEN).where(nearby)
+        baskets = materialize(baskets.join(known, "venda_id", "left"))
+        has_sale = F.isnotnull("semana")
+        waiting = warehouse.read(_ITEMS_AHEAD).where(nearby)
+        released = waiting.join(warehouse.read_batch(_SALES_SEEN, batch), "venda_id")
         counted = baskets.where(has_sale).unionByName(released)
         together(
             warehouse.spark,

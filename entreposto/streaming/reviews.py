@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from entreposto.concurrency import together
 from entreposto.functions.dates import week_start
-from entreposto.operators.joins import new_rows
+from entreposto.operators.joins import new_rows, within_range_of
 from entreposto.operators.numbering import number_rows
 from entreposto.operators.screening import Screened
 from entreposto.plans.reviews import (
@@ -44,7 +44,8 @@ def score_reviews(sources: Sources, warehouse: Warehouse, reviews: DataFrame) ->
     """Append each valid review to :data:`SCORED_REVIEWS` once, and quarantine the others."""
 
     def append_scores(screened: Screened, batch: str) -> None:
-        fresh = new_rows(staged(screened), warehouse.read(SCORED_REVIEWS), "review_id")
+        stored = warehouse.read(SCORED_REVIEWS).where(within_range_of(screened.rows, "review_id"))
+        fresh = new_rows(staged(screened), stored, "review_id")
         described = describe_reviews(
             fresh.dropDuplicates(["review_id"]), sources, "produto_id", "data", "estrelas"
         )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from entreposto.concurrency import together
 from entreposto.functions.dates import readable_date
 from entreposto.operators.districts import UNKNOWN, repair_districts
-from entreposto.operators.joins import with_match
+from entreposto.operators.joins import with_match, within_range_of
 from entreposto.operators.screening import REASON, Screened, first_failure
 from entreposto.plans import store_items
 from entreposto.plans.repeats import content_digest
@@ -27,7 +27,7 @@ STORE_COUNTS = Table(
     "distrito string, estado string, recebidas bigint, distintas bigint",
     key=("distrito", "estado"),
 )
-_SEEN = Table("loja_linhas_vistas", "digest binary", key=("digest",))
+_SEEN = Table("loja_linhas_vistas", "digest binary, vendas_id bigint", key=("digest",))
 
 
 def validate_store_sales(sources: Sources, warehouse: Warehouse, store_sales: DataFrame) -> None:
@@ -41,7 +41,9 @@ def validate_store_sales(sources: Sources, warehouse: Warehouse, store_sales: Da
         distinct = rows.groupBy("digest", "distrito", REASON).agg(
             F.min_by("row", "row.linha").alias("row"), F.count("*").alias("recebidas")
         )
-        distinct = materialize(with_match(distinct, warehouse.read(_SEEN), "digest", "_seen"))
+        nearby = within_range_of(rows.select("row.vendas_id"), "vendas_id") | F.isnull("vendas_id")
+        seen = warehouse.read(_SEEN).where(nearby)
+        distinct = materialize(with_match(distinct, seen, "digest", "_seen"))
         fresh = distinct.where(~F.col("_seen"))
         passed_on = Screened(fresh.select("row.*", REASON))
         counts = distinct.withColumns(
@@ -57,7 +59,7 @@ def validate_store_sales(sources: Sources, warehouse: Warehouse, store_sales: Da
             lambda: add_to_totals(warehouse, STORE_COUNTS, counts, batch),
         )
         # Last, so that a batch that is taken up again still finds its rows new.
-        warehouse.append(_SEEN, fresh, batch)
+        warehouse.append(_SEEN, fresh.select("digest", "row.vendas_id"), batch)
 
     as_written = store_sales.withColumns({"row": F.struct("*"), "digest": content_digest()})
     state = first_failure(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from entreposto.operators.frames import stack
 from entreposto.operators.identity import EMAIL, NIF, Registry, Resolution, Resolver
+from entreposto.operators.joins import within_range_of
 from entreposto.scratch import materialize
 from entreposto.warehouse.model import Table
 from entreposto.warehouse.store import Warehouse
@@ -85,7 +86,8 @@ class KeyStore:
         seen = []
         if self._warehouse.has_partition(REGISTRY, key_type=kind):
             crosswalk = self.assigned(kind, record_id, dict(records.dtypes)[record_id])
-            matched = materialize(records.join(crosswalk, record_id, "left"))
+            nearby = crosswalk.where(within_range_of(records, record_id))
+            matched = materialize(records.join(nearby, record_id, "left"))
             records = matched.where(F.isnull("sk")).drop("sk", "via")
             if records.isEmpty():
                 return matched

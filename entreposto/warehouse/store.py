@@ -113,10 +113,11 @@ class Warehouse:
         return rows.select(*table.columns, F.isnotnull(_REMOVED).alias(_REMOVED))
 
     def last_key(self, table: Table, column: str) -> int:
-        """The largest stored value of a surrogate key, 0 in an empty table."""
-        if not self.batches(table):
-            return 0
-        return self.read(table).agg(F.max(column)).first()[0] or 0
+        """The last surrogate key stored, or 0. Keys only grow, so the newest rows have it."""
+        for write in reversed(self._live_writes(table)):
+            if largest := self._scan(table, [write]).agg(F.max(column)).first()[0]:
+                return largest
+        return 0
 
     def latest_date(self, table: Table, before: date, **partition: object) -> date | None:
         """The last date ``before`` a day in one partition of a dated table, from its last year.

@@ -2,7 +2,9 @@
 
 import threading
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,6 +80,17 @@ def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_temporary_steps_go_while_other_tables_stay(spark, shop):
+    earlier = scratch.materialize(spark.range(3))
+    sources = shop.replacing(produtos=lambda: scratch.materialize(shop["produtos"]))
+    with scratch.temporary_steps(spark):
+        step, _ = together(spark, lambda: scratch.materialize(earlier), lambda: sources["produtos"])
+        files = [Path(urlparse(name).path) for name in step.inputFiles()]
+        assert files and all(map(Path.exists, files))
+    assert not any(map(Path.exists, files))
+    assert (earlier.count(), sources["produtos"].count()) == (3, 2)
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
