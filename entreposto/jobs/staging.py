@@ -103,7 +103,7 @@ def store_sale_items(
     """A typed row per unit sold in stores. Rows whose lists differ in length are quarantined."""
     rows = store_items.screen_lists(Sources.parquet(spark, source_dir)["vendas_fisicas"])
     quarantine(Warehouse(spark, warehouse_dir), rows.rejects(STORE_ENTITY, "linha"))
-    return store_items.unfold(rows, ["linha"]).accepted
+    return store_items.unfold(rows, ["linha"]).accepted.drop(store_items.REJECTED_SALE)
 
 
 def repeated_store_sales(

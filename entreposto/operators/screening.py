@@ -37,14 +37,15 @@ class Screened:
     def rejected(self) -> DataFrame:
         return self.rows.where(F.isnotnull(REASON))
 
-    def rejects(self, entity: str, *identifiers: str) -> Rejects:
-        """The rejected rows for quarantine, labelled by their ``identifiers`` joined with colons.
+    @property
+    def own_columns(self) -> list[str]:
+        """All but the working columns, whose names start with an underscore."""
+        return [name for name in self.rows.columns if not name.startswith("_")]
 
-        Working columns, whose names start with an underscore, are left out.
-        """
-        own = [name for name in self.rows.columns if not name.startswith("_")]
+    def rejects(self, entity: str, *identifiers: str) -> Rejects:
+        """The rejected rows for quarantine, labelled by their ``identifiers`` joined by colons."""
         label = F.concat_ws(":", *(F.col(name).cast("string") for name in identifiers))
-        return Rejects(entity, self.rejected.select(label.alias(ROW_LABEL), *own))
+        return Rejects(entity, self.rejected.select(label.alias(ROW_LABEL), *self.own_columns))
 
     def traced_to(self, source: DataFrame, *key: str) -> Screened:
         """The ``source`` rows that the rejected ones stand for, each with that one's reason.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from entreposto.concurrency import shared_property
+from entreposto.concurrency import shared_property, together
 from entreposto.operators.identity import (
     KEYS,
     resolve_by_email,
@@ -13,6 +13,7 @@ from entreposto.operators.identity import (
     with_identity_keys,
 )
 from entreposto.plans.reviews import author_records
+from entreposto.scratch import materialize
 from entreposto.sources.tables import Sources
 from entreposto.warehouse.keys import ACCOUNT, REVIEW, STORE_ROW, FreshKeys, KeyStore
 from entreposto.warehouse.store import Warehouse
@@ -45,8 +46,11 @@ class Identities:
 
     @shared_property
     def buyers(self) -> DataFrame:
-        self.resolve("accounts")
-        return self.keys.assign(STORE_ROW, self.buyer_records, "origem_id", resolve_lookup_first)
+        # Parsed once, while waiting for the accounts.
+        records, _ = together(
+            self.sources.spark, lambda: materialize(self.buyer_records), lambda: self.accounts
+        )
+        return self.keys.assign(STORE_ROW, records, "origem_id", resolve_lookup_first)
 
     @shared_property
     def authors(self) -> DataFrame:

@@ -16,6 +16,7 @@ from entreposto.operators.joins import lookup
 from entreposto.operators.screening import REASON, Rejects, Screened, screen
 from entreposto.operators.survivorship import first_present, prefer
 from entreposto.plans import store_items
+from entreposto.plans.store_items import REJECTED_SALE
 from entreposto.sources.schemas import STORE_LISTS
 
 # What the dimension shows for a missing value.
@@ -54,23 +55,21 @@ def online_products(catalogue: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class StoreCatalogue:
-    """The store ``export`` boiled down to ``entries``: one per product, rejected row or item."""
+    """The store export boiled down to ``entries``: one per product, rejected row or item."""
 
-    export: DataFrame
     entries: Screened
 
     @property
     def products(self) -> DataFrame:
-        return self.entries.accepted.drop(*_PLACE)
+        return self.entries.accepted.drop(*_PLACE, REJECTED_SALE)
 
     @property
     def rejects(self) -> tuple[Rejects, ...]:
         def because(reason: str, *unused: str) -> Screened:
             return Screened(self.entries.rows.where(F.col(REASON) == reason).drop(*unused))
 
-        rows = because(store_items.UNEQUAL_LISTS).traced_to(self.export, "linha")
         return (
-            rows.rejects(_ENTITY, "linha"),
+            store_items.rejected_sales(self.entries).rejects(_ENTITY, "linha"),
             because(_WITHOUT_ID).rejects(_ENTITY, *_PLACE),
             because(_INCOMPLETE, *_PLACE).rejects(_ENTITY, "produto_id"),
         )
@@ -85,18 +84,18 @@ def store_catalogue(store_sales: DataFrame) -> StoreCatalogue:
     units = store_items.unfold(rows, ["linha"], STORE_LISTS).rows
     units = units.withColumnRenamed("produtos_nome", "produto_nome")
     items = screen(
-        units.select(*_PLACE, "produto_id", *_labels(["", "nan"]), "preco", REASON),
+        units.select(*_PLACE, "produto_id", *_labels(["", "nan"]), "preco", REASON, REJECTED_SALE),
         {_WITHOUT_ID: F.isnull("produto_id")},
     )
     place = F.struct(*_PLACE)
-    fields = [*_LABELS, "preco"]
+    fields = [*_LABELS, "preco", REJECTED_SALE]
     entries = (
         items.rows.groupBy("produto_id", REASON, F.when(F.isnotnull(REASON), place).alias("_at"))
         .agg(*(first_present(name, place) for name in fields))
         .select("_at.*", "produto_id", *fields, REASON)
     )
     incomplete = F.isnull("nome") | F.isnull("preco")
-    return StoreCatalogue(store_sales, screen(entries, {_INCOMPLETE: incomplete}).materialized())
+    return StoreCatalogue(screen(entries, {_INCOMPLETE: incomplete}).materialized())
 
 
 def store_only_products(store_sales: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -101,21 +101,20 @@ def _screen_lines(
 
 @dataclass(frozen=True)
 class StoreSales:
-    """The store ``export``, and its screened ``units``. A row rejected whole is one unit."""
+    """The screened ``units`` of the store export. A row that is rejected whole is one unit."""
 
-    export: DataFrame
     units: Screened
 
     @property
     def rows(self) -> Screened:
         """Each row's ``linha``, screened by the rules that apply to it as a whole."""
         first_units = self.units.rows.where(F.col("posicao") == 1)
-        return Screened(first_units.select("linha", F.col("_row_reason").alias(REASON)))
+        return Screened(first_units.select("linha", f"{store_items.REJECTED_SALE}.{REASON}"))
 
     @property
     def items(self) -> Screened:
         """The items of the accepted rows."""
-        return Screened(self.units.rows.where(F.isnull("_row_reason")))
+        return Screened(self.units.rows.where(F.isnull(store_items.REJECTED_SALE)))
 
     @property
     def facts(self) -> DataFrame:
@@ -136,12 +135,12 @@ class StoreSales:
     @property
     def rejects(self) -> tuple[Rejects, Rejects]:
         return (
-            self.rows.traced_to(self.export, "linha").rejects(STORE_ENTITY, "linha"),
+            store_items.rejected_sales(self.units).rejects(STORE_ENTITY, "linha"),
             self.items.rejects(STORE_ENTITY, "linha", "posicao"),
         )
 
     def materialized(self) -> StoreSales:
-        return replace(self, units=self.units.materialized())
+        return StoreSales(self.units.materialized())
 
 
 def screen_store_rows(store_sales: DataFrame) -> Screened:
@@ -168,12 +167,16 @@ def screen_store_sales(
     card_holders = lookup(cards, customers, "sk", "left_semi").select(
         F.col("cliente_id_origem").alias("cliente_id"), F.col("sk").alias("_customer")
     )
-    rows = repair_districts(screen_store_rows(store_sales).rows, geography)
-    rows = lookup(with_zone(rows, dimensions.zones), card_holders, "cliente_id").withColumns(
-        {"_zone": F.col("zona_id"), "_row_reason": F.col(REASON)}
+    rows = screen_store_rows(store_sales).rows.withColumn("_written", F.col("distrito"))
+    placed = (
+        with_zone(repair_districts(rows, geography), dimensions.zones)
+        .withColumn("distrito", F.col("_written"))
+        .select(*rows.columns, F.col("zona_id").alias("_zone"))
+    )
+    units = store_items.unfold(
+        Screened(lookup(placed, card_holders, "cliente_id")),
+        ["linha", "vendas_id", "data", "cliente_id", "distrito", "_day", "_customer", "_zone"],
     )
-    own = "linha", "vendas_id", "data", "cliente_id", "distrito"
-    units = store_items.unfold(Screened(rows), [*own, "_day", "_customer", "_zone", "_row_reason"])
     screened = screen(
         with_match(units.rows, dimensions.products, "produto_id", "_is_product"),
         {
@@ -183,4 +186,4 @@ def screen_store_sales(
             "CSV: Preco ou venda em falta": F.isnull("preco") | F.isnull("vendas_id"),
         },
     )
-    return StoreSales(store_sales, screened)
+    return StoreSales(screened)

@@ -15,6 +15,9 @@ from entreposto.operators.screening import REASON, Screened, screen
 SALE_LISTS = ("produtos_id", "produtos_preco")
 UNEQUAL_LISTS = "CSV: Listas desiguais"
 
+# On the one item of a rejected sale: the sale as it was written, with the reason.
+REJECTED_SALE = "_sale"
+
 
 def with_lists(store_sales: DataFrame, lists: Sequence[str] = SALE_LISTS) -> DataFrame:
     """Add each list as an array, under its name with a leading underscore."""
@@ -45,11 +48,22 @@ def unfold(sales: Screened, keep: Sequence[str], lists: Sequence[str] = SALE_LIS
     item of nulls, so that it is still accounted for.
     """
     zipped = F.when(F.isnull(REASON), F.arrays_zip(*(f"_{name}" for name in lists)))
-    units = sales.rows.select(*keep, REASON, F.posexplode_outer(zipped).alias("_index", "_item"))
+    units = sales.rows.select(
+        *keep,
+        REASON,
+        F.when(F.isnotnull(REASON), F.struct(*sales.own_columns)).alias(REJECTED_SALE),
+        F.posexplode_outer(zipped).alias("_index", "_item"),
+    )
     cells = with_parsed(units, **{name: element_text(F.col(f"_item._{name}")) for name in lists})
     typed = with_parsed(
         cells, produto_id=integer_part(F.col("produtos_id")), preco=price(F.col("produtos_preco"))
     )
     position = F.coalesce(F.col("_index") + 1, F.lit(1)).alias("posicao")
     labels = [name for name in lists if name not in SALE_LISTS]
-    return Screened(typed.select(*keep, position, "produto_id", "preco", *labels, REASON))
+    outcome = REASON, REJECTED_SALE
+    return Screened(typed.select(*keep, position, "produto_id", "preco", *labels, *outcome))
+
+
+def rejected_sales(units: Screened) -> Screened:
+    """The rejected sales that :func:`unfold` passed along, which spares parsing them again."""
+    return Screened(units.rows.where(F.isnotnull(REJECTED_SALE)).select(f"{REJECTED_SALE}.*"))
