@@ -17,7 +17,7 @@ from entreposto.marts.dashboards import DASHBOARDS
 from entreposto.plans import ingest
 from entreposto.plans.accounting import source_status
 from entreposto.plans.history import track_customer_districts
-from entreposto.plans.load import run_load
+from entreposto.plans.load import retry_rejects, run_load
 from entreposto.session import build_session
 from entreposto.sources.database import Database, with_review_store, with_shop_database
 from entreposto.sources.documents import read_review_arrays, read_review_lines
@@ -69,13 +69,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring the warehouse up to date: the first load, a weekly one, or one that had stopped."""
-    sources, warehouse = _folders(spark, options)
-    if options.shop_database:
-        sources = with_shop_database(sources, Database(spark, **options.shop_database))
-    if options.review_store:
-        sources = with_review_store(sources, **options.review_store)
-    sources = ingest.with_files(sources, warehouse, options.store_csv, options.review_json)
-    run_load(sources, warehouse, options.as_of, lookback_days=options.lookback_days)
+    run_load(*_all_inputs(spark, options), options.as_of, lookback_days=options.lookback_days)
+
+
+def _retry(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load the quarantined online sales and reviews that would now be accepted."""
+    retry_rejects(*_all_inputs(spark, options), options.as_of)
 
 
 def _history(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -143,6 +142,16 @@ def _folders(spark: SparkSession, options: argparse.Namespace) -> tuple[Sources,
     return Sources.parquet(spark, options.sources), Warehouse(spark, options.warehouse)
 
 
+def _all_inputs(spark: SparkSession, options: argparse.Namespace) -> tuple[Sources, Warehouse]:
+    """Like :func:`_folders`, with the tables that are to come from databases or files."""
+    sources, warehouse = _folders(spark, options)
+    if options.shop_database:
+        sources = with_shop_database(sources, Database(spark, **options.shop_database))
+    if options.review_store:
+        sources = with_review_store(sources, **options.review_store)
+    return ingest.with_files(sources, warehouse, options.store_csv, options.review_json), warehouse
+
+
 def _json_file(path: str) -> dict:
     """Connection details come from a file, which keeps passwords off the command line."""
     return json.loads(Path(path).read_text(encoding="utf-8"))
@@ -172,12 +181,13 @@ def _parser() -> argparse.ArgumentParser:
 
     from_file = {"type": _json_file, "metavar": "FILE"}
 
-    add = command("load", _load, "sources", "warehouse", "as-of")
-    add("--lookback-days", type=int, default=0, help="days to read again, to catch late rows")
-    add("--store-csv", help="take the store sales from this CSV file or folder")
-    add("--review-json", help="take the reviews from this JSON file or folder")
-    add("--shop-database", **from_file, help="take the online shop from this database")
-    add("--review-store", **from_file, help="take the reviews from this document store")
+    add_to_load = command("load", _load, "sources", "warehouse", "as-of")
+    add_to_load("--lookback-days", type=int, default=0, help="days to read again, for late rows")
+    for add in (add_to_load, command("retry", _retry, "sources", "warehouse", "as-of")):
+        add("--store-csv", help="take the store sales from this CSV file or folder")
+        add("--review-json", help="take the reviews from this JSON file or folder")
+        add("--shop-database", **from_file, help="take the online shop from this database")
+        add("--review-store", **from_file, help="take the reviews from this document store")
 
     command("history", _history, "sources", "warehouse")
 

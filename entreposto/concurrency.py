@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
-from functools import cached_property
+from functools import wraps
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -29,11 +28,18 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     return [step.result() for step in running]
 
 
-class shared_property(cached_property):
-    """A cached property that is computed once even if several threads ask for it."""
+def shared_property(compute: Callable[[Any], Any]) -> property:
+    """A property that is computed once, however many threads ask. They share its error too."""
 
-    def __get__(self, instance: Any, owner: type | None = None) -> Any:
-        if instance is None:
-            return self
-        with vars(instance).setdefault(f"_{self.attrname}_lock", threading.Lock()):
-            return super().__get__(instance, owner)
+    @wraps(compute)
+    def get(instance: Any) -> Any:
+        attempt = Future()
+        outcome = vars(instance).setdefault(f"_{compute.__name__}_outcome", attempt)
+        if outcome is attempt:
+            try:
+                outcome.set_result(compute(instance))
+            except BaseException as error:
+                outcome.set_exception(error)
+        return outcome.result()
+
+    return property(get)

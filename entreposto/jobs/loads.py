@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from entreposto.jobs import AS_OF
 from entreposto.marts.dashboards import all_figures
 from entreposto.operators.frames import stack
 from entreposto.plans.accounting import source_status, table_totals
-from entreposto.plans.load import run_load
+from entreposto.plans.load import has_store_history, retry_rejects, run_load
 from entreposto.sources.tables import Sources
 from entreposto.warehouse.model import MODEL
 from entreposto.warehouse.store import Warehouse
@@ -25,6 +26,14 @@ def _loaded(
     return warehouse
 
 
+def _added_by(warehouse: Warehouse, step: Callable[[], None]) -> DataFrame:
+    before = {table: warehouse.versions(table) for table in MODEL}
+    step()
+    return table_totals(
+        lambda table: warehouse.read_changes(table, warehouse.versions(table) - before[table])
+    )
+
+
 def initial_load(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
@@ -44,11 +53,7 @@ def incremental_load(
 
     def run(number: int) -> DataFrame:
         day = as_of - timedelta(weeks=runs - number)
-        before = {table: warehouse.versions(table) for table in MODEL}
-        run_load(sources.arrived_before(day), warehouse, day)
-        added = table_totals(
-            lambda table: warehouse.read_changes(table, warehouse.versions(table) - before[table])
-        )
+        added = _added_by(warehouse, lambda: run_load(sources.arrived_before(day), warehouse, day))
         return added.select(F.lit(number).alias("execucao"), "*")
 
     return stack([run(number) for number in range(1, runs + 1)])
@@ -72,6 +77,20 @@ def load_restart(
     return stack([start_again("resumed"), start_again("repeated")])
 
 
+def quarantine_recovery(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Load the rejects whose customer or product has arrived since; totals of what that added.
+
+    An empty warehouse is first given last week's load.
+    """
+    sources, warehouse = Sources.parquet(spark, source_dir), Warehouse(spark, warehouse_dir)
+    if not has_store_history(warehouse):
+        last_week = as_of - timedelta(weeks=1)
+        run_load(sources.arrived_before(last_week), warehouse, last_week)
+    return _added_by(warehouse, lambda: retry_rejects(sources, warehouse, as_of))
+
+
 def load_status(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:

@@ -20,9 +20,10 @@ def find_roots(links: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFr
     takes no part in later passes once it has arrived, so the work shrinks with every pass.
     """
     slices = slice_count(links, rows_per_slice)
-    links = materialize(_to_smallest_in_slice(links, slices))
+    links = _to_smallest_in_slice(links, slices)
     if slices == 1:
         return links
+    links = materialize(links)
     jumped = materialize(_hop(links, "parent", links))
     arrived = jumped.where(~F.col("_moved")).select("node", "parent")
     farthest = find_roots(jumped.where("_moved"), rows_per_slice)

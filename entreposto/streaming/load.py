@@ -50,7 +50,7 @@ def load_arrivals(
     both = interleave(venda=sales, opiniao=reviews)
     together(
         warehouse.spark,
-        loader.load_store_sales if is_first else loader.load_members,
+        loader.load_store_sales if is_first else lambda: loader.members,
         lambda: process_batches(both, warehouse, "carga", handle),
     )
 

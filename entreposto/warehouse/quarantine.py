@@ -59,6 +59,12 @@ def quarantine(warehouse: Warehouse, *rejects: Rejects, at: datetime | None = No
     warehouse.append(QUARANTINE, new_rows(rows, recorded, QUARANTINE.key))
 
 
+def quarantined(warehouse: Warehouse, entity: str, source: DataFrame, identifier: str) -> DataFrame:
+    """The rows of ``source`` that are on record as rejects of ``entity``."""
+    labels = warehouse.read(QUARANTINE).where(F.col("entidade") == entity).select(ROW_LABEL)
+    return source.join(labels, F.col(identifier).cast("string") == F.col(ROW_LABEL), "left_semi")
+
+
 def export_csv(
     spark: SparkSession, rejects: Iterable[Rejects], folder: str, at: datetime | None = None
 ) -> dict[str, DataFrame]:

@@ -129,6 +129,27 @@ def test_a_weekly_load_only_adds_and_a_lookback_recovers_late_sales(shop, loaded
     assert contents(loaded) == after | {"tfvendas": sorted([*after["tfvendas"], late])}
 
 
+def test_rejects_are_loaded_once_their_customer_is_put_right(shop, loaded, tmp_path):
+    newcomer = (7, "Zé", "9", "nobody@example.com", date(1970, 1, 1), "M", "Faro", None, ARRIVED)
+    accounts = with_more(shop, clientes=[newcomer])["clientes"].replace("Narnia", "Porto")
+    corrected = shop.replacing(clientes=accounts)
+    for name in SCHEMAS:
+        corrected[name].write.parquet(f"{tmp_path}/{name}.parquet")
+    before = contents(loaded)
+
+    def added(day):
+        totals = loads.quarantine_recovery(shop.spark, str(tmp_path), loaded.folder.path, day)
+        return {table: count for table, count in rows(totals, "tabela", "linhas") if count}
+
+    assert added(AS_OF) == {"dimcliente": 1, "tfvendas": 1, "tfreviews": 1}
+    assert added(NEXT_WEEK) == {}
+    after = contents(loaded)
+    sale = (102, 10, 4, date(2024, 1, 16), 2, 0, 1, Decimal("999.99"))
+    assert set(after["tfvendas"]) - set(before["tfvendas"]) == {sale}
+    assert (10, 7, date(2024, 1, 22), 4, 3, 0, 3) in after["tfreviews"]
+    assert after["quarentena"] == before["quarentena"]
+
+
 def test_a_load_that_keeps_failing_ends_like_an_unbroken_one(shop, loaded, warehouse, monkeypatch):
     commit, failures = Warehouse._commit, [model.CUSTOMERS, model.FEEDBACK, model.SALES]
 
