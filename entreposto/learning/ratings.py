@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF, Normalizer, SQLTransformer
+from pyspark.ml.feature import CountVectorizer, Normalizer, SQLTransformer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,30 +22,45 @@ LEARNED_LEXICON = Table(
 
 NEUTRAL_STARS = 3.0
 
+# The model knows the phrases found in this many reviews, and in this share of them.
+MIN_PHRASE_REVIEWS = 3
+MIN_PHRASE_SHARE = 1 / 20_000
+MAX_PHRASES = 2**18
+
 
 def _with_phrases(reviews: DataFrame) -> DataFrame:
-    """Words and pairs of neighbours, so that the model can tell ``bom`` from ``não bom``."""
-    before = F.array_prepend(WORDS, F.lit(None).cast("string"))
-    pairs = F.zip_with(before, WORDS, lambda first, second: F.concat(first, F.lit(" "), second))
-    tokenised = with_parsed(reviews, **{WORDS: F.col(WORDS)})
+    """Words and pairs of neighbours, so that the model can tell ``bom`` from ``não bom``.
+
+    Every text starts with an empty word, so there is always a phrase to learn from.
+    """
+    tokenised = with_parsed(reviews, **{WORDS: F.array_prepend(WORDS, "")})
+    following = F.slice(WORDS, 2, F.size(WORDS))
+    pairs = F.zip_with(WORDS, following, lambda first, second: F.concat(first, F.lit(" "), second))
     return tokenised.withColumn("phrases", F.concat(WORDS, F.array_compact(pairs))).drop(WORDS)
 
 
 def train_rating_model(reviews: DataFrame) -> PipelineModel:
-    """Ridge regression from ``words`` to ``estrelas``. Hashing fixes the model's size."""
+    """Ridge regression from ``words`` to ``estrelas``."""
     examples = materialize(_with_phrases(reviews).select("phrases", "estrelas"))
-    if examples.isEmpty():
+    count = examples.count()
+    if not count:
         constant = f"SELECT *, DOUBLE({NEUTRAL_STARS}) AS prediction FROM __THIS__"
         return PipelineModel([SQLTransformer(statement=constant)])
     stages = [
-        HashingTF(inputCol="phrases", outputCol="present", numFeatures=1 << 17, binary=True),
+        CountVectorizer(
+            inputCol="phrases",
+            outputCol="present",
+            minDF=min(count, max(MIN_PHRASE_REVIEWS, MIN_PHRASE_SHARE * count)),
+            vocabSize=MAX_PHRASES,
+            binary=True,
+        ),
         Normalizer(inputCol="present", outputCol="features"),
         LinearRegression(
             labelCol="estrelas",
             solver="l-bfgs",
             maxIter=20,
             # A fixed prior, which weighs less the more examples there are.
-            regParam=2 / examples.count(),
+            regParam=1 / count,
             standardization=False,
         ),
     ]

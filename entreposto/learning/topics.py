@@ -20,29 +20,32 @@ _SCHEMA = "topico int, termos string, reviews bigint, quota double, estrelas_med
 MIN_PASSES = 3
 MIN_BATCH_REVIEWS = 4_000
 
+MAX_TERMS = 10_000
+
 
 def discover_topics(
     reviews: DataFrame,
     topics: int = 8,
     terms_shown: int = 8,
-    vocabulary_size: int = 10_000,
+    min_share: float = 0.005,
     iterations: int = 20,
     seed: int = 1,
 ) -> DataFrame:
     """A row per theme: its typical terms, and the number, share and mean stars of its reviews.
 
-    ``reviews`` have ``terms`` and ``estrelas``. The model knows the ``vocabulary_size`` terms found
-    in most reviews. A review belongs to its strongest theme, or to none if it has no such term.
+    ``reviews`` have ``terms`` and ``estrelas``. The model knows the terms that over ``min_share``
+    of them use. A review belongs to its strongest theme, or to none if it has no such term.
     """
     texts = materialize(reviews.select("estrelas", F.array_distinct(TERMS).alias(TERMS)))
     usage = texts.select(F.explode(TERMS).alias("term")).groupBy("term").count()
-    common = usage.where(F.col("count") > 1).orderBy(F.desc("count"), "term")
-    vocabulary = [row["term"] for row in common.take(vocabulary_size)]
+    count = texts.count()
+    common = usage.where(F.col("count") > max(1, min_share * count))
+    vocabulary = [row["term"] for row in common.orderBy(F.desc("count"), "term").take(MAX_TERMS)]
     if not vocabulary:
         return empty_frame(reviews.sparkSession, _SCHEMA)
 
     vectors = CountVectorizerModel.from_vocabulary(vocabulary, TERMS, "features").transform(texts)
-    batch_share = min(1.0, max(MIN_PASSES / iterations, MIN_BATCH_REVIEWS / texts.count()))
+    batch_share = min(1.0, max(MIN_PASSES / iterations, MIN_BATCH_REVIEWS / count))
     model = LDA(
         k=topics, maxIter=iterations, subsamplingRate=batch_share, learningOffset=1.0, seed=seed
     ).fit(vectors)

@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame, rows_per_slice: int = ROWS_PER_SLICE)
     """Label the nodes of an undirected graph, given as rows ``(a, b)``, by component.
 
     Returns ``(node, parent)`` with the component's smallest node as the parent, for every node but
-    that one. Each node hooks on to its smallest neighbour, the resulting trees contract to their
+    that one. Each node hooks on to its smallest neighbour, the resulting trees shrink to their
     roots, and so on until the remaining edges fit one slice. Any two such steps at least halve the
     number of nodes.
     """
@@ -47,8 +47,8 @@ def connected_components(edges: DataFrame, rows_per_slice: int = ROWS_PER_SLICE)
         return materialize(_to_smallest_in_slice(links, 1))
     hooks = materialize(links.groupBy("node").agg(F.min("parent").alias("parent")))
     roots = materialize(find_roots(hooks, rows_per_slice))
-    contracted = _hop(_hop(links.toDF("a", "b"), "a", roots), "b", roots)
-    merged = connected_components(contracted, rows_per_slice)
+    shrunk = _hop(_hop(links.toDF("a", "b"), "a", roots), "b", roots)
+    merged = connected_components(shrunk, rows_per_slice)
     return materialize(merged.unionByName(_hop(roots, "parent", merged).drop("_moved")))
 
 

@@ -20,7 +20,7 @@ def medium(data_dir):
     return str(data_dir / "sf0.01")
 
 
-@pytest.mark.parametrize(("scale", "gain"), [("sf0.01", 0.05), ("sf0.1", 0.15)])
+@pytest.mark.parametrize(("scale", "gain"), [("sf0.01", 0.1), ("sf0.1", 0.2)])
 def test_ratings_from_text_beat_the_mean_on_later_reviews(spark, data_dir, warehouse, scale, gain):
     folder = str(data_dir / scale)
     valid = stated(connect(folder), "staged_reviews", "review_id, estrelas, year(data) >= 2025")
@@ -34,10 +34,12 @@ def test_ratings_from_text_beat_the_mean_on_later_reviews(spark, data_dir, wareh
     assert reported == pytest.approx((len(stars), error, baseline))
 
 
-def test_without_examples_every_text_gets_three_stars(spark):
+@pytest.mark.parametrize(("examples", "stars"), [([], 3.0), ([(4, [])], 4.0)])
+def test_with_nothing_to_learn_every_text_gets_the_usual_stars(spark, examples, stars):
     schema = "estrelas int, words array<string>"
-    model = ratings.train_rating_model(frame(spark, schema, []))
-    assert rows(ratings.predict_ratings(model, frame(spark, schema, [(5, ["bom"])]))) == [(5, 3.0)]
+    model = ratings.train_rating_model(frame(spark, schema, examples))
+    predicted = ratings.predict_ratings(model, frame(spark, schema, [(5, ["bom"])]))
+    assert rows(predicted) == [(5, stars)]
 
 
 def test_learned_polarities_agree_with_a_lexicon_they_never_saw(spark, data_dir):
