@@ -133,8 +133,8 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
 def _job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run one job on the source tables."""
     job = JOBS[options.name]
-    offered = {"warehouse_dir": options.warehouse, "as_of": options.as_of}
-    taken = offered.keys() & inspect.signature(job).parameters.keys()
+    offered = {"warehouse_dir": options.warehouse, "as_of": options.as_of, "cutoff": options.cutoff}
+    taken = (name for name in inspect.signature(job).parameters if offered.get(name))
     return job(spark, options.sources, **{name: offered[name] for name in taken})
 
 
@@ -214,4 +214,5 @@ def _parser() -> argparse.ArgumentParser:
     add = command("job", _job, "sources", "output", "as-of", **listing)
     add("name", choices=JOBS, metavar="NAME", help="one of the jobs below")
     add("--warehouse", help="where the job stores its tables, if they are to be kept")
+    add("--cutoff", type=date.fromisoformat, help="for models: learn from the rows before this day")
     return parser

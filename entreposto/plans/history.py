@@ -115,9 +115,10 @@ class DistrictHistory:
         warehouse, log = self.warehouse, Table(f"{self.history.name}_mudancas", _MOVE_SCHEMA)
         moves = materialize(reported_moves(edits, geography))
         customers = materialize(self._of(warehouse.read(self.current), moves))
-        first_timers = new_rows(customers, warehouse.read(log), "cliente_id")
-        entries = [self._of(moves, customers), _from_the_beginning(first_timers)]
-        warehouse.append(log, stack(entries))
+        logged = warehouse.read(log)
+        first_timers = new_rows(customers, logged, "cliente_id")
+        unheard_of = new_rows(self._of(moves, customers), logged, ["cliente_id", "alteracao_id"])
+        warehouse.append(log, stack([unheard_of, _from_the_beginning(first_timers)]))
 
         periods = materialize(_periods(_last_of_day(self._of(warehouse.read(log), customers))))
         closed = periods.where(F.col("data_fim").isNotNull())
