@@ -36,6 +36,11 @@ def day_first_date(text: Column) -> Column:
     return _rewritten_as_date(text, rf"\A{_PART}-{_PART}-{_YEAR}\z", "$3-$2-$1")
 
 
+def day_literal(day: date) -> Column:
+    """A date taken from the data as a constant. ``lit`` fails on years before 1000."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def week_start(day: Column | str) -> Column:
     """The Monday on or before ``day``."""
     return F.trunc(day, "week")

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entreposto.functions.dates import BEGINNING, readable_date
+from entreposto.functions.dates import BEGINNING, day_literal, readable_date
 from entreposto.jobs import AS_OF
 from entreposto.operators.frames import with_parsed
 from entreposto.operators.joins import new_rows
@@ -57,7 +57,7 @@ def sales_delta_extract(
     baskets = items.groupBy("venda_id").agg(in_order.alias("produtos"))
     return sales.join(baskets, "venda_id", "left").select(
         *sales.columns,
-        F.lit(delta.mark).alias("ultima_data"),
+        day_literal(delta.mark).alias("ultima_data"),
         F.coalesce("produtos", F.array()).alias("produtos"),
     )
 
@@ -71,7 +71,7 @@ def review_delta_extract(
     mark = high_water_mark(_loaded_a_week_before(with_parsed(raw, data=day), "data", as_of))
     warehouse.append(EXTRACTED_REVIEWS, Delta(mark, as_of).reviews(raw), str(as_of))
     staged = warehouse.read_batch(EXTRACTED_REVIEWS, str(as_of)).drop("chegada")
-    return staged.withColumns({"data": day, "ultima_data": F.lit(mark)})
+    return staged.withColumns({"data": day, "ultima_data": day_literal(mark)})
 
 
 def late_sales_backfill(
@@ -94,7 +94,8 @@ def late_sales_backfill(
     recent = sale_lines(delta.sales(sales), items_of(delta.sales(sales), items))
     missing = materialize(new_rows(recent, warehouse.read(SALE_LINES, delta.after), SALE_LINES.key))
     warehouse.append(SALE_LINES, missing)
-    return missing.select(*SALE_LINES.columns, (F.col("data") <= delta.mark).alias("atrasada"))
+    was_late = F.col("data") <= day_literal(delta.mark)
+    return missing.select(*SALE_LINES.columns, was_late.alias("atrasada"))
 
 
 def store_sale_items(

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from entreposto.concurrency import together
 from entreposto.filesystem import Folder
+from entreposto.functions.dates import day_literal
 from entreposto.operators.frames import empty_frame, stack
 from entreposto.operators.joins import new_rows
 from entreposto.operators.survivorship import last_per_key
@@ -96,7 +97,8 @@ class Warehouse:
         if upserts := [write for write in live if write.kind == _UPSERTED]:
             rows = _with_changes(rows, self._scan(table, upserts), table.key)
         if since is not None:
-            rows = rows.where((F.col(_YEAR) >= since.year) & (F.col(table.dated_by) >= since))
+            rows = rows.where(F.col(_YEAR) >= since.year)
+            rows = rows.where(F.col(table.dated_by) >= day_literal(since))
         return rows.selectExpr(*table.columns)
 
     def read_batch(self, table: Table, batch: str) -> DataFrame:

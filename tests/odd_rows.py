@@ -29,6 +29,7 @@ _PRODUCTS = [
 ]
 
 _SALES = [
+    (-2, date(202, 5, 5), Decimal("0.00"), -3, _EARLY),
     (-1, date(1899, 12, 31), Decimal("0.00"), -5, _EARLY),
     (0, date(1900, 1, 1), Decimal("-3.10"), -4, _EARLY),
     (900001, date(2025, 2, 28), Decimal("1.00"), -5, _EARLY),
