@@ -3,3 +3,10 @@
 Online sales, store exports and product reviews go in; a constellation of conformed dimensions,
 two fact tables and the reports on top of them come out.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Code that runs in tasks travels with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -5,8 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
@@ -14,6 +17,13 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def literal_frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A few given rows. They reach the JVM as Arrow, so no Python has to run on executors."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all ``frames``, matched by column name; absent columns are null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

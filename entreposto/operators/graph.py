@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from entreposto.operators.joins import lookup
-from entreposto.operators.slices import ROWS_PER_SLICE, slice_count, walk_slices
+from entreposto.operators.slices import ROWS_PER_SLICE, map_slices, slice_count
 from entreposto.scratch import materialize
 
 
@@ -52,6 +53,19 @@ def connected_components(edges: DataFrame, rows_per_slice: int = ROWS_PER_SLICE)
     return materialize(merged.unionByName(_hop(roots, "parent", merged).drop("_moved")))
 
 
+def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Union-find on arrays: connect each position in ``left`` with the one beside it in ``right``.
+
+    ``labels`` holds for each position the smallest that it is connected with, before and after.
+    """
+    while (apart := labels[left] != labels[right]).any():
+        left, right = left[apart], right[apart]
+        roots = labels[left], labels[right]
+        np.minimum.at(labels, np.maximum(*roots), np.minimum(*roots))
+        while ((jumped := labels[labels]) != labels).any():
+            labels[:] = jumped
+
+
 def _hop(rows: DataFrame, column: str, links: DataFrame) -> DataFrame:
     """Replace the node in ``column`` by its parent; ``_moved`` tells whether it had one."""
     parents = links.select(F.col("node").alias(column), F.col("parent").alias("_parent"))
@@ -60,21 +74,14 @@ def _hop(rows: DataFrame, column: str, links: DataFrame) -> DataFrame:
 
 
 def _to_smallest_in_slice(links: DataFrame, slices: int) -> DataFrame:
-    """Link each node to the smallest one that its slice's links connect it with, by union-find."""
-
-    def walk(links: Iterator[tuple]) -> list[tuple]:
-        parents = {}
-
-        def root(node: object) -> object:
-            while node in parents:
-                parents[node] = parents.get(parents[node], parents[node])
-                node = parents[node]
-            return node
+    """Link each node to the smallest one that its slice's links connect it with."""
+    links = links.select("node", "parent")
+    return map_slices(links, slices, _to_smallest, links.schema)
 
-        for ends in links:
-            low, high = sorted(map(root, ends))
-            if low != high:
-                parents[high] = low
-        return [(node, root(node)) for node in parents]
 
-    return walk_slices(links.select("node", "parent"), slices, walk, ["node", "parent"])
+def _to_smallest(links: pa.Table) -> pa.Table:
+    nodes = pa.chunked_array(links["node"].chunks + links["parent"].chunks).unique().sort()
+    labels = np.arange(len(nodes))
+    merge_labels(labels, *(pc.index_in(ends, nodes).to_numpy() for ends in links.columns))
+    linked = np.flatnonzero(labels != np.arange(len(nodes)))
+    return pa.table({"node": nodes.take(linked), "parent": nodes.take(labels[linked])})

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 ROWS_PER_SLICE = 500_000
 
@@ -21,6 +22,20 @@ def slice_count(rows: DataFrame, rows_per_slice: int) -> int:
     return max(1, math.ceil(rows.count() / rows_per_slice))
 
 
+def map_slices(
+    rows: DataFrame, slices: int, solve: Callable[[pa.Table], pa.Table], schema: StructType | str
+) -> DataFrame:
+    """Cut ``rows`` into ``slices`` by their first column, and give each, sorted, to ``solve``."""
+    order = rows.columns[0]
+
+    def solve_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            yield from solve(pa.Table.from_batches(held).sort_by(order)).to_batches()
+
+    dealt = rows.repartitionByRange(slices, order) if slices > 1 else rows.repartition(1)
+    return dealt.mapInArrow(solve_slice, schema)
+
+
 def walk_slices(rows: DataFrame, slices: int, walk: Walk, columns: Sequence[str]) -> DataFrame:
     """Cut ``rows`` into ``slices`` by their first column, and feed each to ``walk`` in that order.
 
