@@ -9,6 +9,8 @@ import numpy as np
 
 from entreposto.llm.block_max import BlockMaxIndex
 
+TALLY_SIZE = 3
+
 _NEWTON_STEPS = 30
 _RIDGE = 1e-2
 
@@ -35,11 +37,15 @@ class TermCounts(NamedTuple):
 
 
 class Ballot(NamedTuple):
-    """The nearest examples, their cosines, and the weights of the clean and the toxic ones."""
+    """The nearest examples, their cosines, and the ``tally`` that is calibrated.
+
+    That is the weight of the clean votes, that of the toxic ones, and the number of the text's
+    words on which they rest, since a cosine cannot tell one stray word from a tirade.
+    """
 
     examples: np.ndarray
     cosines: np.ndarray
-    votes: np.ndarray
+    tally: np.ndarray
 
 
 class Electorate:
@@ -56,35 +62,36 @@ class Electorate:
         """Each of the ``k`` examples nearest to a text votes with the square of its cosine."""
         weights = self._weigh(terms, counts)
         if not weights.any():
-            return Ballot(np.empty(0, np.int64), np.empty(0), np.zeros(2))
+            return Ballot(np.empty(0, np.int64), np.empty(0), np.zeros(TALLY_SIZE))
         examples, cosines = self._index.nearest(terms, weights / np.linalg.norm(weights), self._k)
-        return Ballot(examples, cosines, np.bincount(self._labels[examples], cosines**2, 2))
+        votes = np.bincount(self._labels[examples], cosines**2, 2)
+        return Ballot(examples, cosines, np.append(votes, counts[weights > 0].sum()))
 
     def _weigh(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
         return (1 + np.log(counts)) * self._idf[terms]
 
 
 class Calibration:
-    """A logistic curve over the clean and the toxic votes, with smoothed targets (Platt, 1999)."""
+    """A logistic curve over the logarithms of tallies, with smoothed targets (Platt, 1999)."""
 
-    def __init__(self, votes: np.ndarray, labels: np.ndarray) -> None:
+    def __init__(self, tallies: np.ndarray, labels: np.ndarray) -> None:
         clean, toxic = np.bincount(labels, minlength=2)
         targets = np.where(labels, (toxic + 1) / (toxic + 2), 1 / (clean + 2))
         # One more text without neighbours counts as clean, so that no evidence means no blame.
-        features, targets = self._features(np.vstack([votes, [0, 0]])), np.append(targets, 0)
-        self._slopes = np.zeros(3)
+        features, targets = self._features(np.pad(tallies, [(0, 1), (0, 0)])), np.append(targets, 0)
+        self._slopes, ridge = np.zeros(features.shape[1]), _RIDGE * np.eye(features.shape[1])
         for _ in range(_NEWTON_STEPS):
             fitted = self._logistic(features @ self._slopes)
-            gradient = features.T @ (fitted - targets) + _RIDGE * self._slopes
-            curvature = (features.T * (fitted * (1 - fitted))) @ features + _RIDGE * np.eye(3)
+            gradient = features.T @ (fitted - targets) + ridge @ self._slopes
+            curvature = (features.T * (fitted * (1 - fitted))) @ features + ridge
             self._slopes -= np.linalg.solve(curvature, gradient)
 
-    def probabilities(self, votes: np.ndarray) -> np.ndarray:
-        return self._logistic(self._features(votes) @ self._slopes)
+    def probabilities(self, tallies: np.ndarray) -> np.ndarray:
+        return self._logistic(self._features(tallies) @ self._slopes)
 
     @staticmethod
-    def _features(votes: np.ndarray) -> np.ndarray:
-        return np.column_stack([np.ones(len(votes)), np.log1p(votes)])
+    def _features(tallies: np.ndarray) -> np.ndarray:
+        return np.column_stack([np.ones(len(tallies)), np.log1p(tallies)])
 
     @staticmethod
     def _logistic(margins: np.ndarray) -> np.ndarray:

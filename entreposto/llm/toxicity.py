@@ -18,12 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entreposto.llm.columns import or_empty
-from entreposto.llm.neighbour_votes import Calibration, Electorate, TermCounts
+from entreposto.llm.neighbour_votes import TALLY_SIZE, Calibration, Electorate, TermCounts
 from entreposto.scratch import materialize
 
 FOLDS = 4
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
+_SHINGLE_WORDS, _SKETCH_HASHES = 5, 8
 _VOTER = pa.struct({"doc_id": pa.int64(), "cosine": pa.float64(), "toxic": pa.int32()})
 _SCORES = (
     "doc_id long, score double, evidence array<struct<doc_id: long, cosine: double, toxic: int>>"
@@ -58,9 +59,9 @@ def score_toxicity(
 
     A text without any telling word, null and empty ones included, has no evidence and gets the
     toxic share of such examples. Without labels every score is low. Labels other than 0 and 1, or
-    for no document, are ignored. Equal labelled texts are one example, which is toxic if any of
-    them is. Of equally near examples the smaller id votes. Repeated rows and null ids are each
-    scored, other columns are ignored, and no rows give no rows.
+    for no document, are ignored. Copies and near copies with the same label are one example. Of
+    equally near examples the smaller id votes. Repeated rows and null ids are each scored, other
+    columns are ignored, and no rows give no rows.
     """
     docs = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
     sample = _labelled_sample(docs, labels, settings.max_examples)
@@ -73,8 +74,8 @@ def score_toxicity(
     vocabulary = telling.toArrow().sort_by("term")
     terms = _words_among(vocabulary["term"].to_pylist())
     vectors = materialize(docs.select("doc_id", _words()).select("doc_id", terms.alias("terms")))
-    occurrences = sample.select("digest", F.explode(terms).alias("term"))
-    postings = occurrences.groupBy("digest", "term").count().toArrow()
+    occurrences = sample.select("example", F.explode(terms).alias("term"))
+    postings = occurrences.groupBy("example", "term").count().toArrow()
     idf = _inverse_frequencies(vectors, vocabulary["term"])
     scorer = _Scorer(examples, vocabulary, postings, idf, settings.neighbours)
     return vectors.mapInArrow(scorer.score, _SCORES)
@@ -100,14 +101,44 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> D
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_examples)
     )
+    labelled = docs.join(F.broadcast(chosen), "doc_id").select("*", _words())
     texts = materialize(
-        docs.join(F.broadcast(chosen), "doc_id")
-        .groupBy("text")
-        .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
-        .withColumn("digest", F.xxhash64("text"))
+        labelled.withColumns(
+            {
+                "digest": F.xxhash64("text"),
+                "example": F.monotonically_increasing_id(),
+                "sketch": _sketch(F.col("words")),
+            }
+        ).drop("words")
     )
     fold = F.pmod("digest", FOLDS).alias("fold")
-    return texts.select("doc_id", "digest", "toxic", fold, _words())
+    originals = texts.join(F.broadcast(_without_copies(texts)), "example")
+    return originals.select("example", "doc_id", "digest", "toxic", fold, _words())
+
+
+def _sketch(words: Column) -> Column:
+    """The smallest hashes of a text's shingles, most of which its near copies have too."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - _SHINGLE_WORDS + 1, F.lit(1)))
+    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, _SHINGLE_WORDS)))
+    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, _SKETCH_HASHES)
+
+
+def _without_copies(texts: DataFrame) -> DataFrame:
+    """Each ``example`` that is the first of its label with every adjacent pair of its sketch.
+
+    Many copies of one toxic text would otherwise make all its ordinary words look telling.
+    """
+    pairs = F.transform("sketch", lambda low, at: F.xxhash64(low, F.get("sketch", at + 1)))
+    holder = F.struct("doc_id", "digest", "example", F.size("sketch").alias("pairs"))
+    return (
+        texts.select(holder.alias("holder"), "toxic", F.explode(pairs).alias("pair"))
+        .groupBy("toxic", "pair")
+        .agg(F.min("holder").alias("holder"))
+        .groupBy("holder")
+        .count()
+        .where("count = holder.pairs")
+        .select("holder.example")
+    )
 
 
 def _telling_terms(sample: DataFrame, examples: pa.Table, settings: ToxicitySettings) -> DataFrame:
@@ -163,7 +194,7 @@ class _Scorer:
         self._vocabulary = vocabulary["term"]
         self._ids, self._labels = examples["doc_id"].to_numpy(), examples["toxic"].to_numpy()
         counted = TermCounts.of(
-            _places(postings["digest"], examples["digest"]),
+            _places(postings["example"], examples["example"]),
             _places(postings["term"], self._vocabulary),
             postings["count"].to_numpy(),
         )
@@ -173,23 +204,23 @@ class _Scorer:
             Electorate(counted.among(folds != fold), self._labels, idf * tells[:, fold], k)
             for fold in range(FOLDS + 1)
         )
-        votes = np.zeros((len(examples), 2))
+        tallies = np.zeros((len(examples), TALLY_SIZE))
         for example, terms, counts in counted.by_text():
-            votes[example] = without_fold[folds[example]].vote(terms, counts).votes
-        self._calibration = Calibration(votes, self._labels)
+            tallies[example] = without_fold[folds[example]].vote(terms, counts).tally
+        self._calibration = Calibration(tallies, self._labels)
 
     def score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             holders = batch["terms"].value_parent_indices().to_numpy()
             found = _places(batch["terms"].flatten(), self._vocabulary)
-            votes, evidence = np.zeros((len(batch), 2)), [[]] * len(batch)
+            tallies, evidence = np.zeros((len(batch), TALLY_SIZE)), [[]] * len(batch)
             for row, terms, counts in TermCounts.of(holders, found, np.ones_like(found)).by_text():
-                voters, cosines, votes[row] = self._electorate.vote(terms, counts)
+                voters, cosines, tallies[row] = self._electorate.vote(terms, counts)
                 evidence[row] = list(zip(self._ids[voters], cosines, self._labels[voters]))
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
-                    "score": self._calibration.probabilities(votes),
+                    "score": self._calibration.probabilities(tallies),
                     "evidence": pa.array(evidence, pa.list_(_VOTER)),
                 }
             )
