@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from entreposto.jobs import AS_OF
 from entreposto.learning import forecast, matching, ratings, segments, topics
 from entreposto.plans.customers import clean_records
-from entreposto.plans.reviews import review_words, valid_reviews, valid_terms
+from entreposto.plans.reviews import all_terms, review_words, valid_reviews, valid_terms
 from entreposto.plans.sold_units import online_items_by_category
 from entreposto.scratch import materialize
 from entreposto.sources.tables import Sources
@@ -55,7 +55,7 @@ def learned_polarity_lexicon(
 
 def learned_review_topics(spark: SparkSession, source_dir: str) -> DataFrame:
     """The themes of the reviews, each with its typical terms, share of reviews and mean stars."""
-    return topics.discover_topics(valid_terms(Sources.parquet(spark, source_dir)))
+    return topics.discover_topics(all_terms(Sources.parquet(spark, source_dir)))
 
 
 def learned_customer_segments(
@@ -89,7 +89,7 @@ def learned_customer_matching(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Propose a NIF for the customer records without usable keys; stores the learned rules."""
-    matcher = matching.Matcher(clean_records(Sources.parquet(spark, source_dir)))
+    matcher = matching.Matcher(clean_records(Sources.parquet(spark, source_dir), whole_names=True))
     warehouse = Warehouse(spark, warehouse_dir)
     warehouse.replace(matching.MATCH_RULES, matcher.rules())
     return matcher.propose(warehouse.read(matching.MATCH_RULES))

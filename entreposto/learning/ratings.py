@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, Normalizer, SQLTransformer
+from pyspark.ml.feature import HashingTF, Normalizer, SQLTransformer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +22,8 @@ LEARNED_LEXICON = Table(
 
 NEUTRAL_STARS = 3.0
 
-# The model knows the phrases found in this many reviews, and in this share of them.
-MIN_PHRASE_REVIEWS = 3
-MIN_PHRASE_SHARE = 1 / 20_000
-MAX_PHRASES = 2**18
+# Every phrase is hashed to one of this many features, so no vocabulary is kept and none is cut.
+HASHED_PHRASES = 2**18
 
 
 def _with_phrases(reviews: DataFrame) -> DataFrame:
@@ -47,13 +45,7 @@ def train_rating_model(reviews: DataFrame) -> PipelineModel:
         constant = f"SELECT *, DOUBLE({NEUTRAL_STARS}) AS prediction FROM __THIS__"
         return PipelineModel([SQLTransformer(statement=constant)])
     stages = [
-        CountVectorizer(
-            inputCol="phrases",
-            outputCol="present",
-            minDF=min(count, max(MIN_PHRASE_REVIEWS, MIN_PHRASE_SHARE * count)),
-            vocabSize=MAX_PHRASES,
-            binary=True,
-        ),
+        HashingTF(numFeatures=HASHED_PHRASES, binary=True, inputCol="phrases", outputCol="present"),
         Normalizer(inputCol="present", outputCol="features"),
         LinearRegression(
             labelCol="estrelas",

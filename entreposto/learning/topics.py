@@ -3,69 +3,58 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from entreposto.functions.text import label_list
-from entreposto.operators.frames import empty_frame
 from entreposto.operators.sentiment import TERMS
+from entreposto.operators.survivorship import top_per_group
 from entreposto.scratch import materialize
 
-_SCHEMA = "topico int, termos string, reviews bigint, quota double, estrelas_media double"
-
-# The online algorithm learns from a batch per iteration (Hoffman, Blei and Bach, 2010). Batches
-# add up to this many passes over all reviews, or more where they would otherwise be too small.
-MIN_PASSES = 3
-MIN_BATCH_REVIEWS = 4_000
-
-MAX_TERMS = 10_000
+# The theme of the reviews that have no terms.
+NO_THEME = 0
+# Every term is hashed to one of this many features, so no vocabulary is kept and none is cut.
+HASHED_TERMS = 2**14
 
 
 def discover_topics(
-    reviews: DataFrame,
-    topics: int = 8,
-    terms_shown: int = 8,
-    min_share: float = 0.005,
-    iterations: int = 20,
-    seed: int = 1,
+    reviews: DataFrame, topics: int = 8, terms_shown: int = 8, iterations: int = 20, seed: int = 1
 ) -> DataFrame:
     """A row per theme: its typical terms, and the number, share and mean stars of its reviews.
 
-    ``reviews`` have ``terms`` and ``estrelas``. The model knows the terms that over ``min_share``
-    of them use. A review belongs to its strongest theme, or to none if it has no such term.
+    ``reviews`` have ``terms`` and ``estrelas``, which may be null. Each belongs to its strongest
+    theme or, without any term, to :data:`NO_THEME`, so the rows add up to all reviews. Every
+    iteration learns from a batch as large as the table (Hoffman, Blei and Bach, 2010).
     """
     texts = materialize(reviews.select("estrelas", F.array_distinct(TERMS).alias(TERMS)))
-    usage = texts.select(F.explode(TERMS).alias("term")).groupBy("term").count()
-    count = texts.count()
-    common = usage.where(F.col("count") > max(1, min_share * count))
-    vocabulary = [row["term"] for row in common.orderBy(F.desc("count"), "term").take(MAX_TERMS)]
-    if not vocabulary:
-        return empty_frame(reviews.sparkSession, _SCHEMA)
-
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, TERMS, "features").transform(texts)
-    batch_share = min(1.0, max(MIN_PASSES / iterations, MIN_BATCH_REVIEWS / count))
-    model = LDA(
-        k=topics, maxIter=iterations, subsamplingRate=batch_share, learningOffset=1.0, seed=seed
-    ).fit(vectors)
-
-    weights = F.col("weights")
-    members = materialize(
-        model.transform(vectors)
-        .withColumn("weights", vector_to_array(F.col("topicDistribution")))
-        .groupBy(F.when(F.array_max(weights) > 0, F.array_position(weights, F.array_max(weights))))
-        .agg(F.count("*"), F.avg("estrelas"))
-        .toDF("topico", "reviews", "estrelas_media")
-    ).dropna(subset=["topico"])
-
-    spelled = F.split(F.lit(" ".join(vocabulary)), " ")
-    themes = model.describeTopics(terms_shown).select(
-        (F.col("topic") + 1).alias("topico"),
-        label_list(F.transform("termIndices", lambda index: spelled[index])).alias("termos"),
+    theme, has_terms = F.lit(NO_THEME), F.size(TERMS) > 0
+    if not texts.where(has_terms).isEmpty():
+        hashing = HashingTF(numFeatures=HASHED_TERMS, inputCol=TERMS, outputCol="features")
+        vectors = hashing.transform(texts)
+        lda = LDA(k=topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0, seed=seed)
+        texts = lda.fit(vectors.where(has_terms)).transform(vectors)
+        weights = vector_to_array(F.col("topicDistribution"))
+        theme = F.when(has_terms, F.array_position(weights, F.array_max(weights))).otherwise(theme)
+    members = materialize(texts.select(theme.cast("int").alias("topico"), "estrelas", TERMS))
+
+    figures = members.groupBy("topico").agg(
+        F.count("*").alias("reviews"),
+        (F.count("*") / members.count()).alias("quota"),
+        F.avg("estrelas").alias("estrelas_media"),
     )
-    size = F.coalesce("reviews", F.lit(0))
-    share = size / members.agg(F.sum("reviews")).scalar()
-    return themes.join(members, "topico", "left").select(
-        "topico", "termos", size.alias("reviews"), share.alias("quota"), "estrelas_media"
+    return figures.join(_typical_terms(members, terms_shown), "topico", "left").select(
+        "topico", label_list(F.col("termos")).alias("termos"), *figures.columns[1:]
     )
+
+
+def _typical_terms(members: DataFrame, count: int) -> DataFrame:
+    """Terms rank by their reviews in the theme, times the share of their reviews that is."""
+    mentions = members.select("topico", F.explode(TERMS).alias("term"))
+    usage = mentions.groupBy("topico", "term").count()
+    overall = F.sum("count").over(Window.partitionBy("term"))
+    scored = usage.withColumn("score", F.col("count") / overall * F.col("count"))
+    best = top_per_group(scored, ["topico"], [F.desc("score"), F.col("term")], count, "place")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    return best.groupBy("topico").agg(in_order.alias("termos"))

@@ -40,30 +40,36 @@ def both_channels(online: DataFrame, store: DataFrame, *columns: str) -> DataFra
     )
 
 
-def clean_records(sources: Sources) -> DataFrame:
-    """The cleaned customer records of both channels."""
-    online = clean_accounts(sources["clientes"], sources["geografia"])
-    store = clean_store_buyers(sources["vendas_fisicas"], sources["geografia"])
+def clean_records(sources: Sources, whole_names: bool = False) -> DataFrame:
+    """Both channels' cleaned records. Names are cut to fit the model, unless ``whole_names``."""
+    online = clean_accounts(sources["clientes"], sources["geografia"], whole_names)
+    store = clean_store_buyers(sources["vendas_fisicas"], sources["geografia"], whole_names)
     return both_channels(online, store, *online.drop("origem_id", "cliente_id_origem").columns)
 
 
-def clean_accounts(accounts: DataFrame, geography: DataFrame) -> DataFrame:
+def clean_accounts(
+    accounts: DataFrame, geography: DataFrame, whole_names: bool = False
+) -> DataFrame:
     """Online accounts as customer records, identified by ``origem_id``."""
+    name = null_if_in(F.col("nome"))
     return _records(
         repair_districts(accounts, geography),
         source_id="cliente_id",
-        name=null_if_in(F.col("nome")),
+        name=name if whole_names else clip(name),
         birth=F.col("data_nascimento"),
         gender=null_if_in(F.col("genero")),
     )
 
 
-def clean_store_buyers(store_sales: DataFrame, geography: DataFrame) -> DataFrame:
+def clean_store_buyers(
+    store_sales: DataFrame, geography: DataFrame, whole_names: bool = False
+) -> DataFrame:
     """The buyer of each store row as a customer record, identified by ``origem_id``."""
+    name = full_name(F.col("primeiro_nome"), F.col("ultimo_nome"))
     return _records(
         repair_districts(store_sales, geography),
         source_id="linha",
-        name=full_name(F.col("primeiro_nome"), F.col("ultimo_nome")),
+        name=name if whole_names else clip(name),
         birth=day_first_date(F.col("data_nascimento")),
         gender=null_if_in(F.col("genero"), ["", "nan"]),
     )
@@ -76,7 +82,7 @@ def _records(
     return rows.select(
         F.col(source_id).alias("origem_id"),
         F.col("cliente_id").alias("cliente_id_origem"),
-        clip(name).alias("nome"),
+        name.alias("nome"),
         clean_email(email).alias("email"),
         birth.alias("data_nascimento"),
         clean_nif(nif).alias("nif"),

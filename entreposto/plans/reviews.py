@@ -11,7 +11,7 @@ from entreposto.functions.lists import most_frequent
 from entreposto.functions.numbers import integer_part
 from entreposto.functions.text import emotion_label, label_list, words
 from entreposto.operators.frames import with_parsed
-from entreposto.operators.identity import EMAIL
+from entreposto.operators.identity import EMAIL, resolve_by_email
 from entreposto.operators.joins import lookup, with_match, within_range_of
 from entreposto.operators.numbering import number_rows
 from entreposto.operators.screening import Rejects, Screened, screen
@@ -20,6 +20,7 @@ from entreposto.plans.sales import Dimensions
 from entreposto.plans.zones import with_zone
 from entreposto.scratch import materialize
 from entreposto.sources.tables import Sources
+from entreposto.warehouse.keys import REVIEW, KeyStore
 from entreposto.warehouse.model import FEEDBACK_KEYS
 from entreposto.warehouse.store import Warehouse
 
@@ -79,6 +80,13 @@ def valid_terms(sources: Sources) -> DataFrame:
     return with_terms(tokenised, sources["stop_words"])
 
 
+def all_terms(sources: Sources) -> DataFrame:
+    """Every review's ``terms``, and its ``estrelas`` where the rating is valid."""
+    stars = F.when(F.col("_stars").between(1, 5), F.col("_stars")).cast("int")
+    rated = _typed(sources["reviews"]).withColumn("estrelas", stars)
+    return with_terms(review_words(rated, "estrelas"), sources["stop_words"])
+
+
 def scored_reviews(sources: Sources, *keep: str) -> DataFrame:
     """The valid reviews' ``keep`` columns and exact polarity."""
     tokenised = review_words(valid_reviews(sources["reviews"]), *keep)
@@ -133,6 +141,17 @@ def author_records(reviews: DataFrame) -> DataFrame:
     return keyed.select("review_id", EMAIL, "id_produto", "data", "rating")
 
 
+def with_authors(keys: KeyStore, reviews: DataFrame) -> DataFrame:
+    """Reviews as records with their author's ``sk``, by the email as it is registered now.
+
+    A review that was seen before may have been corrected since, or its email may have passed to
+    another customer, so the key on record for it does not count.
+    """
+    has_history = keys.has_seen(REVIEW)
+    authors = keys.assign(REVIEW, author_records(reviews), "review_id", resolve_by_email)
+    return lookup(authors.drop("sk"), keys.emails(), EMAIL) if has_history else authors
+
+
 def screen_for_facts(reviews: DataFrame, dimensions: Dimensions) -> Screened:
     """Screen reviews that carry their author's ``sk``. The zone is the merged customer's."""
     authors = with_zone(dimensions.customers, dimensions.zones).select(

@@ -6,7 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entreposto.operators.frames import stack
-from entreposto.operators.identity import EMAIL, NIF, Registry, Resolution, Resolver
+from entreposto.operators.identity import (
+    EMAIL,
+    NIF,
+    RESERVED,
+    Registry,
+    Resolution,
+    Resolver,
+    take_up_keys,
+)
 from entreposto.operators.joins import within_range_of
 from entreposto.scratch import materialize
 from entreposto.warehouse.model import Table
@@ -67,10 +75,13 @@ class KeyStore:
         """The stored registry; an empty one if nothing was saved yet."""
         return Registry(
             self._entries("nif").select(F.col("key_value").try_cast("bigint").alias(NIF), "sk"),
-            self._entries("email").select(F.col("key_value").alias(EMAIL), "sk"),
+            self.emails(),
             self.counter,
         )
 
+    def emails(self) -> DataFrame:
+        return self._entries("email").select(F.col("key_value").alias(EMAIL), "sk")
+
     def listing(self) -> DataFrame:
         """The stored registry as rows ``(key_type, key_value, sk)``, one of them the counter."""
         counter = self._entries("counter").groupBy(*REGISTRY.key).agg(F.max("sk").alias("sk"))
@@ -82,19 +93,32 @@ class KeyStore:
         return self._entries(kind).select(identifier, "sk", "via")
 
     def assign(self, kind: str, records: DataFrame, record_id: str, resolve: Resolver) -> DataFrame:
-        """Add ``sk`` and ``via`` to ``records``, resolving and saving only the new ones."""
-        seen = []
-        if self._warehouse.has_partition(REGISTRY, key_type=kind):
-            crosswalk = self.assigned(kind, record_id, dict(records.dtypes)[record_id])
-            nearby = crosswalk.where(within_range_of(records, record_id))
-            matched = materialize(records.join(nearby, record_id, "left"))
-            records = matched.where(F.isnull("sk")).drop("sk", "via")
-            if records.isEmpty():
-                return matched
-            seen.append(matched.where(F.isnotnull("sk")))
-        resolution = resolve(records, record_id, self.registry())
-        self.save(resolution, **{kind: resolution.rows.select(record_id, "sk", "via")})
-        return stack([*seen, resolution.rows])
+        """Add ``sk`` and ``via`` to ``records``, resolving and saving only the new ones.
+
+        A record for which a key was reserved takes it up, and its values are registered under it.
+        """
+
+        def resolved(rows: DataFrame, resolver: Resolver) -> DataFrame:
+            resolution = resolver(rows, record_id, self.registry())
+            self.save(resolution, **{kind: resolution.rows.select(record_id, "sk", "via")})
+            return resolution.rows
+
+        if not self.has_seen(kind):
+            return resolved(records, resolve)
+        crosswalk = self.assigned(kind, record_id, dict(records.dtypes)[record_id])
+        nearby = crosswalk.where(within_range_of(records, record_id))
+        matched = materialize(records.join(nearby, record_id, "left"))
+        is_new, is_awaited = F.isnull("sk"), (F.col("via") == RESERVED) & (NIF in records.columns)
+        any_new, any_awaited = matched.agg(F.bool_or(is_new), F.bool_or(is_awaited)).first()
+        parts = [matched.where(~is_new & ~is_awaited)]
+        if any_awaited:
+            parts.append(resolved(matched.where(is_awaited), take_up_keys))
+        if any_new:
+            parts.append(resolved(matched.where(is_new).drop("sk", "via"), resolve))
+        return stack(parts)
+
+    def has_seen(self, kind: str) -> bool:
+        return self._warehouse.has_partition(REGISTRY, key_type=kind)
 
     def save(self, resolution: Resolution, **assigned: DataFrame) -> None:
         """Store what was learned, the counter, and crosswalk rows ``(id, sk, via)`` by kind."""

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import os
 import shutil
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import duckdb
@@ -68,6 +68,16 @@ def shop_dir(data_dir: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
     return _write_tables(folder, data_dir / "sf0.001", small_shop.ROWS, keep_rows=False)
 
 
+@pytest.fixture
+def shop_with(shop_dir: str, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
+    """Writes the small shop with further rows, given by table, and returns its folder."""
+
+    def write(**rows: list) -> str:
+        return _write_tables(tmp_path_factory.mktemp("shop"), Path(shop_dir), rows, keep_rows=True)
+
+    return write
+
+
 @pytest.fixture(scope="session")
 def empty_dir(data_dir: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("empty")

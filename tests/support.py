@@ -8,12 +8,10 @@ from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
-import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from entreposto.operators.frames import literal_frame
 from entreposto.sources.schemas import SCHEMAS
 from entreposto.statements import statement
 from entreposto.warehouse.model import MODEL, Table
@@ -22,9 +20,7 @@ from entreposto.warehouse.store import Warehouse
 
 
 def frame(spark: SparkSession, schema: str, values: Iterable[tuple]) -> DataFrame:
-    fields = StructType.fromDDL(schema)
-    records = [dict(zip(fields.names, row, strict=True)) for row in values]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    return literal_frame(spark, schema, values)
 
 
 def ordered(values: Iterable[tuple]) -> list[tuple]:

@@ -12,6 +12,7 @@ from entreposto.learning import forecast, matching, ratings, segments, topics
 from entreposto.plans.customers import clean_records
 from entreposto.plans.sold_units import online_items_by_category
 from entreposto.sources.tables import Sources
+from tests.small_shop import ARRIVED
 from tests.support import connect, frame, rows, stated
 
 
@@ -42,6 +43,18 @@ def test_with_nothing_to_learn_every_text_gets_the_usual_stars(spark, examples,
     assert rows(predicted) == [(5, stars)]
 
 
+def test_predictions_depend_on_the_lower_cased_text_alone(spark, shop_with):
+    def predicted(rating):
+        texts = {"same": "bateria boa", "twin": "bateria boa", "upper": "BATERIA Boa", "z": "não"}
+        later = [(key, None, 10, "2025-3-1", text, rating, ARRIVED) for key, text in texts.items()]
+        predictions = models.learned_rating_from_text(spark, shop_with(reviews=later))
+        return [stars for _, stars in rows(predictions, "review_id", "previsto")]
+
+    same, twin, upper, other = first = predicted("1")
+    assert same == twin == upper != other
+    assert predicted("5") == first
+
+
 def test_learned_polarities_agree_with_a_lexicon_they_never_saw(spark, data_dir):
     lexicon = rows(models.learned_polarity_lexicon(spark, str(data_dir / "sf0.1")))
     assert all(reviews >= 5 and -1 <= learned <= 1 for _, reviews, _, learned in lexicon)
@@ -57,7 +70,18 @@ def test_topics_recover_planted_themes(spark):
     reviews = frame(spark, "estrelas int, terms array<string>", [*texts, (3, [])])
     found = rows(topics.discover_topics(reviews, topics=2, terms_shown=4))
     summaries = sorted((sorted(terms.split(", ")), *figures) for _, terms, *figures in found)
-    assert summaries == [(themes[1], 100, 0.25, 1.0), (themes[5], 300, 0.75, 5.0)]
+    assert summaries == [
+        (themes[1], 100, 100 / 401, 1.0),
+        (themes[5], 300, 300 / 401, 5.0),
+        (["n/a"], 1, 1 / 401, 3.0),
+    ]
+
+
+def test_themes_account_for_every_review(spark, source_dir, empty_dir, duck):
+    counts, shares = zip(*rows(models.learned_review_topics(spark, source_dir), "reviews", "quota"))
+    assert sum(counts) == len(duck.table("reviews")) and len(counts) > 2
+    assert sum(shares) == pytest.approx(1)
+    assert rows(models.learned_review_topics(spark, empty_dir)) == []
 
 
 def test_segments_are_compact_and_their_centres_stored(spark, medium, warehouse):
@@ -106,4 +130,16 @@ def test_matches_are_proposed_only_for_records_without_keys(spark, source_dir, d
     records = stated(duck, "customer_records", "fonte_id, origem_id, nif_key, email_key")
     keyless = {row[:2] for row in records if row[2:] == (None, None)}
     proposed = rows(models.learned_customer_matching(spark, source_dir), "fonte_id", "origem_id")
-    assert len(set(proposed)) == len(proposed) and set(proposed) <= keyless
+    assert 0 < len(set(proposed)) == len(proposed) and set(proposed) <= keyless
+
+
+def test_long_names_are_matched_on_their_real_surname(spark, shop_with):
+    given, born = "Maria da Conceição Albuquerque de Vasconcelos e Castro", date(1970, 1, 1)
+    people = [("Pinto", "501"), ("Rocha", "502")] * 20
+    people += [("Pinto", ""), ("Rocha", "")]
+    accounts = [
+        (number, f"{given} {surname}", nif, "", born, "F", "Faro", None, ARRIVED)
+        for number, (surname, nif) in enumerate(people, 100)
+    ]
+    proposed = models.learned_customer_matching(spark, shop_with(clientes=accounts))
+    assert rows(proposed, "origem_id", "nif") == [(140, 501), (141, 502)]
