@@ -2,60 +2,103 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entreposto.operators.frames import stack
+from entreposto.operators.graph import find_roots
 from entreposto.operators.joins import lookup
-from entreposto.operators.slices import ROWS_PER_SLICE, slice_count, walk_slices
-from entreposto.operators.survivorship import with_first_occurrence
+from entreposto.operators.slices import ROWS_PER_SLICE, map_slices, slice_count
 from entreposto.scratch import materialize
 
+# For each of a claim's keys, the order of its first claimant; null if nobody else claims it.
+_FIRSTS = ("_first_of_one", "_first_of_other")
+_FREE, _IN_DOUBT, _TAKEN = range(3)
+
 
 def first_claims(
     rows: DataFrame, keys: Sequence[str], order: str, rows_per_slice: int = ROWS_PER_SLICE
 ) -> DataFrame:
-    """The rows that win if each, in ``order``, takes its keys provided that all are still free.
+    """The rows that win if each, in ``order``, takes its two keys provided that both are free.
 
     A row that loses takes nothing, so whether a row wins can hang on a chain of earlier ones. Null
     keys are not claimed, and rows without any key are ignored. Returns ``order`` and ``keys``.
 
-    Repeats of a claim cannot win and are aggregated away. The rest is cut into slices by ``order``,
-    whatever the keys. Each pass finds the sure winners of every slice and removes their rivals,
-    which disposes of a hot key at once. Only chains that cross slices need a further pass.
+    Repeats of a claim cannot win, and claims without a rival win outright. The rest is cut into
+    slices by ``order``, whatever the keys. Each pass finds the sure winners of every slice, follows
+    plain chains across all slices by doubling, and removes the winners' rivals, which disposes of a
+    hot key at once. Only claims with several undecided rivals in earlier slices need a further
+    pass.
     """
     pending = rows.dropna(how="all", subset=list(keys))
-    pending = materialize(pending.groupBy(*keys).agg(F.min(order).alias(order)))
-    winners = []
-    while (slices := slice_count(pending, rows_per_slice)) > 1:
-        winners.append(materialize(_sure_winners(pending, keys, order, slices)))
+    pending = pending.groupBy(*keys).agg(F.min(order).alias(order))
+    has_rival, settled = F.coalesce(*_FIRSTS).isNotNull(), []
+    while True:
+        claims = materialize(_with_firsts(pending.select(order, *keys), keys, order))
+        contested = claims.where(has_rival)
+        slices = slice_count(contested, rows_per_slice)
+        winners = map_slices(contested, slices, _sure_winners, contested.schema)
+        if slices > 1:
+            winners = winners.union(_chain_winners(contested, order, rows_per_slice)).distinct()
+        winners = materialize(winners)
+        settled += [claims.where(~has_rival), winners]
+        if slices == 1:
+            return stack(settled).select(order, *keys)
+        pending = contested
         for key in keys:
-            pending = lookup(pending, winners[-1].select(key), key, "left_anti")
-        pending = materialize(pending)
-    return stack([*winners, materialize(_sure_winners(pending, keys, order, slices))])
+            pending = lookup(pending, winners.select(key), key, "left_anti")
 
 
-def _sure_winners(pending: DataFrame, keys: Sequence[str], order: str, slices: int) -> DataFrame:
-    """The claims that win whatever happens in earlier slices. That settles the whole first one."""
-    claims = pending.withColumn("_earliest", F.col(order))
-    if slices > 1:
-        for key in keys:
-            claims = with_first_occurrence(claims, key, order, "_rival")
-            claims = claims.withColumn("_earliest", F.least("_earliest", "_rival")).drop("_rival")
-
-    def walk(claims: Iterator[tuple]) -> Iterator[tuple]:
-        start, taken, in_doubt = None, set(), set()
-        for position, earliest_rival, *values in claims:
-            start = position if start is None else start
-            wanted = {(key, value) for key, value in enumerate(values) if value is not None}
-            if wanted & taken:
-                continue
-            if earliest_rival < start or wanted & in_doubt:
-                in_doubt |= wanted
-            else:
-                taken |= wanted
-                yield position, *values
-
-    return walk_slices(claims.select(order, "_earliest", *keys), slices, walk, [order, *keys])
+def _with_firsts(claims: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    marked = claims
+    for key, name in zip(keys, _FIRSTS, strict=True):
+        firsts = claims.groupBy(key).agg(F.min(order).alias(name), F.count("*").alias("_claims"))
+        marked = lookup(marked, firsts.where("_claims > 1").drop("_claims"), key)
+    return marked.select(order, *keys, *_FIRSTS)
+
+
+def _sure_winners(claims: pa.Table) -> pa.Table:
+    """The claims of a slice that win whatever happens in earlier slices."""
+    positions, slots, states = claims.column(0), [], []
+    for name in _FIRSTS:
+        firsts = pc.coalesce(claims[name], positions).to_numpy()
+        distinct, slot = np.unique(firsts, return_inverse=True)
+        slots.append((slot + len(states)).tolist())
+        states += np.where(distinct < positions[0].as_py(), _IN_DOUBT, _FREE).tolist()
+    wins = np.zeros(len(claims), bool)
+    for row, (one, other) in enumerate(zip(*slots)):
+        if (state := max(states[one], states[other])) != _TAKEN:
+            wins[row] = state == _FREE
+            states[one] = states[other] = _TAKEN if state == _FREE else _IN_DOUBT
+    return claims.filter(wins)
+
+
+def _chain_winners(claims: DataFrame, order: str, rows_per_slice: int) -> DataFrame:
+    """A claim with a single earlier rival wins exactly if that one loses, and the other way round.
+
+    Those equivalences between outcomes form a forest, whose roots pointer jumping finds.
+    """
+
+    def outcome(claim: str, loses: int) -> Column:
+        return F.col(claim).cast("decimal(19,0)") * 2 + loses
+
+    keys_wanted_before = sum(F.when(F.col(name) < F.col(order), 1).otherwise(0) for name in _FIRSTS)
+    seconds = stack(
+        claims.where(F.col(name) < F.col(order))
+        .groupBy(F.col(name).alias("_rival"))
+        .agg(F.min(order).alias(order), F.min_by(keys_wanted_before, order).alias("_keys"))
+        for name in _FIRSTS
+    )
+    equivalences = (
+        F.struct(outcome(order, loses).alias("node"), outcome("_rival", 1 - loses).alias("parent"))
+        for loses in (0, 1)
+    )
+    links = materialize(seconds.where("_keys = 1").select(F.inline(F.array(*equivalences))))
+    certain = claims.where(keys_wanted_before == 0).select(outcome(order, 0).alias("parent"))
+    follows = lookup(find_roots(links, rows_per_slice), certain, "parent", "left_semi")
+    return claims.join(follows, outcome(order, 0) == F.col("node"), "left_semi")

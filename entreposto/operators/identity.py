@@ -23,12 +23,14 @@ from entreposto.operators.frames import empty_frame, stack, with_parsed
 from entreposto.operators.graph import find_roots
 from entreposto.operators.joins import lookup
 from entreposto.operators.numbering import number_rows
-from entreposto.operators.sequences import link_rows
+from entreposto.operators.sequences import link_rows, order_blocks
 from entreposto.scratch import materialize
 
 NIF = "nif_key"
 EMAIL = "email_key"
 KEYS = (NIF, EMAIL)
+# The ``via`` of a key that waits for its record.
+RESERVED = "reserved"
 
 
 @dataclass(frozen=True)
@@ -118,13 +120,13 @@ def _links(records: DataFrame, order: str, registry: Registry) -> DataFrame:
     A record whose NIF is known *anchors* its email to that NIF's key. Later records with that
     email follow the latest anchor, or else the email's first record.
     """
-    position = F.col(order)
+    position, block = F.col(order), order_blocks(records, order)
     has_earlier = F.col("_back") < position
-    by_nif = link_rows(_with_registered(records.select(order, *KEYS), registry), NIF, order)
+    by_nif = link_rows(_with_registered(records.select(order, *KEYS), registry), NIF, order, block)
     anchor = F.when(_has("_nif_sk"), position).when(has_earlier, F.col("_back"))
     anchored = by_nif.withColumns({"_anchor": anchor, "_nif_known": anchor.isNotNull()})
     via = F.when(F.col("_nif_known"), "nif").when(has_earlier | _has("_email_sk"), "email")
-    return link_rows(anchored, EMAIL, order, "_anchor").select(
+    return link_rows(anchored, EMAIL, order, block, "_anchor").select(
         order,
         "_nif_sk",
         "_email_sk",
@@ -181,14 +183,25 @@ def resolve_by_email(records: DataFrame, order: str, registry: Registry) -> Reso
     )
 
 
-def resolve_as_new(records: DataFrame, order: str, registry: Registry) -> Resolution:
+def reserve_keys(records: DataFrame, order: str, registry: Registry) -> Resolution:
     """Give each record a fresh key, for customers of whom nothing but an id is known."""
     rows, counter = number_rows(records, [order], "sk", after=registry.counter)
     return Resolution(
-        rows.withColumn("via", F.lit("new")), Registry.empty(records.sparkSession, counter)
+        rows.withColumn("via", F.lit(RESERVED)), Registry.empty(records.sparkSession, counter)
     )
 
 
+def take_up_keys(records: DataFrame, order: str, registry: Registry) -> Resolution:
+    """Register the values of records that come with the ``sk`` that was reserved for them.
+
+    As when learning, a NIF stays with its first holder and an email passes to its latest.
+    """
+    nifs = records.where(_has(NIF)).groupBy(NIF).agg(F.min_by("sk", order).alias("sk"))
+    emails = records.where(_has(EMAIL)).groupBy(EMAIL).agg(F.max_by("sk", order).alias("sk"))
+    learned = Registry(nifs.join(registry.nifs, NIF, "left_anti"), emails, registry.counter)
+    return Resolution(records.withColumn("via", F.lit("new")), learned, replaces_emails=True)
+
+
 def _has(name: str) -> Column:
     return F.isnotnull(name)
 

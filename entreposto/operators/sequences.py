@@ -1,23 +1,39 @@
 """Looking along each key's rows without bringing a hot key into one task.
 
-A window over a whole key sorts all its rows in one task. Here ``order``, a unique sequence number,
-is cut into blocks of ``2 ** block_bits``. One window runs inside each key's block, and a second
-carries values from block to block over one or two rows of each.
+A window over a whole key sorts all its rows in one task. Here ``order``, an integer that is unique
+within a key, is cut into blocks. One window runs inside each key's ``block``, and a second carries
+values from block to block over one or two rows of each.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_BITS = 16
+BLOCK_ROWS = 1 << 16
+MAX_BLOCKS = 1 << 13
 
 
-def link_rows(
-    rows: DataFrame, key: str, order: str, *filled: str, block_bits: int = BLOCK_BITS
-) -> DataFrame:
+def order_blocks(rows: DataFrame, order: str, block_rows: int = BLOCK_ROWS) -> Column:
+    """A block number that rises with ``order``. Borders are quantiles, so ids may be sparse."""
+    blocks = min(MAX_BLOCKS, math.ceil(rows.count() / block_rows))
+    if blocks < 2:
+        return F.lit(0)
+    shares = F.expr(f"array({', '.join(f'{index / blocks}D' for index in range(1, blocks))})")
+    quantiles = rows.agg(F.percentile_approx(order, shares, 4 * blocks)).first()[0]
+    borders = F.from_json(F.lit(str(quantiles)), "array<bigint>")
+
+    def bisect(block: Column, step: Column) -> Column:
+        return block + F.when(F.get(borders, block + step - 1) < F.col(order), step).otherwise(0)
+
+    steps = [1 << bit for bit in reversed(range(blocks.bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), bisect)
+
+
+def link_rows(rows: DataFrame, key: str, order: str, block: Column, *filled: str) -> DataFrame:
     """Link the rows of each key by ``_back`` and ``_ahead``, which hold another row's ``order``.
 
     Following either at most twice leads to that end of the key's rows, and an end points to itself.
@@ -26,7 +42,7 @@ def link_rows(
     """
     position = F.col(order)
     is_alone = F.col(key).isNull()
-    block = F.when(is_alone, position).otherwise(F.shiftright(order, block_bits))
+    block = F.when(is_alone, position).otherwise(block)
     is_inside = (position > F.col("_back")) & (position < F.col("_ahead"))
     rows = rows.withColumns({"_back": position, "_ahead": position})
     # The second time, the first and last rows of all the key's blocks are in one window.
@@ -45,19 +61,19 @@ def link_rows(
 
 
 def with_latest_earlier(
-    rows: DataFrame, key: str, order: str, name: str, value: Column, block_bits: int = BLOCK_BITS
+    rows: DataFrame, key: str, order: str, block: Column, name: str, value: Column
 ) -> DataFrame:
     """Add ``name``: the last non-null ``value`` among earlier rows with the same, non-null key."""
     stamped = F.when(value.isNotNull(), F.struct(order, value.alias("value")))
-    rows = _with_earlier(rows, key, order, stamped, F.max, block_bits)
+    rows = _with_earlier(rows, key, order, block, stamped, F.max)
     return rows.withColumn(name, F.coalesce("_inside", "_before")["value"]).drop(*_PARTS)
 
 
 def with_earlier_total(
-    rows: DataFrame, key: str, order: str, name: str, value: Column, block_bits: int = BLOCK_BITS
+    rows: DataFrame, key: str, order: str, block: Column, name: str, value: Column
 ) -> DataFrame:
     """Add ``name``: the sum of ``value`` over earlier rows with the same, non-null key."""
-    rows = _with_earlier(rows, key, order, value, F.sum, block_bits)
+    rows = _with_earlier(rows, key, order, block, value, F.sum)
     inside, before = (F.coalesce(part, F.lit(0)) for part in _PARTS)
     return rows.withColumn(name, inside + before).drop(*_PARTS)
 
@@ -69,9 +85,9 @@ def _with_earlier(
     rows: DataFrame,
     key: str,
     order: str,
+    block: Column,
     value: Column,
     aggregate: Callable[[str], Column],
-    block_bits: int,
 ) -> DataFrame:
     """Aggregate ``value`` over earlier rows ``_inside`` each row's block, and ``_before`` it."""
 
@@ -79,7 +95,7 @@ def _with_earlier(
         window = Window.partitionBy(*partition).orderBy(by)
         return aggregate("_value").over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    blocks = rows.withColumns({"_block": F.shiftright(order, block_bits), "_value": value})
+    blocks = rows.withColumns({"_block": block, "_value": value})
     carried = (
         blocks.groupBy(key, "_block")
         .agg(aggregate("_value").alias("_value"))

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from entreposto.operators.identity import KEYS, resolve_as_new, resolve_learning, with_identity_keys
+from entreposto.operators.identity import KEYS, reserve_keys, resolve_learning, with_identity_keys
 from entreposto.operators.joins import lookup
-from entreposto.operators.sequences import with_latest_earlier
+from entreposto.operators.sequences import order_blocks, with_latest_earlier
 from entreposto.operators.survivorship import last_per_key
 from entreposto.scratch import materialize
 from entreposto.warehouse.keys import ACCOUNT, EDIT, SIGN_UP, KeyStore
@@ -23,7 +23,8 @@ def apply_account_edits(keys: KeyStore, accounts: DataFrame, edits: DataFrame) -
     would give an account without usable values a new key every time. The registry and the
     accounts' keys are updated. Returns each edit's ``sk``, ``via`` and ``sk_anterior``.
     """
-    compared = materialize(_compared_with_previous(keys, accounts, edits))
+    block = order_blocks(edits, _EDIT_ID)
+    compared = materialize(_compared_with_previous(keys, accounts, edits, block))
     unresolved = compared.where(F.col("_changed") & F.isnull("sk")).drop("sk", "via")
     resolution = resolve_learning(unresolved, _EDIT_ID, keys.registry())
     latest = last_per_key(resolution.rows, ["cliente_id"], F.col(_EDIT_ID))
@@ -35,8 +36,8 @@ def apply_account_edits(keys: KeyStore, accounts: DataFrame, edits: DataFrame) -
     keys.save(resolution, **crosswalks)
 
     outcomes = compared.where(~F.col("_changed") | F.isnotnull("sk")).unionByName(resolution.rows)
-    outcomes = with_latest_earlier(outcomes, "cliente_id", _EDIT_ID, "_earlier_sk", F.col("sk"))
-    previous = F.coalesce("_earlier_sk", "_sign_up.sk")
+    outcomes = with_latest_earlier(outcomes, "cliente_id", _EDIT_ID, block, "_last_sk", F.col("sk"))
+    previous = F.coalesce("_last_sk", "_sign_up.sk")
     return outcomes.select(
         _EDIT_ID,
         "cliente_id",
@@ -46,7 +47,9 @@ def apply_account_edits(keys: KeyStore, accounts: DataFrame, edits: DataFrame) -
     )
 
 
-def _compared_with_previous(keys: KeyStore, accounts: DataFrame, edits: DataFrame) -> DataFrame:
+def _compared_with_previous(
+    keys: KeyStore, accounts: DataFrame, edits: DataFrame, block: Column
+) -> DataFrame:
     """Each edit once: whether it ``_changed`` a value, and the ``sk`` that it already has.
 
     ``_sign_up`` is the account's crosswalk entry from before any edit.
@@ -54,7 +57,7 @@ def _compared_with_previous(keys: KeyStore, accounts: DataFrame, edits: DataFram
     values, entry = F.struct(*KEYS), F.struct("sk", "via")
     edits = with_identity_keys(edits.dropna(subset=["cliente_id"]))
     edits = edits.select(_EDIT_ID, "cliente_id", *KEYS).distinct()
-    edits = with_latest_earlier(edits, "cliente_id", _EDIT_ID, "_edited", values)
+    edits = with_latest_earlier(edits, "cliente_id", _EDIT_ID, block, "_edited", values)
 
     known = accounts.select(F.col("origem_id").alias("cliente_id"), values.alias("_original"))
     for kind in (ACCOUNT, SIGN_UP):
@@ -77,11 +80,11 @@ def add_stub_customers(keys: KeyStore, accounts: DataFrame, sales: DataFrame) ->
     """Reserve keys for the buyers in ``sales`` whom the ``accounts`` snapshot lacks.
 
     Returns each with their ``sk``, number of ``vendas`` and ``primeira_venda``. When the account
-    arrives, it takes up the reserved key.
+    arrives, it takes up the reserved key and registers its NIF and email under it.
     """
     buyers = sales.groupBy("cliente_id").agg(
         F.count("*").alias("vendas"), F.min("data_venda").alias("primeira_venda")
     )
     missing = buyers.join(accounts, "cliente_id", "left_anti")
-    stubs = keys.assign(ACCOUNT, missing, "cliente_id", resolve_as_new)
+    stubs = keys.assign(ACCOUNT, missing, "cliente_id", reserve_keys)
     return stubs.select("cliente_id", "sk", "vendas", "primeira_venda")

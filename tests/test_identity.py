@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from entreposto.jobs import identity as jobs
-from entreposto.operators import identity
-from entreposto.operators.claims import first_claims
+from entreposto.operators import claims, graph, identity
+from entreposto.operators.slices import map_slices
 from entreposto.warehouse.keys import ACCOUNT, KeyStore
 from tests.sequential import Ledger
 from tests.support import frame, ordered, rows
@@ -71,10 +71,29 @@ def test_resolver_equals_the_sequential_rules(spark, resolve, known):
 def test_claims_are_settled_across_slices(spark):
     records, ledger = tangled_records(seed=3, count=400), Ledger()
     winners = [row for row in records if ledger.resolve(*row[1:], always_learn=False)[1] == "new"]
-    found = first_claims(frame(spark, RECORD, records), identity.KEYS, "id", rows_per_slice=130)
+    found = claims.first_claims(frame(spark, RECORD, records), identity.KEYS, "id", 130)
     assert rows(found) == [row for row in winners if row[1:] != (None, None)]
 
 
+def test_a_chain_takes_logarithmic_passes_and_loners_stay_in_the_jvm(spark, monkeypatch):
+    sizes = []
+
+    def counting(table, *rest):
+        sizes.append(table.count())
+        return map_slices(table, *rest)
+
+    for module in (claims, graph):
+        monkeypatch.setattr(module, "map_slices", counting)
+    chain = [(step, step // 2, f"e{(step + 1) // 2}") for step in range(640)]
+    loners = [(at, at, None) for at in range(1000, 1500)]
+
+    found = claims.first_claims(frame(spark, RECORD, chain + loners), identity.KEYS, "id", 20)
+
+    assert rows(found) == chain[::2] + loners
+    # Taken one by one, the 32 slices would need 32 passes.
+    assert sizes[0] == len(chain) and len(sizes) <= 10
+
+
 def test_stored_keys_carry_over_and_records_are_resolved_once(spark, warehouse):
     first = [(1, 10, "a"), (2, 20, "b"), (3, None, None)]
     second = [*first, (4, 10, "b"), (5, None, None), (6, None, "b")]

@@ -68,15 +68,26 @@ def test_values_are_carried_across_blocks(spark, chance):
         expected.append((at, seen[key][-1] if seen[key] else None, sum(seen[key])))
         seen[key] += [] if value is None else [value]
     table, value = frame(spark, "at bigint, key string, value bigint", events), F.col("value")
-    table = sequences.with_latest_earlier(table, "key", "at", "latest", value, block_bits=2)
-    table = sequences.with_earlier_total(table, "key", "at", "total", value, block_bits=3)
+    block = sequences.order_blocks(table, "at", block_rows=4)
+    table = sequences.with_latest_earlier(table, "key", "at", block, "latest", value)
+    table = sequences.with_earlier_total(table, "key", "at", block, "total", value)
     assert rows(table, "at", "latest", "total") == expected
 
 
+def test_blocks_are_even_however_the_ids_are_spread(spark, chance):
+    ids = sorted([*range(1000), *(chance.getrandbits(64) - 2**63 for _ in range(1000))])
+    table = frame(spark, "at bigint", zip(ids))
+    numbered = rows(table.select("at", sequences.order_blocks(table, "at", block_rows=100)))
+    blocks = [block for _, block in numbered]
+    assert blocks == sorted(blocks)
+    assert len(set(blocks)) == 20 and max(Counter(blocks).values()) <= 150
+
+
 def test_links_lead_to_the_ends_of_their_key_in_two_steps(spark, chance):
     keys = {at: chance.choice(["a", "a", "b", None]) for at in range(-40, 200)}
     table = frame(spark, "at bigint, key string", keys.items())
-    linked = rows(sequences.link_rows(table, "key", "at", block_bits=4), "at", "_back", "_ahead")
+    block = sequences.order_blocks(table, "at", block_rows=16)
+    linked = rows(sequences.link_rows(table, "key", "at", block), "at", "_back", "_ahead")
     back, ahead = ({row[0]: row[side] for row in linked} for side in (1, 2))
     for at, key in keys.items():
         peers = [other for other in keys if keys[other] == key] if key else [at]
