@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,25 +11,26 @@ from pyspark.sql import functions as F
 from entreposto.operators.frames import with_parsed
 from entreposto.operators.joins import lookup
 from entreposto.operators.screening import Rejects, screen
-from entreposto.operators.sequences import with_earlier_total
+from entreposto.operators.sequences import BLOCK_ROWS, with_earlier_total
 from entreposto.scratch import materialize
 from entreposto.sources.files import FileNamer, number_lines, read_lines, scan_text
 
 UNREADABLE = "JSON: Ilegivel"
-MAX_WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
 _ENTITY = "ficheiros_reviews"
 _DOCUMENT = (
-    "struct<_id: variant, email: string, id_produto: variant, data: string, review: string, "
-    "rating: string>"
+    "struct<_id: string, `_id{}`: struct<`$oid`: string>, email: string, id_produto: variant, "
+    "data: string, review: string, rating: string>"
 )
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
-_END_MARKER = "the file ends here"
+# Random, so that no file can imitate it.
+_END_MARKER = uuid.uuid4().hex
 _BLANK = " \t\r\n"
+_OBJECT_IN_ID_FIELD = r'"(_id|id_produto)"(?=\s*:\s*\{)'
 _NUMBER_IN_TEXT_FIELD = (
     r'("(?:email|data|review|rating)"\s*:\s*)'
     r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
@@ -43,22 +45,14 @@ class Documents(NamedTuple):
 
 
 def read_review_arrays(
-    spark: SparkSession,
-    path: str,
-    name_of: FileNamer | None = None,
-    max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES,
+    spark: SparkSession, path: str, name_of: FileNamer | None = None
 ) -> Documents:
     """Read files that each hold one JSON array of objects. Any other file is rejected whole.
 
-    A file of up to ``max_whole_file_bytes`` is parsed in one go. A larger one is read by many
-    tasks and cut into its documents, whether it is laid out on one line or on many.
+    Files of every size are cut into their documents, whether they are laid out on one line or on
+    many, so a large one is read by many tasks. A leading byte-order mark is ignored.
     """
-    is_small = F.col("_size") <= max_whole_file_bytes
-    arrays = scan_text(spark, path, name_of, wholetext=True).where(is_small)
-    arrays = arrays.select("ficheiro", "texto")
-    large = scan_text(spark, path, name_of, lineSep="{").where(~is_small)
-    if not large.isEmpty():
-        arrays = arrays.unionByName(_one_array_per_document(number_lines(large)))
+    arrays = _one_array_per_document(number_lines(scan_text(spark, path, name_of, lineSep="{")))
     parsed = materialize(
         _with_documents(arrays, F.col("texto"))
         .select("ficheiro", "_readable", F.explode_outer("_documents").alias("_document"))
@@ -89,6 +83,8 @@ def _with_documents(rows: DataFrame, array: Column) -> DataFrame:
     """Add ``_documents`` and ``_readable``: whether ``array`` is a JSON array of objects."""
     # Quoted, a number keeps its spelling.
     text = F.regexp_replace(array, _NUMBER_IN_TEXT_FIELD, '$1"$2"')
+    # Under a name of its own, an object can be told from a string that looks like one.
+    text = F.regexp_replace(text, _OBJECT_IN_ID_FIELD, '"$1{}"')
     # The parser ignores what follows a complete value, so a marker has to be found right after it.
     wrapped = F.concat(F.lit('{"arrays":['), text, F.lit(f',[{{"data":"{_END_MARKER}"}}]]}}'))
     schema = f"arrays array<array<{_DOCUMENT}>>, corrupt string"
@@ -106,13 +102,9 @@ def _with_documents(rows: DataFrame, array: Column) -> DataFrame:
 
 
 def _review(document: Column) -> Column:
-    identifier, product = document["_id"], document["id_produto"]
-    plain_id = F.when(
-        ~F.schema_of_variant(identifier).startswith("OBJECT"), identifier.try_cast("string")
-    )
-    object_id = F.try_variant_get(identifier, "$['$oid']", "string")
+    product = document["id_produto"]
     review = F.struct(
-        F.coalesce(object_id, plain_id).alias("review_id"),
+        F.coalesce(document["_id{}"]["$oid"], document["_id"]).alias("review_id"),
         document["email"].alias("email"),
         F.when(F.schema_of_variant(product) == "BIGINT", product.try_cast("bigint")).alias(
             "id_produto"
@@ -133,7 +125,8 @@ def _one_array_per_document(pieces: DataFrame) -> DataFrame:
         return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(sign)))
 
     def running(rows: DataFrame, name: str, value: Column) -> DataFrame:
-        return materialize(with_earlier_total(rows, "ficheiro", "linha", name, value))
+        block = F.floor(F.col("linha") / BLOCK_ROWS)
+        return materialize(with_earlier_total(rows, "ficheiro", "linha", block, name, value))
 
     unescaped = F.regexp_replace("texto", r"(?s)\\.", "")
     pieces = running(pieces, "_quotes", occurrences(unescaped, '"'))

@@ -22,7 +22,7 @@ def scan_text(
 ) -> DataFrame:
     """The UTF-8 text in a file, or in all files under a folder. A missing path is an error.
 
-    Rows have ``ficheiro`` and ``texto``, and tell the file's ``_size`` and their ``_split`` of it.
+    Rows have ``ficheiro`` and ``texto``, and tell which ``_split`` of the file they are from.
     """
     depth = re.sub(_SCHEME_AND_HOST, "", Folder(spark, path).path).rstrip("/").count("/")
     pattern = rf"{_SCHEME_AND_HOST}(?:/[^/]+){{{depth}}}/(.*)"
@@ -32,7 +32,6 @@ def scan_text(
     return spark.read.text(path, recursiveFileLookup=True, **options).select(
         (name_of(relative) if name_of else relative).alias("ficheiro"),
         F.col("value").alias("texto"),
-        F.col("_metadata.file_size").alias("_size"),
         F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split"),
     )
 

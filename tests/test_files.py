@@ -99,6 +99,8 @@ READABLE = {
     ),
     "long.json": json.dumps([{"_id": "t", "review": TRICKY_TEXT}] * 80, indent=1),
     "none.json": " [ ] ",
+    "marked.json": '\ufeff[{"_id": "m"}]',
+    "repeated.json": '[{"_id": {"$oid": "x", "$oid": "r"}, "id_produto": {"a": 1, "a": 2}}]',
 }
 UNREADABLE = {
     "cut.json": '[{"_id": "x"}, {"_id": "y',
@@ -111,18 +113,21 @@ UNREADABLE = {
     "no_comma.json": '[{"_id": "x"} {"_id": "y"}]',
     "twice.json": '[{"_id": "x"}] [{"_id": "y"}]',
     "smuggled.json": '[{"_id": "x"}], "more": []',
+    "imitation.json": '[{"_id":"b"}],[{"data":"the file ends here"}]',
     "quotes.json": "[{'_id': 'x'}]",
     "blank.json": "\n",
 }
 
 
-@pytest.mark.parametrize("max_whole_file_bytes", [10**6, 0])
-def test_review_arrays_read_the_same_whole_or_in_pieces(spark, deliver, max_whole_file_bytes):
+@pytest.mark.parametrize("splits", [{}, SMALL_SPLITS])
+def test_review_arrays_read_the_same_in_one_task_or_many(spark, deliver, splits):
     folder = deliver(READABLE | UNREADABLE)
-    with configured(spark, SMALL_SPLITS):
-        documents = read_review_arrays(spark, folder, max_whole_file_bytes=max_whole_file_bytes)
+    with configured(spark, splits):
+        documents = read_review_arrays(spark, folder)
     assert rows(documents.reviews) == ordered(
         [
+            ("marked.json", "m", None, None, None, None, None),
+            ("repeated.json", "r", None, None, None, None, None),
             ("typed.json", "a", None, 7, None, None, "4.50"),
             ("typed.json", "b", None, None, None, None, " 5"),
             *[("typed.json", name, None, None, None, None, None) for name in (None, "c", "c")],
