@@ -2,11 +2,23 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
 from entreposto.operators.districts import UNKNOWN
-from entreposto.sources.schemas import STORE_FIELDS
+from entreposto.sources.schemas import SCHEMAS, STORE_FIELDS
+
+
+def plain_name(column: str) -> str:
+    """A column's name cleaned like a file's heading: ``N.I.F. Cliente`` gives ``nif_cliente``."""
+    decomposed = unicodedata.normalize("NFD", column.strip().lower())
+    unaccented = "".join(sign for sign in decomposed if not unicodedata.combining(sign))
+    return unaccented.translate(str.maketrans(" -", "__", "."))
 
 
 @dataclass(frozen=True)
@@ -22,8 +34,8 @@ class Field:
         return self.name, *self.aliases
 
     def among(self, columns: Iterable[str]) -> str | None:
-        """The one of a table's ``columns`` that holds this field, in whatever case."""
-        spellings = {column.lower(): column for column in columns}
+        """The one of a table's ``columns`` that holds this field, however it is spelt."""
+        spellings = {plain_name(column): column for column in reversed(list(columns))}
         return next((spellings[name] for name in self.names if name in spellings), None)
 
 
@@ -55,3 +67,26 @@ SALE_COLUMNS = (
 ITEM_COLUMNS = (Field("id"), Field("venda_id"), Field("produto_id"))
 
 STORE_COLUMNS = tuple(Field(name) for name in STORE_FIELDS)
+
+SHOP_TABLES = {
+    "clientes": CUSTOMER_COLUMNS,
+    "produtos": PRODUCT_COLUMNS,
+    "vendas": SALE_COLUMNS,
+    "venda_produto": ITEM_COLUMNS,
+}
+# No default can stand in for these columns of the shop.
+_REQUIRED = {"id", "cliente_id", "produto_id", "venda_id", "data_venda"}
+
+
+def as_declared(rows: DataFrame, table: str) -> DataFrame:
+    """One of the shop's tables in its declared form, under whichever names it has its columns."""
+    fields = {field.name: field for field in SHOP_TABLES[table]}
+    columns = []
+    for declared in StructType.fromDDL(SCHEMAS[table]):
+        wanted = fields.get(declared.name, Field(declared.name))
+        found = wanted.among(rows.columns)
+        if not found and wanted.name in _REQUIRED:
+            raise ValueError(f"Table {table} has none of the columns {', '.join(wanted.names)}")
+        value = F.col(f"`{found}`") if found else F.lit(wanted.if_absent)
+        columns.append(value.cast(declared.dataType).alias(wanted.name))
+    return rows.select(*columns)

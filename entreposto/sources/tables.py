@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from entreposto.filesystem import Folder
 from entreposto.scratch import materialize
+from entreposto.sources.columns import SHOP_TABLES, as_declared
 from entreposto.sources.schemas import SCHEMAS
 
 # Tables that cost far more to parse than to shuffle, and how much of one is worth a task.
@@ -76,7 +77,10 @@ class Sources:
 
 def _read_parquet(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A text table in too few files to occupy the cores is spread by its id, others never move."""
-    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    path = f"{folder}/{name}.parquet"
+    if name in SHOP_TABLES:
+        return as_declared(spark.read.parquet(path), name)
+    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
     if name not in _TEXT_TABLES:
         return rows
     stored = Folder(spark, folder).measure(f"{name}.parquet")
