@@ -46,7 +46,7 @@ def customer_district_history(
     sources, warehouse = Sources.parquet(spark, source_dir), Warehouse(spark, warehouse_dir)
     warehouse.insert_new(CUSTOMERS, Constellation(sources, warehouse).customers)
     edits, geography = sources["clientes_alteracoes"], sources["geografia"]
-    history.track_customer_districts(warehouse, edits, geography)
+    history.track_customer_districts(warehouse, sources["clientes"], edits, geography)
     return history.DistrictHistory(warehouse).periods()
 
 

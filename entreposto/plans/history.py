@@ -5,6 +5,7 @@ One table holds each customer's current district, and a second the closed period
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -28,10 +29,12 @@ ACCOUNT_HISTORY = Table(
     "contas_historico", model.CUSTOMER_HISTORY.schema, key=model.CUSTOMER_HISTORY.key
 )
 
+# ``conta`` is the account that reported the move, where a customer can have several.
 _MOVE_SCHEMA = (
-    "cliente_id bigint, data_inicio date, alterado_em timestamp_ntz, alteracao_id bigint, "
-    "distrito string"
+    "cliente_id bigint, conta bigint, data_inicio date, alterado_em timestamp_ntz, "
+    "alteracao_id bigint, distrito string"
 )
+_REPORT_KEY = ("cliente_id", "conta", "data_inicio")
 
 
 def starting_districts(accounts: DataFrame, geography: DataFrame) -> DataFrame:
@@ -112,30 +115,35 @@ class DistrictHistory:
 
     def apply(self, edits: DataFrame, geography: DataFrame) -> None:
         """Take in edits whose ``cliente_id`` is that of ``current``; others are ignored."""
+        self.record(reported_moves(edits, geography), _periods)
+
+    def record(self, moves: DataFrame, periods_of: Callable[[DataFrame], DataFrame]) -> None:
+        """Log ``moves``, and store the periods that follow from the movers' whole logs."""
         warehouse, log = self.warehouse, Table(f"{self.history.name}_mudancas", _MOVE_SCHEMA)
-        moves = materialize(reported_moves(edits, geography))
-        customers = materialize(self._of(warehouse.read(self.current), moves))
-        logged = warehouse.read(log)
-        first_timers = new_rows(customers, logged, "cliente_id")
-        unheard_of = new_rows(self._of(moves, customers), logged, ["cliente_id", "alteracao_id"])
-        warehouse.append(log, stack([unheard_of, _from_the_beginning(first_timers)]))
-
-        periods = materialize(_periods(_last_of_day(self._of(warehouse.read(log), customers))))
+        moves = materialize(moves)
+        customers = self._of(warehouse.read(self.current), moves)
+        logged = self._of(warehouse.read(log), moves).withColumn("_logged", F.lit(True))
+        # The current district stands for the first only until the log has one.
+        reports = stack([logged, self._of(moves, customers), _from_the_beginning(customers)])
+        recency = F.struct("alterado_em", "alteracao_id", "_logged")
+        timeline = materialize(last_per_key(reports, _REPORT_KEY, recency))
+
+        periods = periods_of(timeline)
         closed = periods.where(F.col("data_fim").isNotNull())
-        stored = self._of(warehouse.read(self.history), customers)
-        now = periods.where(F.col("data_fim").isNull()).select("cliente_id", "distrito")
-        moved = new_rows(now, customers, ["cliente_id", "distrito"])
-        together(
-            warehouse.spark,
-            lambda: warehouse.upsert(
-                self.history,
-                new_rows(closed, stored, self.history.columns),
-                remove=new_rows(stored, closed, self.history.key),
-            ),
-            lambda: warehouse.upsert(
-                self.current, customers.drop("distrito").join(moved, "cliente_id")
-            ),
-        )
+        stored = self._of(warehouse.read(self.history), moves)
+        now = periods.where(F.col("data_fim").isNull()).selectExpr("cliente_id", "distrito AS _now")
+        moved = customers.join(now, "cliente_id").where("_now IS DISTINCT FROM distrito")
+
+        def update_history() -> None:
+            undone = new_rows(stored, closed, self.history.key)
+            changed = new_rows(closed, stored, self.history.columns)
+            warehouse.upsert(self.history, changed, remove=undone)
+
+        def update_current() -> None:
+            warehouse.append(log, timeline.where(F.isnull("_logged")))
+            warehouse.upsert(self.current, moved.withColumn("distrito", F.col("_now")))
+
+        together(warehouse.spark, update_history, update_current)
 
     def periods(self) -> DataFrame:
         """The stored periods of both tables; ``atual`` marks the current, open one."""
@@ -151,11 +159,25 @@ class DistrictHistory:
         return rows.join(customers, "cliente_id", "left_semi")
 
 
-def track_customer_districts(warehouse: Warehouse, edits: DataFrame, geography: DataFrame) -> None:
+def track_customer_districts(
+    warehouse: Warehouse, accounts: DataFrame, edits: DataFrame, geography: DataFrame
+) -> None:
     """Apply account edits to a loaded warehouse's customer dimension and its history.
 
-    A customer with several accounts moves whenever any of them reports a new district.
+    A customer with several ``accounts`` moves whenever one of them changes its own district. An
+    edit that keeps its account's district moves nobody, wherever the other accounts are.
     """
-    keys = KeyStore(warehouse).assigned(ACCOUNT, "cliente_id")
-    by_customer = lookup(edits, keys, "cliente_id", "inner").withColumn("cliente_id", F.col("sk"))
-    DistrictHistory(warehouse).apply(by_customer, geography)
+    moves = reported_moves(edits, geography)
+    sign_ups = starting_districts(accounts, geography).join(moves, "cliente_id", "left_semi")
+    keys = KeyStore(warehouse).assigned(ACCOUNT, "cliente_id").drop("via")
+    reports = lookup(stack([moves, _from_the_beginning(sign_ups)]), keys, "cliente_id", "inner")
+    by_customer = reports.withColumnsRenamed({"cliente_id": "conta", "sk": "cliente_id"})
+    DistrictHistory(warehouse).record(by_customer, _periods_across_accounts)
+
+
+def _periods_across_accounts(timeline: DataFrame) -> DataFrame:
+    of_account = Window.partitionBy("cliente_id", "conta").orderBy("data_inicio")
+    compared = timeline.withColumn("_before", F.lag("distrito").over(of_account))
+    is_edit, is_start = F.isnotnull("alteracao_id"), F.isnull("conta")
+    is_change = is_edit & ~F.col("distrito").eqNullSafe(F.col("_before"))
+    return _periods(_last_of_day(compared.where(is_start | is_change)))
