@@ -9,6 +9,8 @@ from entreposto.functions.strings import SPACE
 
 LABEL_SEPARATOR = ", "
 NOT_AVAILABLE = "n/a"
+# The labels of a polarity below 0, the milder first.
+NEGATIVE_EMOTIONS = ("Tristeza", "Raiva, Deceção")
 
 _KEPT = rf"\p{{L}}\p{{Nl}}\p{{No}}_{SPACE}"
 # Nearly all text consists of these, and passing over them is quicker than asking for their class.
@@ -38,6 +40,6 @@ def emotion_label(polarity: Column) -> Column:
         F.when(polarity > 0.5, "Felicidade, Entusiasmo")
         .when(polarity > 0, "Satisfação")
         .when(polarity == 0, "Neutro")
-        .when(polarity >= -0.5, "Tristeza")
-        .when(polarity < -0.5, "Raiva, Deceção")
+        .when(polarity >= -0.5, NEGATIVE_EMOTIONS[0])
+        .when(polarity < -0.5, NEGATIVE_EMOTIONS[1])
     )

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entreposto.functions.text import LABEL_SEPARATOR, NOT_AVAILABLE
+from entreposto.functions.text import LABEL_SEPARATOR, NEGATIVE_EMOTIONS, NOT_AVAILABLE
 from entreposto.marts import reviews, sales
 from entreposto.operators.frames import stack
 from entreposto.operators.joins import lookup
@@ -16,6 +16,9 @@ from entreposto.operators.sentiment import TERMS
 from entreposto.warehouse import model
 from entreposto.warehouse.model import ReadTable
 
+# Holds money and counts exactly, and shares and means to ten places.
+_FIGURE = "decimal(38,10)"
+
 
 @dataclass(frozen=True)
 class Dashboard:
@@ -46,8 +49,9 @@ def _terms(read: ReadTable) -> DataFrame:
 
 
 def _emotions(read: ReadTable) -> DataFrame:
-    negative = read(model.REVIEWS).where(F.col("polaridade") < 0)
-    labelled = negative.join(read(model.FEEDBACK), "feedback_id")
+    """Goes by the label, since a slightly negative polarity is stored as 0.00."""
+    negative = read(model.FEEDBACK).where(F.col("top3emocoes").isin(*NEGATIVE_EMOTIONS))
+    labelled = read(model.REVIEWS).join(negative, "feedback_id")
     return reviews.emotion_shares(labelled, F.col("top3emocoes"))
 
 
@@ -71,7 +75,7 @@ def all_figures(read: ReadTable) -> DataFrame:
     def figures(name: str, dashboard: Dashboard) -> DataFrame:
         rows = dashboard.build(read)
         group = F.concat_ws(" / ", *(F.col(column).cast("string") for column in dashboard.by))
-        measures = (F.col(column).cast("double") for column in rows.drop(*dashboard.by).columns)
+        measures = (F.col(column).cast(_FIGURE) for column in rows.drop(*dashboard.by).columns)
         labelled = rows.select(F.lit(name).alias("painel"), group.alias("grupo"), *measures)
         return labelled.unpivot(["painel", "grupo"], None, "medida", "valor")
 

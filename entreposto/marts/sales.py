@@ -28,15 +28,27 @@ def fact_revenue() -> Column:
 
 
 def _measures(facts: DataFrame, group: str) -> DataFrame:
-    """Revenue, units, distinct sales and distinct customers. Facts are reduced to sales first."""
-    sales = facts.groupBy(group, "fonte_id", "venda_id", "cliente_id").agg(
-        F.sum(fact_revenue()).alias("receita"), F.sum("quantidade").alias("unidades")
+    """Revenue, units, distinct sales and distinct customers.
+
+    A fact is filed once under its sale and once under its customer, and both shrink to a row each
+    before the one wide shuffle.
+    """
+    filed = facts.select(
+        group,
+        F.stack(
+            F.lit(2),
+            *(F.col("fonte_id"), F.col("venda_id"), fact_revenue(), F.col("quantidade")),
+            *(F.lit(None), F.col("cliente_id"), F.lit(None), F.lit(None)),
+        ).alias("channel", "key", "receita", "unidades"),
+    )
+    entries = filed.groupBy(group, "channel", "key").agg(
+        F.sum("receita").alias("receita"), F.sum("unidades").alias("unidades")
     )
-    return sales.groupBy(group).agg(
+    return entries.groupBy(group).agg(
         total("receita").alias("receita"),
         F.sum("unidades").alias("unidades"),
-        F.count_distinct("fonte_id", "venda_id").alias("vendas"),
-        F.count_distinct("cliente_id").alias("clientes"),
+        F.count("channel").alias("vendas"),
+        F.count_if(F.isnull("channel")).alias("clientes"),
     )
 
 

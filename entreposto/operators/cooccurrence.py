@@ -28,10 +28,14 @@ def frequent_pairs(members: DataFrame, min_count: int, tile_size: int = TILE_SIZ
     largest_first = [F.desc("count"), F.col("basket")]
     sat_out = materialize(top_per_group(in_large, ["item"], largest_first, min_count - 1, "rank"))
 
-    small = lookup(members, in_large.select("basket").distinct(), "basket", "left_anti")
-    tiled = _tiled(in_large.join(sat_out, ["basket", "item"], "left_anti").drop("count"), tile_size)
+    def with_skips(rows: DataFrame) -> DataFrame:
+        skips = sat_out.groupBy("item").agg(F.max("rank").alias("skips"))
+        return lookup(rows.select("basket", "item"), skips, "item").fillna({"skips": 0})
+
+    small = with_skips(lookup(members, in_large.select("basket").distinct(), "basket", "left_anti"))
+    tiled = _tiled(with_skips(in_large.join(sat_out, ["basket", "item"], "left_anti")), tile_size)
     whole = small.withColumns({"tile": F.lit(0), "partner": F.lit(0)})
-    met = _count_pairs(whole.unionByName(tiled))
+    met = _count_pairs(whole.unionByName(tiled), min_count)
     completed = _add_sat_out(met, sat_out, in_large, min_count)
     return completed.where(F.col("together") >= min_count)
 
@@ -42,27 +46,33 @@ def _tiled(members: DataFrame, tile_size: int) -> DataFrame:
     return lookup(members, members.groupBy("basket").count(), "basket", "inner").select(
         "basket",
         "item",
+        "skips",
         F.pmod(F.hash("item"), tiles).alias("tile"),
         F.explode(F.sequence(F.lit(0), tiles - 1)).alias("partner"),
     )
 
 
-def _count_pairs(members: DataFrame) -> DataFrame:
+def _count_pairs(members: DataFrame, min_count: int) -> DataFrame:
+    """How often pairs ``met``, for those that the baskets they sat out could still make frequent.
+
+    An item with fewer ``skips`` than it is allowed has only that many large baskets to share.
+    """
     low, high = F.least("tile", "partner"), F.greatest("tile", "partner")
 
     def items_of(tile: Column) -> Column:
-        return F.collect_list(F.when(F.col("tile") == tile, F.col("item")))
+        return F.collect_list(F.when(F.col("tile") == tile, F.struct("item", "skips")))
 
     pairings = members.groupBy("basket", low.alias("low"), high.alias("high")).agg(
         items_of(low).alias("left"), items_of(high).alias("right")
     )
-    one, other = F.col("one"), F.col("other")
+    one, other = F.col("one.item"), F.col("other.item")
     return (
         pairings.withColumn("one", F.explode("left"))
         .withColumn("other", F.explode("right"))
         .where((F.col("low") != F.col("high")) | (one < other))
         .groupBy(F.least(one, other).alias("item_a"), F.greatest(one, other).alias("item_b"))
-        .agg(F.count("*").alias("met"))
+        .agg(F.count("*").alias("met"), F.max(F.least("one.skips", "other.skips")).alias("skips"))
+        .where(F.col("met") + F.col("skips") >= min_count)
     )
 
 

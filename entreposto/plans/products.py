@@ -8,15 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from entreposto.functions.lists import element_text, list_elements
-from entreposto.functions.numbers import PRICE, integer_part
+from entreposto.functions.numbers import PRICE
 from entreposto.functions.strings import clip, null_if_in
-from entreposto.operators.frames import with_parsed
 from entreposto.operators.joins import lookup
 from entreposto.operators.screening import REASON, Rejects, Screened, screen
 from entreposto.operators.survivorship import first_present, prefer
 from entreposto.plans import store_items
 from entreposto.plans.store_items import REJECTED_SALE
+from entreposto.scratch import materialize
 from entreposto.sources.schemas import STORE_LISTS
 
 # What the dimension shows for a missing value.
@@ -33,6 +32,7 @@ _LABELS = {
     "categoria": "produto_categoria",
     "subcategoria": "produto_subcategoria",
 }
+_STORE_PLACEHOLDERS = ("", "nan")
 _PLACE = "linha", "posicao"
 
 _ENTITY = "dim_produto_csv"
@@ -83,8 +83,9 @@ def store_catalogue(store_sales: DataFrame) -> StoreCatalogue:
     rows = store_items.screen_lists(store_sales, STORE_LISTS)
     units = store_items.unfold(rows, ["linha"], STORE_LISTS).rows
     units = units.withColumnRenamed("produtos_nome", "produto_nome")
+    labels = _labels(_STORE_PLACEHOLDERS)
     items = screen(
-        units.select(*_PLACE, "produto_id", *_labels(["", "nan"]), "preco", REASON, REJECTED_SALE),
+        units.select(*_PLACE, "produto_id", *labels, "preco", REASON, REJECTED_SALE),
         {_WITHOUT_ID: F.isnull("produto_id")},
     )
     place = F.struct(*_PLACE)
@@ -98,17 +99,21 @@ def store_catalogue(store_sales: DataFrame) -> StoreCatalogue:
     return StoreCatalogue(screen(entries, {_INCOMPLETE: incomplete}).materialized())
 
 
-def store_only_products(store_sales: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The products of :func:`store_catalogue` that ``catalogue`` lacks, at a fraction of its cost.
+def sale_prices(catalogue: DataFrame, store_sales: DataFrame) -> DataFrame:
+    """The dimension's ``produto_id`` and ``preco``, which is all that facts need of it.
 
-    Only the list of ids is read of all sales, and the other five of those that name such a product.
+    Items are reduced to a price per product before any shuffle, and no label is carried along.
     """
-    ids = list_elements(F.col("produtos_id"))
-    elements = store_sales.select("linha", F.explode_outer(ids).alias("id"))
-    sold = with_parsed(elements, produto_id=integer_part(element_text(F.col("id"))))
-    unlisted = lookup(sold.dropna(), catalogue, "produto_id", "left_anti")
-    products = store_catalogue(store_sales.join(unlisted, "linha", "left_semi")).products
-    return products.join(catalogue, "produto_id", "left_anti")
+    lists = (*store_items.SALE_LISTS, "produtos_nome")
+    rows = store_items.screen_lists(store_sales, STORE_LISTS)
+    items = store_items.unfold(rows, ["linha"], lists).accepted.dropna(subset=["produto_id"])
+    is_named = null_if_in(F.col("produtos_nome"), _STORE_PLACEHOLDERS).isNotNull()
+    in_store = items.groupBy("produto_id").agg(
+        first_present("preco", F.struct(*_PLACE)), F.bool_or(is_named).alias("_named")
+    )
+    complete = in_store.where(F.col("_named") & F.isnotnull("preco")).drop("_named")
+    listed = online_products(catalogue).select("produto_id", "preco")
+    return materialize(prefer(listed, complete, "produto_id"))
 
 
 def conformed_products(catalogue: DataFrame, store_products: DataFrame) -> DataFrame:

@@ -160,8 +160,8 @@ def screen_store_sales(
 ) -> StoreSales:
     """Store sales at the price paid, in the zone that each row names.
 
-    ``cards`` is the crosswalk of store cards. Customer and zone are looked up once per row,
-    before the lists are unfolded.
+    ``cards`` is the crosswalk of store cards. It grows with the customers, so it is joined only
+    once the lists are unfolded, and they never pass through a shuffle.
     """
     customers = dimensions.customers.select(F.col("cliente_id").alias("sk"))
     card_holders = lookup(cards, customers, "sk", "left_semi").select(
@@ -173,12 +173,10 @@ def screen_store_sales(
         .withColumn("distrito", F.col("_written"))
         .select(*rows.columns, F.col("zona_id").alias("_zone"))
     )
-    units = store_items.unfold(
-        Screened(lookup(placed, card_holders, "cliente_id")),
-        ["linha", "vendas_id", "data", "cliente_id", "distrito", "_day", "_customer", "_zone"],
-    )
+    kept = ["linha", "vendas_id", "data", "cliente_id", "distrito", "_day", "_zone"]
+    units = lookup(store_items.unfold(Screened(placed), kept).rows, card_holders, "cliente_id")
     screened = screen(
-        with_match(units.rows, dimensions.products, "produto_id", "_is_product"),
+        with_match(units, dimensions.products, "produto_id", "_is_product"),
         {
             "CSV: Cliente inexistente na Dimensao": F.isnull("_customer"),
             "CSV: Distrito invalido": F.isnull("_zone"),
