@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,6 +33,23 @@ def readable_date(text: Column) -> Column:
     return _rewritten_as_date(text, rf"(?s)\A{SPACE}*+{day}(?:[ T].*|{SPACE}*)\z", "$1$7-$2$6-$3$4")
 
 
+def names_month_between(text: Column, first: date, last: date) -> Column:
+    """True at least wherever :func:`readable_date` finds a day from ``first`` to ``last``.
+
+    Every readable layout has the month next to the year. Looking for those few characters is a
+    filter that Parquet, by its dictionaries, and databases can apply at the source. Over more than
+    a year it would spare too little, and is simply true.
+    """
+    months = range(12 * first.year + first.month - 1, 12 * last.year + last.month)
+    if not 0 < len(months) <= 12:
+        return F.lit(True)
+    spellings = set()
+    for year, month in ((f"{index // 12:04}", index % 12 + 1) for index in months):
+        spellings |= {f"{year}-{month}-", f"{year}-{month:02}-"}
+        spellings |= {f"{month}-{year}", f"{month}/{year}"}
+    return reduce(or_, map(text.contains, sorted(spellings)))
+
+
 def day_first_date(text: Column) -> Column:
     """A real day written exactly as day-month-year, else null."""
     return _rewritten_as_date(text, rf"\A{_PART}-{_PART}-{_YEAR}\z", "$3-$2-$1")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entreposto.concurrency import together
+from entreposto.operators.joins import new_rows
 from entreposto.plans import load, sales
 from entreposto.plans.constellation import Constellation
 from entreposto.sources.tables import Sources
@@ -62,7 +63,7 @@ def fact_reviews(
     """Review facts with customer, zone, feedback key, polarity and stars."""
     warehouse = Warehouse(spark, warehouse_dir)
     star = Constellation(Sources.parquet(spark, source_dir), warehouse)
-    facts = load.new_review_facts(warehouse, star.review_facts)
+    facts = new_rows(star.review_facts, warehouse.read(model.REVIEWS), "feedback_id")
     together(
         spark,
         lambda: warehouse.append(model.REVIEWS, facts),

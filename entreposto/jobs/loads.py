@@ -1,4 +1,4 @@
-"""Jobs that load the whole warehouse. Each returns control totals of the stored tables."""
+"""Jobs that load the whole warehouse and then report on it."""
 
 from __future__ import annotations
 
@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from entreposto.jobs import AS_OF
 from entreposto.marts.dashboards import all_figures
 from entreposto.operators.frames import stack
-from entreposto.plans.accounting import source_status, table_totals
+from entreposto.plans.accounting import table_totals
+from entreposto.plans.gaps import missing_rows, source_status
 from entreposto.plans.load import has_store_history, retry_rejects, run_load
 from entreposto.sources.tables import Sources
-from entreposto.warehouse.model import MODEL
+from entreposto.warehouse.model import MODEL, SALES
+from entreposto.warehouse.quarantine import read_exported
 from entreposto.warehouse.store import Warehouse
 
 
@@ -26,6 +28,11 @@ def _loaded(
     return warehouse
 
 
+def _load_days(as_of: date, runs: int) -> dict[int, date]:
+    """The days of the last weekly loads, by their number from 1."""
+    return {number: as_of - timedelta(weeks=runs - number) for number in range(1, runs + 1)}
+
+
 def _added_by(warehouse: Warehouse, step: Callable[[], None]) -> DataFrame:
     before = {table: warehouse.versions(table) for table in MODEL}
     step()
@@ -51,12 +58,43 @@ def incremental_load(
     """Replay the last weekly loads, each on what had arrived by then; totals of what each added."""
     sources, warehouse = Sources.parquet(spark, source_dir), Warehouse(spark, warehouse_dir)
 
-    def run(number: int) -> DataFrame:
-        day = as_of - timedelta(weeks=runs - number)
+    def run(number: int, day: date) -> DataFrame:
         added = _added_by(warehouse, lambda: run_load(sources.arrived_before(day), warehouse, day))
         return added.select(F.lit(number).alias("execucao"), "*")
 
-    return stack([run(number) for number in range(1, runs + 1)])
+    return stack([run(*load) for load in _load_days(as_of, runs).items()])
+
+
+def run_reject_files(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    as_of: date = AS_OF,
+    runs: int = 2,
+) -> DataFrame:
+    """Replay the last weekly loads, each leaving its rejects as CSV; those files, read back."""
+    sources, warehouse = Sources.parquet(spark, source_dir), Warehouse(spark, warehouse_dir)
+    folder, days = warehouse.folder / "rejeicoes", _load_days(as_of, runs)
+    for day in days.values():
+        run_load(sources.arrived_before(day), warehouse, day, reject_folder=folder)
+    return stack(
+        read_exported(spark, f"{folder}/{day}").select(F.lit(number).alias("execucao"), "*")
+        for number, day in days.items()
+    )
+
+
+def warehouse_gap_audit(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Every online item and review that the warehouse lacks: rejected, still to come, or missed.
+
+    An empty warehouse is first given the last two weekly loads; any other is left as it is.
+    """
+    sources, warehouse = Sources.parquet(spark, source_dir), Warehouse(spark, warehouse_dir)
+    if not warehouse.batches(SALES):
+        for day in _load_days(as_of, runs=2).values():
+            run_load(sources.arrived_before(day), warehouse, day)
+    return missing_rows(sources, warehouse)
 
 
 def load_restart(
@@ -95,7 +133,7 @@ def load_status(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Bring the warehouse up to date; per source its facts, mark and rows in quarantine."""
-    return source_status(_loaded(spark, source_dir, warehouse_dir, as_of).read)
+    return source_status(_loaded(spark, source_dir, warehouse_dir, as_of))
 
 
 def warehouse_dashboards(

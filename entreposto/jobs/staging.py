@@ -68,7 +68,13 @@ def review_delta_extract(
     """Stage the reviews dated after last week's mark and before ``as_of``."""
     raw, warehouse = Sources.parquet(spark, source_dir)["reviews"], Warehouse(spark, warehouse_dir)
     day = readable_date(F.col("data"))
-    mark = high_water_mark(_loaded_a_week_before(with_parsed(raw, data=day), "data", as_of))
+
+    def mark_among(reviews: DataFrame) -> date:
+        return high_water_mark(_loaded_a_week_before(with_parsed(reviews, data=day), "data", as_of))
+
+    # The mark nearly always lies in the last few weeks, and those can be read alone.
+    mark = mark_among(Delta(as_of - timedelta(weeks=4), as_of).reviews(raw))
+    mark = mark_among(raw) if mark == BEGINNING else mark
     warehouse.append(EXTRACTED_REVIEWS, Delta(mark, as_of).reviews(raw), str(as_of))
     staged = warehouse.read_batch(EXTRACTED_REVIEWS, str(as_of)).drop("chegada")
     return staged.withColumns({"data": day, "ultima_data": day_literal(mark)})

@@ -3,28 +3,37 @@
 from __future__ import annotations
 
 import re
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 from entreposto.filesystem import Folder
 
+# What Spark takes spark.local.dir to be when it is not set.
+_SPARK_LOCAL_DIR = "/tmp"
+
 _steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only one machine may go without it."""
+    """The folder named by ``spark.checkpoint.dir``, or else another that Spark's settings name.
+
+    A session without separate executors has Spark's own scratch folder. A cluster has its warehouse
+    folder, unless that is a local one, which its executors would each have a copy of.
+    """
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
+    if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return configured
-    if re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
-        return tempfile.gettempdir()
+    if re.fullmatch(r"local(\[.*\])?", context.master):
+        return spark.conf.get("spark.local.dir", _SPARK_LOCAL_DIR).split(",")[0]
+    tables = spark.conf.get("spark.sql.warehouse.dir", "")
+    if urlparse(tables).scheme not in ("", "file") or context.master.startswith("local-cluster"):
+        return tables
     raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
 
 

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from entreposto.concurrency import together
-from entreposto.operators.frames import stack
-from entreposto.operators.joins import new_rows
+from entreposto.filesystem import Folder
+from entreposto.operators.frames import empty_frame, stack
+from entreposto.operators.joins import new_rows, within_range_of
 from entreposto.operators.screening import REASON, ROW_LABEL, Rejects
+from entreposto.scratch import materialize
 from entreposto.warehouse.model import Table
 from entreposto.warehouse.store import Warehouse
 
@@ -40,12 +42,9 @@ def _timestamp(moment: datetime | None) -> Column:
     return F.lit((moment or datetime.now()).isoformat()).cast("timestamp_ntz")
 
 
-def quarantine(warehouse: Warehouse, *rejects: Rejects, at: datetime | None = None) -> None:
-    """Record rejects in the quarantine table, each row's own columns as JSON in ``registo``.
-
-    A row that is already there for the same reason is not recorded again. ``at`` defaults to now.
-    """
-    rows = stack(
+def reject_records(*rejects: Rejects, at: datetime | None = None) -> DataFrame:
+    """Rejects as rows of the quarantine, each one's own columns as JSON in ``registo``."""
+    return stack(
         reject.rows.select(
             F.lit(reject.entity).alias("entidade"),
             REASON,
@@ -54,15 +53,20 @@ def quarantine(warehouse: Warehouse, *rejects: Rejects, at: datetime | None = No
         )
         for reject in rejects
     ).withColumn("data_rejeicao", _timestamp(at))
-    entities = [reject.entity for reject in rejects]
-    recorded = warehouse.read(QUARANTINE).where(F.col("entidade").isin(entities))
-    warehouse.append(QUARANTINE, new_rows(rows, recorded, QUARANTINE.key))
 
 
-def quarantined(warehouse: Warehouse, entity: str, source: DataFrame, identifier: str) -> DataFrame:
-    """The rows of ``source`` that are on record as rejects of ``entity``."""
-    labels = warehouse.read(QUARANTINE).where(F.col("entidade") == entity).select(ROW_LABEL)
-    return source.join(labels, F.col(identifier).cast("string") == F.col(ROW_LABEL), "left_semi")
+def quarantine(warehouse: Warehouse, *rejects: Rejects, at: datetime | None = None) -> None:
+    """Record rejects in the quarantine table, stamped with ``at`` or else with the present.
+
+    A row that is already there for the same reason is not recorded again. To tell, only the stored
+    rejects within the range of the new ones' labels are read.
+    """
+    rows, entities = reject_records(*rejects, at=at), {reject.entity for reject in rejects}
+    if any(warehouse.has_partition(QUARANTINE, entidade=entity) for entity in entities):
+        rows = materialize(rows)
+        is_near = F.col("entidade").isin(entities) & within_range_of(rows, ROW_LABEL)
+        rows = new_rows(rows, warehouse.read(QUARANTINE).where(is_near), QUARANTINE.key)
+    warehouse.append(QUARANTINE, rows)
 
 
 def export_csv(
@@ -94,3 +98,18 @@ def export_csv(
         )
 
     return dict(zip(by_entity, together(spark, *(partial(export, name) for name in by_entity))))
+
+
+def read_exported(spark: SparkSession, folder: str) -> DataFrame:
+    """The entity, reason, label and time of every row that :func:`export_csv` left in a folder."""
+    entities = {path.split("/")[0] for path in Folder(spark, folder).glob("*/pasta=*")}
+    files = (
+        spark.read.options(**_CSV_OPTIONS)
+        .csv(f"{folder}/{entity}", multiLine=True, mode="FAILFAST", nullValue="\0")
+        .withColumns(
+            {"entidade": F.lit(entity), "data_rejeicao": F.to_timestamp_ntz("data_rejeicao")}
+        )
+        for entity in sorted(entities)
+    )
+    parts = empty_frame(spark, QUARANTINE.schema), *files
+    return stack(rows.select(*QUARANTINE.key, "data_rejeicao") for rows in parts)

@@ -10,12 +10,13 @@ from __future__ import annotations
 import logging
 import re
 import threading
+import uuid
 from collections.abc import Callable, Collection
 from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entreposto.concurrency import together
@@ -31,12 +32,17 @@ log = logging.getLogger(__name__)
 
 _APPENDED, _UPSERTED, _REPLACED = "_DONE_APPEND", "_DONE_UPSERT", "_DONE_REPLACE"
 _VERSION, _YEAR, _REMOVED = "versao", "ano", "removido"
-_UNNAMED = "avulso"
+_UNNAMED, _CATCH_UP = "avulso", "repescagem"
 
 # Readers apply a table's upserts on the fly. After this many, it is compacted.
 MAX_OPEN_UPSERTS = 16
 
 
+def catch_up_batch(day: date) -> str:
+    """A new name for a batch of stray rows, which say nothing of how far their source is loaded."""
+    return f"{_CATCH_UP}.{day}.{uuid.uuid4().hex[:8]}"
+
+
 class _Write(NamedTuple):
     version: int
     batch: str
@@ -124,11 +130,18 @@ class Warehouse:
     def latest_date(self, table: Table, before: date, **partition: object) -> date | None:
         """The last date ``before`` a day in one partition of a dated table, from its last year.
 
-        The bound keeps a row that is dated in the future from passing for the table's mark.
+        The bound keeps a row that is dated in the future from passing for the table's mark. Nor do
+        the batches of :func:`catch_up_batch` count.
         """
         years = set(map(_number, self._subfolders(table, {**partition, _YEAR: "[1-9]*"})))
+        loads = [
+            write
+            for write in self._writes(table)
+            if write.kind == _APPENDED and not write.batch.startswith(_CATCH_UP)
+        ]
         for year in sorted((year for year in years if year <= before.year), reverse=True):
-            rows = self.read(table, since=date(year, 1, 1)).where(F.col(table.dated_by) < before)
+            rows = self._scan(table, loads).where(F.col(_YEAR) == year)
+            rows = rows.where(F.col(table.dated_by) < before)
             for name, value in partition.items():
                 rows = rows.where(F.col(name) == value)
             if latest := rows.agg(F.max(table.dated_by)).first()[0]:
@@ -149,11 +162,17 @@ class Warehouse:
         written = self._scan(table, [write] if write else []).selectExpr(*table.columns)
         return Pending(written, partial(self._commit, table, write))
 
-    def insert_new(self, table: Table, rows: DataFrame, batch: str | None = None) -> None:
-        """Add the rows whose key is not stored yet. Stored rows never change."""
+    def insert_new(
+        self, table: Table, rows: DataFrame, batch: str | None = None, near: Column | None = None
+    ) -> None:
+        """Add the rows whose key is not stored yet. Stored rows never change.
+
+        ``near`` is a condition that all the keys of ``rows`` meet; other stored rows are not read.
+        """
         with self._turn(table):
             if self.batches(table):
-                rows = new_rows(rows, self.read(table), table.key)
+                stored = self.read(table)
+                rows = new_rows(rows, stored if near is None else stored.where(near), table.key)
             self.append(table, rows, batch)
 
     def upsert(

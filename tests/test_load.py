@@ -1,22 +1,24 @@
 """The load from end to end, on a shop whose results were worked out by hand."""
 
+import re
 from datetime import date
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from entreposto.jobs import facts, loads
+from entreposto.jobs import facts, identity, loads
 from entreposto.plans.constraints import ConstraintError
-from entreposto.plans.load import Loader, run_load
+from entreposto.plans.gaps import missing_rows, source_status
+from entreposto.plans.load import Loader, retry_rejects, run_load
 from entreposto.sources.schemas import SCHEMAS
 from entreposto.sources.tables import Sources
-from entreposto.warehouse import model
+from entreposto.warehouse import model, store
 from entreposto.warehouse.keys import KeyStore
-from entreposto.warehouse.quarantine import QUARANTINE
+from entreposto.warehouse.quarantine import QUARANTINE, read_exported
 from entreposto.warehouse.store import Warehouse
 from tests.small_shop import ARRIVED, AS_OF
-from tests.support import contents, frame, rows
+from tests.support import contents, frame, plan_of, rows
 
 NEXT_WEEK = date(2024, 2, 8)
 
@@ -90,14 +92,21 @@ def test_status_and_dashboards(spark, shop_dir, loaded):
     ]
     figures = {row[:3]: row[3] for row in rows(loads.warehouse_dashboards(*arguments))}
     expected = {
-        ("zonas", "Braga", "receita"): 1076.79,
+        ("zonas", "Braga", "receita"): Decimal("1076.79"),
         ("idades", "25-34", "clientes"): 2,
         ("canais", "2024-01-01", "venda_media_loja"): 21,
         ("termos", "PC / bateria", "reviews"): 1,
         ("emocoes", "Tristeza", "quota"): 1,
-        ("sentimento", "2024-01-01", "polaridade_media"): 0.175,
+        ("sentimento", "2024-01-01", "polaridade_media"): Decimal("0.175"),
     }
-    assert {key: figures[key] for key in expected} == pytest.approx(expected)
+    assert {key: figures[key] for key in expected} == expected
+
+
+def test_a_slightly_negative_review_counts_as_negative(spark, shop_with):
+    lexicon = [("meh", Decimal("-0.01"), None, False, None), ("ok", Decimal(0), None, False, None)]
+    review = ("r5", "ana@example.com", 10, "2024-01-20", "meh ok ok", "3", ARRIVED)
+    folder = shop_with(polarity_lexicon=lexicon, reviews=[review])
+    assert ("emocoes", "Tristeza", "reviews", 2) in rows(loads.warehouse_dashboards(spark, folder))
 
 
 def test_a_weekly_load_only_adds_and_a_lookback_recovers_late_sales(shop, loaded):
@@ -150,6 +159,99 @@ def test_rejects_are_loaded_once_their_customer_is_put_right(shop, loaded, tmp_p
     assert after["quarentena"] == before["quarentena"]
 
 
+def test_a_retry_moves_no_mark(shop, warehouse):
+    def review(key, day):
+        return key, "leo@example.com", 30, day, "boa", "5", ARRIVED
+
+    run_load(with_more(shop, reviews=[review("r5", "soon")]), warehouse, AS_OF)
+    later = with_more(shop, reviews=[review("r5", "2024-02-06"), review("r6", "2024-02-03")])
+    retry_rejects(later, warehouse, date(2024, 2, 7))
+    assert rows(warehouse.read(model.REVIEWS, since=AS_OF), "data") == [(date(2024, 2, 6),)]
+
+    warehouse.compact(model.REVIEWS)
+    run_load(later, warehouse, NEXT_WEEK)
+    days = [(date(2024, 2, 3),), (date(2024, 2, 6),)]
+    assert rows(warehouse.read(model.REVIEWS, since=AS_OF), "data") == days
+
+
+def test_retries_on_one_day_follow_repointed_and_corrected_emails(shop, loaded):
+    def retried(sources):
+        retry_rejects(sources, loaded, AS_OF)
+        open_rejects = dict(rows(source_status(loaded), "origem", "em_quarentena"))
+        authors = rows(loaded.read(model.REVIEWS), "feedback_id", "cliente_id")
+        return authors[2:], open_rejects["reviews"]
+
+    anas = (7, "Ana", "111111111", "nobody@example.com", date(1990, 5, 1), "F", None, None, ARRIVED)
+    repointed = with_more(shop, clientes=[anas])
+    assert retried(repointed) == ([(3, 1)], 1)
+    corrected = shop["reviews"].replace({"rui@example.com": "leo@example.com", "6": "4"})
+    assert retried(repointed.replacing(reviews=corrected)) == ([(3, 1), (4, 5)], 0)
+
+
+def test_a_stubbed_account_registers_its_values_on_arrival(spark, shop_with, loaded):
+    sale = {"vendas": [(104, AS_OF, Decimal(1), 50, ARRIVED)], "venda_produto": [(7, 104, 20)]}
+    for _ in range(2):
+        stubs = identity.stub_missing_customers(spark, shop_with(**sale), loaded.folder.path)
+        assert rows(stubs, "cliente_id", "sk") == [(50, 8)]
+
+    account = (50, "Zé", "505", "ze@example.com", date(1970, 1, 1), "M", "Faro", None, ARRIVED)
+    review = ("r5", "ze@example.com", 20, "2024-02-02", "boa", "5", ARRIVED)
+    arrived = shop_with(**sale, clientes=[account], reviews=[review])
+    run_load(Sources.parquet(spark, arrived), loaded, NEXT_WEEK)
+
+    registered = set(rows(KeyStore(loaded).listing()))
+    assert {("nif", "505", 8), ("email", "ze@example.com", 8)} <= registered
+    assert rows(loaded.read(model.REVIEWS, since=AS_OF), "cliente_id") == [(8,)]
+    assert (104, 8) in rows(loaded.read(model.SALES), "venda_id", "cliente_id")
+
+
+def test_a_weekly_load_reads_only_the_stored_rows_near_its_own(shop, loaded, monkeypatch):
+    plans, write = [], store.write_parquet
+
+    def explain_and_write(table, *place):
+        plans.append(plan_of(table))
+        write(table, *place)
+
+    monkeypatch.setattr(store, "write_parquet", explain_and_write)
+    run_load(shop, loaded, NEXT_WEEK)
+
+    scans = re.findall(r"Location: .*\n(?:.+\n)*", "".join(plans))
+    keys = {"dimfeedback": "feedback_id", "tfreviews": "feedback_id", "quarentena": "referencia"}
+    for table, key in keys.items():
+        of_table = [scan for scan in scans if f"/{table}/" in scan]
+        assert of_table and all(f"GreaterThanOrEqual({key}," in scan for scan in of_table)
+
+
+def test_each_run_leaves_its_rejects_and_the_audit_explains_every_gap(shop, warehouse, tmp_path):
+    folder = str(tmp_path / "rejects")
+    run_load(shop, warehouse, AS_OF, reject_folder=folder)
+    first = rows(warehouse.read(QUARANTINE), *QUARANTINE.key, "data_rejeicao")
+    sales = [(104, date(2024, 1, 2), None, 1, ARRIVED), (105, NEXT_WEEK, None, 1, ARRIVED)]
+    undated = ("r5", "leo@example.com", 30, None, "boa", "5", ARRIVED)
+    items = [(7, 104, 20), (8, 105, 20)]
+    grown = with_more(shop, vendas=sales, venda_produto=items, reviews=[undated])
+    run_load(grown, warehouse, NEXT_WEEK, reject_folder=folder)
+
+    assert rows(read_exported(shop.spark, f"{folder}/{AS_OF}")) == first
+    second = rows(read_exported(shop.spark, f"{folder}/{NEXT_WEEK}"), "entidade", "referencia")
+    assert second == [("dim_cliente_sql", "3"), ("tf_reviews", "r3"), ("tf_reviews", "r4")]
+    assert rows(missing_rows(grown, warehouse)) == [
+        ("reviews", "r3", date(2024, 1, 22), "quarantined"),
+        ("reviews", "r4", date(2024, 1, 23), "quarantined"),
+        ("reviews", "r5", None, "missed"),
+        ("vendas", "5", date(2024, 1, 16), "quarantined"),
+        ("vendas", "7", date(2024, 1, 2), "missed"),
+        ("vendas", "8", NEXT_WEEK, "pending"),
+    ]
+
+
+def test_shop_tables_are_read_under_other_column_names(spark, tmp_path):
+    drifted = frame(spark, "ID int, `N.I.F. Cliente` bigint, `Extra` string", [(1, 505, "x")])
+    drifted.write.parquet(f"{tmp_path}/clientes.parquet")
+    accounts = Sources.parquet(spark, str(tmp_path))["clientes"]
+    assert rows(accounts, "cliente_id", "nif", "nome") == [(1, "505", "Sem Nome")]
+
+
 def test_a_load_that_keeps_failing_ends_like_an_unbroken_one(shop, loaded, warehouse, monkeypatch):
     commit, failures = Warehouse._commit, [model.CUSTOMERS, model.FEEDBACK, model.SALES]
 

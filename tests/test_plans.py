@@ -1,5 +1,6 @@
 """Properties of the query plans that matter at scale, and of where work is kept."""
 
+import re
 import threading
 from datetime import date
 from pathlib import Path
@@ -16,7 +17,7 @@ from entreposto.operators.joins import lookup
 from entreposto.operators.survivorship import top_per_group
 from entreposto.plans.extracts import Delta, items_of
 from entreposto.warehouse import model
-from tests.support import configured, plan_of
+from tests.support import configured, frame, plan_of, rows
 
 DELTA = Delta(date(2025, 12, 24), date(2026, 1, 1))
 
@@ -42,6 +43,30 @@ def test_a_delta_is_pushed_into_the_scans(sources):
     assert "GreaterThanOrEqual(venda_id," in plan
 
 
+def test_a_review_delta_is_pushed_into_the_scan_and_keeps_every_spelling(sources):
+    assert "StringContains(data,2025-12-)" in plan_of(DELTA.reviews(sources["reviews"]))
+    inside = ["2024-1-5", " 2024-01-05T10", "5-1-2024 9h", "05/01/2024", "\t31/12/2023", "2024-2-1"]
+    outside = ["2023-12-30", "2-2-2024", "5/11/2024", None]
+    reviews = frame(sources.spark, "data string", zip(inside + outside))
+    assert rows(Delta(date(2023, 12, 30), date(2024, 2, 2)).reviews(reviews)) == sorted(zip(inside))
+
+
+def test_a_sales_report_reads_the_store_export_thrice_and_shuffles_no_list(
+    spark, shop_dir, monkeypatch
+):
+    plans, write = [], scratch.write_parquet
+
+    def explain_and_write(table, *place):
+        plans.append(plan_of(table))
+        write(table, *place)
+
+    monkeypatch.setattr(scratch, "write_parquet", explain_and_write)
+    plans.append(plan_of(JOBS["sales_by_zone"](spark, shop_dir)))
+    assert "".join(plans).count("vendas_fisicas.parquet") == 3
+    shuffled = re.findall(r"\) Exchange\nInput.*", "".join(plans))
+    assert shuffled and not any("produtos_" in columns for columns in shuffled)
+
+
 def test_recent_facts_are_read_from_their_year_only(loaded):
     plan = plan_of(loaded.read(model.SALES, since=date(2024, 1, 15)))
     assert ">= 2024)" in next(line for line in plan.splitlines() if "PartitionFilters" in line)
@@ -91,10 +116,16 @@ def test_temporary_steps_go_while_other_tables_stay(spark, shop):
     assert (earlier.count(), sources["produtos"].count()) == (3, 2)
 
 
-def test_a_cluster_without_a_checkpoint_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_without_a_checkpoint_folder_a_cluster_never_gets_a_local_one():
+    def folder(master, tables):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        settings = {"spark.sql.warehouse.dir": tables, "spark.local.dir": "/disk1,/disk2"}
+        return scratch.shared_folder(SimpleNamespace(conf=settings, sparkContext=context))
+
+    assert folder("local[4]", "file:/tables") == "/disk1"
+    assert folder("yarn", "hdfs://nodes/tables") == "hdfs://nodes/tables"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        folder("yarn", "file:/tables")
 
 
 def test_a_step_that_several_threads_need_runs_once(spark):

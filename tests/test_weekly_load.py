@@ -1,10 +1,12 @@
 """Two weekly loads against the SQL for a first load, continued one record at a time."""
 
+from collections import Counter
 from datetime import date
 
-from entreposto.jobs.loads import incremental_load
+from entreposto.jobs.loads import incremental_load, run_reject_files, warehouse_gap_audit
 from entreposto.statements import statement
 from entreposto.warehouse import model
+from entreposto.warehouse.quarantine import QUARANTINE
 from tests.sequential import Ledger
 from tests.support import ordered, rows, stated
 
@@ -101,3 +103,22 @@ def test_two_weekly_loads(spark, source_dir, duck, warehouse):
         stored = rows(warehouse.read(table))
         assert stored == ordered(duck.execute(query).fetchall()), table.name
         assert sum(row[2] for row in totals if row[1] == table.name) == len(stored)
+
+
+def test_reject_files_and_gaps_account_for_what_the_loads_left(spark, source_dir, duck, warehouse):
+    exported = run_reject_files(spark, source_dir, warehouse.folder.path)
+    in_files = rows(exported, "execucao", *QUARANTINE.key)
+    stored = rows(warehouse.read(QUARANTINE), *QUARANTINE.key)
+    assert len(set(in_files)) == len(in_files) and {row[1:] for row in in_files} == set(stored)
+
+    writes = warehouse.folder.glob("*/*")
+    gaps = Counter(rows(warehouse_gap_audit(spark, source_dir, warehouse.folder.path), "origem"))
+    units = rows(warehouse.read(model.SALES).where("fonte_id = 0"), "quantidade")
+    items = duck.sql("FROM venda_produto SEMI JOIN vendas USING (venda_id)")
+    assert gaps["vendas",] + sum(count for (count,) in units) == len(items)
+    assert gaps["reviews",] + warehouse.read(model.REVIEWS).count() == len(duck.table("reviews"))
+    assert warehouse.folder.glob("*/*") == writes
+
+    extract(duck, source_dir, FIRST, date(1900, 1, 1), date(1900, 1, 1), undated=True)
+    of_first = [row[1:] for row in in_files if row[0] == 1]
+    assert of_first == stated(duck, "quarantine_export", ", ".join(QUARANTINE.key))
