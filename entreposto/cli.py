@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from entreposto.jobs.listing import JOBS
 from entreposto.marts.dashboards import DASHBOARDS
+from entreposto.operators.frames import stack
 from entreposto.plans import ingest
-from entreposto.plans.accounting import source_status
+from entreposto.plans.gaps import source_status
 from entreposto.plans.history import track_customer_districts
 from entreposto.plans.load import retry_rejects, run_load
 from entreposto.session import build_session
@@ -24,7 +25,7 @@ from entreposto.sources.documents import read_review_arrays, read_review_lines
 from entreposto.sources.files import read_lines
 from entreposto.sources.tables import Sources
 from entreposto.streaming import customers, load, revenue, reviews, store
-from entreposto.streaming.batches import arrivals
+from entreposto.streaming.inbox import Inbox
 from entreposto.warehouse import model
 from entreposto.warehouse.quarantine import QUARANTINE
 from entreposto.warehouse.relational import publish
@@ -40,6 +41,16 @@ _STREAMS = {
     "store": (store.validate_store_sales, ["vendas_fisicas"]),
 }
 
+# The tables that streams keep, by their name in SQL.
+_STREAM_TABLES = {
+    "receita_semanal": revenue.WEEKLY_REVENUE.read,
+    "reviews_pontuadas": lambda warehouse: warehouse.read(reviews.SCORED_REVIEWS),
+    "alertas": reviews.alerts,
+    "contas_atuais": customers.current_accounts,
+    "loja_validada": store.accepted_sales,
+    "loja_contagens": store.STORE_COUNTS.read,
+}
+
 # Each kind of delivered file: how it is read, and what becomes of it.
 _DELIVERIES = {
     "store-csv": (read_lines, ingest.stage_store_files),
@@ -69,7 +80,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring the warehouse up to date: the first load, a weekly one, or one that had stopped."""
-    run_load(*_all_inputs(spark, options), options.as_of, lookback_days=options.lookback_days)
+    choices = {"lookback_days": options.lookback_days, "reject_folder": options.rejects}
+    run_load(*_all_inputs(spark, options), options.as_of, **choices)
 
 
 def _retry(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -80,14 +92,15 @@ def _retry(spark: SparkSession, options: argparse.Namespace) -> None:
 def _history(spark: SparkSession, options: argparse.Namespace) -> None:
     """Apply account edits to the customer dimension, and keep the districts that they replace."""
     sources, warehouse = _folders(spark, options)
-    track_customer_districts(warehouse, sources["clientes_alteracoes"], sources["geografia"])
+    edits, geography = sources["clientes_alteracoes"], sources["geografia"]
+    track_customer_districts(warehouse, sources["clientes"], edits, geography)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Take in the files that have arrived in the inbox since this stream last ran."""
     job, tables = _STREAMS[options.name]
-    streams = (arrivals(spark, options.inbox, table, options.files_per_batch) for table in tables)
-    job(*_folders(spark, options), *streams)
+    inboxes = (Inbox(spark, options.inbox, table, options.files_per_batch) for table in tables)
+    job(*_folders(spark, options), *inboxes)
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -103,19 +116,24 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Run a Spark SQL query on the model's tables and the quarantine."""
-    Warehouse(spark, options.warehouse).register_views(*model.MODEL, QUARANTINE)
+    """Run a Spark SQL query on the model's tables, the quarantine and the streams' tables."""
+    warehouse = Warehouse(spark, options.warehouse)
+    warehouse.register_views(*model.MODEL, QUARANTINE)
+    for name, read in _STREAM_TABLES.items():
+        read(warehouse).createOrReplaceTempView(name)
     return spark.sql(options.query)
 
 
 def _status(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Show each source's facts, mark and rejects."""
-    return source_status(Warehouse(spark, options.warehouse).read)
+    return source_status(Warehouse(spark, options.warehouse))
 
 
 def _quarantine(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """List the rejected rows with their reasons."""
-    rejects = Warehouse(spark, options.warehouse).read(QUARANTINE)
+    warehouse = Warehouse(spark, options.warehouse)
+    of_streams = customers.REJECTED_EDITS, store.REJECTED_STORE_SALES
+    rejects = stack([warehouse.read(QUARANTINE), *(sink.read(warehouse) for sink in of_streams)])
     return rejects.where(rejects["entidade"] == options.entity) if options.entity else rejects
 
 
@@ -183,6 +201,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add_to_load = command("load", _load, "sources", "warehouse", "as-of")
     add_to_load("--lookback-days", type=int, default=0, help="days to read again, for late rows")
+    add_to_load("--rejects", help="a folder in which each run also leaves its rejects as CSV")
     for add in (add_to_load, command("retry", _retry, "sources", "warehouse", "as-of")):
         add("--store-csv", help="take the store sales from this CSV file or folder")
         add("--review-json", help="take the reviews from this JSON file or folder")

@@ -1,7 +1,6 @@
 """Jobs that keep tables current from folders of arriving files.
 
-Each call takes in whatever has arrived since the last one and returns. None of these jobs may drop
-a row for being late, so no watermark could ever bound their state. It is therefore kept in
-warehouse tables, where it is compact, can be queried, and is joined with the usual care for hot
-keys, and not in the streaming state store.
+Each call takes in whatever has arrived since the last one and returns. Progress and state are in
+Spark's checkpoints. None of these jobs may drop a row for being late, so there are no watermarks:
+state holds one small entry per sale, account, total or distinct row.
 """

@@ -7,47 +7,49 @@ from pyspark.sql import functions as F
 
 from entreposto.concurrency import together
 from entreposto.operators.screening import Screened, screen
-from entreposto.operators.survivorship import last_per_key
+from entreposto.operators.survivorship import prefer
 from entreposto.sources.tables import Sources
-from entreposto.streaming.batches import process_batches
+from entreposto.streaming.inbox import Inbox
+from entreposto.streaming.sinks import Sink
+from entreposto.streaming.state import RunningAggregate
 from entreposto.warehouse.model import Table
-from entreposto.warehouse.quarantine import quarantine
+from entreposto.warehouse.quarantine import QUARANTINE, reject_records
 from entreposto.warehouse.store import Warehouse
 
-CURRENT_ACCOUNTS = Table(
-    "contas_atuais",
+_ACCOUNT_SCHEMA = (
     "cliente_id bigint, nif string, email string, concelho string, distrito string, "
-    "alteracao_id bigint, alterado_em timestamp_ntz",
-    key=("cliente_id",),
+    "alteracao_id bigint, alterado_em timestamp_ntz"
 )
+_SNAPSHOT = Table("contas_iniciais", _ACCOUNT_SCHEMA)
+_EDITED = Sink("contas_alteradas", _ACCOUNT_SCHEMA, key=("cliente_id",))
+REJECTED_EDITS = Sink("alteracoes_rejeitadas", QUARANTINE.schema)
 
+_ACCOUNTS_PER_BUCKET = 64
 
-def upsert_accounts(sources: Sources, warehouse: Warehouse, edits: DataFrame) -> None:
-    """Keep each account's latest edit in :data:`CURRENT_ACCOUNTS`, which starts as the snapshot.
+
+def upsert_accounts(sources: Sources, warehouse: Warehouse, edits: Inbox) -> None:
+    """Keep each account's latest edit in :func:`current_accounts`, which starts as the snapshot.
 
     Latest means made last, not delivered last, so an old edit that comes late changes nothing.
     """
     unedited = {"alteracao_id": F.lit(None), "alterado_em": F.lit(None)}
-    warehouse.append(CURRENT_ACCOUNTS, sources["clientes"].withColumns(unedited), "inicial")
-    recency = F.struct("alterado_em", "alteracao_id")
-
-    def handle(rows: DataFrame, batch: str) -> None:
-        screened = Screened(rows)
-        latest = last_per_key(screened.accepted, ["cliente_id"], recency)
-        edited = warehouse.read(CURRENT_ACCOUNTS).where(F.col("alterado_em").isNotNull())
-        compared = latest.join(
-            edited.select("cliente_id", recency.alias("_stored")), "cliente_id", "left"
-        )
-        newer = compared.where(F.col("_stored").isNull() | (recency > F.col("_stored")))
-        rejects = Screened(screened.rejected.distinct()).rejects("alteracoes", "alteracao_id")
-        together(
-            warehouse.spark,
-            lambda: warehouse.upsert(CURRENT_ACCOUNTS, newer, batch),
-            lambda: quarantine(warehouse, rejects),
-        )
-
+    warehouse.append(_SNAPSHOT, sources["clientes"].withColumns(unedited), "inicial")
     rules = {
         "Alteracao sem cliente": F.col("cliente_id").isNull(),
         "Alteracao sem data": F.col("alterado_em").isNull(),
     }
-    process_batches(screen(edits, rules).rows, warehouse, "contas", handle)
+    screened = screen(edits.stream(), rules)
+    values = dict.fromkeys(_EDITED.fields.names[1:], "last")
+    latest = RunningAggregate(_EDITED.key, values, order=["alterado_em", "alteracao_id"]).updates(
+        screened.accepted, F.floor(F.col("cliente_id") / _ACCOUNTS_PER_BUCKET)
+    )
+    rejects = Screened(screened.rejected.distinct()).rejects("alteracoes", "alteracao_id")
+    together(
+        warehouse.spark,
+        lambda: _EDITED.fill(warehouse, latest),
+        lambda: REJECTED_EDITS.fill(warehouse, reject_records(rejects)),
+    )
+
+
+def current_accounts(warehouse: Warehouse) -> DataFrame:
+    return prefer(_EDITED.read(warehouse), warehouse.read(_SNAPSHOT), "cliente_id")

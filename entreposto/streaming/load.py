@@ -11,15 +11,16 @@ from entreposto.plans.extracts import items_of
 from entreposto.plans.load import Loader, has_store_history
 from entreposto.scratch import materialize
 from entreposto.sources.tables import Sources
-from entreposto.streaming.batches import interleave, part, process_batches
+from entreposto.streaming.inbox import Inbox
+from entreposto.warehouse import model
 from entreposto.warehouse.store import Warehouse
 
 
 def load_arrivals(
     sources: Sources,
     warehouse: Warehouse,
-    sales: DataFrame,
-    reviews: DataFrame,
+    sales: Inbox,
+    reviews: Inbox,
     refresh_members: bool = True,
 ) -> None:
     """Load every sale and review on the two streams once, however late it comes.
@@ -32,26 +33,18 @@ def load_arrivals(
 
     def load_sales(rows: DataFrame, batch: str) -> None:
         headers = _delivered_once(rows, "venda_id")
-        if earliest := headers.agg(F.min("data_venda")).first()[0]:
-            items = items_of(headers, sources["venda_produto"])
-            loader.load_online_sales(headers, items, batch, since=earliest)
+        earliest = headers.agg(F.min("data_venda")).first()[0]
+        items = items_of(headers, sources["venda_produto"])
+        loader.load_online_sales(headers, items, batch, since=earliest)
 
     def load_reviews(rows: DataFrame, batch: str) -> None:
-        if not rows.isEmpty():
-            loader.load_reviews(_delivered_once(rows, "review_id"), batch)
+        loader.load_reviews(_delivered_once(rows, "review_id"), batch)
 
-    def handle(rows: DataFrame, batch: str) -> None:
-        together(
-            warehouse.spark,
-            lambda: load_sales(part(rows, "venda"), batch),
-            lambda: load_reviews(part(rows, "opiniao"), batch),
-        )
-
-    both = interleave(venda=sales, opiniao=reviews)
     together(
         warehouse.spark,
         loader.load_store_sales if is_first else lambda: loader.members,
-        lambda: process_batches(both, warehouse, "carga", handle),
+        lambda: sales.load_into(warehouse, model.SALES, load_sales),
+        lambda: reviews.load_into(warehouse, model.REVIEWS, load_reviews),
     )
 
 

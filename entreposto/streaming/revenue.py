@@ -2,66 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
-from entreposto.concurrency import together
 from entreposto.functions.dates import week_start
-from entreposto.marts.sales import unit_totals
+from entreposto.functions.numbers import AMOUNT
 from entreposto.operators.frames import stack
-from entreposto.operators.joins import lookup, new_rows, within_range_of
 from entreposto.plans.sold_units import with_buyer_district
-from entreposto.scratch import materialize
 from entreposto.sources.tables import Sources
-from entreposto.streaming.batches import interleave, part, process_batches
-from entreposto.streaming.totals import add_to_totals
-from entreposto.warehouse.model import Table
+from entreposto.streaming.inbox import Inbox
+from entreposto.streaming.sinks import Sink
+from entreposto.streaming.state import RunningAggregate
+from entreposto.streaming.totals import keep_totals
 from entreposto.warehouse.store import Warehouse
 
-WEEKLY_REVENUE = Table(
-    "receita_semanal",
-    "semana date, distrito string, unidades bigint, receita decimal(38,2)",
-    key=("semana", "distrito"),
-)
-_SALES_SEEN = Table(
-    "receita_vendas_recebidas", "venda_id bigint, semana date, distrito string", key=("venda_id",)
-)
-_ITEMS_AHEAD = Table(
-    "receita_itens_adiantados", "venda_id bigint, unidades bigint, receita decimal(38,2)"
-)
+_REVENUE_SCHEMA = "semana date, distrito string, unidades bigint, receita decimal(38,2)"
+WEEKLY_REVENUE = Sink("receita_semanal", _REVENUE_SCHEMA, key=("semana", "distrito"))
+_RELEASED = Sink("receita_libertada", _REVENUE_SCHEMA)
+
+_SALES_PER_BUCKET = 1024
 
 
 def track_weekly_revenue(
-    sources: Sources, warehouse: Warehouse, sales: DataFrame, items: DataFrame
+    sources: Sources, warehouse: Warehouse, sales: Inbox, items: Inbox
 ) -> None:
     """Add each item to :data:`WEEKLY_REVENUE` as soon as both it and its sale have arrived.
 
-    Items are summed per sale at once. Those that come before their sale wait in a table.
+    Items that come before their sale wait in the state as one sum per sale. Once released they are
+    forgotten, and only the sale's week and district stay, for items that come later.
     """
-    prices = sources["produtos"].select("produto_id", F.col("produto_preco").alias("preco"))
-
-    def handle(rows: DataFrame, batch: str) -> None:
-        headers, units = part(rows, "venda").dropDuplicates(["venda_id"]), part(rows, "item")
-        nearby = within_range_of(stack([headers, units]), "venda_id")
-        placed = with_buyer_district(headers, sources["clientes"], sources["geografia"])
-        known = warehouse.read(_SALES_SEEN).where(nearby)
-        warehouse.append(_SALES_SEEN, new_rows(placed, known, "venda_id"), batch)
+    dated = sales.stream().withColumn("semana", week_start("data_venda"))
+    headers = with_buyer_district(dated, sources["clientes"], sources["geografia"])
+    units = items.stream().join(sources["produtos"], "produto_id")
+    priced = units.selectExpr("venda_id", "1L AS unidades", f"produto_preco::{AMOUNT} AS receita")
+
+    functions = {"semana": "max", "distrito": "max", "unidades": "sum", "receita": "sum"}
+    baskets = RunningAggregate(["venda_id"], functions, forget=_without_released_items).updates(
+        stack([headers, priced]), F.floor(F.col("venda_id") / _SALES_PER_BUCKET)
+    )
+    _RELEASED.fill(warehouse, baskets.dropna(subset=["semana", "unidades"]))
+    keep_totals(warehouse, WEEKLY_REVENUE, _RELEASED.stream(warehouse), F.trunc("semana", "month"))
 
-        baskets = unit_totals(lookup(units, prices, "produto_id", "inner"), "venda_id")
-        known = warehouse.read(_SALES_SEEN).where(nearby)
-        baskets = materialize(baskets.join(known, "venda_id", "left"))
-        has_sale = F.isnotnull("semana")
-        waiting = warehouse.read(_ITEMS_AHEAD).where(nearby)
-        released = waiting.join(warehouse.read_batch(_SALES_SEEN, batch), "venda_id")
-        counted = baskets.where(has_sale).unionByName(released)
-        together(
-            warehouse.spark,
-            lambda: warehouse.append(_ITEMS_AHEAD, baskets.where(~has_sale), batch),
-            lambda: add_to_totals(warehouse, WEEKLY_REVENUE, counted, batch),
-        )
 
-    both = interleave(
-        venda=sales.select("venda_id", "cliente_id", week_start("data_venda").alias("semana")),
-        item=items.select("venda_id", "produto_id"),
-    )
-    process_batches(both, warehouse, "receita", handle)
+def _without_released_items(baskets: pa.Table) -> pa.Table:
+    is_waiting = baskets["semana"].is_null()
+    for name in ("unidades", "receita"):
+        waiting = pc.if_else(is_waiting, baskets[name], None)
+        baskets = baskets.set_column(baskets.column_names.index(name), name, waiting)
+    return baskets

@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entreposto.concurrency import together
 from entreposto.functions.dates import week_start
 from entreposto.operators.joins import new_rows, within_range_of
 from entreposto.operators.numbering import number_rows
-from entreposto.operators.screening import Screened
 from entreposto.plans.reviews import (
     COMPLAINT_STARS,
     describe_reviews,
@@ -19,8 +17,9 @@ from entreposto.plans.reviews import (
     valid_reviews,
 )
 from entreposto.sources.tables import Sources
-from entreposto.streaming.batches import process_batches
-from entreposto.streaming.totals import add_to_totals
+from entreposto.streaming.inbox import Inbox
+from entreposto.streaming.sinks import Sink
+from entreposto.streaming.totals import keep_totals
 from entreposto.warehouse.model import Table
 from entreposto.warehouse.quarantine import quarantine
 from entreposto.warehouse.store import Warehouse
@@ -32,19 +31,24 @@ SCORED_REVIEWS = Table(
     key=("review_id",),
 )
 
-_PERIOD_SCHEMA = "produto_id bigint, inicio date, reviews bigint, negativas bigint"
-_PERIOD_COUNTS = Table("alertas_contagens", _PERIOD_SCHEMA, key=("produto_id", "inicio"))
-ALERTS = Table("alertas", _PERIOD_SCHEMA, key=("produto_id", "inicio"))
+_PERIOD_COUNTS = Sink(
+    "alertas_contagens",
+    "produto_id bigint, inicio date, reviews bigint, negativas bigint",
+    key=("produto_id", "inicio"),
+)
+_PRODUCTS_PER_BUCKET = 4096
 
 PERIOD_WEEKS = 4
 MIN_NEGATIVE = 2
 
 
-def score_reviews(sources: Sources, warehouse: Warehouse, reviews: DataFrame) -> None:
+def score_reviews(sources: Sources, warehouse: Warehouse, reviews: Inbox) -> None:
     """Append each valid review to :data:`SCORED_REVIEWS` once, and quarantine the others."""
 
-    def append_scores(screened: Screened, batch: str) -> None:
-        stored = warehouse.read(SCORED_REVIEWS).where(within_range_of(screened.rows, "review_id"))
+    def load(rows: DataFrame, batch: str) -> None:
+        screened = screen_reviews(rows)
+        quarantine(warehouse, review_rejects(screened))
+        stored = warehouse.read(SCORED_REVIEWS).where(within_range_of(rows, "review_id"))
         fresh = new_rows(staged(screened), stored, "review_id")
         described = describe_reviews(
             fresh.dropDuplicates(["review_id"]), sources, "produto_id", "data", "estrelas"
@@ -53,38 +57,25 @@ def score_reviews(sources: Sources, warehouse: Warehouse, reviews: DataFrame) ->
         numbered = number_rows(described, ["review_id"], "feedback_id", after=last_id)
         warehouse.append(SCORED_REVIEWS, numbered.rows, batch)
 
-    def handle(rows: DataFrame, batch: str) -> None:
-        together(
-            warehouse.spark,
-            lambda: append_scores(Screened(rows), batch),
-            lambda: quarantine(warehouse, review_rejects(Screened(rows))),
-        )
-
-    process_batches(screen_reviews(reviews).rows, warehouse, "pontuacao", handle)
-
+    reviews.load_into(warehouse, SCORED_REVIEWS, load)
 
-def watch_negative_reviews(warehouse: Warehouse, reviews: DataFrame) -> None:
-    """Keep in :data:`ALERTS` the four-week periods in which half a product's reviews are bad.
 
-    A period starts every Monday. Later reviews can overturn an alert, which is then withdrawn.
-    """
+def watch_negative_reviews(warehouse: Warehouse, reviews: Inbox) -> None:
+    """Count each product's reviews, and the bad ones, in four-week periods from every Monday."""
+    ratings = valid_reviews(reviews.stream()).select("produto_id", "data", "estrelas").dropna()
     weeks_back = F.sequence(F.lit(0), F.lit(PERIOD_WEEKS - 1))
+    in_periods = ratings.withColumn("_back", F.explode(weeks_back)).select(
+        "produto_id",
+        F.date_sub(week_start("data"), 7 * F.col("_back")).alias("inicio"),
+        F.lit(1).alias("reviews"),
+        (F.col("estrelas") <= COMPLAINT_STARS).cast("int").alias("negativas"),
+    )
+    products = F.floor(F.col("produto_id") / _PRODUCTS_PER_BUCKET)
+    keep_totals(warehouse, _PERIOD_COUNTS, in_periods, "inicio", products)
+
+
+def alerts(warehouse: Warehouse) -> DataFrame:
+    """The periods in which half a product's reviews are bad. Later reviews can overturn one."""
     negative = F.col("negativas")
     is_alarming = (negative >= MIN_NEGATIVE) & (2 * negative >= F.col("reviews"))
-
-    def handle(rows: DataFrame, batch: str) -> None:
-        in_periods = rows.withColumn("_back", F.explode(weeks_back)).select(
-            "produto_id",
-            F.date_sub(week_start("data"), 7 * F.col("_back")).alias("inicio"),
-            F.lit(1).alias("reviews"),
-            (F.col("estrelas") <= COMPLAINT_STARS).cast("int").alias("negativas"),
-        )
-        add_to_totals(warehouse, _PERIOD_COUNTS, in_periods, batch)
-        touched = warehouse.read_batch(_PERIOD_COUNTS, batch)
-        overturned = warehouse.read(ALERTS).join(
-            touched.where(~is_alarming), list(ALERTS.key), "left_semi"
-        )
-        warehouse.upsert(ALERTS, touched.where(is_alarming), batch, remove=overturned)
-
-    ratings = valid_reviews(reviews).select("produto_id", "data", "estrelas").dropna()
-    process_batches(ratings, warehouse, "alertas", handle)
+    return _PERIOD_COUNTS.read(warehouse).where(is_alarming)

@@ -8,60 +8,37 @@ from pyspark.sql import functions as F
 from entreposto.concurrency import together
 from entreposto.functions.dates import readable_date
 from entreposto.operators.districts import UNKNOWN, repair_districts
-from entreposto.operators.joins import with_match, within_range_of
+from entreposto.operators.frames import stack
 from entreposto.operators.screening import REASON, Screened, first_failure
 from entreposto.plans import store_items
 from entreposto.plans.repeats import content_digest
-from entreposto.scratch import materialize
 from entreposto.sources.schemas import SCHEMAS
 from entreposto.sources.tables import Sources
-from entreposto.streaming.batches import process_batches
-from entreposto.streaming.totals import add_to_totals
-from entreposto.warehouse.model import Table
-from entreposto.warehouse.quarantine import quarantine
+from entreposto.streaming.inbox import Inbox
+from entreposto.streaming.sinks import Sink
+from entreposto.streaming.totals import keep_totals
+from entreposto.warehouse.quarantine import QUARANTINE, reject_records
 from entreposto.warehouse.store import Warehouse
 
-ACCEPTED_STORE_SALES = Table("stg_loja_validada", SCHEMAS["vendas_fisicas"])
-STORE_COUNTS = Table(
+STORE_COUNTS = Sink(
     "loja_contagens",
     "distrito string, estado string, recebidas bigint, distintas bigint",
     key=("distrito", "estado"),
 )
-_SEEN = Table("loja_linhas_vistas", "digest binary, vendas_id bigint", key=("digest",))
+REJECTED_STORE_SALES = Sink("loja_rejeitadas", QUARANTINE.schema)
+_DISTINCT = Sink(
+    "stg_loja_validada", f"{SCHEMAS['vendas_fisicas']}, {REASON} string, _district string"
+)
 
 
-def validate_store_sales(sources: Sources, warehouse: Warehouse, store_sales: DataFrame) -> None:
-    """Pass each distinct row on once, to :data:`ACCEPTED_STORE_SALES` or to quarantine.
+def validate_store_sales(sources: Sources, warehouse: Warehouse, store_sales: Inbox) -> None:
+    """Pass each distinct row on once, to :func:`accepted_sales` or :data:`REJECTED_STORE_SALES`.
 
     :data:`STORE_COUNTS` keeps the rows received and passed on, by district and outcome. Copies are
     recognised by a digest, however long after the first they arrive.
     """
-
-    def handle(rows: DataFrame, batch: str) -> None:
-        distinct = rows.groupBy("digest", "distrito", REASON).agg(
-            F.min_by("row", "row.linha").alias("row"), F.count("*").alias("recebidas")
-        )
-        nearby = within_range_of(rows.select("row.vendas_id"), "vendas_id") | F.isnull("vendas_id")
-        seen = warehouse.read(_SEEN).where(nearby)
-        distinct = materialize(with_match(distinct, seen, "digest", "_seen"))
-        fresh = distinct.where(~F.col("_seen"))
-        passed_on = Screened(fresh.select("row.*", REASON))
-        counts = distinct.withColumns(
-            {
-                "estado": F.coalesce(REASON, F.lit("accepted")),
-                "distintas": (~F.col("_seen")).cast("int"),
-            }
-        )
-        together(
-            warehouse.spark,
-            lambda: warehouse.append(ACCEPTED_STORE_SALES, passed_on.accepted, batch),
-            lambda: quarantine(warehouse, passed_on.rejects("vendas_fisicas", "linha")),
-            lambda: add_to_totals(warehouse, STORE_COUNTS, counts, batch),
-        )
-        # Last, so that a batch that is taken up again still finds its rows new.
-        warehouse.append(_SEEN, fresh.select("digest", "row.vendas_id"), batch)
-
-    as_written = store_sales.withColumns({"row": F.struct("*"), "digest": content_digest()})
+    arriving = store_sales.stream()
+    as_written = arriving.withColumns({"row": F.struct("*"), "digest": content_digest()})
     state = first_failure(
         {
             "bad_date": readable_date(F.col("data")).isNull(),
@@ -70,6 +47,23 @@ def validate_store_sales(sources: Sources, warehouse: Warehouse, store_sales: Da
         }
     )
     parsed = store_items.with_lists(repair_districts(as_written, sources["geografia"]))
-    district = F.coalesce("distrito", F.lit(UNKNOWN)).alias("distrito")
-    screened = parsed.select("digest", "row", state.alias(REASON), district)
-    process_batches(screened, warehouse, "loja", handle)
+    district = F.coalesce("distrito", F.lit(UNKNOWN)).alias("_district")
+    received = parsed.select("row.*", state.alias(REASON), district, "digest")
+    _DISTINCT.fill(warehouse, received.dropDuplicates(["digest"]))
+
+    passed_on = _DISTINCT.stream(warehouse)
+    rejects = reject_records(Screened(passed_on).rejects("vendas_fisicas", "linha"))
+    outcome = "_district AS distrito", f"coalesce({REASON}, 'accepted') AS estado"
+    tallies = [
+        received.selectExpr(*outcome, "1 AS recebidas", "0 AS distintas"),
+        passed_on.selectExpr(*outcome, "0 AS recebidas", "1 AS distintas"),
+    ]
+    together(
+        warehouse.spark,
+        lambda: REJECTED_STORE_SALES.fill(warehouse, rejects),
+        lambda: keep_totals(warehouse, STORE_COUNTS, stack(tallies), "distrito"),
+    )
+
+
+def accepted_sales(warehouse: Warehouse) -> DataFrame:
+    return Screened(_DISTINCT.read(warehouse)).accepted.drop("_district")

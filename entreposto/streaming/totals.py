@@ -1,28 +1,15 @@
-"""Running totals in a warehouse table."""
+"""Running totals of a stream."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
-from entreposto.warehouse.model import Table
+from entreposto.streaming.sinks import Sink
+from entreposto.streaming.state import RunningAggregate
 from entreposto.warehouse.store import Warehouse
 
 
-def add_to_totals(warehouse: Warehouse, table: Table, rows: DataFrame, batch: str) -> None:
-    """Add ``rows`` to the table's other columns by its key, once per ``batch``.
-
-    Only the totals that the batch touches are written.
-    """
-    measures = [field for field in table.fields if field.name not in table.key]
-    added = rows.groupBy(*table.key).agg(
-        *(F.sum(field.name).alias(f"_added_{field.name}") for field in measures)
-    )
-    sums = {
-        field.name: (F.col(f"_added_{field.name}") + F.coalesce(field.name, F.lit(0))).cast(
-            field.dataType
-        )
-        for field in measures
-    }
-    stored = warehouse.read(table)
-    warehouse.upsert(table, added.join(stored, list(table.key), "left").withColumns(sums), batch)
+def keep_totals(warehouse: Warehouse, sink: Sink, stream: DataFrame, *bucket: Column | str) -> None:
+    """Sum the sink's other columns by its key. A batch reads only the buckets that it touches."""
+    sums = {name: "sum" for name in sink.fields.names if name not in sink.key}
+    sink.fill(warehouse, RunningAggregate(sink.key, sums).updates(stream.to(sink.fields), *bucket))

@@ -1,21 +1,23 @@
 """Each stream against the SQL for its final result.
 
 Rows are dealt into deliveries at random, so many come late. The job is started anew after each
-delivery, and dies once just before it can note a batch as handled, so that batch is replayed.
+delivery, and dies once just before it can commit a batch, so that batch is replayed.
 """
 
 import random
+from contextlib import suppress
 from functools import partial
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from entreposto.filesystem import Folder
 from entreposto.plans.accounting import table_totals
 from entreposto.streaming import customers, load, revenue, reviews, store
-from entreposto.streaming.batches import arrivals, process_batches
+from entreposto.streaming.inbox import Inbox
 from entreposto.warehouse import model
 from entreposto.warehouse.quarantine import QUARANTINE
+from entreposto.warehouse.store import Warehouse
 from tests.support import assert_as_stated, rows, stated
 
 DELIVERIES = 2
@@ -35,40 +37,50 @@ def deliver(source_dir, tmp_path):
 
 @pytest.fixture
 def replay(spark, deliver, tmp_path, monkeypatch):
-    touch = Folder.touch
+    commit = Warehouse._commit
 
-    def die_before_noting_a_batch(folder, name):
-        if name.startswith("handled/"):
-            raise OSError("the power went off")
-        touch(folder, name)
+    def die_before_the_last_table(warehouse, table, write):
+        if table in (model.SALES, model.REVIEWS, reviews.SCORED_REVIEWS):
+            raise BrokenPipeError("the power went off")
+        commit(warehouse, table, write)
 
     def run(job, *tables):
         def start():
-            job(*(arrivals(spark, str(tmp_path), table) for table in tables))
+            job(*(Inbox(spark, str(tmp_path), table) for table in tables))
 
         for table in tables:
             deliver(table, 0)
         start()
         for table in tables:
             deliver(table, 1)
-        with monkeypatch.context() as patch, pytest.raises(OSError, match="power"):
-            patch.setattr(Folder, "touch", die_before_noting_a_batch)
+        with monkeypatch.context() as patch, suppress(BrokenPipeError):
+            patch.setattr(Warehouse, "_commit", die_before_the_last_table)
             start()
+        # Without its entry in the commit log, Spark takes the second batch for unfinished.
+        entries = list(tmp_path.glob("warehouse/fluxos/*/checkpoint/commits/*1*"))
+        assert entries
+        for entry in entries:
+            entry.unlink()
         start()
 
     return run
 
 
-def test_batches_are_handled_once_each_and_in_order(spark, warehouse, deliver, tmp_path, duck):
-    handled = []
+def test_batches_are_loaded_once_each_from_the_inbox(spark, warehouse, deliver, tmp_path, duck):
+    target, files = model.Table("numbers", "venda_id bigint"), []
+
+    def keep(batch, name):
+        files.extend(batch.inputFiles())
+        warehouse.append(target, batch, name)
+
     for number in range(DELIVERIES):
         deliver("vendas", number)
     for _ in range(2):
-        stream = arrivals(spark, str(tmp_path), "vendas", files_per_batch=1)
-        process_batches(stream, warehouse, "test", lambda *batch: handled.append(batch))
-    names = [name for _, name in handled]
+        Inbox(spark, str(tmp_path), "vendas", files_per_batch=1).load_into(warehouse, target, keep)
+    names = warehouse.batches(target)
     assert len(names) == DELIVERIES and names == sorted(set(names))
-    assert sum(batch.count() for batch, _ in handled) == len(duck.table("vendas"))
+    assert sorted(files) == sorted(path.as_uri() for path in tmp_path.glob("vendas/*"))
+    assert warehouse.read(target).count() == len(duck.table("vendas"))
 
 
 def test_streamed_load(sources, warehouse, duck, replay):
@@ -84,7 +96,15 @@ def test_streamed_load(sources, warehouse, duck, replay):
 
 def test_weekly_revenue(sources, warehouse, duck, replay):
     replay(partial(revenue.track_weekly_revenue, sources, warehouse), "vendas", "venda_produto")
-    assert_as_stated(warehouse.read(revenue.WEEKLY_REVENUE), duck, "weekly_online_revenue")
+    assert_as_stated(revenue.WEEKLY_REVENUE.read(warehouse), duck, "weekly_online_revenue")
+
+    checkpoint = warehouse.folder / "fluxos/receita_libertada/checkpoint"
+    state = sources.spark.read.format("statestore").load(checkpoint)
+    buckets = (packed for (packed,) in rows(state, "value.groupState.rows"))
+    kept = pa.concat_tables(pa.ipc.open_stream(packed).read_all() for packed in buckets)
+    priced = "FROM venda_produto JOIN produtos USING (produto_id)"
+    orphans = f"{priced} ANTI JOIN vendas USING (venda_id)"
+    assert sum(kept["unidades"].drop_null().to_pylist()) == len(duck.sql(orphans)) > 0
 
 
 def test_review_scoring(sources, warehouse, duck, replay):
@@ -101,7 +121,7 @@ def test_review_scoring(sources, warehouse, duck, replay):
 
 def test_negative_review_alerts(warehouse, duck, replay):
     replay(partial(reviews.watch_negative_reviews, warehouse), "reviews")
-    assert_as_stated(warehouse.read(reviews.ALERTS), duck, "negative_review_periods")
+    assert_as_stated(reviews.alerts(warehouse), duck, "negative_review_periods")
 
 
 def test_good_reviews_withdraw_an_alert(shop, warehouse, tmp_path):
@@ -110,8 +130,8 @@ def test_good_reviews_withdraw_an_alert(shop, warehouse, tmp_path):
             "uuid() AS review_id", "1L AS id_produto", "'2024-1-3' AS data", f"'{stars}' AS rating"
         )
         opinions.write.parquet(str(tmp_path / "reviews"), mode="append")
-        reviews.watch_negative_reviews(warehouse, arrivals(shop.spark, str(tmp_path), "reviews"))
-        return rows(warehouse.read(reviews.ALERTS), "reviews", "negativas")
+        reviews.watch_negative_reviews(warehouse, Inbox(shop.spark, str(tmp_path), "reviews"))
+        return rows(reviews.alerts(warehouse), "reviews", "negativas")
 
     assert alerts_after(2, stars=1) == [(2, 2)] * 4
     assert alerts_after(3, stars=5) == []
@@ -119,15 +139,15 @@ def test_good_reviews_withdraw_an_alert(shop, warehouse, tmp_path):
 
 def test_account_upserts(sources, warehouse, duck, replay):
     replay(partial(customers.upsert_accounts, sources, warehouse), "clientes_alteracoes")
-    assert_as_stated(warehouse.read(customers.CURRENT_ACCOUNTS), duck, "current_accounts")
+    assert_as_stated(customers.current_accounts(warehouse), duck, "current_accounts")
     unusable = duck.table("clientes_alteracoes").filter("cliente_id IS NULL OR alterado_em IS NULL")
-    assert warehouse.read(QUARANTINE).count() == len(unusable.distinct())
+    assert customers.REJECTED_EDITS.read(warehouse).count() == len(unusable.distinct())
 
 
 def test_store_validation(sources, warehouse, duck, replay):
     replay(partial(store.validate_store_sales, sources, warehouse), "vendas_fisicas")
-    assert_as_stated(warehouse.read(store.STORE_COUNTS), duck, "store_validation_counts")
+    assert_as_stated(store.STORE_COUNTS.read(warehouse), duck, "store_validation_counts")
     outcomes = "sum(distintas) FILTER (estado = 'accepted'), sum(distintas)"
     [(accepted, passed_on)] = stated(duck, "store_validation_counts", outcomes)
-    assert warehouse.read(store.ACCEPTED_STORE_SALES).count() == accepted
-    assert warehouse.read(QUARANTINE).count() == passed_on - accepted
+    assert store.accepted_sales(warehouse).count() == accepted
+    assert store.REJECTED_STORE_SALES.read(warehouse).count() == passed_on - accepted
