@@ -57,8 +57,11 @@ class DigestIndex:
         """
         digest = F.unhex(F.sha2(ascii_lower(or_empty("text")), 256))
         digests = materialize(docs.select(F.col("doc_id").cast("long"), digest.alias("digest")))
-        texts = digests.groupBy("digest").agg(
-            F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+        # Written out, or Spark may join first and aggregate later, with all copies in one task.
+        texts = materialize(
+            digests.groupBy("digest").agg(
+                F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+            )
         )
         with self._as_table() as table:
             new_texts = self.unseen(texts.drop("group_size"))
