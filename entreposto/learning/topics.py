@@ -33,7 +33,15 @@ def discover_topics(
     if not texts.where(has_terms).isEmpty():
         hashing = HashingTF(numFeatures=HASHED_TERMS, inputCol=TERMS, outputCol="features")
         vectors = hashing.transform(texts)
-        lda = LDA(k=topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0, seed=seed)
+        lda = LDA(
+            k=topics,
+            maxIter=iterations,
+            subsamplingRate=1.0,
+            # Both small, or the features that no term hashes to would outweigh the others.
+            learningOffset=0.001,
+            topicConcentration=0.01,
+            seed=seed,
+        )
         texts = lda.fit(vectors.where(has_terms)).transform(vectors)
         weights = vector_to_array(F.col("topicDistribution"))
         theme = F.when(has_terms, F.array_position(weights, F.array_max(weights))).otherwise(theme)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from entreposto.cli import main
 from entreposto.sources.schemas import STORE_FIELDS
-from entreposto.streaming.customers import CURRENT_ACCOUNTS
+from entreposto.streaming.customers import current_accounts
 from entreposto.warehouse import model
 from entreposto.warehouse.quarantine import QUARANTINE
 from tests.small_shop import AS_OF, ROWS
@@ -62,7 +62,7 @@ def test_deliveries_are_taken_in(shop, shop_dir, warehouse, tmp_path):
     target = f"--warehouse {warehouse.folder.path}"
     main(f"stream accounts --sources {shop_dir} --inbox {tmp_path}/inbox {target}".split())
     main(f"ingest product-csv {tmp_path}/produtos.csv {target}".split())
-    assert (1, "Faro") in rows(warehouse.read(CURRENT_ACCOUNTS), "cliente_id", "distrito")
+    assert (1, "Faro") in rows(current_accounts(warehouse), "cliente_id", "distrito")
     assert rows(warehouse.read(model.PRODUCTS), "produto_id", "nome") == [(4, "Cabo")]
 
 
