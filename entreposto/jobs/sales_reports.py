@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from entreposto.marts import customers, estimates, products, sales
 from entreposto.plans import store_items
-from entreposto.plans.constellation import Constellation, SalesStar
+from entreposto.plans.accepted_sales import accepted_sales
+from entreposto.plans.constellation import Constellation
 from entreposto.plans.identities import Identities
 from entreposto.plans.reviews import scored_reviews
 from entreposto.plans.sold_units import SoldUnits, online_items_by_category
@@ -16,14 +17,12 @@ from entreposto.warehouse.store import Warehouse
 
 def sales_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue, units, sales and resolved customers per district, over both channels' facts."""
-    star = SalesStar(Sources.parquet(spark, source_dir))
-    return sales.by_zone(star.sales_facts, star.dimensions.zones)
+    return sales.measures_by(accepted_sales(Sources.parquet(spark, source_dir)), "distrito")
 
 
 def sales_by_age_band(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue, units, sales and resolved customers by the buyer's age at the sale."""
-    star = SalesStar(Sources.parquet(spark, source_dir))
-    return sales.by_age_band(star.sales_facts, star.dimensions.customers)
+    return sales.measures_by_age(accepted_sales(Sources.parquet(spark, source_dir)))
 
 
 def channel_comparison(spark: SparkSession, source_dir: str) -> DataFrame:

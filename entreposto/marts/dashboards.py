@@ -37,8 +37,7 @@ def _ages(read: ReadTable) -> DataFrame:
 
 
 def _channels(read: ReadTable) -> DataFrame:
-    measures = {"receita": sales.fact_revenue(), "unidades": F.col("quantidade")}
-    return sales.by_channel(read(model.SALES).withColumns(measures))
+    return sales.by_channel(sales.with_totals(read(model.SALES)))
 
 
 def _terms(read: ReadTable) -> DataFrame:

@@ -27,17 +27,21 @@ def fact_revenue() -> Column:
     return F.col("quantidade") * F.col("precounitario")
 
 
-def _measures(facts: DataFrame, group: str) -> DataFrame:
+def with_totals(facts: DataFrame) -> DataFrame:
+    return facts.withColumns({"receita": fact_revenue(), "unidades": F.col("quantidade")})
+
+
+def measures_by(sales: DataFrame, group: str) -> DataFrame:
     """Revenue, units, distinct sales and distinct customers.
 
-    A fact is filed once under its sale and once under its customer, and both shrink to a row each
-    before the one wide shuffle.
+    A row of ``sales`` is filed once under its sale and once under its customer, and both shrink to
+    a row each before the one wide shuffle.
     """
-    filed = facts.select(
+    filed = sales.select(
         group,
         F.stack(
             F.lit(2),
-            *(F.col("fonte_id"), F.col("venda_id"), fact_revenue(), F.col("quantidade")),
+            *map(F.col, ("fonte_id", "venda_id", "receita", "unidades")),
             *(F.lit(None), F.col("cliente_id"), F.lit(None), F.lit(None)),
         ).alias("channel", "key", "receita", "unidades"),
     )
@@ -54,21 +58,25 @@ def _measures(facts: DataFrame, group: str) -> DataFrame:
 
 def by_zone(facts: DataFrame, zones: DataFrame) -> DataFrame:
     names = zones.select("zona_id", "distrito")
-    return names.join(_measures(facts, "zona_id"), "zona_id").drop("zona_id")
+    return names.join(measures_by(with_totals(facts), "zona_id"), "zona_id").drop("zona_id")
 
 
 def by_age_band(
     facts: DataFrame, customers: DataFrame, bands: Sequence[int] = AGE_BANDS
 ) -> DataFrame:
+    births = customers.select("cliente_id", "data_nascimento")
+    return measures_by_age(lookup(with_totals(facts), births, "cliente_id"), bands)
+
+
+def measures_by_age(sales: DataFrame, bands: Sequence[int] = AGE_BANDS) -> DataFrame:
     """The measures by the buyer's age on the day of the sale."""
     years = F.col("_age")
     band = F.when(years < bands[0], f"<{bands[0]}")
     for start, end in pairwise(bands):
         band = band.when(years < end, f"{start}-{end - 1}")
     band = band.when(years >= bands[-1], f"{bands[-1]}+")
-    aged = lookup(facts, customers.select("cliente_id", "data_nascimento"), "cliente_id")
-    aged = aged.withColumn("_age", age(F.col("data_nascimento"), F.col("data")))
-    return _measures(aged.withColumn("faixa", band), "faixa")
+    aged = sales.withColumn("_age", age(F.col("data_nascimento"), F.col("data")))
+    return measures_by(aged.withColumn("faixa", band), "faixa")
 
 
 def by_channel(sales: DataFrame) -> DataFrame:

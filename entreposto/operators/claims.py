@@ -79,7 +79,7 @@ def _sure_winners(claims: pa.Table) -> pa.Table:
 
 
 def _chain_winners(claims: DataFrame, order: str, rows_per_slice: int) -> DataFrame:
-    """A claim with a single earlier rival wins exactly if that one loses, and the other way round.
+    """A claim with a single earlier rival wins exactly if that one loses, and vice versa.
 
     Those equivalences between outcomes form a forest, whose roots pointer jumping finds.
     """

@@ -169,18 +169,3 @@ class Constellation(Identities):
             model.REVIEWS: review_facts,
             model.CUSTOMER_HISTORY: empty_frame(spark, model.CUSTOMER_HISTORY.schema),
         }
-
-
-class SalesStar(Constellation):
-    """The sales facts for reports, which show no product's labels and no zone's key.
-
-    Products are only priced, and every district is a zone, so neither dimension is built in full.
-    """
-
-    @shared_property
-    def products(self) -> DataFrame:
-        return products.sale_prices(self.sources["produtos"], self.sources["vendas_fisicas"])
-
-    @shared_property
-    def zones(self) -> DataFrame:
-        return zones.possible_zones(self.sources["geografia"])

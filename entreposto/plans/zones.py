@@ -36,11 +36,6 @@ def load_zones(warehouse: Warehouse, *records: DataFrame) -> None:
     warehouse.append(ZONES, zones)
 
 
-def possible_zones(geography: DataFrame) -> DataFrame:
-    """A zone for every district, under keys that are not the warehouse's."""
-    return geography.groupBy("distrito").agg(F.min("ordem").alias("zona_id"))
-
-
 def with_zone(rows: DataFrame, zones: DataFrame) -> DataFrame:
     """Add the ``zona_id`` of each row's ``distrito``, null if it has none."""
     return rows.join(zones.select("distrito", "zona_id"), "distrito", "left")
