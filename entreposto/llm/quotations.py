@@ -12,16 +12,18 @@ from pyspark.sql import functions as F
 
 from entreposto.llm.columns import or_empty
 from entreposto.llm.reply_order import order_replies
-from entreposto.operators.frames import with_parsed
 from entreposto.operators.joins import lookup
 from entreposto.scratch import materialize
 
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>"
 UNKNOWN_ROLE = "unknown"
 
-_QUOTE_MARKS = r"^[ \t]*>[> \t]*"
-_ATTRIBUTION = r"\b(wrote|writes):\s*$"
-_SENTENCE_END = r"(?<=[.!?])\s+"
+_MARKS = r"[ \t]*+>[> \t]*+"
+_CODE = r"(?md)(^```(?s:.*?)(?:^```|\z))"
+_ATTRIBUTION = rf"^.*+(?<=(?:wrote|writes): ?)\n\n?(?={_MARKS})"
+_QUOTED_LINE = rf"^{_MARKS}.*+\n?"
+# Consecutive lines with the same marks.
+_QUOTED_BLOCK = rf"(?md)^({_MARKS}).*+(?:\n\1(?![> \t]).*+)*+"
 
 
 def link_quotations(messages: DataFrame, min_passage_chars: int = 8) -> DataFrame:
@@ -37,19 +39,18 @@ def link_quotations(messages: DataFrame, min_passage_chars: int = 8) -> DataFram
     ``parent_turn``, the ``quote_level`` that named the parent, ``role``, and ``text`` without its
     quotes and the "... wrote:" lines that introduce them. Fenced code is never a quote.
 
-    A null text is empty, a null role ``unknown``, and a null ``conv_id`` one conversation. Null
-    turns come first, and equal turns in the order of a hash. Repeated rows count once, other
-    columns are ignored, and no rows give no rows.
+    Texts may be of any length. A null text is empty, a null role ``unknown``, and a null
+    ``conv_id`` one conversation. Null turns come first, and equal turns in the order of a hash.
+    Repeated rows count once, other columns are ignored, and no rows give no rows.
     """
     role, text = F.coalesce("role", F.lit(UNKNOWN_ROLE)), or_empty("text")
     key = F.struct("conv_id", "turn", F.xxhash64(role, text).alias("digest"))
-    given = messages.select(key.alias("message"), role.alias("role"), text.alias("text"))
-    parents = _parents(_passages(given.drop("role"), min_passage_chars))
+    lines = F.regexp_replace(text, r"\r\n?", "\n")
+    given = messages.select(key.alias("message"), role.alias("role"), lines.alias("text"))
+    parents = _parents(_passages(given, min_passage_chars))
     ordered = order_replies(given.select("message").distinct().join(parents, "message", "left"))
 
-    unquoted = with_parsed(given, lines=_lines(F.col("text"))).select(
-        "message", "role", _own_text(F.col("lines")).alias("text")
-    )
+    unquoted = given.withColumn("text", _own_text(F.col("text")))
     return ordered.join(unquoted.dropDuplicates(["message"]), "message").select(
         "message.conv_id",
         F.col("root.turn").alias("thread_turn"),
@@ -90,52 +91,27 @@ def format_conversations(
     )
 
 
-def _lines(text: Column) -> Column:
-    """Each line as its quote ``level`` and its ``text`` without the marks."""
-    # Fences open and close in turn, so every second stretch between them is code.
-    stretches = F.split(F.concat(F.lit("\n"), F.regexp_replace(text, r"\r\n?", "\n")), r"\n(?=```)")
-
-    def parse(line: Column, is_code: Column) -> Column:
-        marks = F.when(is_code, "").otherwise(F.regexp_extract(line, _QUOTE_MARKS, 0))
-        rest = F.substr(line, F.length(marks) + 1)
-        quoted = F.struct(F.regexp_count(marks, F.lit(">")).alias("level"), rest.alias("text"))
-        plain = F.struct(F.lit(0).alias("level"), line.alias("text"))
-        return F.when(line.contains(">"), quoted).otherwise(plain)
+def _own_text(text: Column) -> Column:
+    unquoted = F.regexp_replace(text, f"{_CODE}|{_QUOTED_LINE}|{_ATTRIBUTION}", "$1")
+    return F.btrim(unquoted, F.lit("\n"))
 
-    def parse_all(stretch: Column, index: Column) -> Column:
-        return F.transform(F.split(stretch, "\n"), lambda line: parse(line, index % 2 == 1))
 
-    return F.flatten(F.transform(stretches, parse_all))
+def _blocks(text: Column) -> Column:
+    """The author's own text at ``level`` 0, and each quoted ``block`` at the depth of its marks."""
 
+    def with_level(block: Column) -> Column:
+        level = F.regexp_count(F.regexp_extract(block, _MARKS, 0), F.lit(">"))
+        return F.struct(level.alias("level"), block.alias("block"))
 
-def _own_text(lines: Column) -> Column:
-    def is_own(line: Column, index: Column) -> Column:
-        following, beyond = F.get(lines, index + 1), F.get(lines, index + 2)
-        after_blank = (following["text"] == "") & (beyond["level"] > 0)
-        leads_to_quote = (following["level"] > 0) | after_blank
-        introduces = F.coalesce(leads_to_quote, F.lit(False)) & line["text"].rlike(_ATTRIBUTION)
-        return (line["level"] == 0) & ~introduces
-
-    return F.btrim(F.array_join(F.filter(lines, is_own)["text"], "\n"), F.lit("\n"))
+    quoted = F.regexp_extract_all(F.regexp_replace(text, _CODE, ""), F.lit(_QUOTED_BLOCK), 0)
+    own = F.struct(F.lit(0).alias("level"), _own_text(text).alias("block"))
+    return F.array_append(F.transform(quoted, with_level), own)
 
 
 def _passages(messages: DataFrame, min_chars: int) -> DataFrame:
     """The ``level``, hash and length in ``chars`` of each ``passage`` of each ``message``."""
-    lines, starts = F.col("lines"), F.col("starts")
-
-    def starts_block(index: Column) -> Column:
-        return ~F.get(lines, index)["level"].eqNullSafe(F.get(lines, index - 1)["level"])
-
-    def block(start: Column, index: Column) -> Column:
-        length = F.coalesce(F.get(starts, index + 1), F.size(lines)) - start
-        joined = F.lower(F.array_join(F.slice(lines, start + 1, length)["text"], "\n"))
-        return F.struct(F.get(lines, start)["level"].alias("level"), joined.alias("block"))
-
-    parsed = with_parsed(messages, lines=_lines(F.col("text")))
-    indexes = F.sequence(F.lit(0), F.size(lines) - 1)
-    parsed = with_parsed(parsed, starts=F.filter(indexes, starts_block))
-    sentences = parsed.select("message", F.inline(F.transform(starts, block))).select(
-        "message", "level", F.explode(F.split("block", _SENTENCE_END)).alias("sentence")
+    sentences = messages.select("message", F.inline(_blocks(F.col("text")))).select(
+        "message", "level", F.explode(F.split(F.lower("block"), r"[.!?]\s")).alias("sentence")
     )
     # A sentence is a passage, and so is each of the lines that it runs over.
     parts = F.split(F.regexp_replace("sentence", r"[^\p{L}\p{N}\n]+", ""), "\n")
@@ -146,7 +122,7 @@ def _passages(messages: DataFrame, min_chars: int) -> DataFrame:
         .select(
             "message",
             "level",
-            F.xxhash64("letters").alias("passage"),
+            F.xxhash64("message.conv_id", "letters").alias("passage"),
             F.length("letters").alias("chars"),
         )
         .where(F.col("chars") >= max(1, min_chars))
@@ -154,12 +130,17 @@ def _passages(messages: DataFrame, min_chars: int) -> DataFrame:
 
 
 def _parents(passages: DataFrame) -> DataFrame:
-    scoped = passages.withColumn("passage", F.struct("message.conv_id", "passage"))
-    originals = scoped.where("level = 0").groupBy("passage").agg(F.min("message").alias("parent"))
+    is_quote = F.col("level") > 0
+    first_author = F.min(F.when(~is_quote, F.col("message")))
+    originals = (
+        passages.groupBy("passage")
+        .agg(first_author.alias("parent"), F.bool_or(is_quote).alias("is_quoted"))
+        .where("is_quoted")
+    )
     merit = F.struct((-F.col("level")).alias("nearness"), "chars", "parent")
     return (
-        lookup(scoped.where("level > 0"), originals, "passage", "inner")
-        .where(F.col("parent") < F.col("message"))
+        lookup(passages.where(is_quote), originals, "passage", "inner")
+        .where("parent < message AND parent.conv_id <=> message.conv_id")
         .groupBy("message", "parent", "level")
         .agg(F.sum("chars").alias("chars"))
         .groupBy("message")

@@ -21,7 +21,7 @@ def order_replies(links: DataFrame) -> DataFrame:
     Adds the thread's ``root``, the ``depth`` below it and the ``position`` in it, both from 0. A
     message is followed by its replies in the order of their keys, each with its own replies.
     """
-    nodes, _ = number_rows(links, ["parent", "message"], "number")
+    nodes, _ = number_rows(materialize(links), ["parent", "message"], "number")
     steps, settled = materialize(_walk(nodes)), []
     is_open, is_entry = F.col("root").isNull(), F.col("step") > 0
     while not steps.where(is_open & is_entry).isEmpty():
