@@ -2,7 +2,7 @@
 
 Vectors are dealt into shards and queries into blocks, both of bounded size and by a hash of the id,
 so a vector with many copies spreads like any other. A task searches one shard's M-tree for one
-block, and Spark merges the shards' answers. Neither side is broadcast or passes through the driver.
+block, and Spark merges the shards' answers. Neither side is broadcast or collected.
 """
 
 from __future__ import annotations
@@ -19,11 +19,12 @@ from entreposto.llm.metric_tree import NO_SCORE, MetricTree
 from entreposto.operators.frames import stack, with_parsed
 from entreposto.operators.survivorship import top_per_group
 
-SHARD_COMPONENTS = 1 << 22
-BLOCK_QUERIES = 4096
+# The components of all the vectors in a shard, and likewise of all the queries in a block.
+PART_COMPONENTS = 1 << 22
 
 # A smaller shard is not worth a task, even if cores are idle.
 _FEWEST_VECTORS = 1024
+_QUERIES_AT_ONCE = 1024
 _ANSWERS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 
 
@@ -43,8 +44,7 @@ def top_k_inner_product(
     k: int,
     *,
     exclude_own_id: bool = True,
-    shard_components: int = SHARD_COMPONENTS,
-    block_queries: int = BLOCK_QUERIES,
+    part_components: int = PART_COMPONENTS,
 ) -> DataFrame:
     """For each of ``queries``, the ``k`` of ``vectors`` with the largest inner product.
 
@@ -60,9 +60,9 @@ def top_k_inner_product(
     queries, vectors = _usable(queries), _usable(vectors)
     count, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
     cores = vectors.sparkSession.sparkContext.defaultParallelism
-    needed = math.ceil(count * (width or 1) / shard_components)
-    shards = max(1, needed, min(cores, count // _FEWEST_VECTORS))
-    blocks = max(1, math.ceil(queries.count() / block_queries))
+    part_rows = max(1, part_components // (width or 1))
+    shards = max(1, math.ceil(count / part_rows), min(cores, count // _FEWEST_VECTORS))
+    blocks = max(1, math.ceil(queries.count() / part_rows))
 
     shard, block = (F.pmod(F.xxhash64("vec_id"), parts).cast("int") for parts in (shards, blocks))
     of_vector = F.sequence(shard * blocks, shard * blocks + blocks - 1)
@@ -102,7 +102,10 @@ def _search_cell(cell: pa.Table, k: int, exclude_own_id: bool) -> pa.Table:
         return _ANSWERS.empty_table()
     is_barred = exclude_own_id & np.isin(query_ids, ids)
     barred = np.where(is_barred, ids.searchsorted(query_ids), -1)
-    rows, scores, _ = MetricTree(vectors).search(queries, k, barred)
+    tree, cuts = MetricTree(vectors), range(_QUERIES_AT_ONCE, len(queries), _QUERIES_AT_ONCE)
+    parts = zip(np.split(queries, cuts), np.split(barred, cuts))
+    rows, scores, _ = zip(*(tree.search(some, k, not_these) for some, not_these in parts))
+    rows, scores = np.vstack(rows), np.vstack(scores)
     found = np.nonzero(scores != NO_SCORE)
     return pa.table([query_ids[found[0]], ids[rows[found]], scores[found]], schema=_ANSWERS)
 

@@ -40,15 +40,13 @@ def test_stored_bounds_spare_most_products_on_clustered_vectors():
 
 
 def test_shards_and_blocks_merge_to_the_exact_answer(spark):
-    vectors = np.random.default_rng(1).integers(-3, 4, (200, 3))
+    vectors = np.random.default_rng(1).integers(-3, 4, (2400, 3))
     table = frame(spark, VECTORS, enumerate(vectors.tolist()))
     products = vectors @ vectors.T
-    found = top_k_inner_product(
-        table, table, 4, exclude_own_id=False, shard_components=200, block_queries=70
-    )
+    found = top_k_inner_product(table, table, 4, exclude_own_id=False, part_components=3600)
     assert rows(found) == [
         (query, rank, row, products[query, row])
-        for query in range(200)
+        for query in range(2400)
         for rank, row in enumerate(np.argsort(-products[query], kind="stable")[:4], 1)
     ]
 
