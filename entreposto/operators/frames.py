@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
@@ -18,10 +17,10 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def literal_frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
-    """A few given rows. They reach the JVM as Arrow, so no Python has to run on executors."""
+    """A few given rows of texts and numbers, as a constant that no Python has to produce."""
     fields = StructType.fromDDL(schema)
-    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    records = json.dumps([dict(zip(fields.names, row, strict=True)) for row in rows])
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(records), ArrayType(fields))))
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
