@@ -12,12 +12,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from entreposto.llm.repetition import repeat_rows
 from entreposto.operators.frames import literal_frame, with_parsed
 from entreposto.operators.joins import lookup
 from entreposto.scratch import materialize
 
-COPIES_PER_RUN = 1024
-
 # Farther than this many deviations, plus as many counts, from its mean a Poisson distribution has
 # less mass than a double can tell from none.
 _TAIL = 12
@@ -43,7 +42,8 @@ def mix_sources(
     Returns a row per copy, in random order, with all columns of ``docs``. ``copy_column``, if
     given, numbers a document's copies from 0 and replaces a column of that name. Null is a source
     and a ``doc_id`` like any other. Null texts and sizes count as 0, and a source of size 0 has
-    nothing to supply. Repeated rows draw the same count. No rows give no rows.
+    nothing to supply. Repeated rows draw the same count, and texts of any length stay whole. No
+    rows give no rows.
     """
     if epochs <= 0 or temperature <= 0 or any(weight < 0 for weight in (weights or {}).values()):
         raise ValueError("Epochs and temperature must be positive, and no weight negative.")
@@ -64,7 +64,7 @@ def mix_sources(
 
     shuffle_key = F.xxhash64("hash", "copy")
     mixed = (
-        _replicate(counted.select(*carried, "hash", "copies"), most)
+        repeat_rows(counted.select(*carried, "hash", "copies"), "hash", most)
         .repartition(shuffle_key)
         .sortWithinPartitions(shuffle_key)
     )
@@ -111,15 +111,3 @@ def _poisson_tables(rates: DataFrame) -> DataFrame:
             F.min("count").alias("fewest"), F.sort_array(F.collect_list("mass")).alias("cumulative")
         )
     )
-
-
-def _replicate(counted: DataFrame, most: int) -> DataFrame:
-    """A row per copy. Where a document may have very many, several tasks make them."""
-    last = F.col("copies") - 1
-    starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(COPIES_PER_RUN)))
-    runs = counted.withColumn("start", F.explode(starts))
-    if most > COPIES_PER_RUN:
-        tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        runs = runs.repartition(tasks, "hash", "start")
-    end = F.least(last, F.col("start") + COPIES_PER_RUN - 1)
-    return runs.withColumn("copy", F.explode(F.sequence("start", end)))

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from entreposto.llm.repetition import repeat_rows
 from entreposto.llm.tokens import Tokenizer
 from entreposto.operators.joins import lookup
 from entreposto.scratch import materialize
@@ -83,12 +84,16 @@ def pack_documents(
     if min(costs, default=0) < 1:
         raise ValueError("Permit at least one sequence length, and only positive ones.")
     longest, tokens = max(costs), F.col("tokens")
-    counted = materialize(_keyed(docs).withColumn("tokens", tokenizer.count("text")).drop("text"))
-    total = counted.agg(F.sum(F.ceil(tokens / longest))).first()[0] or 1
+    counted = materialize(
+        _keyed(docs)
+        .withColumn("tokens", tokenizer.count("text"))
+        .groupBy("doc_id", "text_key", "tokens")
+        .agg(F.count("*").alias("copies"))
+    )
+    per_text = F.ceil(tokens / longest) * F.col("copies")
+    total, most = (value or 1 for value in counted.agg(F.sum(per_text), F.max("copies")).first())
     pieces = (
-        counted.groupBy("doc_id", "text_key", "tokens")
-        .count()
-        .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
+        repeat_rows(counted, "text_key", most)
         .withColumn("token_start", F.explode(F.sequence(F.lit(0), tokens - 1, F.lit(longest))))
         .withColumn("n_tokens", F.least(tokens - F.col("token_start"), F.lit(longest)))
         .select(*_PIECE, F.xxhash64(*_PIECE).alias("draw"))

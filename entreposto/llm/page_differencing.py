@@ -66,10 +66,10 @@ def extract_main_text(pages: DataFrame, *, trust_articles: bool = True) -> DataF
     ``<article>`` stay even if shared, since two articles may well cite the same line.
 
     Returns for every row ``page_id``, ``url``, ``text``, the ids it was ``compared_with`` and the
-    numbers of ``shared_lines`` and ``deleted_lines``. Null or empty html gives an empty text. A
-    page without a host, or without a neighbour, is cleaned by its markup alone. Equal paths are
-    ordered by id, null as 0. Repeated rows are each returned, and are copies to each other. Other
-    columns are ignored, and no rows give no rows.
+    numbers of ``shared_lines`` and ``deleted_lines``. Html of any length is read whole, and null or
+    empty html gives an empty text. A page without a host, or without a neighbour, is cleaned by its
+    markup alone. Equal paths are ordered by id, null as 0. Repeated rows are each returned, and are
+    copies to each other. Other columns are ignored, and no rows give no rows.
     """
     located = pages.select(
         url_host("url").alias("host"),

@@ -45,9 +45,9 @@ def near_duplicate_groups(
     Returns for every row ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id that any
     chain of such links reaches. Equal fingerprints are linked once, however many rows have them.
 
-    Null and blank texts have the fingerprint 0 and link like any other. Repeated rows are each
-    reported. A null id is never the smallest unless its group has no other. Other columns are
-    ignored, and no rows give no rows.
+    Texts are read whole, however long. Null and blank texts have the fingerprint 0 and link like
+    any other. Repeated rows are each reported. A null id is never the smallest unless its group has
+    no other. Other columns are ignored, and no rows give no rows.
     """
     prints = materialize(docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))

@@ -54,8 +54,8 @@ def score_toxicity(
     """Score ``docs`` (``doc_id``, ``text``), learning from ``labels`` (``doc_id``, ``toxic``).
 
     Returns for every row ``doc_id``, ``score``, the probability that it is toxic, and ``evidence``,
-    the examples that voted, nearest first. A score depends on the text alone. Document frequencies
-    are counted over all of ``docs``, and the calibration is cross-validated.
+    the examples that voted, nearest first. A score depends on the text alone, all of it. Document
+    frequencies are counted over all of ``docs``, and the calibration is cross-validated.
 
     A text without any telling word, null and empty ones included, has no evidence and gets the
     toxic share of such examples. Without labels every score is low. Labels other than 0 and 1, or

@@ -26,9 +26,9 @@ def judge_urls(
     wins, and of equally long ones a blocking one. Without a rule, a score of ``threshold`` blocks.
 
     Returns for every row ``page_id``, ``host``, ``path``, the ``rule`` if any, the ``verdict`` and
-    the model's ``score``. A null URL, or one without ``://``, has an empty host and path. Rules
-    with a null are ignored. Repeated rows and null ids are each judged, other columns are ignored,
-    and no rows give no rows.
+    the model's ``score``. URLs may be of any length. A null URL, or one without ``://``, has an
+    empty host and path. Rules with a null are ignored. Repeated rows and null ids are each judged,
+    other columns are ignored, and no rows give no rows.
     """
     located = pages.select(
         "page_id", "url", url_host("url").alias("host"), url_path("url").alias("path")

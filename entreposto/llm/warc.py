@@ -69,10 +69,10 @@ class WarcCollection:
         a response, and the others revisit it. An archive is named for its content once complete,
         and only counts through the index, so lost and repeated tasks do no harm.
 
-        Null html is an empty payload. In a record's header a null URL is ``about:blank``, and white
-        space and non-ASCII characters are percent-encoded; the index has URLs as given. A null id
-        is never the smallest. Repeated rows each get the same record, other columns are ignored,
-        and no rows give an empty index.
+        Html of any length is stored whole, and null is an empty payload. In a record's header a
+        null URL is ``about:blank``, and white space and non-ASCII characters are percent-encoded;
+        the index has URLs as given. A null id is never the smallest. Repeated rows each get the
+        same record, other columns are ignored, and no rows give an empty index.
         """
         payload = or_empty("html").cast("binary").alias("payload")
         hashed = pages.select(F.col("page_id").cast("long"), "url", payload).withColumn(

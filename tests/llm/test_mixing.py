@@ -5,7 +5,8 @@ from itertools import count, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from entreposto.llm.mixing import COPIES_PER_RUN, mix_sources
+from entreposto.llm.mixing import mix_sources
+from entreposto.llm.repetition import COPIES_PER_RUN
 from tests.llm.corpus import assert_built_in, with_clashes
 from tests.support import frame, rows
 
