@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables.
-All but the last return the columns of ``docs``, whatever their names. A null text counts as empty,
-and no rows give no rows. The three filters decide by ``doc_id``: rows that share one go together,
-and rows without one are dropped, since no decision could be traced to them.
+All but the last return the columns of ``docs``, whatever their names. Texts are read whole, a null
+one as empty, and no rows give no rows. The three filters decide by ``doc_id``: rows that share one
+go together, and rows without one are dropped, since no decision could be traced to them.
 """
 
 from __future__ import annotations
@@ -30,13 +30,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ at most in the case of A to Z, keep the largest id, and it only once."""
     verdicts = DigestIndex(spark, scratch_path(spark, "digests")).add(docs)
-    return _without(docs, verdicts.where(~F.col("kept"))).dropDuplicates(["doc_id"])
+    return _once_each(_without(docs, verdicts.where(~F.col("kept"))))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of linked SimHash fingerprints, keep the smallest id, and it only once."""
     groups = near_duplicate_groups(docs, shingle_words=3, max_distance=3)
-    return _without(docs, groups.where("doc_id != component_id")).dropDuplicates(["doc_id"])
+    return _once_each(_without(docs, groups.where("doc_id != component_id")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,3 +71,9 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     ids = materialize(rejected.select("doc_id"))
     identified = docs.where(F.col("doc_id").isNotNull())
     return identified.join(ids, identified["doc_id"] == ids["doc_id"], "left_anti")
+
+
+def _once_each(docs: DataFrame) -> DataFrame:
+    """A row per id. Texts are only shuffled for that if the ids show that some row is repeated."""
+    repeated = docs.groupBy("doc_id").count().where("count > 1")
+    return docs if repeated.isEmpty() else docs.dropDuplicates(["doc_id"])
