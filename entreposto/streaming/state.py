@@ -40,14 +40,14 @@ class RunningAggregate:
         ``bucket`` must follow from the key, and group a bounded number of keys.
         """
         rows = stream.select(*self.key, *self.functions)
+        emitted = rows.schema.toNullable()
         return (
             rows.withColumns({_TOUCHED: F.lit(True), _BUCKET: F.xxhash64(*bucket)})
             .mapInArrow(self._pack, "bucket bigint, rows binary")
             .groupBy("bucket")
             .applyInPandasWithState(
-                self._update, "rows binary", "rows binary", "append", GroupStateTimeout.NoTimeout
+                self._update, emitted, "rows binary", "append", GroupStateTimeout.NoTimeout
             )
-            .mapInArrow(_unpack, rows.schema.toNullable())
         )
 
     def _combine(self, *tables: pa.Table) -> pa.Table:
@@ -78,13 +78,9 @@ class RunningAggregate:
         (rows,) = known
         kept = rows.drop_columns(_TOUCHED)
         state.update((_encode(self.forget(kept) if self.forget else kept),))
-        yield pd.DataFrame({"rows": [_encode(kept.filter(rows[_TOUCHED]).drop_columns(_BUCKET))]})
-
-
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for packed in batch["rows"]:
-            yield from _decode(packed.as_py()).to_batches()
+        touched = kept.filter(rows[_TOUCHED]).drop_columns(_BUCKET)
+        # As objects, since pandas has no exact type for large integers with nulls or distant times.
+        yield touched.to_pandas(integer_object_nulls=True, timestamp_as_object=True)
 
 
 def _encode(rows: pa.Table) -> bytes:

@@ -6,6 +6,7 @@ delivery, and dies once just before it can commit a batch, so that batch is repl
 
 import random
 from contextlib import suppress
+from datetime import datetime
 from functools import partial
 
 import pyarrow as pa
@@ -13,12 +14,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from entreposto.plans.accounting import table_totals
+from entreposto.sources.schemas import SCHEMAS
 from entreposto.streaming import customers, load, revenue, reviews, store
 from entreposto.streaming.inbox import Inbox
 from entreposto.warehouse import model
 from entreposto.warehouse.quarantine import QUARANTINE
 from entreposto.warehouse.store import Warehouse
-from tests.support import assert_as_stated, rows, stated
+from tests.support import assert_as_stated, frame, rows, stated
 
 DELIVERIES = 2
 
@@ -144,6 +146,19 @@ def test_account_upserts(sources, warehouse, duck, replay):
     assert customers.REJECTED_EDITS.read(warehouse).count() == len(unusable.distinct())
 
 
+def test_extreme_values_pass_through_the_state_unchanged(shop, warehouse, tmp_path):
+    edits = [
+        (2**62 + 1, 2**63 - 1, datetime(9999, 1, 1, 0, 0, 0, 1), None, "é", "", None),
+        (7, 2**63 - 2, datetime(1600, 1, 1), "1", None, None, None),
+    ]
+    table = frame(shop.spark, SCHEMAS["clientes_alteracoes"], edits)
+    table.write.parquet(str(tmp_path / "clientes_alteracoes"))
+    inbox = Inbox(shop.spark, str(tmp_path), "clientes_alteracoes")
+    customers.upsert_accounts(shop, warehouse, inbox)
+    edited = customers.current_accounts(warehouse).dropna(subset=["alteracao_id"])
+    assert rows(edited, *table.columns) == sorted(edits)
+
+
 def test_store_validation(sources, warehouse, duck, replay):
     replay(partial(store.validate_store_sales, sources, warehouse), "vendas_fisicas")
     assert_as_stated(store.STORE_COUNTS.read(warehouse), duck, "store_validation_counts")
