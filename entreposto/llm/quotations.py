@@ -13,17 +13,19 @@ from pyspark.sql import functions as F
 from entreposto.llm.columns import or_empty
 from entreposto.llm.reply_order import order_replies
 from entreposto.operators.joins import lookup
+from entreposto.operators.numbering import number_rows
 from entreposto.scratch import materialize
 
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>"
 UNKNOWN_ROLE = "unknown"
 
 _MARKS = r"[ \t]*+>[> \t]*+"
-_CODE = r"(?md)(^```(?s:.*?)(?:^```|\z))"
-_ATTRIBUTION = rf"^.*+(?<=(?:wrote|writes): ?)\n\n?(?={_MARKS})"
-_QUOTED_LINE = rf"^{_MARKS}.*+\n?"
-# Consecutive lines with the same marks.
-_QUOTED_BLOCK = rf"(?md)^({_MARKS}).*+(?:\n\1(?![> \t]).*+)*+"
+# These match from the start of a line. Fenced code comes first, as group 1, and hides its lines.
+_CODE = r"(```(?s:.*?)(?:^```|\z))"
+_ATTRIBUTION = rf".*+(?<=(?:wrote|writes): ?)\n\n?(?={_MARKS})"
+_CODE_OR_QUOTING = rf"(?md)^(?:{_CODE}|{_MARKS}.*+\n?|{_ATTRIBUTION})"
+# Group 2 is a run of lines with the same marks.
+_CODE_OR_QUOTED_BLOCK = rf"(?md)^(?:{_CODE}|(({_MARKS}).*+(?:\n\3(?![> \t]).*+)*+))"
 
 
 def link_quotations(messages: DataFrame, min_passage_chars: int = 8) -> DataFrame:
@@ -45,13 +47,18 @@ def link_quotations(messages: DataFrame, min_passage_chars: int = 8) -> DataFram
     """
     role, text = F.coalesce("role", F.lit(UNKNOWN_ROLE)), or_empty("text")
     key = F.struct("conv_id", "turn", F.xxhash64(role, text).alias("digest"))
-    lines = F.regexp_replace(text, r"\r\n?", "\n")
+    lines = F.when(text.contains("\r"), F.regexp_replace(text, r"\r\n?", "\n")).otherwise(text)
     given = messages.select(key.alias("message"), role.alias("role"), lines.alias("text"))
-    parents = _parents(_passages(given, min_passage_chars))
-    ordered = order_replies(given.select("message").distinct().join(parents, "message", "left"))
-
-    unquoted = given.withColumn("text", _own_text(F.col("text")))
-    return ordered.join(unquoted.dropDuplicates(["message"]), "message").select(
+    hashed = materialize(_hashed_passages(given, max(1, min_passage_chars)))
+    keys, distinct = number_rows(hashed.select("message").distinct(), ["message"], "serial")
+    ordered = order_replies(_with_parents(keys, hashed), F.col("message.conv_id"))
+
+    # With the key as one plain value, dropping repeated rows and joining share their shuffle.
+    address = F.to_json("message").alias("address")
+    unquoted = given.select(address, "role", _own_text(F.col("text")).alias("text"))
+    if distinct < hashed.count():
+        unquoted = unquoted.dropDuplicates(["address"])
+    return unquoted.join(materialize(ordered).select("*", address), "address").select(
         "message.conv_id",
         F.col("root.turn").alias("thread_turn"),
         F.xxhash64("root").alias("thread_id"),
@@ -92,58 +99,68 @@ def format_conversations(
 
 
 def _own_text(text: Column) -> Column:
-    unquoted = F.regexp_replace(text, f"{_CODE}|{_QUOTED_LINE}|{_ATTRIBUTION}", "$1")
-    return F.btrim(unquoted, F.lit("\n"))
+    unquoted = F.when(text.contains(">"), F.regexp_replace(text, _CODE_OR_QUOTING, "$1"))
+    return F.btrim(unquoted.otherwise(text), F.lit("\n"))
 
 
-def _blocks(text: Column) -> Column:
-    """The author's own text at ``level`` 0, and each quoted ``block`` at the depth of its marks."""
+def _passages(block: Column, min_chars: int) -> Column:
+    """The letters and digits of each sentence, and of each of the lines that it runs over."""
 
-    def with_level(block: Column) -> Column:
-        level = F.regexp_count(F.regexp_extract(block, _MARKS, 0), F.lit(">"))
-        return F.struct(level.alias("level"), block.alias("block"))
+    def lines(sentence: Column) -> Column:
+        # Spaces are most of what goes, and cost far less to replace than to match.
+        packed = F.replace(sentence, F.lit(" "))
+        return F.split(F.regexp_replace(packed, r"[^\p{L}\p{N}\n]+", ""), "\n")
 
-    quoted = F.regexp_extract_all(F.regexp_replace(text, _CODE, ""), F.lit(_QUOTED_BLOCK), 0)
-    own = F.struct(F.lit(0).alias("level"), _own_text(text).alias("block"))
-    return F.array_append(F.transform(quoted, with_level), own)
+    sentences = F.transform(F.split(F.lower(block), r"[.!?]\s"), lines)
+    both = F.transform(sentences, lambda cut: F.array_union(cut, F.array(F.array_join(cut, ""))))
+    return F.filter(F.flatten(both), lambda letters: F.length(letters) >= min_chars)
 
 
-def _passages(messages: DataFrame, min_chars: int) -> DataFrame:
-    """The ``level``, hash and length in ``chars`` of each ``passage`` of each ``message``."""
-    sentences = messages.select("message", F.inline(_blocks(F.col("text")))).select(
-        "message", "level", F.explode(F.split(F.lower("block"), r"[.!?]\s")).alias("sentence")
-    )
-    # A sentence is a passage, and so is each of the lines that it runs over.
-    parts = F.split(F.regexp_replace("sentence", r"[^\p{L}\p{N}\n]+", ""), "\n")
-    whole_and_parts = F.array_union("parts", F.array(F.array_join("parts", "")))
-    return materialize(
-        sentences.withColumn("parts", parts)
-        .select("message", "level", F.explode(whole_and_parts).alias("letters"))
-        .select(
-            "message",
-            "level",
-            F.xxhash64("message.conv_id", "letters").alias("passage"),
-            F.length("letters").alias("chars"),
+def _hashed_passages(messages: DataFrame, min_chars: int) -> DataFrame:
+    """Per ``message``, the hashes of its ``own`` passages, and its ``quotes`` with their levels."""
+
+    def digest(letters: Column) -> Column:
+        return F.xxhash64("message.conv_id", letters).alias("passage")
+
+    def quotes(block: Column) -> Column:
+        level = F.regexp_count(F.regexp_extract(block, _MARKS, 0), F.lit(">"))
+        passages = F.transform(
+            _passages(block, min_chars),
+            lambda letters: F.struct(digest(letters), F.length(letters).alias("chars")),
         )
-        .where(F.col("chars") >= max(1, min_chars))
-    )
+        return F.struct(level.alias("level"), passages.alias("passages"))
+
+    blocks = F.regexp_extract_all("text", F.lit(_CODE_OR_QUOTED_BLOCK), 2)
+    own = F.transform(_passages(_own_text(F.col("text")), min_chars), digest)
+    return messages.select("message", own.alias("own"), F.transform(blocks, quotes).alias("quotes"))
 
 
-def _parents(passages: DataFrame) -> DataFrame:
-    is_quote = F.col("level") > 0
-    first_author = F.min(F.when(~is_quote, F.col("message")))
+def _with_parents(keys: DataFrame, hashed: DataFrame) -> DataFrame:
+    """Each ``message`` with its ``parent`` and ``quote_level``, or nulls.
+
+    Passages travel with the ``serial`` number of their message, which sorts as its key does.
+    """
+    numbered = lookup(hashed, keys, "message", "inner")
     originals = (
-        passages.groupBy("passage")
-        .agg(first_author.alias("parent"), F.bool_or(is_quote).alias("is_quoted"))
-        .where("is_quoted")
+        numbered.select("serial", F.explode("own").alias("passage"))
+        .groupBy("passage")
+        .agg(F.min("serial").alias("author"))
     )
-    merit = F.struct((-F.col("level")).alias("nearness"), "chars", "parent")
-    return (
-        lookup(passages.where(is_quote), originals, "passage", "inner")
-        .where("parent < message AND parent.conv_id <=> message.conv_id")
-        .groupBy("message", "parent", "level")
+    quotes = numbered.select("serial", F.inline("quotes"))
+    quotes = quotes.select("serial", "level", F.inline("passages"))
+    merit = F.struct((-F.col("level")).alias("nearness"), "chars", "author")
+    answered = (
+        lookup(quotes, originals, "passage", "inner")
+        .where("author < serial")
+        .groupBy("serial", "author", "level")
         .agg(F.sum("chars").alias("chars"))
-        .groupBy("message")
+        .groupBy("serial")
         .agg(F.max(merit).alias("best"))
-        .select("message", "best.parent", (-F.col("best.nearness")).alias("quote_level"))
+        .select("serial", "best.author", (-F.col("best.nearness")).alias("quote_level"))
     )
+    authors = keys.select(F.col("serial").alias("author"), F.col("message").alias("parent"))
+    links = keys.join(lookup(answered, authors, "author", "inner"), "serial", "left")
+    # Hashes that collide must not tie two conversations together.
+    is_within = F.col("parent.conv_id").eqNullSafe(F.col("message.conv_id"))
+    found = (F.when(is_within, F.col(name)).alias(name) for name in ("parent", "quote_level"))
+    return links.select("message", *found)

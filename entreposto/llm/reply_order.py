@@ -1,27 +1,71 @@
 """Putting messages in the order of a threaded view, however long or wide a thread is.
 
-A walk around a tree of replies enters and leaves each message once. Every step of that walk knows
-the step before it from its siblings and children alone, and pointer doubling then counts the steps
-back to the start (Tarjan and Vishkin, 1985). No task ever holds a whole thread.
+A discussion of ordinary size has its keys gathered in one row, and sorted by their paths from the
+root. A larger one is never held by one task. A walk around its trees enters and leaves each message
+once. Every step of that walk knows the step before it from its siblings and children alone, and
+pointer doubling then counts the steps back to the start (Tarjan and Vishkin, 1985).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from entreposto.operators.frames import stack
+from entreposto.operators.frames import stack, with_parsed
+from entreposto.operators.joins import lookup
 from entreposto.operators.numbering import number_rows
 from entreposto.scratch import materialize
 
+GATHERED_MESSAGES = 1024
 
-def order_replies(links: DataFrame) -> DataFrame:
-    """Order a forest of unique, sortable ``message`` keys, each with its ``parent`` or null.
+
+def order_replies(
+    links: DataFrame, discussion: Column, gathered_messages: int = GATHERED_MESSAGES
+) -> DataFrame:
+    """Order a forest of unique, sortable ``message`` keys, each with a smaller ``parent`` or null.
 
     Adds the thread's ``root``, the ``depth`` below it and the ``position`` in it, both from 0. A
     message is followed by its replies in the order of their keys, each with its own replies.
+
+    ``discussion`` is equal for all messages of a thread. One of more than ``gathered_messages`` is
+    spread over tasks, with the same result.
     """
-    nodes, _ = number_rows(materialize(links), ["parent", "message"], "number")
+    links = materialize(links.withColumn("discussion", F.xxhash64(discussion)))
+    sizes = links.groupBy("discussion").count()
+    large = materialize(sizes.where(F.col("count") > gathered_messages))
+    ordered = [_order_by_paths(lookup(links, large, "discussion", "left_anti"))]
+    if not large.isEmpty():
+        ordered.append(_order_by_doubling(lookup(links, large, "discussion", "left_semi")))
+    return stack(ordered).drop("discussion")
+
+
+def _order_by_paths(links: DataFrame) -> DataFrame:
+    """A path has the places of a message's ancestors, and its own, in the sorted discussion."""
+    members = F.col("members")
+
+    def add_path(paths: Column, member: Column) -> Column:
+        above = F.get(paths, F.array_position(members["message"], member["parent"]).cast("int") - 1)
+        return F.concat(paths, F.array(F.array_append(F.coalesce(above, F.array()), F.size(paths))))
+
+    def place(path: Column, index: Column) -> Column:
+        return F.struct(
+            members[F.element_at(path, -1)].alias("member"),
+            members[path[0]]["message"].alias("root"),
+            (F.size(path) - 1).cast("long").alias("depth"),
+            (index + 1 - F.array_position("walk", F.slice(path, 1, 1))).alias("position"),
+        )
+
+    member = F.struct("message", *links.drop("message").columns)
+    gathered = links.groupBy("discussion").agg(F.sort_array(F.array_agg(member)).alias("members"))
+    paths = F.aggregate(members, F.array().cast("array<array<int>>"), add_path)
+    places = with_parsed(gathered, walk=F.sort_array(paths)).select(
+        F.inline(F.transform("walk", place))
+    )
+    return places.select("member.*", "root", "depth", "position")
+
+
+def _order_by_doubling(links: DataFrame) -> DataFrame:
+    nodes, _ = number_rows(links, ["parent", "message"], "number")
     steps, settled = materialize(_walk(nodes)), []
     is_open, is_entry = F.col("root").isNull(), F.col("step") > 0
     while not steps.where(is_open & is_entry).isEmpty():

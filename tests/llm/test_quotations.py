@@ -3,6 +3,9 @@
 import random
 from collections import defaultdict
 
+import pytest
+from pyspark.sql import functions as F
+
 from entreposto.llm.quotations import format_conversations, link_quotations
 from entreposto.llm.reply_order import order_replies
 from tests.llm.corpus import assert_built_in, with_clashes
@@ -46,11 +49,13 @@ def test_replies_are_linked_ordered_and_cleared_of_quotes(spark):
     assert_built_in(conversations)
 
 
-def test_order_equals_a_depth_first_walk_of_wide_and_deep_threads(spark):
+@pytest.mark.parametrize("gathered", [5, 400])
+def test_order_equals_a_depth_first_walk_of_wide_and_deep_threads(spark, gathered):
     chance, replies = random.Random(0), defaultdict(list)
     parents = {0: None}
     for at in range(1, 400):
         parents[at] = at - 1 if at > 330 else chance.choice([None, 0, at - 1, chance.randrange(at)])
+    parents |= {1000: None, 1001: 1000, 1002: None, 1003: 1000, 1004: 1001}
     for at, parent in parents.items():
         replies[parent].append(at)
 
@@ -59,7 +64,8 @@ def test_order_equals_a_depth_first_walk_of_wide_and_deep_threads(spark):
         for reply in replies[message]:
             yield from walk(reply, depth + 1)
 
-    found = order_replies(frame(spark, "message bigint, parent bigint", parents.items()))
+    links = frame(spark, "message bigint, parent bigint", parents.items())
+    found = order_replies(links, F.col("message") >= 1000, gathered)
     assert rows(found, "message", "root", "depth", "position") == ordered(
         (message, root, depth, position)
         for root in replies[None]
