@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,13 +20,15 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
 # How byte-level BPE vocabularies cut a text before merging.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# That pattern overflows the matcher's stack on a million blanks in a row, so such runs are cut.
+_BLANKS_AT_ONCE = 1 << 17
 
 
 class Tokenizer:
     """Reads a ``.tiktoken`` rank file, by default from the folder that ``TOKENIZER_DIR`` names.
 
     The ranks travel with the job, so executors need no copy of the file. Every text, null and empty
-    ones too, ends with the token ``end_of_text``.
+    ones too, ends with the token ``end_of_text``. Bytes that are not UTF-8 become U+FFFD.
     """
 
     def __init__(self, path: str | Path | None = None) -> None:
@@ -44,7 +47,7 @@ class Tokenizer:
         def token_counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             return (pa.array(map(len, ids), pa.int64()) for ids in self._encode(batches))
 
-        return token_counts(or_empty(text))
+        return token_counts(F.make_valid_utf8(or_empty(text)))
 
     def ids(self, text: Column | str) -> Column:
         @F.arrow_udf("array<int>")
@@ -52,9 +55,17 @@ class Tokenizer:
             for ids in self._encode(batches):
                 yield pa.array([np.array(each, np.int32) for each in ids], pa.list_(pa.int32()))
 
-        return token_ids(or_empty(text))
+        return token_ids(F.make_valid_utf8(or_empty(text)))
 
     def _encode(self, batches: Iterator[pa.Array]) -> Iterator[Iterator[list[int]]]:
         encode = self.encoding().encode_ordinary
         for texts in batches:
-            yield ([*encode(text.as_py()), self.end_of_text] for text in texts)
+            encoded = (map(encode, _stretches(text.as_py())) for text in texts)
+            yield ([*chain.from_iterable(parts), self.end_of_text] for parts in encoded)
+
+
+def _stretches(text: str) -> Iterator[str]:
+    """The whole text, in one stretch unless it has a very long run of white space."""
+    starts = range(_BLANKS_AT_ONCE, len(text) - _BLANKS_AT_ONCE, _BLANKS_AT_ONCE)
+    cuts = (at for at in starts if text[at : at + _BLANKS_AT_ONCE].isspace())
+    return (text[start:end] for start, end in pairwise([0, *cuts, len(text)]))

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from entreposto.llm import jobs
 from entreposto.llm.packing import best_fit, pack_documents, sequence_costs, token_sequences
@@ -66,6 +67,17 @@ def test_odd_documents_can_be_rebuilt_from_their_sequences(spark, byte_tokenizer
     assert pack_documents(docs.limit(0), byte_tokenizer).count() == 0
 
 
+def test_endless_white_space_and_broken_bytes_are_tokenised_whole(spark):
+    # Deliberately corrupted texts, made up for the test.
+    written = "array('a' || repeat(' \\n', 1200000) || 'b', string(x'61ff62'))"
+    docs, tokenizer = spark.range(1).select(F.posexplode(F.expr(written))), Tokenizer()
+    found = rows(docs.select("pos", tokenizer.ids("col"), tokenizer.count("col")))
+
+    decoded = [tokenizer.encoding().decode(ids[:-1]) for _, ids, _ in found]
+    assert decoded == ["a" + " \n" * 1_200_000 + "b", "a\ufffdb"]
+    assert all(len(ids) == count for _, ids, count in found)
+
+
 def test_job_places_every_token_with_little_padding(spark, data_dir):
     folder, encoding = str(data_dir / "sf0.01"), Tokenizer().encoding()
     placed, capacities = Counter(), {}
