@@ -71,11 +71,13 @@ class WarcCollection:
 
         Html of any length is stored whole, and null is an empty payload. In a record's header a
         null URL is ``about:blank``, and white space and non-ASCII characters are percent-encoded;
-        the index has URLs as given. A null id is never the smallest. Repeated rows each get the
-        same record, other columns are ignored, and no rows give an empty index.
+        the index has URLs as given, with U+FFFD for bytes that are not UTF-8. A null id is never
+        the smallest. Repeated rows each get the same record, other columns are ignored, and no rows
+        give an empty index.
         """
         payload = or_empty("html").cast("binary").alias("payload")
-        hashed = pages.select(F.col("page_id").cast("long"), "url", payload).withColumn(
+        url = F.make_valid_utf8("url").alias("url")
+        hashed = pages.select(F.col("page_id").cast("long"), url, payload).withColumn(
             "sha1", F.unhex(F.sha1("payload"))
         )
         repeated = materialize(

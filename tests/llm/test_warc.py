@@ -88,3 +88,11 @@ def test_a_payload_that_belies_its_digest_is_refused():
     page = {"page_id": 1, "url": None, "payload": b"changed", "refers_to": None}
     with pytest.raises(ValueError, match="damaged"):
         decode_page(encode_page(page, payload_digest(b"written"), "2024-05-06T00:00:00Z", 1))
+
+
+def test_a_payload_that_is_not_utf_8_keeps_its_bytes(spark, tmp_path):
+    # A deliberately corrupted page, made up for the test.
+    pages = spark.sql("SELECT 1 AS page_id, string(x'ff') AS url, string(x'61ff62') AS html")
+    crawl = WarcCollection(spark, str(tmp_path / "crawl"))
+    crawl.write(pages)
+    assert rows(crawl.read(crawl.index()), "url", "payload") == [("%EF%BF%BD", b"a\xffb")]
