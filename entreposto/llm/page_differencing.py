@@ -67,17 +67,18 @@ def extract_main_text(pages: DataFrame, *, trust_articles: bool = True) -> DataF
 
     Returns for every row ``page_id``, ``url``, ``text``, the ids it was ``compared_with`` and the
     numbers of ``shared_lines`` and ``deleted_lines``. Html of any length is read whole, and null or
-    empty html gives an empty text. A page without a host, or without a neighbour, is cleaned by its
-    markup alone. Equal paths are ordered by id, null as 0. Repeated rows are each returned, and are
-    copies to each other. Other columns are ignored, and no rows give no rows.
+    empty html gives an empty text. Bytes that are not UTF-8 become U+FFFD. A page without a host,
+    or with no neighbours but its copies, is cleaned by its markup alone. Equal paths are ordered by
+    id, null as 0. Repeated rows are each returned, and are copies to each other. Other columns are
+    ignored, and no rows give no rows.
     """
     located = pages.select(
         url_host("url").alias("host"),
         url_path("url").alias("path"),
         F.coalesce("page_id", F.lit(0)).cast("long").alias("tie"),
         F.col("page_id").cast("long"),
-        "url",
-        or_empty("html").alias("html"),
+        F.make_valid_utf8("url").alias("url"),
+        F.make_valid_utf8(or_empty("html")).alias("html"),
     )
     bounds = _range_bounds(located)
     return (

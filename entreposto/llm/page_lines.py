@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
 from typing import NamedTuple
 
-# Where a line stands: in a part that is declared not to be content, in an undeclared part, in the
-# page's main part, or in an article.
-FURNITURE, PAGE, MAIN, ARTICLE = range(4)
+from entreposto.llm.markup import END, START, read_attributes, read_markup
+
+# Where a line stands: in a part that is declared not to be content, in a form, in an undeclared
+# part, in the page's main part, or in an article. Some sites wrap the whole page in a form, so an
+# article inside one still counts.
+FURNITURE, FORM, PAGE, MAIN, ARTICLE = range(5)
 
 # HTML elements without an end tag; that hold running text; that begin a line; that hold no content.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -19,7 +21,7 @@ _BLOCKS = _PROSE | frozenset(
     "main nav ol section summary table tr ul".split()
 )
 _FURNITURE_TAGS = frozenset(
-    "aside button dialog footer form iframe menu nav noscript script select style svg template "
+    "aside button dialog footer iframe menu nav noscript script select style svg template "
     "textarea title".split()
 )
 # ARIA roles, and words at either end of a class name or id, that mark the same.
@@ -53,8 +55,13 @@ def page_lines(html: str) -> PageLines:
     Character references are decoded, and white space inside a line becomes one space.
     """
     reader = _LineReader()
-    reader.feed(html)
-    reader.close()
+    for kind, value, attributes in read_markup(html):
+        if kind == START:
+            reader.open(value, read_attributes(attributes))
+        elif kind == END:
+            reader.close(value)
+        else:
+            reader.add_text(value)
     reader.end_line()
     innermost = max((zone for _, zone, _ in reader.lines), default=PAGE)
     chosen = [(text, is_prose) for text, zone, is_prose in reader.lines if zone == innermost]
@@ -68,7 +75,7 @@ class _Element(NamedTuple):
     block: str
 
 
-def _zone(tag: str, attributes: dict[str, str | None], outer: int) -> int:
+def _zone(tag: str, attributes: dict[str, str], outer: int) -> int:
     role = attributes.get("role")
     if tag in ("html", "body"):
         return outer
@@ -76,17 +83,18 @@ def _zone(tag: str, attributes: dict[str, str | None], outer: int) -> int:
         return FURNITURE
     if "main" in (tag, role):
         return max(outer, MAIN)
-    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}" if attributes else ""
+    names = f"{attributes.get('class', '')} {attributes.get('id', '')}" if attributes else ""
     is_page_header = outer < MAIN and (tag == "header" or "header" in names.split())
     if outer == FURNITURE or is_page_header or names and _FURNITURE_NAME.search(names):
         return FURNITURE
+    if tag == "form":
+        return FORM
     is_article = "article" in (tag, role) or attributes.get("itemprop") == "articleBody"
     return ARTICLE if is_article else outer
 
 
-class _LineReader(HTMLParser):
+class _LineReader:
     def __init__(self) -> None:
-        super().__init__()
         self.title = ""
         self.lines: list[tuple[str, int, bool]] = []
         self._open = [_Element("", PAGE, "")]
@@ -95,19 +103,19 @@ class _LineReader(HTMLParser):
         self._pieces: list[str] = []
         self._linked = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def open(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _BLOCKS:
             self.end_line()
             block = self._open[-1].block
             if block == "p" and tag != "br" or block == tag == "li":
-                self.handle_endtag(block)
+                self.close(block)
         if tag not in _VOID:
             outer = self._open[-1]
             block = tag if tag in _BLOCKS else outer.block
-            self._open.append(_Element(tag, _zone(tag, dict(attrs), outer.zone), block))
+            self._open.append(_Element(tag, _zone(tag, attributes, outer.zone), block))
             self._depths[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def close(self, tag: str) -> None:
         if tag in _BLOCKS:
             self.end_line()
         depth = self._depths[tag]
@@ -116,20 +124,16 @@ class _LineReader(HTMLParser):
                 self.end_line()
             self._depths[self._open.pop().tag] -= 1
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
         inner = self._open[-1]
         if inner.tag == "title":
             self.title = self.title or data
-        elif inner.zone != FURNITURE:
+        elif inner.zone >= PAGE:
             if not self._pieces:
                 self._line_start = inner
             self._pieces.append(data)
             self._linked += len(data) if self._depths["a"] else 0
 
-    def parse_marked_section(self, i: int, report: bool = True) -> int:
-        """Browsers take ``<![...`` for a comment, where the base class may raise."""
-        return self.parse_bogus_comment(i)
-
     def end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             _, zone, block = self._line_start

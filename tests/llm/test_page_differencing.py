@@ -46,8 +46,14 @@ def test_alignment_is_a_longest_common_subsequence(own, other):
         ('<p class="notice">cookies<p>x<aside>more</aside><p hidden>y', ["x"]),
         ("<div><a>Home</a> <a>About us</a></div><p>see <a>this</a> too</b></i>", ["see this too"]),
         ("<p>" + "<b>" * 50_000 + "deep" + "</i>" * 50_000, ["deep"]),
+        ("<form>Search<nav>menu</nav><article>x<form>mail</form></article>Send</form>", ["x"]),
+        ("<P title='a > b' CLASS=ad>x<P>1 < 2 <svg/>or<!--> <a href=/x/>so</a>", ["1 < 2 or so"]),
+        ("<textarea><!--</textarea>x<SCRIPT>a<b</scripts></SCRIPT >y<style>z", ["xy"]),
+        # Deliberately corrupted markup, made up for the test.
+        (f"<p>&#{'0' * 5000}65; &#{'9' * 5000}; &#x{'f' * 5000};", ["A \ufffd \ufffd"]),
+        *((f"<p>x</p>{unclosed * 300_000}", ["x"]) for unclosed in ("<a ", "<a b='", "<!--", "<?")),
     ],
-    ids=range(8),
+    ids=range(16),
 )
 def test_lines_of_a_page(markup, lines):
     assert page_lines(markup).lines == lines
@@ -84,6 +90,12 @@ def test_job_returns_each_whole_article(spark, data_dir):
     assert rows(found, "page_id", "url", "text", "n_chars") == ordered(expected)
 
 
+def test_bytes_that_are_not_utf_8_are_replaced(spark):
+    # A deliberately corrupted page, made up for the test.
+    pages = spark.sql("SELECT 1 AS page_id, string(x'ff') AS url, string(x'61ff62') AS html")
+    assert rows(extract_main_text(pages), "url", "text") == [("\ufffd", "a\ufffdb")]
+
+
 def test_odd_rows(spark):
     many = [f"line {at}" for at in range(30_000)]
     values = [
