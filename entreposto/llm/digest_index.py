@@ -48,9 +48,9 @@ class DigestIndex:
         """Index the new texts among ``docs`` (``doc_id``, ``text``) and say which rows stay.
 
         Texts of any length are equal when identical after lower-casing A to Z; null counts as
-        empty. A text that the index knows stays with its earlier document. Of a new one, the
-        largest ``doc_id`` stays. Adding a batch again, as after a crash, gives the same answer and
-        indexes nothing twice.
+        empty, and a byte that is not UTF-8 as U+FFFD. A text that the index knows stays with its
+        earlier document. Of a new one, the largest ``doc_id`` stays. Adding a batch again, as after
+        a crash, gives the same answer and indexes nothing twice.
 
         Returns for every row ``doc_id``, ``keep_id``, ``group_size`` (the batch's rows with that
         text), ``kept`` and ``text_sha256``; other columns are ignored. Repeated rows are each

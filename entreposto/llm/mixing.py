@@ -41,9 +41,9 @@ def mix_sources(
 
     Returns a row per copy, in random order, with all columns of ``docs``. ``copy_column``, if
     given, numbers a document's copies from 0 and replaces a column of that name. Null is a source
-    and a ``doc_id`` like any other. Null texts and sizes count as 0, and a source of size 0 has
-    nothing to supply. Repeated rows draw the same count, and texts of any length stay whole. No
-    rows give no rows.
+    like any other, and a row without a ``doc_id`` draws by its content. Null texts and sizes count
+    as 0, and a source of size 0 has nothing to supply. Repeated rows draw the same count, and texts
+    of any length stay whole. No rows give no rows.
     """
     if epochs <= 0 or temperature <= 0 or any(weight < 0 for weight in (weights or {}).values()):
         raise ValueError("Epochs and temperature must be positive, and no weight negative.")
@@ -55,7 +55,8 @@ def mix_sources(
 
     # The given columns travel under their positions, where no name can clash.
     carried = {f"_{place}": name for place, name in enumerate(docs.columns)}
-    hashed = docs.select("*", source, F.xxhash64(F.lit(seed), "doc_id"))
+    content = F.when(F.isnull("doc_id"), F.to_json(F.struct("*")))
+    hashed = docs.select("*", source, F.xxhash64(F.lit(seed), "doc_id", content))
     hashed = hashed.toDF(*carried, "source", "hash")
     draw = F.shiftrightunsigned("hash", 64 - _UNIFORM_BITS) / 2**_UNIFORM_BITS
     copies = F.col("fewest") + F.size(F.filter("cumulative", lambda mass: mass <= draw))

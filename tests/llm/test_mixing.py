@@ -68,3 +68,10 @@ def test_odd_rows(spark):
     assert mix_sources(docs.limit(0)).count() == 0
     with pytest.raises(ValueError):
         mix_sources(docs, {"web": -1})
+
+
+def test_rows_without_an_id_draw_independently(spark):
+    docs = spark.range(4000).selectExpr("bigint(null) doc_id", "'a' source", "string(id) text")
+    drawn = rows(mix_sources(docs), "text")
+    assert len(drawn) == pytest.approx(4000, rel=0.05)
+    assert len(set(drawn)) == pytest.approx(4000 * (1 - math.exp(-1)), rel=0.05)
