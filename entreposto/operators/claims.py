@@ -39,7 +39,8 @@ def first_claims(
     pending = pending.groupBy(*keys).agg(F.min(order).alias(order))
     has_rival, settled = F.coalesce(*_FIRSTS).isNotNull(), []
     while True:
-        claims = materialize(_with_firsts(pending.select(order, *keys), keys, order))
+        # Finding the firsts reads the claims three times, so all that leads to them is done first.
+        claims = materialize(_with_firsts(materialize(pending.select(order, *keys)), keys, order))
         contested = claims.where(has_rival)
         slices = slice_count(contested, rows_per_slice)
         winners = map_slices(contested, slices, _sure_winners, contested.schema)

@@ -142,9 +142,8 @@ def resolve_lookup_first(records: DataFrame, order: str, registry: Registry) ->
     ``order`` is unique. The records that found a customer are settled first; every other one then
     matches the registry or a founder that precedes it.
     """
-    unmatched = _with_registered(records.select(order, *KEYS), registry).where(
-        F.coalesce("_nif_sk", "_email_sk").isNull()
-    )
+    unmatched = lookup(records.select(order, *KEYS), registry.nifs, NIF, "left_anti")
+    unmatched = lookup(unmatched, registry.emails, EMAIL, "left_anti")
     keyless = records.where(~_has(NIF) & ~_has(EMAIL)).select(order, *KEYS)
     founders, counter = number_rows(
         first_claims(unmatched, KEYS, order).unionByName(keyless),
