@@ -64,9 +64,7 @@ class DigestIndex:
                 F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
             )
         )
-        with self._as_table() as table:
-            new_texts = self.unseen(texts.drop("group_size"))
-            new_texts.repartition(self.buckets, "digest").write.insertInto(table)
+        self._append(texts.drop("group_size"))
 
         keepers = texts.drop("keep_id").join(self.entries().hint("merge"), "digest")
         return lookup(digests, keepers, "digest").select(
@@ -77,6 +75,20 @@ class DigestIndex:
             ascii_lower(F.hex("digest")).alias("text_sha256"),
         )
 
+    def compacted(self, path: str, buckets: int | None = None) -> DigestIndex:
+        """A copy in the new folder ``path``, with one sorted file for each of its ``buckets``.
+
+        Every batch adds a file to each bucket, and buckets grow with the corpus, so a long-lived
+        index needs this now and then. This one stays as it is, and the call can be repeated.
+        """
+        copy = DigestIndex(self._spark, path, buckets or self.buckets)
+        copy._append(self.entries())
+        return copy
+
+    def _append(self, entries: DataFrame) -> None:
+        with self._as_table() as table:
+            self.unseen(entries).repartition(self.buckets, "digest").write.insertInto(table)
+
     @contextmanager
     def _as_table(self) -> Iterator[str]:
         """Spark learns of buckets from its catalog. The files outlive this external entry."""

@@ -36,6 +36,20 @@ def test_later_batches_are_merged_with_the_stored_index(spark, tmp_path):
     assert plan.count(") Exchange") == 1
 
 
+def test_compaction_leaves_a_file_per_bucket_and_the_same_verdicts(spark, tmp_path):
+    index = DigestIndex(spark, str(tmp_path / "grown"), buckets=2)
+    for start in (0, 30, 60):
+        index.add(texts(spark, [(n, f"t{n}") for n in range(start, start + 40)]))
+
+    for _ in range(2):
+        compact = index.compacted(str(tmp_path / "compact"), buckets=3)
+        assert len(list((tmp_path / "compact").rglob("*.parquet"))) == 3
+        assert rows(compact.entries()) == rows(index.entries())
+
+    verdicts = compact.add(texts(spark, [(200, "T35"), (201, "new")]))
+    assert rows(verdicts, *VERDICT) == [(200, 35, 1, False), (201, 201, 1, True)]
+
+
 def test_odd_rows(spark, tmp_path):
     long_text = "Ab " * 400_000
     values = [(1, None), (2, ""), (3, "É"), (4, "é"), (5, "x"), (5, "x"), (None, "X"), (None, "z")]
