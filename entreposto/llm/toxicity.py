@@ -59,9 +59,9 @@ def score_toxicity(
 
     A text without any telling word, null and empty ones included, has no evidence and gets the
     toxic share of such examples. Without labels every score is low. Labels other than 0 and 1, or
-    for no document, are ignored. Copies and near copies with the same label are one example. Of
-    equally near examples the smaller id votes. Repeated rows and null ids are each scored, other
-    columns are ignored, and no rows give no rows.
+    for no document, are ignored. Copies and near copies with the same label are one example, and so
+    are rows that share an id. Of equally near examples the smaller id votes. Repeated rows and null
+    ids are each scored, other columns are ignored, and no rows give no rows.
     """
     docs = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
     sample = _labelled_sample(docs, labels, settings.max_examples)
@@ -126,7 +126,8 @@ def _sketch(words: Column) -> Column:
 def _without_copies(texts: DataFrame) -> DataFrame:
     """Each ``example`` that is the first of its label with every adjacent pair of its sketch.
 
-    Many copies of one toxic text would otherwise make all its ordinary words look telling.
+    Many copies of one toxic text would otherwise make all its ordinary words look telling. An id
+    gives one example however many texts share it, so the sample of ids bounds their number.
     """
     pairs = F.transform("sketch", lambda low, at: F.xxhash64(low, F.get("sketch", at + 1)))
     holder = F.struct("doc_id", "digest", "example", F.size("sketch").alias("pairs"))
@@ -137,7 +138,9 @@ def _without_copies(texts: DataFrame) -> DataFrame:
         .groupBy("holder")
         .count()
         .where("count = holder.pairs")
-        .select("holder.example")
+        .groupBy("holder.doc_id")
+        .agg(F.min("holder")["example"].alias("example"))
+        .select("example")
     )
 
 

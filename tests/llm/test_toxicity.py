@@ -90,6 +90,15 @@ def test_near_copies_of_one_toxic_text_do_not_taint_its_other_words(spark, examp
     assert rows(scores.where("doc_id = 700"), "evidence") == [([],)]
 
 
+def test_an_id_with_many_texts_votes_once_and_all_are_scored(spark, examples, labels):
+    chance = random.Random(2)
+    crowd = [(800, f"{prose(chance, 20)} zarful") for _ in range(200)]
+    labels = labels.union(frame(spark, LABELS, [(800, 1)]))
+    scores = score_toxicity(texts(spark, examples + crowd), labels).where("doc_id = 800").collect()
+    own_votes = [sum(voter.doc_id == 800 for voter in row.evidence) for row in scores]
+    assert own_votes == [1] * len(crowd)
+
+
 def test_odd_rows(spark, examples, labels):
     ends_badly = f"{prose(random.Random(1), 200_000)} zarful"
     odd = [(501, None), (502, ""), (503, ends_badly), (503, ends_badly), (None, "zarful")]
