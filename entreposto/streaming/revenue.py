@@ -30,7 +30,8 @@ def track_weekly_revenue(
     """Add each item to :data:`WEEKLY_REVENUE` as soon as both it and its sale have arrived.
 
     Items that come before their sale wait in the state as one sum per sale. Once released they are
-    forgotten, and only the sale's week and district stay, for items that come later.
+    forgotten, and only the sale's week and district stay, for items that come later. They are
+    passed on as sums per week and district, so no file keeps a row per sale.
     """
     dated = sales.stream().withColumn("semana", week_start("data_venda"))
     headers = with_buyer_district(dated, sources["clientes"], sources["geografia"])
@@ -38,13 +39,20 @@ def track_weekly_revenue(
     priced = units.selectExpr("venda_id", "1L AS unidades", f"produto_preco::{AMOUNT} AS receita")
 
     functions = {"semana": "max", "distrito": "max", "unidades": "sum", "receita": "sum"}
-    baskets = RunningAggregate(["venda_id"], functions, forget=_without_released_items).updates(
-        stack([headers, priced]), F.floor(F.col("venda_id") / _SALES_PER_BUCKET)
+    baskets = RunningAggregate(
+        ["venda_id"], functions, forget=_without_released_items, condense=_per_week_and_district
     )
-    _RELEASED.fill(warehouse, baskets.dropna(subset=["semana", "unidades"]))
+    sums = baskets.updates(stack([headers, priced]), F.floor(F.col("venda_id") / _SALES_PER_BUCKET))
+    _RELEASED.fill(warehouse, sums.dropna(subset=["semana", "unidades"]))
     keep_totals(warehouse, WEEKLY_REVENUE, _RELEASED.stream(warehouse), F.trunc("semana", "month"))
 
 
+def _per_week_and_district(baskets: pa.Table) -> pa.Table:
+    functions = {"venda_id": "max", "unidades": "sum", "receita": "sum"}
+    groups = baskets.group_by(list(WEEKLY_REVENUE.key), use_threads=False)
+    return groups.aggregate([*functions.items()]).rename_columns([*WEEKLY_REVENUE.key, *functions])
+
+
 def _without_released_items(baskets: pa.Table) -> pa.Table:
     is_waiting = baskets["semana"].is_null()
     for name in ("unidades", "receita"):

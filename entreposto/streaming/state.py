@@ -26,13 +26,15 @@ class RunningAggregate:
     """Per ``key``, the ``sum``, ``max`` or ``last`` of columns, as ``functions`` says for each.
 
     ``last`` goes by the columns ``order`` and keeps nulls. ``forget`` may clear from the aggregates
-    whatever need not be kept once they have been emitted.
+    whatever need not be kept once they have been emitted, and ``condense`` may merge the rows that
+    a bucket emits into fewer.
     """
 
     key: Sequence[str]
     functions: Mapping[str, str]
     order: Sequence[str] = ()
     forget: Callable[[pa.Table], pa.Table] | None = None
+    condense: Callable[[pa.Table], pa.Table] | None = None
 
     def updates(self, stream: DataFrame, *bucket: Column | str) -> DataFrame:
         """For each micro-batch, the aggregates of the keys that it touches.
@@ -79,8 +81,9 @@ class RunningAggregate:
         kept = rows.drop_columns(_TOUCHED)
         state.update((_encode(self.forget(kept) if self.forget else kept),))
         touched = kept.filter(rows[_TOUCHED]).drop_columns(_BUCKET)
+        emitted = self.condense(touched) if self.condense else touched
         # As objects, since pandas has no exact type for large integers with nulls or distant times.
-        yield touched.to_pandas(integer_object_nulls=True, timestamp_as_object=True)
+        yield emitted.to_pandas(integer_object_nulls=True, timestamp_as_object=True)
 
 
 def _encode(rows: pa.Table) -> bytes:
