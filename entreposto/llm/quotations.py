@@ -11,13 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entreposto.llm.columns import or_empty
-from entreposto.llm.reply_order import order_replies
+from entreposto.llm.reply_order import GATHERED_MESSAGES, order_replies
+from entreposto.operators.frames import stack
 from entreposto.operators.joins import lookup
 from entreposto.operators.numbering import number_rows
 from entreposto.scratch import materialize
 
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>"
 UNKNOWN_ROLE = "unknown"
+MIN_PASSAGE_CHARS = 8
+PART_MESSAGES = 64
 
 _MARKS = r"[ \t]*+>[> \t]*+"
 # These match from the start of a line. Fenced code comes first, as group 1, and hides its lines.
@@ -28,7 +31,7 @@ _CODE_OR_QUOTING = rf"(?md)^(?:{_CODE}|{_MARKS}.*+\n?|{_ATTRIBUTION})"
 _CODE_OR_QUOTED_BLOCK = rf"(?md)^(?:{_CODE}|(({_MARKS}).*+(?:\n\3(?![> \t]).*+)*+))"
 
 
-def link_quotations(messages: DataFrame, min_passage_chars: int = 8) -> DataFrame:
+def link_quotations(messages: DataFrame, min_passage_chars: int = MIN_PASSAGE_CHARS) -> DataFrame:
     """Find whom ``messages`` (``conv_id``, ``turn``, ``role``, ``text``) answer, and order them.
 
     Passages are sentences and lines, compared by their lower-cased letters and digits if there are
@@ -45,35 +48,25 @@ def link_quotations(messages: DataFrame, min_passage_chars: int = 8) -> DataFram
     ``conv_id`` one conversation. Null turns come first, and equal turns in the order of a hash.
     Repeated rows count once, other columns are ignored, and no rows give no rows.
     """
-    role, text = F.coalesce("role", F.lit(UNKNOWN_ROLE)), or_empty("text")
-    key = F.struct("conv_id", "turn", F.xxhash64(role, text).alias("digest"))
-    lines = F.when(text.contains("\r"), F.regexp_replace(text, r"\r\n?", "\n")).otherwise(text)
-    given = messages.select(key.alias("message"), role.alias("role"), lines.alias("text"))
-    hashed = materialize(_hashed_passages(given, max(1, min_passage_chars)))
-    keys, distinct = number_rows(hashed.select("message").distinct(), ["message"], "serial")
-    ordered = order_replies(_with_parents(keys, hashed), F.col("message.conv_id"))
-
-    # With the key as one plain value, dropping repeated rows and joining share their shuffle.
-    address = F.to_json("message").alias("address")
-    unquoted = given.select(address, "role", _own_text(F.col("text")).alias("text"))
-    if distinct < hashed.count():
-        unquoted = unquoted.dropDuplicates(["address"])
-    return unquoted.join(materialize(ordered).select("*", address), "address").select(
-        "message.conv_id",
-        F.col("root.turn").alias("thread_turn"),
-        F.xxhash64("root").alias("thread_id"),
-        "position",
-        "depth",
-        "message.turn",
-        F.col("parent.turn").alias("parent_turn"),
-        "quote_level",
-        "role",
-        "text",
-    )
+    return stack(_linked(messages, min_passage_chars))
+
+
+def build_conversations(
+    messages: DataFrame,
+    min_passage_chars: int = MIN_PASSAGE_CHARS,
+    template: str = CHAT_TEMPLATE,
+    part_messages: int = PART_MESSAGES,
+) -> DataFrame:
+    """:func:`link_quotations` and then :func:`format_conversations`, with the same rules.
+
+    Done together, the two share one shuffle of the texts of all but very large conversations.
+    """
+    linked = _linked(messages, min_passage_chars)
+    return stack(format_conversations(some, template, part_messages) for some in linked)
 
 
 def format_conversations(
-    linked: DataFrame, template: str = CHAT_TEMPLATE, part_messages: int = 64
+    linked: DataFrame, template: str = CHAT_TEMPLATE, part_messages: int = PART_MESSAGES
 ) -> DataFrame:
     """Write out the threads of :func:`link_quotations`, a long one in several parts.
 
@@ -98,6 +91,47 @@ def format_conversations(
     )
 
 
+def _linked(messages: DataFrame, min_chars: int) -> list[DataFrame]:
+    """The linked messages of ordinary conversations, partitioned by those, and of large ones."""
+    role, text = F.coalesce("role", F.lit(UNKNOWN_ROLE)), or_empty("text")
+    key = F.struct("conv_id", "turn", F.xxhash64(role, text).alias("digest"))
+    lines = F.when(text.contains("\r"), F.regexp_replace(text, r"\r\n?", "\n")).otherwise(text)
+    given = messages.select(key.alias("message"), role.alias("role"), lines.alias("text"))
+    hashed = materialize(_hashed_passages(given, max(1, min_chars)))
+    keys, _ = number_rows(hashed.select("message").distinct(), ["message"], "serial")
+    ordered = materialize(order_replies(_with_parents(keys, hashed), F.col("message.conv_id")))
+
+    said = F.struct("role", _own_text(F.col("text")).alias("text")).alias("said")
+    place = F.struct(
+        F.col("root.turn").alias("thread_turn"),
+        F.xxhash64("root").alias("thread_id"),
+        "position",
+        "depth",
+        "message.turn",
+        F.col("parent.turn").alias("parent_turn"),
+        "quote_level",
+    ).alias("place")
+    halves = stack([given.select("message.*", said), ordered.select("message.*", place)])
+    sizes = hashed.groupBy(F.xxhash64("message.conv_id").alias("discussion")).count()
+    large = materialize(sizes.where(F.col("count") > GATHERED_MESSAGES))
+    if large.isEmpty():
+        return [_united(halves.repartition("conv_id"))]
+    halves = halves.withColumn("discussion", F.xxhash64("conv_id"))
+    return [
+        _united(lookup(halves, large, "discussion", "left_anti").repartition("conv_id")),
+        _united(lookup(halves, large, "discussion", "left_semi")),
+    ]
+
+
+def _united(halves: DataFrame) -> DataFrame:
+    """Each message's ``place`` and what it ``said``. Unlike a join, this keeps a partitioning."""
+    return (
+        halves.groupBy("conv_id", "turn", "digest")
+        .agg(F.max("place").alias("place"), F.max("said").alias("said"))
+        .select("conv_id", "place.*", "said.*")
+    )
+
+
 def _own_text(text: Column) -> Column:
     unquoted = F.when(text.contains(">"), F.regexp_replace(text, _CODE_OR_QUOTING, "$1"))
     return F.btrim(unquoted.otherwise(text), F.lit("\n"))

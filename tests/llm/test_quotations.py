@@ -6,10 +6,10 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from entreposto.llm.quotations import format_conversations, link_quotations
-from entreposto.llm.reply_order import order_replies
+from entreposto.llm.quotations import build_conversations, format_conversations, link_quotations
+from entreposto.llm.reply_order import GATHERED_MESSAGES, order_replies
 from tests.llm.corpus import assert_built_in, with_clashes
-from tests.support import frame, ordered, rows
+from tests.support import frame, ordered, plan_of, rows
 
 MESSAGES = "conv_id bigint, turn bigint, role string, text string"
 CODE = "Run this:\n```\n>>> Does the pump run dry?\n```"
@@ -49,6 +49,19 @@ def test_replies_are_linked_ordered_and_cleared_of_quotes(spark):
     assert_built_in(conversations)
 
 
+def test_texts_are_shuffled_once_unless_their_conversation_is_large(spark):
+    values = [(conv_id, turn, "user", text) for conv_id in (None, 1) for turn, text in THREAD]
+    messages = frame(spark, MESSAGES, values)
+    expected = rows(format_conversations(link_quotations(messages)))
+
+    conversations = build_conversations(messages)
+    assert plan_of(conversations).count(") Exchange") == 1
+    assert_built_in(conversations)
+    assert rows(conversations) == expected
+    crowded = frame(spark, MESSAGES, values + values[:1] * GATHERED_MESSAGES)
+    assert rows(build_conversations(crowded)) == expected
+
+
 @pytest.mark.parametrize("gathered", [5, 400])
 def test_order_equals_a_depth_first_walk_of_wide_and_deep_threads(spark, gathered):
     chance, replies = random.Random(0), defaultdict(list)
@@ -91,3 +104,4 @@ def test_odd_rows(spark):
         (1, 1, "user", 0, ""),
     ]
     assert format_conversations(link_quotations(messages.limit(0))).count() == 0
+    assert build_conversations(messages.limit(0)).count() == 0
