@@ -19,7 +19,6 @@ from entreposto.scratch import materialize
 
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>"
 UNKNOWN_ROLE = "unknown"
-MIN_PASSAGE_CHARS = 8
 PART_MESSAGES = 64
 
 _MARKS = r"[ \t]*+>[> \t]*+"
@@ -31,13 +30,14 @@ _CODE_OR_QUOTING = rf"(?md)^(?:{_CODE}|{_MARKS}.*+\n?|{_ATTRIBUTION})"
 _CODE_OR_QUOTED_BLOCK = rf"(?md)^(?:{_CODE}|(({_MARKS}).*+(?:\n\3(?![> \t]).*+)*+))"
 
 
-def link_quotations(messages: DataFrame, min_passage_chars: int = MIN_PASSAGE_CHARS) -> DataFrame:
+def link_quotations(messages: DataFrame) -> DataFrame:
     """Find whom ``messages`` (``conv_id``, ``turn``, ``role``, ``text``) answer, and order them.
 
-    Passages are sentences and lines, compared by their lower-cased letters and digits if there are
-    ``min_passage_chars`` of them, so a quote may be partial or wrapped anew. Originals are sought
-    among the earlier turns of the same ``conv_id``. The parent is the one quoted at the shallowest
-    level, then at most length, then the latest. A message without one starts a thread.
+    Passages are whole lines, and sentences compared by their lower-cased letters and digits, so a
+    quote may be partial or wrapped anew. None is too short. A passage's original is the first
+    earlier turn of the same ``conv_id`` that has it. The parent is the one quoted at the shallowest
+    level, then at most length, then the latest; a message that is quoted whole outweighs those that
+    had its passages before. A message without a parent starts a thread.
 
     Returns per message ``conv_id``, ``thread_turn`` and ``thread_id`` (the turn and a hash of the
     thread's first message), ``position`` and ``depth`` in the thread from 0, ``turn``,
@@ -48,12 +48,11 @@ def link_quotations(messages: DataFrame, min_passage_chars: int = MIN_PASSAGE_CH
     ``conv_id`` one conversation. Null turns come first, and equal turns in the order of a hash.
     Repeated rows count once, other columns are ignored, and no rows give no rows.
     """
-    return stack(_linked(messages, min_passage_chars))
+    return stack(_linked(messages))
 
 
 def build_conversations(
     messages: DataFrame,
-    min_passage_chars: int = MIN_PASSAGE_CHARS,
     template: str = CHAT_TEMPLATE,
     part_messages: int = PART_MESSAGES,
 ) -> DataFrame:
@@ -61,7 +60,7 @@ def build_conversations(
 
     Done together, the two share one shuffle of the texts of all but very large conversations.
     """
-    linked = _linked(messages, min_passage_chars)
+    linked = _linked(messages)
     return stack(format_conversations(some, template, part_messages) for some in linked)
 
 
@@ -91,13 +90,13 @@ def format_conversations(
     )
 
 
-def _linked(messages: DataFrame, min_chars: int) -> list[DataFrame]:
+def _linked(messages: DataFrame) -> list[DataFrame]:
     """The linked messages of ordinary conversations, partitioned by those, and of large ones."""
     role, text = F.coalesce("role", F.lit(UNKNOWN_ROLE)), or_empty("text")
     key = F.struct("conv_id", "turn", F.xxhash64(role, text).alias("digest"))
     lines = F.when(text.contains("\r"), F.regexp_replace(text, r"\r\n?", "\n")).otherwise(text)
     given = messages.select(key.alias("message"), role.alias("role"), lines.alias("text"))
-    hashed = materialize(_hashed_passages(given, max(1, min_chars)))
+    hashed = materialize(_hashed_passages(given))
     keys, _ = number_rows(hashed.select("message").distinct(), ["message"], "serial")
     ordered = materialize(order_replies(_with_parents(keys, hashed), F.col("message.conv_id")))
 
@@ -137,35 +136,45 @@ def _own_text(text: Column) -> Column:
     return F.btrim(unquoted.otherwise(text), F.lit("\n"))
 
 
-def _passages(block: Column, min_chars: int) -> Column:
-    """The letters and digits of each sentence, and of each of the lines that it runs over."""
+def _passages(block: Column) -> Column:
+    """Each whole line, and the letters and digits of each sentence and of its part of each line."""
 
     def lines(sentence: Column) -> Column:
         # Spaces are most of what goes, and cost far less to replace than to match.
         packed = F.replace(sentence, F.lit(" "))
         return F.split(F.regexp_replace(packed, r"[^\p{L}\p{N}\n]+", ""), "\n")
 
-    sentences = F.transform(F.split(F.lower(block), r"[.!?]\s"), lines)
-    both = F.transform(sentences, lambda cut: F.array_union(cut, F.array(F.array_join(cut, ""))))
-    return F.filter(F.flatten(both), lambda letters: F.length(letters) >= min_chars)
+    bare = lowered = F.lower(block)
+    for mark in " \t>":
+        bare = F.replace(bare, F.lit(mark))
+    sentences = F.transform(F.split(lowered, r"[.!?]\s"), lines)
+    both = F.transform(sentences, lambda cut: F.array_append(cut, F.array_join(cut, "")))
+    return F.array_remove(F.array_union(F.flatten(both), F.split(bare, "\n")), "")
 
 
-def _hashed_passages(messages: DataFrame, min_chars: int) -> DataFrame:
+def _hashed_passages(messages: DataFrame) -> DataFrame:
     """Per ``message``, the hashes of its ``own`` passages, and its ``quotes`` with their levels."""
 
-    def digest(letters: Column) -> Column:
-        return F.xxhash64("message.conv_id", letters).alias("passage")
+    def weighed(chars: Column, *content: Column) -> Column:
+        passage = F.xxhash64("message.conv_id", *content)
+        return F.struct(passage.alias("passage"), chars.alias("chars"))
+
+    def each_and_all(passages: Column) -> Column:
+        total = F.aggregate(passages, F.lit(0), lambda chars, passage: chars + F.length(passage))
+        each = F.transform(passages, lambda passage: weighed(F.length(passage), passage))
+        found = F.array_append(each, weighed(total, passages, F.size(passages)))
+        return F.filter(found, lambda passage: passage["chars"] > 0)
+
+    def hashes(block: Column) -> Column:
+        # As the element of an array, the passages are cut once however often they are used.
+        return F.flatten(F.transform(F.array(_passages(block)), each_and_all))
 
     def quotes(block: Column) -> Column:
         level = F.regexp_count(F.regexp_extract(block, _MARKS, 0), F.lit(">"))
-        passages = F.transform(
-            _passages(block, min_chars),
-            lambda letters: F.struct(digest(letters), F.length(letters).alias("chars")),
-        )
-        return F.struct(level.alias("level"), passages.alias("passages"))
+        return F.struct(level.alias("level"), hashes(block).alias("passages"))
 
     blocks = F.regexp_extract_all("text", F.lit(_CODE_OR_QUOTED_BLOCK), 2)
-    own = F.transform(_passages(_own_text(F.col("text")), min_chars), digest)
+    own = hashes(_own_text(F.col("text")))["passage"]
     return messages.select("message", own.alias("own"), F.transform(blocks, quotes).alias("quotes"))
 
 

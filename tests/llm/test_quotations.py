@@ -34,9 +34,9 @@ def test_replies_are_linked_ordered_and_cleared_of_quotes(spark):
     assert rows(linked, *columns) == [
         (0, 0, 0, 0, None, None, THREAD[0][1]),
         (1, 0, 1, 1, 0, 1, "Only without priming."),
-        (2, 0, 3, 1, 0, 1, "Greetings back."),
+        (2, 0, 4, 1, 0, 1, "Greetings back."),
         (3, 0, 2, 2, 1, 1, "How so?"),
-        (4, 0, 4, 1, 0, 2, "Mine too.\nJust so."),
+        (4, 0, 3, 3, 3, 1, "Mine too.\nJust so."),
         (5, 5, 0, 0, None, None, CODE),
         (6, 6, 0, 0, None, None, THREAD[6][1]),
         (9, 9, 0, 0, None, None, "Another list."),
@@ -44,11 +44,28 @@ def test_replies_are_linked_ordered_and_cleared_of_quotes(spark):
     conversations = format_conversations(linked, "%s: %s", part_messages=3)
     assert rows(conversations.where("thread_turn = 0"), "part", "turns", "transcript") == [
         (0, [0, 1, 3], f"user: {THREAD[0][1]}\nuser: Only without priming.\nuser: How so?"),
-        (1, [2, 4], "user: Greetings back.\nuser: Mine too.\nJust so."),
+        (1, [4, 2], "user: Mine too.\nJust so.\nuser: Greetings back."),
     ]
     assert_built_in(conversations)
 
 
+def test_no_quote_is_too_short_to_link(spark):
+    # Chat turns made up for the test, each with the turn that it answers.
+    thread = [
+        ("Help.", None),
+        ("> Help.\nWhy? How?\nTell me more.", 0),
+        ("> > Help.\n> Why? How?\n:-(", 1),
+        ("> :-(\nHow?", 2),
+        ("> How?\nSo.", 3),
+        ("> Tell me more.\n> So.\nThe longer quote decides.", 1),
+        (">\nAn empty quote names nobody.", None),
+    ]
+    values = [(1, turn, "user", text) for turn, (text, _) in enumerate(thread)]
+    linked = link_quotations(frame(spark, MESSAGES, values))
+    expected = [(turn, parent) for turn, (_, parent) in enumerate(thread)]
+    assert rows(linked, "turn", "parent_turn") == expected
+
+
 def test_texts_are_shuffled_once_unless_their_conversation_is_large(spark):
     values = [(conv_id, turn, "user", text) for conv_id in (None, 1) for turn, text in THREAD]
     messages = frame(spark, MESSAGES, values)
