@@ -4,19 +4,23 @@ Pages whose paths sort next to each other on a host nearly always share a templa
 aligned, and those that they have in common are deleted. What changes with every request, such as
 adverts and comments, cannot be found that way, and goes where the markup declares it.
 
-Pages are shuffled once, into ranges of host and path, so a large host spreads over many tasks. The
-first and last page of a range are also lent to the ranges beside it.
+Pages are compared by their outlines, the hashes and lengths of their lines. These are dealt into
+ranges of host and path, so a large host spreads over many tasks, and each range is lent the nearest
+outlines beyond its ends, one for each run of copies. Texts are shuffled once, to meet the outcome.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain, pairwise
+from itertools import groupby
+from operator import itemgetter
 from os.path import commonprefix
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -25,50 +29,67 @@ from entreposto.llm.alignment import common_subsequence
 from entreposto.llm.batches import batches_of, rows_of
 from entreposto.llm.columns import or_empty, url_host, url_path
 from entreposto.llm.page_lines import page_lines
+from entreposto.operators.joins import lookup
+from entreposto.scratch import materialize
 
 _ORDER = ("host", "path", "tie")
-_LINES = pa.schema(
+_KEY = {"tie": pa.int64(), "digest": pa.int64()}
+_OUTLINE = _KEY | {
+    "range": pa.int32(),
+    "host": pa.string(),
+    "path": pa.string(),
+    "page_id": pa.int64(),
+    "title": pa.binary(),
+    "hashes": pa.binary(),
+    "lengths": pa.binary(),
+    "declared": pa.binary(),
+}
+_OUTLINES = pa.schema(_OUTLINE)
+_TRAILS = pa.schema(
     {
         "range": pa.int32(),
-        "is_lent": pa.bool_(),
-        "host": pa.string(),
-        "path": pa.string(),
-        "tie": pa.int64(),
-        "page_id": pa.int64(),
-        "url": pa.string(),
-        "title": pa.string(),
-        "lines": pa.string(),
-        "declared": pa.binary(),
+        "step": pa.int32(),
+        "trail": pa.list_(pa.struct(_OUTLINE | {"folders": pa.int32()})),
     }
 )
-_TEXTS = pa.schema(
-    {
-        "page_id": pa.int64(),
-        "url": pa.string(),
-        "text": pa.string(),
+_OUTCOMES = pa.schema(
+    _KEY
+    | {
+        "host": pa.string(),
+        "is_open": pa.bool_(),
+        "stays": pa.list_(pa.bool_()),
         "compared_with": pa.list_(pa.int64()),
         "shared_lines": pa.int32(),
         "deleted_lines": pa.int32(),
     }
 )
+_LINES = pa.schema(_KEY | {"page_id": pa.int64(), "url": pa.string(), "lines": pa.string()})
 # A neighbour with the page's title and more than this share of its text is a copy of it.
 _COPY_SHARE = 0.8
+# So many runs are lent to a range. If a page needs more, its host is compared again in one piece.
+_LENT_RUNS = 4
 
+# The outlines that a walk has passed, one per run of copies, the nearest last. A leading None
+# stands for those that were not lent.
+_Trail = list[dict | None]
+# Trails by the range, host and step (1 or -1) of the walk that continues them.
+_Lent = dict[tuple[int, str, int], _Trail]
 _Bounds = list[tuple[tuple, tuple]]
 
 
 def extract_main_text(pages: DataFrame, *, trust_articles: bool = True) -> DataFrame:
     """The main text of ``pages`` (``page_id``, ``url``, ``html``), its blocks joined by spaces.
 
-    A page is compared with the one before or after it on its host that shares more folders with it,
-    or with both if they tie, and then loses the lines that both have. A copy of the page says
-    nothing about its template and is passed over. With ``trust_articles``, the paragraphs of an
-    ``<article>`` stay even if shared, since two articles may well cite the same line.
+    A copy of a page says nothing about its template, so a run of copies, however long, counts as
+    one page. That is compared with the nearest other page before or after it on its host, whichever
+    shares more folders with it, or with both if they tie, and then loses the lines that both have.
+    With ``trust_articles``, the paragraphs of an ``<article>`` stay even if shared, since two
+    articles may well cite the same line.
 
     Returns for every row ``page_id``, ``url``, ``text``, the ids it was ``compared_with`` and the
     numbers of ``shared_lines`` and ``deleted_lines``. Html of any length is read whole, and null or
     empty html gives an empty text. Bytes that are not UTF-8 become U+FFFD. A page without a host,
-    or with no neighbours but its copies, is cleaned by its markup alone. Equal paths are ordered by
+    or whose host has only its copies, is cleaned by its markup alone. Equal paths are ordered by
     id, null as 0. Repeated rows are each returned, and are copies to each other. Other columns are
     ignored, and no rows give no rows.
     """
@@ -79,14 +100,36 @@ def extract_main_text(pages: DataFrame, *, trust_articles: bool = True) -> DataF
         F.col("page_id").cast("long"),
         F.make_valid_utf8("url").alias("url"),
         F.make_valid_utf8(or_empty("html")).alias("html"),
+    ).withColumn("digest", F.xxhash64("page_id", "url", "html"))
+    outcomes = _outcomes(located, trust_articles).drop("host", "is_open")
+    # Reading the html a second time spares storing all its text.
+    lines = located.mapInArrow(_cut_into_lines, from_arrow_schema(_LINES))
+    staying = F.filter(F.split("lines", "\n"), lambda _, line: F.get("stays", line))
+    text = F.array_join(staying, " ").alias("text")
+    return lookup(lines, outcomes, list(_KEY)).select(
+        "page_id", "url", text, "compared_with", "shared_lines", "deleted_lines"
     )
+
+
+def _outcomes(located: DataFrame, trust_articles: bool) -> DataFrame:
+    """For each distinct page, what it was compared with and which of its lines stay."""
     bounds = _range_bounds(located)
-    return (
-        located.mapInArrow(partial(_cut_into_lines, bounds), from_arrow_schema(_LINES))
-        .repartitionById(max(1, len(bounds)), "range")
-        .sortWithinPartitions(*_ORDER)
-        .mapInArrow(partial(_difference, trust_articles), from_arrow_schema(_TEXTS))
-    )
+    outline = partial(_outline, [first for first, _ in bounds])
+    outlines = materialize(located.mapInArrow(outline, from_arrow_schema(_OUTLINES)))
+
+    def compared(in_order: DataFrame, lent: _Lent) -> DataFrame:
+        difference = partial(_difference, lent, trust_articles)
+        return materialize(in_order.mapInArrow(difference, from_arrow_schema(_OUTCOMES)))
+
+    ranges = outlines.repartitionById(max(1, len(bounds)), "range")
+    ranges = ranges.sortWithinPartitions(*_ORDER, "digest")
+    outcomes = compared(ranges, _lent_trails(ranges, bounds))
+    open_hosts = outcomes.where("is_open").select("host").distinct()
+    if open_hosts.isEmpty():
+        return outcomes
+    hosts = outlines.join(open_hosts, "host", "left_semi").withColumn("range", F.lit(0))
+    again = compared(hosts.repartition("host").sortWithinPartitions(*_ORDER, "digest"), {})
+    return outcomes.join(open_hosts, "host", "left_anti").unionByName(again)
 
 
 def _range_bounds(located: DataFrame) -> _Bounds:
@@ -97,57 +140,125 @@ def _range_bounds(located: DataFrame) -> _Bounds:
     return sorted((tuple(first), tuple(last)) for _, first, last in ends)
 
 
-def _cut_into_lines(bounds: _Bounds, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    firsts = [first for first, _ in bounds]
+def _cut_into_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    cut = (page | {"lines": "\n".join(page_lines(page["html"]).lines)} for page in rows_of(batches))
+    return batches_of(cut, _LINES)
+
 
-    def placed(page: dict) -> Iterator[dict]:
+def _outline(firsts: list[tuple], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def outlined(page: dict) -> dict:
         title, lines, declared = page_lines(page.pop("html"))
-        page |= {"title": title, "lines": "\n".join(lines), "declared": bytes(declared)}
-        key = tuple(page[name] for name in _ORDER)
-        home = bisect_right(firsts, key) - 1
-        yield page | {"range": home, "is_lent": False}
-        for end, beside in zip(bounds[home], (home - 1, home + 1)):
-            if key == end and 0 <= beside < len(bounds):
-                yield page | {"range": beside, "is_lent": True}
+        return page | {
+            "range": bisect_right(firsts, itemgetter(*_ORDER)(page)) - 1,
+            "title": xxhash.xxh64_digest(title.encode()) if title else b"",
+            "hashes": b"".join(xxhash.xxh64_digest(line.encode()) for line in lines),
+            "lengths": np.fromiter(map(len, lines), "<i4").tobytes(),
+            "declared": bytes(declared),
+        }
+
+    return batches_of(map(outlined, rows_of(batches)), _OUTLINES)
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, str, list[dict]]]:
+    """Each range and host, with its distinct outlines in order."""
+    for (home, host), pages in groupby(rows_of(batches), itemgetter("range", "host")):
+        yield home, host, [next(equal) for _, equal in groupby(pages, itemgetter(*_KEY))]
+
+
+def _walk(pages: Iterable[dict], trail: _Trail) -> list[_Trail]:
+    """Extend ``trail`` by ``pages``. For each, its nearest entry that is not a copy, if any."""
+    nearest = []
+    for page in pages:
+        _note_folders(trail, page["path"])
+        _drop_copies(trail, page)
+        nearest.append(trail[-1:])
+        trail.append(page)
+    return nearest
 
-    return batches_of(chain.from_iterable(map(placed, rows_of(batches))), _LINES)
+
+def _note_folders(trail: _Trail, next_path: str) -> None:
+    """Folders are counted where two runs meet, so all members of a run choose the same side."""
+    if trail:
+        folders = commonprefix([path.split("/")[:-1] for path in (trail[-1]["path"], next_path)])
+        trail[-1] = trail[-1] | {"folders": len(folders)}
+
+
+def _drop_copies(trail: _Trail, page: dict) -> None:
+    while trail and trail[-1] and _is_copy(page, trail[-1]):
+        trail.pop()
+
+
+def _shortened(trail: _Trail) -> _Trail:
+    return [None, *trail[-_LENT_RUNS:]] if len(trail) > _LENT_RUNS else trail
+
+
+def _lent_trails(ranges: DataFrame, bounds: _Bounds) -> _Lent:
+    """Where a host spans ranges, the end of the trail with which a walk would enter each."""
+
+    def leaving(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for home, host, pages in _stretches(batches):
+            for step in (1, -1):
+                if host and 0 <= home + step < len(bounds):
+                    next_host, _, _ = bounds[home + step][::step][0]
+                    if next_host == host:
+                        _walk(pages[::step], trail := [])
+                        yield {"range": home, "step": step, "trail": _shortened(trail)}
+
+    ends = ranges.mapInArrow(
+        lambda batches: batches_of(leaving(batches), _TRAILS), from_arrow_schema(_TRAILS)
+    )
+    lent: _Lent = {}
+    for home, step, passed in sorted(ends.collect(), key=lambda end: end["range"] * end["step"]):
+        trail = [page and page.asDict() for page in passed]
+        host = trail[-1]["host"]
+        if trail[0] and (earlier := list(lent.get((home, host, step), []))):
+            _, first_path, _ = bounds[home][::step][0]
+            _note_folders(earlier, first_path)
+            _drop_copies(earlier, trail[0])
+            trail = _shortened(earlier + trail)
+        lent[home + step, host, step] = trail
+    return lent
 
 
 def _difference(
-    trust_articles: bool, batches: Iterator[pa.RecordBatch]
+    lent: _Lent, trust_articles: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    pages = (page | {"lines": page["lines"].splitlines()} for page in rows_of(batches))
-    texts = (
-        _main_text(page, [before, after], trust_articles)
-        for (before, page), (_, after) in pairwise(pairwise(chain([None], pages, [None])))
-        if not page["is_lent"]
-    )
-    return batches_of(texts, _TEXTS)
+    def nearest(home: int, host: str, pages: list[dict], step: int) -> list[_Trail]:
+        if not host:
+            return [[]] * len(pages)
+        return _walk(pages[::step], list(lent.get((home, host, step), [])))[::step]
 
+    outcomes = (
+        _outcome(page, before + after, trust_articles)
+        for home, host, pages in _stretches(batches)
+        for page, before, after in zip(pages, *(nearest(home, host, pages, s) for s in (1, -1)))
+    )
+    return batches_of(outcomes, _OUTCOMES)
 
-def _main_text(page: dict, beside: list[dict | None], trust_articles: bool) -> dict:
-    comparisons = []
-    for other in beside:
-        if other and page["host"] and other["host"] == page["host"]:
-            common = common_subsequence(page["lines"], other["lines"])
-            if not _is_copy(page, other, common):
-                folders = commonprefix([each["path"].split("/")[:-1] for each in (page, other)])
-                comparisons.append((len(folders), other["page_id"], common))
-    deepest = max((depth for depth, _, _ in comparisons), default=0)
-    nearest = [(other, common) for depth, other, common in comparisons if depth == deepest]
 
-    shared = set.intersection(*(common for _, common in nearest)) if nearest else set()
+def _outcome(page: dict, beside: _Trail, trust_articles: bool) -> dict:
+    deepest = max((other["folders"] for other in beside if other), default=0)
+    nearest = [other for other in beside if other and other["folders"] == deepest]
+    shared = set.intersection(*(_common(page, other) for other in nearest)) if nearest else set()
     deleted = {line for line in shared if not (trust_articles and page["declared"][line])}
     return page | {
-        "text": " ".join(text for line, text in enumerate(page["lines"]) if line not in deleted),
-        "compared_with": [other for other, _ in nearest],
+        "is_open": None in beside,
+        "stays": [line not in deleted for line in range(len(page["declared"]))],
+        "compared_with": [other["page_id"] for other in nearest],
         "shared_lines": len(shared),
         "deleted_lines": len(deleted),
     }
 
 
-def _is_copy(page: dict, other: dict, common: set[int]) -> bool:
-    lines = page["lines"]
-    share = sum(len(lines[line]) for line in common) / max(1, sum(map(len, lines)))
-    has_its_title = page["title"] == other["title"] != ""
-    return lines == other["lines"] or (has_its_title and share > _COPY_SHARE)
+def _common(page: dict, other: dict) -> set[int]:
+    hashes = (np.frombuffer(each["hashes"], "<i8").tolist() for each in (page, other))
+    return common_subsequence(*hashes)
+
+
+def _is_copy(page: dict, other: dict) -> bool:
+    if page["hashes"] == other["hashes"]:
+        return True
+    if not page["title"] or page["title"] != other["title"]:
+        return False
+    lengths = np.frombuffer(page["lengths"], "<i4").tolist()
+    return sum(lengths[line] for line in _common(page, other)) / max(1, sum(lengths)) > _COPY_SHARE

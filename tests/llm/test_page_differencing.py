@@ -72,6 +72,31 @@ def test_templates_are_found_by_differencing_alone(spark, partitions):
         assert rows(found, "page_id", "text", "deleted_lines") == expected
 
 
+@pytest.mark.parametrize("partitions", ["1", "23"])
+def test_every_member_of_a_run_of_copies_is_compared_with_the_pages_beyond(spark, partitions):
+    story = prose(random.Random(0), 60)
+    pages = [(at, f"http://a.example/{at}", unmarked_page("a", f"own {at}")) for at in (1, 9)]
+    expected = [(1, "own 1"), (9, "own 9")]
+    for at in range(100, 140):
+        pages.append((at, f"http://a.example/2?visit={at}", unmarked_page("a", "again")))
+        near_copy = "<title>t</title>" + unmarked_page("a", story, f"visit {at}")
+        pages.append((at + 100, f"http://a.example/3?visit={at}", near_copy))
+        expected += [(at, "again"), (at + 100, f"{story} visit {at}")]
+    with configured(spark, {"spark.sql.shuffle.partitions": partitions}):
+        found = rows(extract_main_text(frame(spark, PAGES, pages)))
+    assert [(row[0], row[2]) for row in found] == ordered(expected)
+    assert {tuple(row[3]) for row in found if row[0] >= 100} == {(1, 200), (139, 9)}
+
+
+def test_an_excerpt_is_compared_beyond_all_the_pages_that_contain_it(spark):
+    chance, title = random.Random(0), "<title>t</title>"
+    longer = [title + unmarked_page("a", "excerpt", prose(chance, 40)) for _ in range(20)]
+    markups = [unmarked_page("a", "other"), *longer, title + unmarked_page("a", "excerpt")]
+    pages = [(at, "http://a.example/x", markup) for at, markup in enumerate(markups)]
+    found = extract_main_text(frame(spark, PAGES, pages)).where("page_id = 21")
+    assert rows(found, "text", "compared_with") == [("excerpt", [0])]
+
+
 def test_a_paragraph_that_two_articles_share_stays_unless_told_otherwise(spark):
     page = "<article><p>story {}</p><p>cited</p><div>Print this</div></article>"
     pages = frame(spark, PAGES, [(at, f"http://a.example/{at}", page.format(at)) for at in (1, 2)])
