@@ -2,16 +2,17 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables.
 All but the last return the columns of ``docs``, whatever their names. Texts are read whole, a null
-one as empty, and no rows give no rows. The three filters decide by ``doc_id``: rows that share one
-go together, and rows without one are dropped, since no decision could be traced to them.
+one as empty, and no rows give no rows. The three filters know a row by its ``doc_id`` and a digest
+of its text, so texts that share an id, or have none, are each judged on their own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entreposto.llm.digest_index import DigestIndex
+from entreposto.llm.columns import or_empty
+from entreposto.llm.digest_index import DigestIndex, text_digest
 from entreposto.llm.jobs import TOXIC_SCORE, read_table, training_labels
 from entreposto.llm.mixing import mix_sources
 from entreposto.llm.packing import pack_documents
@@ -23,20 +24,26 @@ from entreposto.scratch import materialize, scratch_path
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are at least as likely toxic as not, by the table ``labels``."""
-    scores = score_toxicity(docs, training_labels(spark, sf_dir))
-    return _without(docs, scores.where(F.col("score") >= TOXIC_SCORE))
+    keyed = docs.select("doc_id", "text", _digest().alias("digest"))
+    scores = score_toxicity(keyed, training_labels(spark, sf_dir), carried=["digest"])
+    toxic = scores.where(F.col("score") >= TOXIC_SCORE).select(_row_key(F.col("digest")))
+    return _matched(docs, _row_key(_digest()), materialize(toxic), "left_anti")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ at most in the case of A to Z, keep the largest id, and it only once."""
     verdicts = DigestIndex(spark, scratch_path(spark, "digests")).add(docs)
-    return _once_each(_without(docs, verdicts.where(~F.col("kept"))))
+    verdicts = verdicts.select(_row_key(F.unhex("text_sha256")), "kept")
+    return _kept_once(docs, _row_key(text_digest("text")), verdicts)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of linked SimHash fingerprints, keep the smallest id, and it only once."""
-    groups = near_duplicate_groups(docs, shingle_words=3, max_distance=3)
-    return _once_each(_without(docs, groups.where("doc_id != component_id")))
+    key = _row_key(_digest())
+    keyed = docs.select(key.alias("doc_id"), "text")
+    groups = near_duplicate_groups(keyed, shingle_words=3, max_distance=3)
+    verdicts = groups.selectExpr("doc_id AS key", "doc_id = component_id AS kept")
+    return _kept_once(docs, key, verdicts)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,14 +73,29 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Writing the ids first tells Spark their size: if they are few, the texts are not shuffled."""
-    ids = materialize(rejected.select("doc_id"))
-    identified = docs.where(F.col("doc_id").isNotNull())
-    return identified.join(ids, identified["doc_id"] == ids["doc_id"], "left_anti")
+def _digest() -> Column:
+    return F.unhex(F.sha2(or_empty("text"), 256))
 
 
-def _once_each(docs: DataFrame) -> DataFrame:
-    """A row per id. Texts are only shuffled for that if the ids show that some row is repeated."""
-    repeated = docs.groupBy("doc_id").count().where("count > 1")
-    return docs if repeated.isEmpty() else docs.dropDuplicates(["doc_id"])
+def _row_key(digest: Column) -> Column:
+    """A key that is never null, and sorts by id with missing ids last."""
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    return F.struct(F.isnull("doc_id").alias("no_id"), doc_id, digest.alias("digest")).alias("key")
+
+
+def _matched(docs: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
+    """Keys that were written out tell Spark their size: if they are few, no text is shuffled."""
+    return docs.join(keys, key == keys["key"], how)
+
+
+def _kept_once(docs: DataFrame, key: Column, verdicts: DataFrame) -> DataFrame:
+    """A row per ``kept`` key. Only the texts of repeated keys are shuffled to choose it."""
+    counted = verdicts.groupBy("key", "kept").count()
+    exceptions = materialize(counted.where("NOT kept OR count > 1"))
+    single = _matched(docs, key, exceptions.select("key"), "left_anti")
+    repeated = exceptions.where("kept").select("key")
+    if repeated.isEmpty():
+        return single
+    rows = _matched(docs, key, repeated, "left_semi").select(key, F.struct("*").alias("row"))
+    chosen = rows.groupBy("key").agg(F.min_by("row", F.to_json("row")).alias("row"))
+    return single.union(chosen.select("row.*"))

@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entreposto.filesystem import Folder
@@ -17,6 +17,11 @@ from entreposto.scratch import materialize
 _LAYOUT_PREFIX = "buckets-"
 
 
+def text_digest(text: Column | str) -> Column:
+    """The SHA-256 under which the index knows a text."""
+    return F.unhex(F.sha2(ascii_lower(or_empty(text)), 256))
+
+
 class DigestIndex:
     """The SHA-256 of every distinct text seen so far, with the id of the document that has it.
 
@@ -56,7 +61,7 @@ class DigestIndex:
         text), ``kept`` and ``text_sha256``; other columns are ignored. Repeated rows are each
         counted and reported alike. A null id loses to any other. No rows give no rows.
         """
-        digest = F.unhex(F.sha2(ascii_lower(or_empty("text")), 256))
+        digest = text_digest("text")
         digests = materialize(docs.select(F.col("doc_id").cast("long"), digest.alias("digest")))
         # Written out, or Spark may join first and aggregate later, with all copies in one task.
         texts = materialize(

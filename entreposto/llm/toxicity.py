@@ -8,7 +8,7 @@ likelihood-ratio test as is usual for nearest-neighbour text classifiers (Yang a
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from entreposto.llm.columns import or_empty
 from entreposto.llm.neighbour_votes import TALLY_SIZE, Calibration, Electorate, TermCounts
@@ -49,7 +50,10 @@ class ToxicitySettings:
 
 
 def score_toxicity(
-    docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
+    docs: DataFrame,
+    labels: DataFrame,
+    settings: ToxicitySettings = ToxicitySettings(),
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Score ``docs`` (``doc_id``, ``text``), learning from ``labels`` (``doc_id``, ``toxic``).
 
@@ -61,24 +65,28 @@ def score_toxicity(
     toxic share of such examples. Without labels every score is low. Labels other than 0 and 1, or
     for no document, are ignored. Copies and near copies with the same label are one example, and so
     are rows that share an id. Of equally near examples the smaller id votes. Repeated rows and null
-    ids are each scored, other columns are ignored, and no rows give no rows.
+    ids are each scored. The ``carried`` columns, which can tell such rows apart, are returned after
+    the others. Further columns are ignored, and no rows give no rows.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-    sample = _labelled_sample(docs, labels, settings.max_examples)
+    docs = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"), *carried)
+    sample = _labelled_sample(docs.select("doc_id", "text"), labels, settings.max_examples)
     examples = sample.drop("words").toArrow()
     examples = examples.sort_by([("doc_id", "ascending"), ("digest", "ascending")])
     telling = materialize(_telling_terms(sample, examples, settings))
     if (telling.agg(F.sum("postings")).first()[0] or 0) > settings.max_postings:
-        return score_toxicity(docs, labels, replace(settings, max_examples=len(examples) // 2))
+        halved = replace(settings, max_examples=len(examples) // 2)
+        return score_toxicity(docs, labels, halved, carried)
 
     vocabulary = telling.toArrow().sort_by("term")
     terms = _words_among(vocabulary["term"].to_pylist())
-    vectors = materialize(docs.select("doc_id", _words()).select("doc_id", terms.alias("terms")))
+    worded = docs.select("doc_id", _words(), *carried)
+    vectors = materialize(worded.select("doc_id", terms.alias("terms"), *carried))
     occurrences = sample.select("example", F.explode(terms).alias("term"))
     postings = occurrences.groupBy("example", "term").count().toArrow()
     idf = _inverse_frequencies(vectors, vocabulary["term"])
     scorer = _Scorer(examples, vocabulary, postings, idf, settings.neighbours)
-    return vectors.mapInArrow(scorer.score, _SCORES)
+    fields = [*StructType.fromDDL(_SCORES), *vectors.drop("doc_id", "terms").schema]
+    return vectors.mapInArrow(scorer.score, StructType(fields))
 
 
 def _words() -> Column:
@@ -225,5 +233,6 @@ class _Scorer:
                     "doc_id": batch["doc_id"],
                     "score": self._calibration.probabilities(tallies),
                     "evidence": pa.array(evidence, pa.list_(_VOTER)),
+                    **{name: batch[name] for name in batch.schema.names[2:]},
                 }
             )

@@ -5,11 +5,11 @@ import pytest
 
 import corpus_pipeline
 from entreposto.scratch import materialize
-from tests.llm.corpus import prose, with_clashes
+from tests.llm.corpus import TEXTS, prose, with_clashes
 from tests.support import frame, rows
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
-CLASHING = "score", "kept", "component_id", "copy", "tokens"
+CLASHING = "score", "kept", "component_id", "copy", "tokens", "key", "digest", "row"
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +37,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, corpus_dir):
         kept[name] = Counter(doc_id for (doc_id,) in rows(docs, "doc_id"))
 
     clean = [at for at in range(206) if at % 4 or at >= 200]
-    assert kept["toxicity"] == Counter([*clean, 205])
+    assert kept["toxicity"] == Counter([*clean, 205, None])
     assert kept["toxicity"] - kept["exact_dedup"] == Counter([1, 203, 205])
     assert kept["exact_dedup"] - kept["near_dedup"] == Counter([202])
     assert kept["mixing"].keys() < kept["near_dedup"].keys() and max(kept["mixing"].values()) > 1
@@ -45,6 +45,18 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, corpus_dir):
     assert Counter(doc_id for (doc_id,) in rows(packed, "doc_id")) == kept["mixing"]
 
 
+def test_texts_that_share_an_id_or_have_none_are_judged_on_their_own(spark, corpus_dir):
+    # Made up for the test: distinct texts, then a toxic one, an exact copy and a near copy.
+    distinct = [(at, f"{word} text of {at}") for at in (None, 300) for word in ("one", "another")]
+    values = distinct + [(at, "zarful") for at in (None, 300)]
+    values += [(None, "ONE TEXT OF 300"), (None, "another  text of 300"), *distinct]
+    labelled = spark.read.parquet(f"{corpus_dir}/documents.parquet").where("doc_id < 150")
+    docs = labelled.select("doc_id", "text").union(frame(spark, TEXTS, values))
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = materialize(stage(spark, docs, corpus_dir))
+    assert Counter(rows(docs.where("doc_id IS NULL OR doc_id = 300"))) == Counter(distinct)
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_stage_copes_with_no_documents(spark, corpus_dir, name):
     stage = dict(corpus_pipeline.STAGES)[name]
