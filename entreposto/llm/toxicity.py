@@ -7,9 +7,11 @@ likelihood-ratio test as is usual for nearest-neighbour text classifiers (Yang a
 
 from __future__ import annotations
 
-from collections import Counter
+import math
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +22,15 @@ from pyspark.sql.types import StructType
 
 from entreposto.llm.columns import or_empty
 from entreposto.llm.neighbour_votes import TALLY_SIZE, Calibration, Electorate, TermCounts
+from entreposto.operators.graph import connected_components
+from entreposto.operators.joins import lookup
 from entreposto.scratch import materialize
 
 FOLDS = 4
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _SHINGLE_WORDS, _SKETCH_HASHES = 5, 8
+_COPY_SIMILARITY = Fraction(4, 5)
 _VOTER = pa.struct({"doc_id": pa.int64(), "cosine": pa.float64(), "toxic": pa.int32()})
 _SCORES = (
     "doc_id long, score double, evidence array<struct<doc_id: long, cosine: double, toxic: int>>"
@@ -63,10 +68,11 @@ def score_toxicity(
 
     A text without any telling word, null and empty ones included, has no evidence and gets the
     toxic share of such examples. Without labels every score is low. Labels other than 0 and 1, or
-    for no document, are ignored. Copies and near copies with the same label are one example, and so
-    are rows that share an id. Of equally near examples the smaller id votes. Repeated rows and null
-    ids are each scored. The ``carried`` columns, which can tell such rows apart, are returned after
-    the others. Further columns are ignored, and no rows give no rows.
+    for no document, are ignored. Rows that share an id are one example. An example is left out if
+    its five-word shingles have a Jaccard similarity of at least 0.8 to those of a kept one with its
+    label. Of equally near examples the smaller id votes. Repeated rows and null ids are each
+    scored. The ``carried`` columns, which can tell such rows apart, are returned after the others.
+    Further columns are ignored, and no rows give no rows.
     """
     docs = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"), *carried)
     sample = _labelled_sample(docs.select("doc_id", "text"), labels, settings.max_examples)
@@ -115,7 +121,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> D
             {
                 "digest": F.xxhash64("text"),
                 "example": F.monotonically_increasing_id(),
-                "sketch": _sketch(F.col("words")),
+                "sketch": F.slice(F.sort_array(_shingles(F.col("words"))), 1, _SKETCH_HASHES),
             }
         ).drop("words")
     )
@@ -124,32 +130,66 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> D
     return originals.select("example", "doc_id", "digest", "toxic", fold, _words())
 
 
-def _sketch(words: Column) -> Column:
-    """The smallest hashes of a text's shingles, most of which its near copies have too."""
+def _shingles(words: Column) -> Column:
+    """The hashes of a text's shingles. Its near copies have most of the smallest, its sketch."""
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - _SHINGLE_WORDS + 1, F.lit(1)))
     hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, _SHINGLE_WORDS)))
-    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, _SKETCH_HASHES)
+    return F.array_distinct(hashes)
 
 
 def _without_copies(texts: DataFrame) -> DataFrame:
-    """Each ``example`` that is the first of its label with every adjacent pair of its sketch.
+    """Each ``example`` that is not a near copy of an earlier one that is kept for its label.
 
-    Many copies of one toxic text would otherwise make all its ordinary words look telling. An id
+    Many copies of one toxic text would otherwise make all its ordinary words look telling. Adjacent
+    pairs of sketch hashes tie candidates into groups, inside which all shingles are compared. An id
     gives one example however many texts share it, so the sample of ids bounds their number.
     """
-    pairs = F.transform("sketch", lambda low, at: F.xxhash64(low, F.get("sketch", at + 1)))
-    holder = F.struct("doc_id", "digest", "example", F.size("sketch").alias("pairs"))
-    return (
-        texts.select(holder.alias("holder"), "toxic", F.explode(pairs).alias("pair"))
-        .groupBy("toxic", "pair")
-        .agg(F.min("holder").alias("holder"))
-        .groupBy("holder")
-        .count()
-        .where("count = holder.pairs")
-        .groupBy("holder.doc_id")
-        .agg(F.min("holder")["example"].alias("example"))
-        .select("example")
+    first = F.min(F.struct("doc_id", "digest", "toxic", "example", "sketch")).alias("held")
+    per_id = texts.groupBy("doc_id").agg(first).select("held.*")
+    distinct = materialize(per_id.groupBy("toxic", "digest").agg(first).select("held.*"))
+    pairs = F.transform("sketch", lambda low, at: F.xxhash64("toxic", low, F.get("sketch", at + 1)))
+    holders = distinct.select(F.col("example").alias("a"), F.explode(pairs).alias("pair"))
+    links = lookup(holders, holders.groupBy("pair").agg(F.min("a").alias("b")), "pair")
+    others = connected_components(links).toDF("example", "root")
+    candidates = others.union(others.select("root", "root")).distinct()
+    copies = (
+        texts.join(F.broadcast(candidates), "example")
+        .select("root", "doc_id", "example", _words())
+        .select("root", "doc_id", "example", _shingles(F.col("words")).alias("shingles"))
+        .groupBy("root")
+        .applyInArrow(_near_copies, "example long")
     )
+    return materialize(distinct.select("example").join(copies, "example", "left_anti"))
+
+
+def _near_copies(group: pa.Table) -> pa.Table:
+    """The examples that are similar to a kept one with a smaller id.
+
+    Similar texts must share one of their rarest shingles (Bayardo and others, 2007), so a passage
+    that many have does not get each of them compared with all the rest.
+    """
+    group = group.sort_by("doc_id")
+    hashes = pc.list_flatten(group["shingles"]).to_numpy()
+    _, places, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    ranks = np.argsort(np.argsort(counts))[places]
+    ends = np.cumsum(pc.list_value_length(group["shingles"]).to_numpy())
+    kept, holders, copies = {}, defaultdict(list), []
+    for example, shingles in zip(group["example"].to_pylist(), np.split(ranks, ends[:-1])):
+        spare = len(shingles) - math.ceil(_COPY_SIMILARITY * len(shingles))
+        rarest = np.sort(shingles)[: spare + 1].tolist()
+        rivals = {rival for shingle in rarest for rival in holders.get(shingle, ())}
+        if any(_similarity(shingles, kept[rival]) >= _COPY_SIMILARITY for rival in rivals):
+            copies.append(example)
+        else:
+            kept[example] = shingles
+            for shingle in rarest:
+                holders[shingle].append(example)
+    return pa.table({"example": pa.array(copies, pa.int64())})
+
+
+def _similarity(own: np.ndarray, other: np.ndarray) -> Fraction:
+    shared = len(np.intersect1d(own, other, assume_unique=True))
+    return Fraction(shared, len(own) + len(other) - shared)
 
 
 def _telling_terms(sample: DataFrame, examples: pa.Table, settings: ToxicitySettings) -> DataFrame:

@@ -90,6 +90,17 @@ def test_near_copies_of_one_toxic_text_do_not_taint_its_other_words(spark, examp
     assert rows(scores.where("doc_id = 700"), "evidence") == [([],)]
 
 
+def test_an_example_is_left_out_only_if_it_is_similar_to_one_that_is_kept(spark, examples, labels):
+    # Made up for the test. Each text is 0.85 similar to the next, and 0.72 to the one after that.
+    chance = random.Random(3)
+    words = ["vexnor" if at % 10 == 0 else prose(chance, 1) for at in range(400)]
+    chain = [(900 + at, " ".join(words[8 * at : 8 * at + 104])) for at in range(24)]
+    labels = labels.union(frame(spark, LABELS, [(at, 1) for at, _ in chain]))
+    scores = score_toxicity(texts(spark, [*examples, *chain, (999, "vexnor")]), labels)
+    evidence = scores.where("doc_id = 999").first().evidence
+    assert sorted(voter.doc_id for voter in evidence) == [at for at, _ in chain[::2]]
+
+
 def test_an_id_with_many_texts_votes_once_and_all_are_scored(spark, examples, labels):
     chance = random.Random(2)
     crowd = [(800, f"{prose(chance, 20)} zarful") for _ in range(200)]
