@@ -15,7 +15,7 @@ from entreposto.llm.columns import or_empty
 from entreposto.llm.digest_index import DigestIndex, text_digest
 from entreposto.llm.jobs import TOXIC_SCORE, read_table, training_labels
 from entreposto.llm.mixing import mix_sources
-from entreposto.llm.packing import pack_documents
+from entreposto.llm.packing import pack_and_fill
 from entreposto.llm.simhash import near_duplicate_groups
 from entreposto.llm.tokens import Tokenizer
 from entreposto.llm.toxicity import score_toxicity
@@ -52,8 +52,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every token of every row, repeated ones too, its place in a training sequence."""
-    return pack_documents(docs, Tokenizer())
+    """Fill training sequences with every token of every row, repeated ones too."""
+    return pack_and_fill(docs, Tokenizer())
 
 
 STAGES = [

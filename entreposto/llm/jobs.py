@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from entreposto.llm.digest_index import DigestIndex
 from entreposto.llm.mixing import mix_sources
-from entreposto.llm.packing import pack_documents
+from entreposto.llm.packing import pack_and_fill
 from entreposto.llm.page_differencing import extract_main_text
 from entreposto.llm.search import quantise, top_k_inner_product
 from entreposto.llm.simhash import near_duplicate_groups
@@ -77,8 +77,8 @@ def exact_duplicates(spark: SparkSession, folder: str, index: str | None = None)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """The place of every document's tokens in sequences of 512 to 8,192."""
-    return pack_documents(read_table(spark, folder, "documents"), Tokenizer())
+    """Sequences of 512 to 8,192 tokens, with the place of every document in them."""
+    return pack_and_fill(read_table(spark, folder, "documents"), Tokenizer())
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -119,19 +119,22 @@ def token_sequences(docs: DataFrame, placements: DataFrame, tokenizer: Tokenizer
     Returns ``sequence_id``, ``tokens``, padded to the capacity with the end token, and the
     ``piece_lengths`` from which attention masks are made.
     """
-    longest = placements.agg(F.max("n_tokens")).first()[0] or 1
+    longest, last_copy = placements.agg(F.max("n_tokens"), F.max("copy")).first()
+    longest = longest or 1
+    texts = _keyed(docs).dropDuplicates(["text_key"]) if last_copy else _keyed(docs)
     starts = F.sequence(F.lit(0), F.size("ids") - 1, F.lit(longest))
     contents = (
-        _keyed(docs)
-        .dropDuplicates(["text_key"])
-        .select("text_key", tokenizer.ids("text").alias("ids"))
+        texts.select("text_key", tokenizer.ids("text").alias("ids"))
         .withColumn("token_start", F.explode(starts))
         .withColumn("ids", F.slice("ids", F.col("token_start") + 1, longest))
     )
     sequences = (
         lookup(placements, contents, ["text_key", "token_start"])
-        .groupBy("sequence_id", "capacity")
-        .agg(F.sort_array(F.collect_list(F.struct("offset", "ids")))["ids"].alias("pieces"))
+        .groupBy("sequence_id")
+        .agg(
+            F.max("capacity").alias("capacity"),
+            F.sort_array(F.collect_list(F.struct("offset", "ids")))["ids"].alias("pieces"),
+        )
     )
     used = F.flatten("pieces")
     spare = (F.col("capacity") - F.size(used)).cast("int")
@@ -142,6 +145,18 @@ def token_sequences(docs: DataFrame, placements: DataFrame, tokenizer: Tokenizer
     )
 
 
+def pack_and_fill(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """The pieces of :func:`pack_documents`, with the sequences of :func:`token_sequences`.
+
+    The piece at ``offset`` 0 has the ``tokens`` and ``piece_lengths`` of its whole sequence. In
+    the other pieces both are null, so each sequence is stored once.
+    """
+    placements = materialize(pack_documents(docs, tokenizer))
+    sequences = token_sequences(docs, placements, tokenizer)
+    leading = placements.where("offset = 0").join(sequences, "sequence_id")
+    return leading.unionByName(placements.where("offset > 0"), allowMissingColumns=True)
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     return texts.withColumn("text_key", F.xxhash64("doc_id", "text"))

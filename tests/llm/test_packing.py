@@ -88,3 +88,16 @@ def test_job_places_every_token_with_little_padding(spark, data_dir):
     assert placed == {doc_id: len(encoding.encode_ordinary(text)) + 1 for doc_id, text in docs}
     assert placed.total() > 0.97 * sum(capacities.values())
     assert len(set(capacities.values())) > 1
+
+
+def test_job_fills_its_sequences(spark, data_dir):
+    folder, tokenizer = str(data_dir / "sf0.001"), Tokenizer()
+    pieces = jobs.packed_sequences(spark, folder).collect()
+    sequences = {piece.sequence_id: piece.tokens for piece in pieces if piece.offset == 0}
+    rebuilt = defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: piece.token_start):
+        assert len(sequences[piece.sequence_id]) == piece.capacity
+        rebuilt[piece.doc_id] += sequences[piece.sequence_id][piece.offset :][: piece.n_tokens]
+    encode = tokenizer.encoding().encode_ordinary
+    docs = rows(jobs.read_table(spark, folder, "documents"), "doc_id", "text")
+    assert rebuilt == {doc_id: [*encode(text), tokenizer.end_of_text] for doc_id, text in docs}

@@ -41,7 +41,9 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, corpus_dir):
     assert kept["toxicity"] - kept["exact_dedup"] == Counter([1, 203, 205])
     assert kept["exact_dedup"] - kept["near_dedup"] == Counter([202])
     assert kept["mixing"].keys() < kept["near_dedup"].keys() and max(kept["mixing"].values()) > 1
-    packed = corpus_pipeline.run(spark, corpus_dir).where("token_start = 0")
+    pieces = corpus_pipeline.run(spark, corpus_dir)
+    assert all(len(row.tokens) == row.capacity for row in pieces.where("offset = 0").collect())
+    packed = pieces.where("token_start = 0")
     assert Counter(doc_id for (doc_id,) in rows(packed, "doc_id")) == kept["mixing"]
 
 
