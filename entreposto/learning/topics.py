@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from entreposto.functions.text import label_list
+from entreposto.learning.dirichlet import fit_topics, strongest_topic
 from entreposto.operators.sentiment import TERMS
 from entreposto.operators.survivorship import top_per_group
 from entreposto.scratch import materialize
@@ -32,19 +31,18 @@ def discover_topics(
     theme, has_terms = F.lit(NO_THEME), F.size(TERMS) > 0
     if not texts.where(has_terms).isEmpty():
         hashing = HashingTF(numFeatures=HASHED_TERMS, inputCol=TERMS, outputCol="features")
-        vectors = hashing.transform(texts)
-        lda = LDA(
-            k=topics,
-            maxIter=iterations,
-            subsamplingRate=1.0,
+        texts = hashing.transform(texts)
+        model = fit_topics(
+            texts.where(has_terms),
+            topics,
+            iterations,
             # Both small, or the features that no term hashes to would outweigh the others.
-            learningOffset=0.001,
-            topicConcentration=0.01,
+            learning_offset=0.001,
+            topic_concentration=0.01,
             seed=seed,
         )
-        texts = lda.fit(vectors.where(has_terms)).transform(vectors)
-        weights = vector_to_array(F.col("topicDistribution"))
-        theme = F.when(has_terms, F.array_position(weights, F.array_max(weights))).otherwise(theme)
+        strongest = strongest_topic(texts.sparkSession, model, "features")
+        theme = F.when(has_terms, strongest).otherwise(theme)
     members = materialize(texts.select(theme.cast("int").alias("topico"), "estrelas", TERMS))
 
     figures = members.groupBy("topico").agg(

@@ -5,10 +5,12 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
 from entreposto.jobs import models
-from entreposto.learning import forecast, matching, ratings, segments, topics
+from entreposto.learning import dirichlet, forecast, matching, ratings, segments, topics
 from entreposto.plans.customers import clean_records
 from entreposto.plans.sold_units import online_items_by_category
 from entreposto.sources.tables import Sources
@@ -77,6 +79,25 @@ def test_topics_recover_planted_themes(spark):
     ]
 
 
+def test_topics_inferred_in_bulk_are_those_of_spark_ml(spark):
+    chance = random.Random(1)
+    texts = [
+        (at, [f"w{at % 3 * 20 + chance.randrange(30)}" for _ in range([1, 4, 5, 60][at % 4])])
+        for at in range(300)
+    ]
+    hashing = HashingTF(numFeatures=128, inputCol="terms", outputCol="features")
+    vectors = hashing.transform(frame(spark, "id int, terms array<string>", texts))
+    settings = {"subsamplingRate": 1.0, "learningOffset": 0.001, "topicConcentration": 0.01}
+    expected = LDA(k=3, maxIter=4, seed=1, **settings).fit(vectors)
+
+    model = dirichlet.fit_topics(vectors, 3, 4, 0.001, 0.01, seed=1)
+    assert model.topics == pytest.approx(expected.topicsMatrix().toArray().T)
+    assert model.prior == pytest.approx(expected.estimatedDocConcentration().toArray())
+    weights = rows(expected.transform(vectors), "id", "topicDistribution")
+    strongest = vectors.select("id", dirichlet.strongest_topic(spark, model, "features"))
+    assert rows(strongest) == [(at, each.toArray().argmax() + 1) for at, each in weights]
+
+
 def test_themes_account_for_every_review(spark, source_dir, empty_dir, duck):
     counts, shares = zip(*rows(models.learned_review_topics(spark, source_dir), "reviews", "quota"))
     assert sum(counts) == len(duck.table("reviews")) and len(counts) > 2
