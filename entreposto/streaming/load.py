@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from entreposto.concurrency import together
+from entreposto.operators.joins import sift
 from entreposto.operators.survivorship import first_per_key
 from entreposto.plans.extracts import items_of
 from entreposto.plans.load import Loader, has_store_history
@@ -34,7 +35,7 @@ def load_arrivals(
     def load_sales(rows: DataFrame, batch: str) -> None:
         headers = _delivered_once(rows, "venda_id")
         earliest = headers.agg(F.min("data_venda")).first()[0]
-        items = items_of(headers, sources["venda_produto"])
+        items = materialize(items_of(headers, sources["venda_produto"]))
         loader.load_online_sales(headers, items, batch, since=earliest)
 
     def load_reviews(rows: DataFrame, batch: str) -> None:
@@ -49,4 +50,9 @@ def load_arrivals(
 
 
 def _delivered_once(rows: DataFrame, key: str) -> DataFrame:
-    return materialize(first_per_key(rows, [key], F.struct("chegada")))
+    """The first arrival of each key. Rows that came only once are left in their files."""
+    repeated = materialize(rows.groupBy(key).count().where("count > 1"))
+    if repeated.isEmpty():
+        return rows
+    doubtful, single = sift(rows, repeated, key)
+    return single.unionByName(materialize(first_per_key(doubtful, [key], F.struct("chegada"))))

@@ -6,6 +6,7 @@ import io
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from typing import Any
 
 import duckdb
 import pyarrow as pa
@@ -52,6 +53,22 @@ def plan_of(table: DataFrame) -> str:
     return shown.getvalue()
 
 
+def shuffled_bytes(table: DataFrame) -> int:
+    """The size of the rows that computing ``table`` shuffles, with no automatic broadcast."""
+
+    def within(node: Any) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return within(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return within(node.plan())
+        own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(within(node.children().apply(at)) for at in range(node.children().size()))
+
+    with configured(table.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        table.collect()
+    return within(table._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in settings}

@@ -13,7 +13,7 @@ from entreposto.operators.numbering import number_rows
 from entreposto.operators.screening import REASON, screen
 from entreposto.operators.sentiment import with_terms
 from entreposto.operators.similarity import near_pairs
-from tests.support import configured, frame, ordered, rows
+from tests.support import configured, frame, ordered, rows, shuffled_bytes
 
 
 @pytest.fixture
@@ -163,3 +163,24 @@ def test_terms_are_the_same_with_a_stop_list_too_long_to_inline(spark, max_inlin
     stop_words = frame(spark, "word string", [("que",), ("para",), ("para",)])
     found = rows(with_terms(texts, stop_words, max_inline), "id", "words", "terms")
     assert found == [(1, words, ["bom", "bom", "mim"]), (2, [], [])]
+
+
+@pytest.mark.parametrize("words", [1, 8, joins.BITMAP_WORDS])
+def test_sifting_misses_no_match_however_full_the_bitmap(spark, chance, words):
+    values = [*product([None, *range(300)], ["a", None])] * 2
+    wanted = {(None, None), *chance.sample(values, 100)}
+    table = frame(spark, "number int, label string", wanted)
+    sifted = joins.sift(
+        frame(spark, "number bigint, label string", values), table, ["number", "label"], words
+    )
+    candidates, others = map(rows, sifted)
+    assert ordered(candidates + others) == ordered(values)
+    assert wanted.isdisjoint(others) and set(candidates).isdisjoint(others)
+
+
+def test_tracing_rejects_does_not_shuffle_the_accepted_rows(spark):
+    source = spark.range(1000).select("id", F.rpad("id", 1000, "x").alias("text"))
+    traced = screen(source.select("id"), {"round": F.col("id") % 100 == 0}).materialized()
+    traced = traced.traced_to(source, "id").rows
+    assert shuffled_bytes(traced) < 50_000
+    assert rows(traced) == [(at, str(at).ljust(1000, "x"), "round") for at in range(0, 1000, 100)]

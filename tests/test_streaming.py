@@ -166,3 +166,15 @@ def test_store_validation(sources, warehouse, duck, replay):
     [(accepted, passed_on)] = stated(duck, "store_validation_counts", outcomes)
     assert store.accepted_sales(warehouse).count() == accepted
     assert store.REJECTED_STORE_SALES.read(warehouse).count() == passed_on - accepted
+
+
+def test_only_repeated_arrivals_are_copied_to_choose_the_first(spark, tmp_path):
+    once = [(at, 5, "only") for at in range(2, 500)]
+    again = [(key, *arrival) for key in (1, None) for arrival in [(7, "late"), (3, "first")] * 2]
+    frame(spark, "id bigint, chegada int, note string", once + again).write.parquet(
+        folder := str(tmp_path / "arrivals")
+    )
+    kept = load._delivered_once(spark.read.parquet(folder), "id")
+    assert rows(kept) == [(None, 3, "first"), (1, 3, "first"), *once]
+    copies = [path for path in kept.inputFiles() if folder not in path]
+    assert spark.read.parquet(*copies).count() <= len(again)
