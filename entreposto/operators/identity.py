@@ -21,7 +21,7 @@ from entreposto.functions.contacts import usable_email, usable_nif
 from entreposto.operators.claims import first_claims
 from entreposto.operators.frames import empty_frame, stack, with_parsed
 from entreposto.operators.graph import find_roots
-from entreposto.operators.joins import lookup
+from entreposto.operators.joins import lookup, sift
 from entreposto.operators.numbering import number_rows
 from entreposto.operators.sequences import link_rows, order_blocks
 from entreposto.scratch import materialize
@@ -52,6 +52,14 @@ class Registry:
             counter,
         )
 
+    def near(self, records: DataFrame) -> Registry:
+        """As much of this registry as ``records`` may match, so that the rest is not shuffled."""
+
+        def entries(table: DataFrame, key: str) -> DataFrame:
+            return sift(table, records, key).candidates if key in records.columns else table
+
+        return Registry(entries(self.nifs, NIF), entries(self.emails, EMAIL), self.counter)
+
     def after(self, resolution: Resolution) -> Registry:
         """This registry with what was learned in ``resolution``."""
         learned, emails = resolution.learned, self.emails

@@ -79,7 +79,8 @@ def missing_rows(sources: Sources, warehouse: Warehouse) -> DataFrame:
         return matched.select(F.lit(name).alias("origem"), ROW_LABEL, "data", state.alias("estado"))
 
     dates = sources["vendas"].select("venda_id", F.col("data_venda").alias("data"))
-    items = _unloaded_items(warehouse, lookup(sources["venda_produto"], dates, "venda_id", "inner"))
+    # Nearly all items are loaded, so they are left out before the others are given their dates.
+    items = lookup(_unloaded_items(warehouse, sources["venda_produto"]), dates, "venda_id", "inner")
     dated = sources["reviews"].select("review_id", readable_date(F.col("data")).alias("data"))
     opinions = _unloaded_reviews(warehouse, dated)
     sales_mark = warehouse.latest_date(model.SALES, date.max, fonte_id=model.ONLINE)

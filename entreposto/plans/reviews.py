@@ -12,7 +12,7 @@ from entreposto.functions.numbers import integer_part
 from entreposto.functions.text import emotion_label, label_list, words
 from entreposto.operators.frames import with_parsed
 from entreposto.operators.identity import EMAIL, resolve_by_email
-from entreposto.operators.joins import lookup, with_match, within_range_of
+from entreposto.operators.joins import lookup, sift, with_match, within_range_of
 from entreposto.operators.numbering import number_rows
 from entreposto.operators.screening import Rejects, Screened, screen
 from entreposto.operators.sentiment import TERMS, WORDS, with_polarity, with_terms
@@ -149,7 +149,9 @@ def with_authors(keys: KeyStore, reviews: DataFrame) -> DataFrame:
     """
     has_history = keys.has_seen(REVIEW)
     authors = keys.assign(REVIEW, author_records(reviews), "review_id", resolve_by_email)
-    return lookup(authors.drop("sk"), keys.emails(), EMAIL) if has_history else authors
+    if not has_history:
+        return authors
+    return lookup(authors.drop("sk"), sift(keys.emails(), authors, EMAIL).candidates, EMAIL)
 
 
 def screen_for_facts(reviews: DataFrame, dimensions: Dimensions) -> Screened:

@@ -97,13 +97,15 @@ class KeyStore:
 
         A record for which a key was reserved takes it up, and its values are registered under it.
         """
+        has_history = self.has_seen(kind)
 
         def resolved(rows: DataFrame, resolver: Resolver) -> DataFrame:
-            resolution = resolver(rows, record_id, self.registry())
+            registry = self.registry()
+            resolution = resolver(rows, record_id, registry.near(rows) if has_history else registry)
             self.save(resolution, **{kind: resolution.rows.select(record_id, "sk", "via")})
             return resolution.rows
 
-        if not self.has_seen(kind):
+        if not has_history:
             return resolved(records, resolve)
         crosswalk = self.assigned(kind, record_id, dict(records.dtypes)[record_id])
         nearby = crosswalk.where(within_range_of(records, record_id))

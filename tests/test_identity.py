@@ -11,7 +11,7 @@ from entreposto.operators import claims, graph, identity
 from entreposto.operators.slices import map_slices
 from entreposto.warehouse.keys import ACCOUNT, KeyStore
 from tests.sequential import Ledger
-from tests.support import frame, ordered, rows
+from tests.support import frame, ordered, rows, shuffled_bytes
 
 RECORD = "id bigint, nif_key bigint, email_key string"
 
@@ -121,3 +121,19 @@ def test_applying_account_edits_again_changes_nothing(spark, shop_dir, warehouse
     assert keys.counter == 5
     assert rows(keys.assigned(ACCOUNT, "id").where(F.col("id") == 6)) == [(6, 5, "new")]
     assert ("eva@example.com", 2) in rows(keys.registry().emails)
+
+
+def test_a_later_batch_does_not_shuffle_the_whole_registry(spark, warehouse):
+    # The addresses are made up for the test.
+    keys, moved = KeyStore(warehouse), []
+    known = frame(spark, RECORD, [(at, None, f"{at}@example.com") for at in range(1, 2001)])
+    keys.assign(ACCOUNT, known, "id", identity.resolve_by_email)
+
+    def resolve(records, order, registry):
+        moved.append(shuffled_bytes(records.join(registry.emails, identity.EMAIL, "left")))
+        return identity.resolve_by_email(records, order, registry)
+
+    later = frame(spark, RECORD, [(3000, None, "7@example.com"), (3001, None, "new@example.com")])
+    assigned = rows(keys.assign(ACCOUNT, later, "id", resolve), "id", "sk", "via")
+    assert assigned == [(3000, 7, "email"), (3001, 2001, "new")]
+    assert max(moved) < 2000

@@ -18,7 +18,7 @@ from entreposto.warehouse.keys import KeyStore
 from entreposto.warehouse.quarantine import QUARANTINE, read_exported
 from entreposto.warehouse.store import Warehouse
 from tests.small_shop import ARRIVED, AS_OF
-from tests.support import contents, frame, plan_of, rows
+from tests.support import contents, frame, plan_of, rows, shuffled_bytes
 
 NEXT_WEEK = date(2024, 2, 8)
 
@@ -294,3 +294,11 @@ def test_facts_with_a_missing_member_are_never_committed(shop, loaded, monkeypat
 def test_a_missing_source_fails_the_load(spark, warehouse, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         run_load(Sources.parquet(spark, str(tmp_path / "nowhere")), warehouse, AS_OF)
+
+
+def test_the_gap_audit_shuffles_loaded_items_only_once(spark, shop, loaded):
+    units = spark.range(1000, 11_000).selectExpr("id", "100L AS venda_id", "20L AS produto_id")
+    gaps = missing_rows(shop.replacing(venda_produto=shop["venda_produto"].union(units)), loaded)
+    bytes_per_item = 32
+    assert shuffled_bytes(gaps) < 1.5 * bytes_per_item * units.count()
+    assert rows(gaps) == rows(missing_rows(shop, loaded))
