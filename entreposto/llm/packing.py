@@ -13,18 +13,21 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entreposto.llm.repetition import repeat_rows
 from entreposto.llm.tokens import Tokenizer
-from entreposto.operators.joins import lookup
+from entreposto.operators.joins import lookup, sift
 from entreposto.scratch import materialize
 
 LENGTHS = (512, 1024, 2048, 4096, 8192)
 SHARD_PIECES = 4096
 
 _PIECE = ["doc_id", "text_key", "copy", "token_start", "n_tokens"]
+_CONTENT = ["text_key", "token_start"]
+# A ``sequence_id`` holds the shard above this bit, and the number within the shard below it.
+_SHARD_SHIFT = 32
 _PLACEMENTS = (
     "sequence_id long, capacity long, offset long, "
     "doc_id long, text_key long, copy long, token_start long, n_tokens long"
@@ -63,8 +66,31 @@ def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> Packing:
     return min(attempts, key=lambda packing: packing.cost)
 
 
+class Tokenized(NamedTuple):
+    """A row per distinct document: ``doc_id``, ``text_key``, ``copies``, ``ids`` and ``tokens``."""
+
+    rows: DataFrame
+
+
+def tokenize(docs: DataFrame, tokenizer: Tokenizer) -> Tokenized:
+    """Store the tokens of ``docs``, so that planning and filling need not each work them out.
+
+    Only the texts that may be repeated are shuffled, to count their copies.
+    """
+    texts = _keyed(docs).withColumn("copies", F.lit(1).cast("long"))
+    repeated = materialize(texts.groupBy("text_key").count().where("count > 1"))
+    if not repeated.isEmpty():
+        doubtful, single = sift(texts, repeated, "text_key")
+        counted = doubtful.groupBy("doc_id", "text_key").agg(
+            F.any_value("text").alias("text"), F.count("*").alias("copies")
+        )
+        texts = single.unionByName(counted)
+    encoded = texts.withColumn("ids", tokenizer.id_bytes("text")).drop("text")
+    return Tokenized(materialize(encoded.withColumn("tokens", _id_count(tokenizer))))
+
+
 def pack_documents(
-    docs: DataFrame,
+    docs: DataFrame | Tokenized,
     tokenizer: Tokenizer,
     costs: Mapping[int, float] | None = None,
     shard_pieces: int = SHARD_PIECES,
@@ -84,18 +110,19 @@ def pack_documents(
     if min(costs, default=0) < 1:
         raise ValueError("Permit at least one sequence length, and only positive ones.")
     longest, tokens = max(costs), F.col("tokens")
-    counted = materialize(
-        _keyed(docs)
-        .withColumn("tokens", tokenizer.count("text"))
-        .groupBy("doc_id", "text_key", "tokens")
-        .agg(F.count("*").alias("copies"))
-    )
+    if isinstance(docs, Tokenized):
+        counted = docs.rows.drop("ids")
+    else:
+        counted = materialize(
+            _keyed(docs)
+            .withColumn("tokens", tokenizer.count("text"))
+            .groupBy("doc_id", "text_key", "tokens")
+            .agg(F.count("*").alias("copies"))
+        )
     per_text = F.ceil(tokens / longest) * F.col("copies")
     total, most = (value or 1 for value in counted.agg(F.sum(per_text), F.max("copies")).first())
     pieces = (
-        repeat_rows(counted, "text_key", most)
-        .withColumn("token_start", F.explode(F.sequence(F.lit(0), tokens - 1, F.lit(longest))))
-        .withColumn("n_tokens", F.least(tokens - F.col("token_start"), F.lit(longest)))
+        _cut(repeat_rows(counted, "text_key", most), tokens, longest)
         .select(*_PIECE, F.xxhash64(*_PIECE).alias("draw"))
         .withColumn("shard", F.pmod("draw", math.ceil(total / shard_pieces)))
     )
@@ -104,7 +131,7 @@ def pack_documents(
         shard = shard.sort_by([("n_tokens", "descending"), ("draw", "ascending")])
         _, bins, offsets, capacities = best_fit(shard["n_tokens"].to_pylist(), costs)
         places = {
-            "sequence_id": (shard["shard"].to_numpy() << 32) + bins,
+            "sequence_id": (shard["shard"].to_numpy() << _SHARD_SHIFT) + bins,
             "capacity": np.array(capacities)[bins],
             "offset": offsets,
         }
@@ -113,36 +140,50 @@ def pack_documents(
     return pieces.groupBy("shard").applyInArrow(pack_shard, _PLACEMENTS)
 
 
-def token_sequences(docs: DataFrame, placements: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+def token_sequences(
+    docs: DataFrame | Tokenized,
+    placements: DataFrame,
+    tokenizer: Tokenizer,
+    carried: Sequence[str] = (),
+) -> DataFrame:
     """Fill the sequences that :func:`pack_documents` planned for ``docs``.
 
-    Returns ``sequence_id``, ``tokens``, padded to the capacity with the end token, and the
-    ``piece_lengths`` from which attention masks are made.
+    Returns ``sequence_id``, the ``carried`` columns of its first piece, ``tokens``, padded to the
+    capacity with the end token, and the ``piece_lengths`` from which attention masks are made.
     """
-    longest, last_copy = placements.agg(F.max("n_tokens"), F.max("copy")).first()
-    longest = longest or 1
-    texts = _keyed(docs).dropDuplicates(["text_key"]) if last_copy else _keyed(docs)
-    starts = F.sequence(F.lit(0), F.size("ids") - 1, F.lit(longest))
-    contents = (
-        texts.select("text_key", tokenizer.ids("text").alias("ids"))
-        .withColumn("token_start", F.explode(starts))
-        .withColumn("ids", F.slice("ids", F.col("token_start") + 1, longest))
-    )
-    sequences = (
-        lookup(placements, contents, ["text_key", "token_start"])
-        .groupBy("sequence_id")
-        .agg(
-            F.max("capacity").alias("capacity"),
-            F.sort_array(F.collect_list(F.struct("offset", "ids")))["ids"].alias("pieces"),
+    texts = docs if isinstance(docs, Tokenized) else tokenize(docs, tokenizer)
+    placed = placements.withColumn("shard", F.shiftright("sequence_id", _SHARD_SHIFT))
+    kept = placements.select("sequence_id", *carried).schema
+    id_type, end_of_text = tokenizer.id_type, tokenizer.end_of_text
+
+    def fill_shard(pieces: pa.Table, contents: pa.Table) -> pa.Table:
+        def keys(table: pa.Table) -> zip:
+            return zip(*(table[name].to_pylist() for name in _CONTENT))
+
+        ids = dict(zip(keys(contents), contents["ids"]))
+        pieces = pieces.sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
+        _, firsts, sequences = np.unique(
+            pieces["sequence_id"].to_numpy(), return_index=True, return_inverse=True
+        )
+        borders = np.append(0, pieces["capacity"].to_numpy()[firsts].cumsum())
+        tokens = np.full(borders[-1], end_of_text, np.int32)
+        starts = borders[sequences] + pieces["offset"].to_numpy()
+        lengths = pieces["n_tokens"].to_numpy().astype(np.int32)
+        for key, start, length in zip(keys(pieces), starts, lengths):
+            tokens[start : start + length] = np.frombuffer(ids[key].as_py(), id_type)
+        return (
+            pieces.select(kept.names)
+            .take(firsts)
+            .append_column("tokens", pa.ListArray.from_arrays(borders, tokens))
+            .append_column(
+                "piece_lengths", pa.ListArray.from_arrays(np.append(firsts, len(pieces)), lengths)
+            )
         )
-    )
-    used = F.flatten("pieces")
-    spare = (F.col("capacity") - F.size(used)).cast("int")
-    return sequences.select(
-        "sequence_id",
-        F.concat(used, F.array_repeat(F.lit(tokenizer.end_of_text), spare)).alias("tokens"),
-        F.transform("pieces", lambda piece: F.size(piece)).alias("piece_lengths"),
-    )
+
+    contents = _shard_contents(texts, placed, tokenizer)
+    schema = f"{kept.toDDL()}, tokens array<int>, piece_lengths array<int>"
+    shards = placed.groupBy("shard").cogroup(contents.groupBy("shard"))
+    return shards.applyInArrow(fill_shard, schema)
 
 
 def pack_and_fill(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -151,9 +192,9 @@ def pack_and_fill(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     The piece at ``offset`` 0 has the ``tokens`` and ``piece_lengths`` of its whole sequence. In
     the other pieces both are null, so each sequence is stored once.
     """
-    placements = materialize(pack_documents(docs, tokenizer))
-    sequences = token_sequences(docs, placements, tokenizer)
-    leading = placements.where("offset = 0").join(sequences, "sequence_id")
+    texts = tokenize(docs, tokenizer)
+    placements = materialize(pack_documents(texts, tokenizer))
+    leading = token_sequences(texts, placements, tokenizer, placements.drop("sequence_id").columns)
     return leading.unionByName(placements.where("offset > 0"), allowMissingColumns=True)
 
 
@@ -162,6 +203,39 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return texts.withColumn("text_key", F.xxhash64("doc_id", "text"))
 
 
+def _id_count(tokenizer: Tokenizer) -> Column:
+    return (F.length("ids") / tokenizer.id_type.itemsize).cast("long")
+
+
+def _cut(texts: DataFrame, tokens: Column, longest: int) -> DataFrame:
+    starts = F.explode(F.sequence(F.lit(0), tokens - 1, F.lit(longest)))
+    length = F.least(tokens - F.col("token_start"), F.lit(longest))
+    return texts.withColumn("token_start", starts).withColumn("n_tokens", length)
+
+
+def _shard_contents(texts: Tokenized, placed: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """The ``ids`` of every piece, once for each ``shard`` that needs them.
+
+    The shard of a piece's first copy follows from its hash, so tokens go there without a join.
+    Only those that are also placed elsewhere are looked up.
+    """
+    longest, last_shard = placed.agg(F.max("n_tokens"), F.max("shard")).first()
+    first_copy = (F.lit(0).cast("long") if name == "copy" else name for name in _PIECE)
+    home = F.pmod(F.xxhash64(*first_copy), (last_shard or 0) + 1)
+    start, length = (
+        (F.col(name) * tokenizer.id_type.itemsize).cast("int")
+        for name in ("token_start", "n_tokens")
+    )
+    contents = _cut(texts.rows, _id_count(tokenizer), longest or 1).select(
+        *_CONTENT, home.alias("shard"), F.substring("ids", start + 1, length).alias("ids")
+    )
+    away = materialize(placed.where(F.col("shard") != home).select(*_CONTENT, "shard").distinct())
+    if away.isEmpty():
+        return contents
+    wanted = sift(contents, away, "text_key").candidates.drop("shard")
+    return contents.unionByName(lookup(away, wanted, _CONTENT))
+
+
 def _best_fit(sizes: Sequence[int], costs: Mapping[int, float], smallest: int) -> Packing:
     by_unit_cost = sorted(costs, key=lambda capacity: (costs[capacity] / capacity, capacity))
     by_cost = sorted(costs, key=lambda capacity: (costs[capacity], capacity))

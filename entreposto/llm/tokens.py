@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,9 +21,15 @@ from entreposto.llm.columns import or_empty
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
 # How byte-level BPE vocabularies cut a text before merging.
-_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
+_SPLIT_PATTERN = rf"{_WORDS}|\s+(?!\S)|\s+"
 # That pattern overflows the matcher's stack on a million blanks in a row, so such runs are cut.
 _BLANKS_AT_ONCE = 1 << 17
+# Its look-ahead slows every match, and only parts a run of blanks from the last before a word. A
+# text that is cut at those places gives the same tokens without it.
+_PLAIN_PATTERN = rf"{_WORDS}|\s+"
+_BLANK = r"\t-\r \x85\xa0  -     　"
+_BEFORE_LAST_BLANK = re.compile(f"[{_BLANK}](?=[{_BLANK}][^{_BLANK}])")
 
 
 class Tokenizer:
@@ -36,10 +44,11 @@ class Tokenizer:
         lines = map(bytes.split, path.read_bytes().splitlines())
         self._ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.end_of_text = len(self._ranks)
+        self.id_type = np.min_scalar_type(max([self.end_of_text, *self._ranks.values()]))
 
-    def encoding(self) -> tiktoken.Encoding:
+    def encoding(self, pattern: str = _SPLIT_PATTERN) -> tiktoken.Encoding:
         return tiktoken.Encoding(
-            "corpus", pat_str=_SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={}
+            "corpus", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={}
         )
 
     def count(self, text: Column | str) -> Column:
@@ -57,15 +66,28 @@ class Tokenizer:
 
         return token_ids(F.make_valid_utf8(or_empty(text)))
 
-    def _encode(self, batches: Iterator[pa.Array]) -> Iterator[Iterator[list[int]]]:
-        encode = self.encoding().encode_ordinary
+    def id_bytes(self, text: Column | str) -> Column:
+        """The ids as the bytes of an array of ``id_type``, the narrowest that holds them all."""
+
+        @F.arrow_udf("binary")
+        def token_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for ids in self._encode(batches):
+                yield pa.array([each.astype(self.id_type).tobytes() for each in ids], pa.binary())
+
+        return token_bytes(F.make_valid_utf8(or_empty(text)))
+
+    def _encode(self, batches: Iterator[pa.Array]) -> Iterator[Iterator[np.ndarray]]:
+        encode = partial(self.encoding(_PLAIN_PATTERN).encode_to_numpy, disallowed_special=())
+        end = np.array([self.end_of_text], np.uint32)
         for texts in batches:
             encoded = (map(encode, _stretches(text.as_py())) for text in texts)
-            yield ([*chain.from_iterable(parts), self.end_of_text] for parts in encoded)
+            yield (np.concatenate([*parts, end]) for parts in encoded)
 
 
 def _stretches(text: str) -> Iterator[str]:
-    """The whole text, in one stretch unless it has a very long run of white space."""
+    """The whole text, cut within very long runs of white space and before the last of a run."""
     starts = range(_BLANKS_AT_ONCE, len(text) - _BLANKS_AT_ONCE, _BLANKS_AT_ONCE)
     cuts = (at for at in starts if text[at : at + _BLANKS_AT_ONCE].isspace())
-    return (text[start:end] for start, end in pairwise([0, *cuts, len(text)]))
+    for first, last in pairwise([0, *cuts, len(text)]):
+        inner = (blank.end() for blank in _BEFORE_LAST_BLANK.finditer(text, first, last))
+        yield from (text[start:end] for start, end in pairwise([first, *inner, last]))

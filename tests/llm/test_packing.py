@@ -8,10 +8,16 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from entreposto.llm import jobs
-from entreposto.llm.packing import best_fit, pack_documents, sequence_costs, token_sequences
+from entreposto.llm.packing import (
+    best_fit,
+    pack_and_fill,
+    pack_documents,
+    sequence_costs,
+    token_sequences,
+)
 from entreposto.llm.tokens import Tokenizer
 from tests.llm.corpus import prose, texts
-from tests.support import rows
+from tests.support import rows, shuffled_bytes
 
 
 @pytest.fixture
@@ -101,3 +107,28 @@ def test_job_fills_its_sequences(spark, data_dir):
     encode = tokenizer.encoding().encode_ordinary
     docs = rows(jobs.read_table(spark, folder, "documents"), "doc_id", "text")
     assert rebuilt == {doc_id: [*encode(text), tokenizer.end_of_text] for doc_id, text in docs}
+
+
+def test_every_kind_of_white_space_gives_the_tokens_of_the_vocabulary(spark):
+    # Deliberately jumbled texts, made up for the test.
+    chance, tokenizer = random.Random(0), Tokenizer()
+    blanks = [chr(point) for point in range(0x3001) if chr(point).isspace()]
+    parts = [*blanks, *" \n" * 15, *["the", "'s", "1", "é", "?", "​", "<|endoftext|>"] * 4]
+    values = [(at, "".join(chance.choices(parts, k=at % 40))) for at in range(3000)]
+    encode = tokenizer.encoding().encode_ordinary
+    found = rows(texts(spark, values).select("doc_id", tokenizer.ids("text")))
+    assert found == [(at, [*encode(text), tokenizer.end_of_text]) for at, text in values]
+
+
+def test_texts_are_tokenised_once_and_their_tokens_shuffled_once(spark):
+    chance, seen = random.Random(0), spark.sparkContext.accumulator(0)
+
+    class Counting(Tokenizer):
+        def _encode(self, batches):
+            return super()._encode(seen.add(len(batch)) or batch for batch in batches)
+
+    docs = texts(spark, [(at, prose(chance, 100 * at)) for at in range(60)])
+    pieces = pack_and_fill(docs, Counting())
+    moved = shuffled_bytes(pieces)
+    assert seen.value == 60
+    assert moved < 2.1 * sum(piece.n_tokens for piece in pieces.collect())
