@@ -19,6 +19,7 @@ from entreposto.llm.packing import pack_and_fill
 from entreposto.llm.simhash import near_duplicate_groups
 from entreposto.llm.tokens import Tokenizer
 from entreposto.llm.toxicity import score_toxicity
+from entreposto.operators.joins import sift
 from entreposto.scratch import materialize, scratch_path
 
 
@@ -27,7 +28,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     keyed = docs.select("doc_id", "text", _digest().alias("digest"))
     scores = score_toxicity(keyed, training_labels(spark, sf_dir), carried=["digest"])
     toxic = scores.where(F.col("score") >= TOXIC_SCORE).select(_row_key(F.col("digest")))
-    return _matched(docs, _row_key(_digest()), materialize(toxic), "left_anti")
+    toxic = materialize(toxic)
+    suspects, others = _set_apart(docs, _row_key(_digest()), toxic)
+    return others.union(suspects.join(toxic, "key", "left_anti").select("row.*"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -83,19 +86,25 @@ def _row_key(digest: Column) -> Column:
     return F.struct(F.isnull("doc_id").alias("no_id"), doc_id, digest.alias("digest")).alias("key")
 
 
-def _matched(docs: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
-    """Keys that were written out tell Spark their size: if they are few, no text is shuffled."""
-    return docs.join(keys, key == keys["key"], how)
+def _set_apart(docs: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents that may be among ``keys``, each as ``key`` and ``row``, and all the others.
+
+    Their ids tell them apart, so the others' texts are neither hashed nor shuffled.
+    """
+    suspects, others = sift(docs, keys.select("key.doc_id"), "doc_id")
+    # Made by a generator, or a join would hash the texts again for each comparison of its sort.
+    return suspects.select(F.inline(F.array(F.struct(key, F.struct("*").alias("row"))))), others
 
 
 def _kept_once(docs: DataFrame, key: Column, verdicts: DataFrame) -> DataFrame:
     """A row per ``kept`` key. Only the texts of repeated keys are shuffled to choose it."""
     counted = verdicts.groupBy("key", "kept").count()
     exceptions = materialize(counted.where("NOT kept OR count > 1"))
-    single = _matched(docs, key, exceptions.select("key"), "left_anti")
+    suspects, others = _set_apart(docs, key, exceptions)
+    single = others.union(suspects.join(exceptions, "key", "left_anti").select("row.*"))
     repeated = exceptions.where("kept").select("key")
     if repeated.isEmpty():
         return single
-    rows = _matched(docs, key, repeated, "left_semi").select(key, F.struct("*").alias("row"))
+    rows = suspects.join(repeated, "key", "left_semi")
     chosen = rows.groupBy("key").agg(F.min_by("row", F.to_json("row")).alias("row"))
     return single.union(chosen.select("row.*"))

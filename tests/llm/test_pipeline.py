@@ -6,7 +6,7 @@ import pytest
 import corpus_pipeline
 from entreposto.scratch import materialize
 from tests.llm.corpus import TEXTS, prose, with_clashes
-from tests.support import frame, rows
+from tests.support import frame, rows, shuffled_bytes
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 CLASHING = "score", "kept", "component_id", "copy", "tokens", "key", "digest", "row"
@@ -63,3 +63,12 @@ def test_texts_that_share_an_id_or_have_none_are_judged_on_their_own(spark, corp
 def test_stage_copes_with_no_documents(spark, corpus_dir, name):
     stage = dict(corpus_pipeline.STAGES)[name]
     assert stage(spark, frame(spark, DOCUMENTS, []), corpus_dir).count() == 0
+
+
+@pytest.mark.parametrize("name", ["toxicity", "exact_dedup", "near_dedup"])
+def test_filter_does_not_shuffle_the_texts_that_stay(spark, corpus_dir, name):
+    docs = spark.read.parquet(f"{corpus_dir}/documents.parquet").where("doc_id < 202")
+    long_text = docs.where("doc_id = 201").first().text
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, corpus_dir)
+    assert shuffled_bytes(kept) < len(long_text) / 2
+    assert long_text in {row.text for row in kept.collect()} and len(kept.collect()) < 202
